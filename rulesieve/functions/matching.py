@@ -10,21 +10,48 @@ expression much faster than Python can assemble it from Column objects.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import sql_literal
-from rulesieve.functions.patterns import cheapest_words, plain_words, required_words, to_java
+from rulesieve.functions.patterns import Piece, branches, character_of, pieces, to_java
+
+LOWER_CASE_MSG = "lower_case_msg"
+
+# Ignoring case, these letters also match the long s and the Turkish i's, which lower-casing does not unify.
+_LETTERS_WITH_RARE_TWINS = "isIS"
+
+
+class Screen(NamedTuple):
+    """Words of which ``column`` holds at least one wherever a pattern is found, and whether that ``decides`` it."""
+
+    words: tuple[str, ...]
+    column: str
+    decides: bool
+
+    @property
+    def condition(self) -> str:
+        return any_of([f"contains({self.column}, {sql_literal(word)})" for word in self.words])
+
+
+def searchable(messages: DataFrame) -> DataFrame:
+    """Add the helper column that :func:`found` may refer to. Spark computes it only if some condition does."""
+    return messages.withColumn(LOWER_CASE_MSG, F.lower("msg"))
 
 
 def found(*patterns: str, python_reading: bool = True) -> str:
-    """The condition that all the patterns are found in ``msg``. It is null where ``msg`` is."""
-    screen = cheapest_words([required_words(pattern) for pattern in patterns])
-    tests = [_holds_any(screen)] if screen else []
-    tests += [_holds_any(words) for words in map(plain_words, patterns) if words]
-    tests += [
-        f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}" for pattern in patterns if not plain_words(pattern)
+    """The condition, on a :func:`searchable` frame, that all the patterns are found. It is null where ``msg`` is."""
+    screens = sorted((screen for screen in map(screen_of, patterns) if screen.words), key=lambda s: _cost(s.words))
+    searches = [
+        f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}"
+        for pattern in patterns
+        if not screen_of(pattern).decides
     ]
-    return f"({' AND '.join(dict.fromkeys(tests))})"
+    return f"({' AND '.join(dict.fromkeys([*(screen.condition for screen in screens), *searches]))})"
 
 
 def any_of(conditions: Sequence[str]) -> str:
@@ -35,5 +62,59 @@ def any_of(conditions: Sequence[str]) -> str:
     return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})"
 
 
-def _holds_any(words: Sequence[str]) -> str:
-    return any_of([f"contains(msg, {sql_literal(word)})" for word in words])
+@lru_cache(maxsize=4096)
+def screen_of(pattern: str) -> Screen:
+    """The cheapest screen for a pattern. It has no words if the pattern guarantees none."""
+    elements = pieces(pattern)
+    if any("i" in piece.flags for piece in elements):
+        return Screen(_required_words(elements, 0, _lower_case_character), LOWER_CASE_MSG, False)
+    words = _required_words(elements, 0, _exact_character)
+    only_words = all(_exact_character(piece) for branch in branches(elements, 0) for piece in branch)
+    return Screen(words, "msg", bool(words) and only_words)
+
+
+def _required_words(elements: Sequence[Piece], depth: int, spell: Callable[[Piece], str]) -> tuple[str, ...]:
+    per_branch = [
+        min(filter(None, _word_choices(branch, depth, spell)), key=_cost, default=())
+        for branch in branches(elements, depth)
+    ]
+    return tuple(dict.fromkeys(word for words in per_branch for word in words)) if all(per_branch) else ()
+
+
+def _word_choices(branch: Sequence[Piece], depth: int, spell: Callable[[Piece], str]) -> Iterator[tuple[str, ...]]:
+    """Each unbroken run of characters, and the words of each group, that the branch cannot match without."""
+    run, opened_at = "", 0
+    for index, piece in enumerate(branch):
+        if piece.depth > depth:
+            continue
+        repeated = index + 1 < len(branch) and branch[index + 1].kind == "repeat"
+        if spell(piece) and not repeated:
+            run += spell(piece)
+            continue
+        if run:
+            yield (run,)
+        if piece.kind == "close" and not repeated and branch[opened_at].kind in ("group", "capture"):
+            yield _required_words(branch[opened_at + 1 : index], depth + 1, spell)
+        run, opened_at = "", index
+    if run:
+        yield (run,)
+
+
+def _cost(words: Sequence[str]) -> tuple[bool, int, int]:
+    """Few words rule texts out at least cost, unless one is a lone character, which is everywhere."""
+    shortest = min(map(len, words))
+    return shortest < 2, len(words), -shortest
+
+
+def _exact_character(piece: Piece) -> str:
+    """The one character that a piece matches, or nothing."""
+    character = character_of(piece.text) if piece.kind == "literal" else ""
+    return "" if "\ud800" <= character <= "\udfff" else character
+
+
+def _lower_case_character(piece: Piece) -> str:
+    """What every character that a piece matches becomes in lower case, or nothing if that is not certain."""
+    character = _exact_character(piece)
+    if character.isascii():
+        return "" if character in _LETTERS_WITH_RARE_TWINS else character.lower()
+    return character if character.isprintable() and character.lower() == character.upper() else ""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 _ESCAPE = r"\\(?:N\{[^}]*\}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
@@ -143,72 +143,24 @@ def split_terms(pattern: str) -> tuple[str, list[str]]:
     """Return a pattern's leading flags and its top-level alternatives."""
     elements = pieces(pattern)
     flags = "".join(piece.text for piece in elements if piece.kind == "flags")
-    return flags, ["".join(piece.text for piece in branch) for branch in _branches(elements, 0)]
+    return flags, ["".join(piece.text for piece in branch) for branch in branches(elements, 0)]
 
 
-def plain_words(pattern: str) -> tuple[str, ...]:
-    """The words of a pattern that is nothing but a list of words; empty for any other pattern."""
-    branches = _branches(pieces(pattern), 0)
-    if not all(_is_fixed(piece) for branch in branches for piece in branch):
-        return ()
-    return tuple("".join(_character(piece.text) for piece in branch) for branch in branches)
-
-
-def required_words(pattern: str) -> tuple[str, ...]:
-    """Words of which every matching text holds at least one; empty if the pattern guarantees none."""
-    return _required_words(pieces(pattern), 0)
-
-
-def cheapest_words(choices: Sequence[tuple[str, ...]]) -> tuple[str, ...]:
-    """The word list that rules texts out at least cost: few words, and no lone characters, which are everywhere."""
-    return min(
-        (words for words in choices if words),
-        key=lambda words: (min(map(len, words)) < 2, len(words), -min(map(len, words))),
-        default=(),
-    )
-
-
-def _required_words(elements: Sequence[Piece], depth: int) -> tuple[str, ...]:
-    per_branch = [cheapest_words(list(_word_choices(branch, depth))) for branch in _branches(elements, depth)]
-    return tuple(dict.fromkeys(word for words in per_branch for word in words)) if all(per_branch) else ()
-
-
-def _word_choices(branch: Sequence[Piece], depth: int) -> Iterator[tuple[str, ...]]:
-    """Each unbroken run of characters, and the words of each group, that the branch cannot match without."""
-    run, opened_at = "", 0
-    for index, piece in enumerate(branch):
-        if piece.depth > depth:
-            continue
-        repeated = index + 1 < len(branch) and branch[index + 1].kind == "repeat"
-        if _is_fixed(piece) and not repeated:
-            run += _character(piece.text)
-            continue
-        if run:
-            yield (run,)
-        if piece.kind == "close" and not repeated and branch[opened_at].kind in ("group", "capture"):
-            yield _required_words(branch[opened_at + 1 : index], depth + 1)
-        run, opened_at = "", index
-    if run:
-        yield (run,)
-
-
-def _branches(elements: Sequence[Piece], depth: int) -> list[list[Piece]]:
-    branches: list[list[Piece]] = [[]]
+def branches(elements: Sequence[Piece], depth: int) -> list[list[Piece]]:
+    """The alternatives that the bars at one nesting depth separate."""
+    found: list[list[Piece]] = [[]]
     for piece in elements:
         if piece.kind == "bar" and piece.depth == depth:
-            branches.append([])
+            found.append([])
         elif piece.kind != "flags":
-            branches[-1].append(piece)
-    return branches
+            found[-1].append(piece)
+    return found
 
 
-def _is_fixed(piece: Piece) -> bool:
-    """Whether the piece matches exactly one known character."""
-    if piece.kind != "literal":
-        return False
-    character = _character(piece.text)
-    has_case = character.lower() != character.upper()
-    return not ("i" in piece.flags and has_case) and not "\ud800" <= character <= "\udfff"
+def character_of(literal: str) -> str:
+    """The character that the text of a literal piece stands for."""
+    coded = len(literal) > 1 and literal[1].isascii() and literal[1].isalnum()
+    return literal.encode("ascii").decode("unicode_escape") if coded else literal[-1]
 
 
 def _flags_after(flags: frozenset[str], opener: str) -> frozenset[str]:
@@ -251,15 +203,9 @@ def _java_set(text: str, classes: dict[str, str]) -> str:
 
 
 def _java_character(text: str) -> str:
-    character = _character(text)
+    character = character_of(text)
     if not character.isprintable():
         return rf"\x{{{ord(character):x}}}"
     if text.startswith(r"\u"):
         return text
     return "\\" + character if character in r"\^$.|?*+()[]{}&-" else character
-
-
-def _character(text: str) -> str:
-    """The character that a literal piece stands for."""
-    coded = len(text) > 1 and text[1].isascii() and text[1].isalnum()
-    return text.encode("ascii").decode("unicode_escape") if coded else text[-1]

@@ -1 +1 @@
-"""Models and rule proposals learned from hand checks and from stored results."""
+"""Models trained with MLlib on hand checks, on the rules' own hits, and on stored results."""

@@ -15,8 +15,8 @@ from rulesieve.functions.labels import code_of, labels_of
 from rulesieve.operators.cohorts import Cohort
 
 RECENT_WINDOWS = (7, 30, 90)
-
-_CASE = ["mobile_id", "back_date"]
+# A case is a phone as of one look-back date, in whichever cohorts.
+CASE = ["mobile_id", "back_date"]
 
 
 def label_recency(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RECENT_WINDOWS) -> DataFrame:
@@ -27,7 +27,7 @@ def label_recency(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RECE
         .groupBy("mobile_id", "month", "day", "label")
         .agg(F.count("*").alias("hits"))
     )
-    cases = cohort.touched_months().select(*_CASE, "month").distinct()
+    cases = cohort.touched_months().select(*CASE, "month").distinct()
     age = F.datediff("back_date", "day")
     counts = [
         F.sum(F.when(age < days, F.col("hits")).otherwise(0)).alias(f"hits_{days}")
@@ -36,7 +36,7 @@ def label_recency(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RECE
     return (
         daily.join(cases, ["mobile_id", "month"])
         .where(age.between(0, cohort.days - 1))
-        .groupBy(*_CASE, "label")
+        .groupBy(*CASE, "label")
         .agg(*counts, F.count("*").alias("active_days"), F.min(age).alias("days_since_last"))
     )
 
@@ -45,7 +45,7 @@ def window_features(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RE
     """:func:`label_recency` for every member; one without history gets a row with an empty label and zeros."""
     recency = label_recency(hits, cohort, windows)
     counts = [column for column in recency.columns if column.startswith("hits_")] + ["active_days"]
-    features = cohort.members.distinct().join(recency, _CASE, "left")
+    features = cohort.members.distinct().join(recency, CASE, "left")
     return features.fillna({"label": ""} | dict.fromkeys(counts, 0)).select("pt", *recency.columns)
 
 
@@ -60,18 +60,18 @@ def slot_vectors(hits: DataFrame, cohort: Cohort, codes: Mapping[str, str]) -> D
         .agg(F.count("*").alias("hits"))
     )
     vectors = (
-        monthly.join(cohort.look_back_months().select(*_CASE, "month").distinct(), ["mobile_id", "month"])
-        .groupBy(*_CASE, "name")
+        monthly.join(cohort.look_back_months().select(*CASE, "month").distinct(), ["mobile_id", "month"])
+        .groupBy(*CASE, "name")
         .agg(F.sum("hits").alias("hits"))
-        .groupBy(*_CASE)
+        .groupBy(*CASE)
         .agg(F.sort_array(F.collect_list(F.struct("name", "hits"))).alias("features"))
     )
     return (
         cohort.members.distinct()
-        .join(vectors, _CASE, "left")
+        .join(vectors, CASE, "left")
         .select(
             "pt",
-            *_CASE,
+            *CASE,
             F.coalesce("features.name", F.array()).alias("feature_names"),
             F.coalesce("features.hits", F.array()).alias("feature_counts"),
         )

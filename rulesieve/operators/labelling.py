@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import date_slot, time_slot, valid_day
 from rulesieve.functions.labels import as_comma_list
-from rulesieve.functions.matching import any_of, found
+from rulesieve.functions.matching import LOWER_CASE_MSG, any_of, found, searchable
 from rulesieve.operators.rules import Rule, RuleSet
 
 
@@ -27,15 +27,19 @@ def is_opened(rule: Rule) -> str:
     return "true" if rule.level == 1 else any_of([f"array_contains(fired, {opener})" for opener in rule.openers])
 
 
-def with_fired(frame: DataFrame, rules: RuleSet, passes: Callable[[Rule], str] = passes_patterns) -> DataFrame:
-    """Add ``fired``, the positions of the rules that fire on each row. A null ``msg`` fires none.
+def with_fired(messages: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``fired``, the positions of the rules that fire on each row. A null ``msg`` fires none."""
+    return cascade(searchable(messages), rules, passes_patterns).drop(LOWER_CASE_MSG)
 
-    ``passes`` replaces the pattern tests, for analyses that replay the cascade on known outcomes.
-    """
+
+def cascade(frame: DataFrame, rules: RuleSet, passes: Callable[[Rule], str]) -> DataFrame:
+    """Add ``fired``, given each rule's SQL condition. Analyses use this to replay the rules on known outcomes."""
     frame = frame.withColumn("fired", F.expr("CAST(array() AS ARRAY<INT>)"))
     for stage in rules.stages():
         tests = ", ".join(f"IF({is_opened(rule)} AND {passes(rule)}, {rule.position}, NULL)" for rule in stage)
-        frame = frame.withColumn("fired", F.expr(f"concat(fired, array_compact(array({tests})))"))
+        any_opened = any_of(list(dict.fromkeys(map(is_opened, stage))))
+        extended = f"IF({any_opened}, concat(fired, array_compact(array({tests}))), fired)"
+        frame = frame.withColumn("fired", F.expr(extended))
     return computed_once(frame, "fired")
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.labels import as_comma_list, labels_of
 from rulesieve.functions.literals import small_frame, sql_literal
-from rulesieve.functions.matching import found
+from rulesieve.functions.matching import found, searchable
 from rulesieve.functions.patterns import split_terms, to_java
-from rulesieve.operators.labelling import firings, is_opened, label_pieces, with_fired, with_rule_hit
+from rulesieve.operators.labelling import cascade, firings, is_opened, label_pieces, with_fired, with_rule_hit
 from rulesieve.operators.rules import Rule, RuleSet
 
 # The conditions that can fail once a rule's first pattern is found, each with its bit in ``failures``.
@@ -99,7 +99,8 @@ def dialect_drift(messages: DataFrame, rules: RuleSet) -> DataFrame:
     )
     by_job, by_sql = (F.col("bits").bitwiseAND(bit) > 0 for bit in (1, 2))
     counts = (
-        messages.select(F.inline(F.array_compact(numbered)))
+        searchable(messages)
+        .select(F.inline(F.array_compact(numbered)))
         .groupBy("number")
         .agg(
             F.count_if(by_job).alias("job_matches"),
@@ -124,7 +125,8 @@ def exclusion_effect(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
     # Term 0 stands for the candidate itself, so one aggregation counts candidates and terms alike.
     counts = (
-        messages.select(F.inline(F.array_compact(_array(map(candidate, terms), "struct<position:int,terms:array<int>>"))))
+        searchable(messages)
+        .select(F.inline(F.array_compact(_array(map(candidate, terms), "struct<position:int,terms:array<int>>"))))
         .withColumn("term_no", F.explode("terms"))
         .groupBy("position", "term_no")
         .agg(F.struct(F.count("*").alias("rows"), F.count_if(F.size("terms") == 2).alias("alone")).alias("counts"))
@@ -193,7 +195,7 @@ def ablation(messages: DataFrame, rules: RuleSet) -> DataFrame:
     trials = _combinations(messages, rules).select(
         "rows", label_count.alias("before"), F.col("fired").alias("normally"), F.explode("fired").alias("position")
     )
-    replayed = with_fired(
+    replayed = cascade(
         trials, rules, lambda rule: f"position != {rule.position} AND array_contains(normally, {rule.position})"
     ).withColumn("after", label_count)
     rows, lost = F.col("rows"), F.col("before") - F.col("after")
@@ -236,8 +238,8 @@ def _failures(messages: DataFrame, rules: RuleSet) -> DataFrame:
         parent = f"IF({is_opened(rule)}, 0, {FAILURE_BITS['parent']})"
         return f"IF({own} IS NULL, NULL, struct({rule.position}, {own} + {parent}))"
 
-    tested = messages.withColumn("tested", _array(map(pattern_failures, rules), "int"))
-    cascaded = with_fired(tested, rules, lambda rule: f"tested[{rule.position}] = 0")
+    tested = searchable(messages).withColumn("tested", _array(map(pattern_failures, rules), "int"))
+    cascaded = cascade(tested, rules, lambda rule: f"tested[{rule.position}] = 0")
     outcomes = F.array_compact(_array(map(outcome, rules), "struct<position:int,failures:int>"))
     return cascaded.select("row_key", "msg", F.inline(outcomes))
 

@@ -26,13 +26,17 @@ def master_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "master_hits")
 
 
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "message_reviews")
+
+
 def rules(spark: SparkSession, data_dir: str, table: str = "label_rules") -> RuleSet:
     return RuleSet.from_table(read_table(spark, data_dir, table))
 
 
 def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-checked messages, each with its ``verdict`` and the labels ``given`` by the deployed rules."""
-    checked = checked_messages(messages(spark, data_dir), read_table(spark, data_dir, "message_reviews"))
+    checked = checked_messages(messages(spark, data_dir), reviews(spark, data_dir))
     return with_given_labels(checked, rules(spark, data_dir))
 
 

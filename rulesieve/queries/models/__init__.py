@@ -1 +1,72 @@
-"""Learned models."""
+"""Models that challenge and improve the rules, and that show what the labels are worth."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rulesieve.functions.labels import labels_of
+from rulesieve.learning import cohort_risk, hit_scores, rule_proposals, segments
+from rulesieve.learning.scoring import overall_f1
+from rulesieve.learning.text_classifier import TextClassifier
+from rulesieve.operators.verdicts import dated_messages
+from rulesieve.queries import inputs
+from rulesieve.sources.tables import read_table
+from rulesieve.storage import Workspace, materialize
+
+log = logging.getLogger(__name__)
+
+
+def learn_labels_from_reviews(spark: SparkSession, data_dir: str, first_day: date = date(2021, 12, 1)) -> DataFrame:
+    """Train and save a classifier on the hand checks before ``first_day``, and label the later messages with it."""
+    messages, is_later = inputs.messages(spark, data_dir), F.col("day") >= first_day
+    checked = materialize(dated_messages(messages, inputs.reviews(spark, data_dir)))
+    classifier, folder = TextClassifier.fit(checked.where(~is_later)), Workspace(spark, "classifier").path("classifier")
+    classifier.save(spark, folder)
+    judged = classifier.predict(checked.where(is_later)).withColumn("given", labels_of("predicted_labels"))
+    log.info("saved the classifier in %s; its F1 on later hand checks is %s", folder, overall_f1(judged))
+    return classifier.predict(dated_messages(messages).where(is_later).drop("day"))
+
+
+def learn_false_hits(spark: SparkSession, data_dir: str, first_day: date = date(2021, 12, 1)) -> DataFrame:
+    """Score each hit from ``first_day`` on by the chance that a hand check rejects it, as earlier checks suggest."""
+    messages, is_later = inputs.messages(spark, data_dir), F.col("day") >= first_day
+    checked = dated_messages(messages, inputs.reviews(spark, data_dir)).where(~is_later)
+    return hit_scores.score_false_hits(checked, dated_messages(messages).where(is_later), inputs.rules(spark, data_dir))
+
+
+def learn_missed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a label for each unlabelled message, learned from the rules' own hits. Hand checks only judge it."""
+    messages, rules = inputs.messages(spark, data_dir), inputs.rules(spark, data_dir)
+    suggestions = materialize(hit_scores.suggest_missed_hits(messages, rules))
+    measures = hit_scores.judge_suggestions(suggestions, inputs.reviews(spark, data_dir))
+    log.info("on hand checks, the share of right suggestions is %s and the area under the ROC curve %s", *measures)
+    return suggestions
+
+
+def learn_rule_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose rows to append to the rule file, for the hand-checked messages that the rules miss."""
+    last_id = read_table(spark, data_dir, "label_rules").agg(F.max("id")).first()[0] or 0
+    return rule_proposals.propose_rules(inputs.judged_messages(spark, data_dir), last_id + 1)
+
+
+def learn_cohort_risk(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = "arrears",
+    horizon_days: int = 60,
+    learn_before: date = date(2021, 9, 1),
+    scored_days: tuple[date, date] = (date(2021, 11, 1), date(2021, 11, 25)),
+) -> DataFrame:
+    """Predict from each member's look-back whether they fall into arrears, to show a lender what it is worth."""
+    hits, cohort, back_date = inputs.master_hits(spark, data_dir), inputs.cohort(spark, data_dir), F.col("back_date")
+    learn_from, score = back_date < learn_before, back_date.between(*scored_days)
+    return cohort_risk.forecast(hits, cohort, label, horizon_days, learn_from, score)
+
+
+def learn_mobile_segments(spark: SparkSession, data_dir: str, segment_count: int = 6, seed: int = 0) -> DataFrame:
+    """Group phones into segments by the mix of labels that they receive."""
+    return segments.segment_phones(inputs.master_hits(spark, data_dir), segment_count, seed)
