@@ -46,11 +46,11 @@ def searchable(messages: DataFrame) -> DataFrame:
 def found(*patterns: str, python_reading: bool = True) -> str:
     """The condition, on a :func:`searchable` frame, that all the patterns are found. It is null where ``msg`` is."""
     screens = sorted((screen for screen in map(screen_of, patterns) if screen.words), key=lambda s: _cost(s.words))
-    searches = [
-        f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}"
-        for pattern in patterns
-        if not screen_of(pattern).decides
-    ]
+    undecided = [pattern for pattern in patterns if not screen_of(pattern).decides]
+    if any("\n" not in "".join(screen.words) for screen in screens):
+        # A text that passes such a screen has a character for a lone dot to match.
+        undecided = [pattern for pattern in undecided if pattern != "."]
+    searches = [f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}" for pattern in undecided]
     return f"({' AND '.join(dict.fromkeys([*(screen.condition for screen in screens), *searches]))})"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rulesieve.functions.literals import literal_array
 from rulesieve.operators.bounds import collect_at_most
 
-FEATURE_COUNT = 2**13
+FEATURE_COUNT = 2**12
 MAX_LABELS = 2_000
 # The class of a message without any label. It always has number 0.
 NO_LABEL = ""

@@ -51,6 +51,7 @@ def suggest_missed_hits(messages: DataFrame, rules: RuleSet) -> DataFrame:
     model = NaiveBayes().fit(class_examples(texts, "given", [NO_LABEL, *labels]))
     for_labels = F.slice("evidence", 2, len(labels))
     best = F.array_max(for_labels)
+    suggested = F.element_at(literal_array(labels), F.array_position(for_labels, best).cast("int"))
     margin = (best - F.col("evidence")[0]) / F.greatest(F.size(F.array_distinct("tokens")), F.lit(1))
     return (
         model.transform(with_features(with_tokens(unlabelled)))
@@ -58,7 +59,7 @@ def suggest_missed_hits(messages: DataFrame, rules: RuleSet) -> DataFrame:
         .select(
             "row_key",
             "msg",
-            F.element_at(literal_array(labels), F.array_position(for_labels, best).cast("int")).alias("suggested_label"),
+            suggested.alias("suggested_label"),
             F.round(1 / (1 + F.exp(-margin)), SCORE_DIGITS).alias("score"),
         )
     )

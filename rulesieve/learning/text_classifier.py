@@ -10,14 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulesieve.functions.literals import literal_array
+from rulesieve.functions.literals import literal_array, small_frame
 from rulesieve.learning.features import NO_LABEL, class_examples, labels_in, with_features, with_tokens
+from rulesieve.operators.distribution import fill_cores
 from rulesieve.storage import read_text, write_text
 
 # A label is given if its probability is at least this share of the likeliest label's.
 _SHARE_OF_BEST = 0.3
 _PENALTY = 0.001
-_ITERATIONS = 25
+_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -32,14 +33,17 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, checked: DataFrame) -> TextClassifier:
-        """Learn from rows of ``msg`` and ``verdict``. Without any label to learn, it never gives one."""
+        """Learn from stored rows of ``msg`` and ``verdict``. Without any label to learn, it never gives one."""
         classes = [NO_LABEL, *labels_in(checked, "verdict")]
         if len(classes) == 1:
             return cls(classes, None)
         learner = LogisticRegression(
             family="multinomial", regParam=_PENALTY, standardization=False, fitIntercept=False, maxIter=_ITERATIONS
         )
-        return cls(classes, learner.fit(class_examples(checked, "verdict", classes)))
+        # MLlib ignores a token that every example has. Saying that an empty text has no label prevents that.
+        empty_text = small_frame(checked.sparkSession, [("", [])], "msg string, verdict array<string>")
+        examples = fill_cores(checked.select("msg", "verdict").union(empty_text))
+        return cls(classes, learner.fit(class_examples(examples, "verdict", classes)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:

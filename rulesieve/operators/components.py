@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.operators.distribution import lookup_join, row_bytes
 from rulesieve.storage import materialize
 
+_OFFER_COLUMNS = ["node", "rank", "first"]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node that the two columns of ``links`` tie to another node.
+    """``node`` and ``component`` for every node that the two text columns of ``links`` tie to another node.
 
-    In each pass every node moves to whichever of itself and its neighbours comes first in a fresh
-    pseudo-random order, and the links are rewritten between the nodes moved to. The graph shrinks by a
+    In each pass every node moves to the first, in a fresh pseudo-random order, of the nodes that it is
+    known to be tied to, and the links are rewritten between the nodes moved to. The graph shrinks by a
     constant factor each time, whatever its shape, so even one long chain takes few passes.
     """
     edges = materialize(_between_different_nodes(links))
@@ -36,9 +41,25 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    """Chains of links are followed as far as one Arrow batch shows them, which saves most of the last passes."""
+
+    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def first_of(node: tuple, earlier: dict[tuple, tuple]) -> tuple:
+            while earlier.setdefault(node, node) != node:
+                earlier[node] = earlier[earlier[node]]
+                node = earlier[node]
+            return node
+
+        for batch in batches:
+            earlier: dict[tuple, tuple] = {}
+            for a_rank, a, b_rank, b in batch.itertuples(index=False):
+                first, second = sorted([first_of((a_rank, a), earlier), first_of((b_rank, b), earlier)])
+                earlier[second] = first
+            yield pd.DataFrame([(node[1], *first_of(node, earlier)) for node in earlier], columns=_OFFER_COLUMNS)
+
+    ranked = edges.select(F.xxhash64(F.lit(seed), "a"), "a", F.xxhash64(F.lit(seed), "b"), "b")
+    offered = ranked.mapInPandas(offers, "node string, rank bigint, first string")
+    return offered.groupBy("node").agg(F.min(F.struct("rank", "first"))["first"].alias("component"))
 
 
 def _follow(frame: DataFrame, column: str, moves: DataFrame, moves_bytes: int) -> DataFrame:

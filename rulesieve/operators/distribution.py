@@ -18,13 +18,21 @@ _SAMPLED_ROWS_PER_TASK = 100
 _MAX_SPLIT_KEYS = 100_000
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that would read a scan. This lists its files but opens none."""
+    return scan.rdd.getNumPartitions()
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    return split_count(scan) * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Reshuffle a scan that has too few splits to keep the cores busy; leave any larger scan alone.
 
     Testing patterns costs far more per row than moving it, so this pays for single batches.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def salt(columns: Sequence[str], ways: Column) -> Column:

@@ -95,7 +95,8 @@ def dialect_drift(messages: DataFrame, rules: RuleSet) -> DataFrame:
         for pattern in number_of
     )
     numbered = F.transform(
-        _array(readings, "int"), lambda bits, number: F.when(bits > 0, F.struct(number.alias("number"), bits.alias("bits")))
+        _array(readings, "int"),
+        lambda bits, number: F.when(bits > 0, F.struct(number.alias("number"), bits.alias("bits"))),
     )
     by_job, by_sql = (F.col("bits").bitwiseAND(bit) > 0 for bit in (1, 2))
     counts = (

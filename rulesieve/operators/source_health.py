@@ -64,7 +64,8 @@ def arrival_lags(messages: DataFrame) -> DataFrame:
 def pending_partitions(batch_log: DataFrame) -> DataFrame:
     """The partitions not finished since they last landed, with that ``landed_at``."""
     latest = batch_log.groupBy(*PARTITION_COLUMNS).agg(
-        *(F.max(F.when(F.col("stage") == stage, F.col("logged_at"))).alias(f"{stage}_at") for stage in ("landed", "finished"))
+        F.max(F.when(F.col("stage") == "landed", F.col("logged_at"))).alias("landed_at"),
+        F.max(F.when(F.col("stage") == "finished", F.col("logged_at"))).alias("finished_at"),
     )
     finished = (F.col("finished_at") >= F.col("landed_at")).eqNullSafe(True)
     return latest.where(F.col("landed_at").isNotNull() & ~finished).drop("finished_at")
@@ -81,7 +82,8 @@ def landings(batch_log: DataFrame) -> DataFrame:
     from_now_on = Window.partitionBy(*PARTITION_COLUMNS).orderBy(F.desc("logged_at"))
     failed = F.col("failed").cast("long")
     counted = moments.withColumn("failures_ahead", F.sum(failed).over(from_now_on))
-    finish = F.when(F.col("finished"), F.struct("logged_at", (F.col("failures_ahead") - failed).alias("failures_after")))
+    failures_after = (F.col("failures_ahead") - failed).alias("failures_after")
+    finish = F.when(F.col("finished"), F.struct("logged_at", failures_after))
     return (
         counted.withColumn("finish", F.min(finish).over(from_now_on))
         .where("landed")

@@ -104,6 +104,8 @@ def heavy_senders(messages: DataFrame, share: float = 0.01, error: float = 0.002
         messages.where(is_filled("main_call_no"))
         .groupBy(F.spark_partition_id() % _SUMMARY_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(main_call_no, {counters}) AS summary"), F.count("*").alias("rows"))
+        # Grouping by a constant gives no row for no input, where a global aggregate would fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"), F.sum("rows").alias("total_rows"))
     )
     return (

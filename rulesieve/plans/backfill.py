@@ -93,7 +93,7 @@ def audit(source: DataFrame, draws: DataFrame, rules: RuleSet, target: Partition
     """Label the drawn days, each once, and return every draw with its ``hit_rows`` and ``target_rows``."""
     hits = backfill(source, draws, rules, target)
     written = small_frame(source.sparkSession, hits.items(), "the_date string, hit_rows bigint")
-    drawn = target.read().where(selections.days(_listed(draws)))
+    drawn = target.read(selections.days(_listed(draws)))
     stored = drawn.groupBy("the_date").agg(F.count("*").alias("target_rows"))
     counted = draws.join(written, "the_date", "left").join(stored, "the_date", "left")
     return counted.fillna(0).select(*draws.columns, "hit_rows", "target_rows")

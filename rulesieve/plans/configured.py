@@ -15,7 +15,7 @@ from rulesieve.storage import read_text
 
 
 def deployed_rules(spark: SparkSession, config: Config) -> RuleSet:
-    """The rules of the configured rule file. A line that is not a whole rule fails the job rather than being skipped."""
+    """The rules of the configured rule file. A line that is not a whole rule fails the job; none is skipped."""
     rule_file = parse_rule_text(spark, read_text(spark, config.rule_file))
     if misshapen := rule_file.misshapen.first():
         raise UnsoundRules(f"line {misshapen.line_no} of {config.rule_file} has {misshapen.cell_count} cells")

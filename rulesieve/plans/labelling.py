@@ -63,7 +63,8 @@ def label_partitions(
     selected = source.where(selection)
     counts = report_selection(selected)
     hits = hit_rows(fill_cores(selected), rules)
-    report = RunReport(*counts, target.replace_where(selection, hits) if replace_scope else target.overwrite_partitions(hits))
+    written = target.replace_where(selection, hits) if replace_scope else target.overwrite_partitions(hits)
+    report = RunReport(*counts, written)
     log.info("wrote %d rows to %d partitions of %s", report.written_rows, len(report.written), target.name)
     return report
 
@@ -90,7 +91,7 @@ def label_pending(source: DataFrame, log_table: str, rules: RuleSet, target: Par
         chosen = selections.partitions(step)
         hits = label_partitions(source, chosen, rules, target).written
         _log_finished(spark, log_table, {partition: max(read_at, landed_at[partition]) for partition in step})
-        counts = partition_sizes(source.where(chosen)), hits, partition_sizes(target.read().where(chosen))
+        counts = partition_sizes(source.where(chosen)), hits, partition_sizes(target.read(chosen))
         rows += [(*partition, *(sizes.get(partition, 0) for sizes in counts)) for partition in step]
     return small_frame(spark, rows, _PENDING_SCHEMA)
 

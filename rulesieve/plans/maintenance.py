@@ -68,7 +68,8 @@ def compact(table: PartitionedTable) -> list[Partition]:
     spark, side_table = table.spark, f"{table.name}_compacting"
     if spark.catalog.tableExists(quoted(side_table)):
         copy, stored = spark.table(quoted(side_table)), partition_sizes(table.read())
-        cut_short = {partition: rows for partition, rows in partition_sizes(copy).items() if rows > stored.get(partition, 0)}
+        copied = partition_sizes(copy)
+        cut_short = {partition: rows for partition, rows in copied.items() if rows > stored.get(partition, 0)}
         log.warning("restoring %d partitions of %s from an interrupted compaction", len(cut_short), table.name)
         _write_back(copy, cut_short, table)
 
@@ -76,7 +77,7 @@ def compact(table: PartitionedTable) -> list[Partition]:
     untidy = file_layout(table).where((F.col("file_count") > fewest) | (F.col("largest_file") > table.rows_per_file))
     sizes = per_partition(untidy.select(*PARTITION_COLUMNS, "row_count"))
     for step in batched(sorted(sizes), table.max_partitions):
-        copy = replace_table(table.read().where(selections.partitions(step)), side_table)
+        copy = replace_table(table.read(selections.partitions(step)), side_table)
         _write_back(copy, {partition: sizes[partition] for partition in step}, table)
     drop_table(spark, side_table)
     return sorted(sizes)

@@ -25,7 +25,7 @@ def cohort_extract_stepped_job(spark: SparkSession, data_dir: str, name: str = "
     """Make a delivery as month-by-month stepping does, which can miss the last month; return the delivery."""
     target = _customer_table(spark, data_dir)
     deliveries.deliver_stepped(inputs.master_hits(spark, data_dir), inputs.cohort(spark, data_dir, name), name, target)
-    return target.read().where(selections.upload(name))
+    return target.read(selections.upload(name))
 
 
 def cohort_extract_all(spark: SparkSession, data_dir: str) -> DataFrame:

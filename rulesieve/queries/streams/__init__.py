@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rulesieve.queries import inputs
+from rulesieve.sinks.partitioned import with_blank_partitions
 from rulesieve.sources.tables import TABLE_COLUMNS, table_path
 from rulesieve.storage import Workspace
 from rulesieve.streaming import aggregates, feeds, freshness
@@ -17,7 +18,8 @@ from rulesieve.streaming.runs import Run, arriving
 
 def stream_label_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label messages as their files land, appending the hits to a partitioned table."""
-    return _caught_up(spark, data_dir, partial(feeds.label_continuously, rules=inputs.rules(spark, data_dir)))
+    job = partial(feeds.label_continuously, rules=inputs.rules(spark, data_dir))
+    return with_blank_partitions(_caught_up(spark, data_dir, job))
 
 
 def stream_label_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def stream_label_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cohort_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route newly labelled messages to every customer in whose cohort and look-back they lie."""
     job = partial(feeds.feed_cohorts, rules=inputs.rules(spark, data_dir), cohort=inputs.cohort(spark, data_dir))
-    return _caught_up(spark, data_dir, job).drop("increment")
+    return with_blank_partitions(_caught_up(spark, data_dir, job)).drop("increment")
 
 
 def stream_hourly_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

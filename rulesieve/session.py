@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,12 +20,20 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
 def local_session(app_name: str, cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session sized for one machine, for trials and tests."""
     one_machine = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.showConsoleProgress": "false",
+        # Short runs spend most of their time planning and compiling, which these three settings cut down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A local disk lists hundreds of partition folders faster than a job can be scheduled to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
+    if sys.platform == "linux":
+        # Without Hadoop's native library every local file costs a child process, and this starts those faster.
+        one_machine["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
     return build_session(app_name, f"local[{cores}]", {**one_machine, **(settings or {})})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import small_frame
 from rulesieve.operators.bounds import collect_at_most
-from rulesieve.operators.distribution import salt
+from rulesieve.operators.distribution import salt, split_count
 from rulesieve.session import session_settings
 from rulesieve.sinks.catalog import quoted, quoted_text
 from rulesieve.sources.selections import Partition
@@ -40,6 +40,7 @@ _DYNAMIC_OVERWRITE = {
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
 _PARTITIONS_PER_STATEMENT = 500
+_MIN_LISTING_TASKS = 16
 
 
 def per_partition(frame: DataFrame, limit: int = MAX_LISTED_PARTITIONS) -> dict[Partition, Any]:
@@ -52,6 +53,11 @@ def partition_sizes(rows: DataFrame, limit: int = MAX_LISTED_PARTITIONS) -> dict
     return per_partition(rows.groupBy(*PARTITION_COLUMNS).count(), limit)
 
 
+def with_blank_partitions(stored: DataFrame) -> DataFrame:
+    """Spark reads an empty partition value back as null; this restores it."""
+    return stored.withColumns({column: F.coalesce(column, F.lit("")) for column in PARTITION_COLUMNS})
+
+
 def table_definition(name: str, column_comments: Mapping[str, str], comment: str) -> str:
     """The SQL that creates a partitioned table of text columns unless it exists."""
     columns = ",\n".join(f"  {column} STRING COMMENT {quoted_text(text)}" for column, text in column_comments.items())
@@ -87,10 +93,21 @@ class PartitionedTable:
     rows_per_file: int = ROWS_PER_FILE
     max_partitions: int = MAX_PARTITIONS_PER_WRITE
 
-    def read(self) -> DataFrame:
-        """The stored rows. Spark reads an empty partition value back as null; this restores it."""
-        stored = self.spark.table(quoted(self.name))
-        return stored.withColumns({column: F.coalesce(column, F.lit("")) for column in PARTITION_COLUMNS})
+    @property
+    def columns(self) -> list[str]:
+        return self.spark.table(quoted(self.name)).columns
+
+    def read(self, scope: Column | None = None) -> DataFrame:
+        """The rows of all partitions, or of those in ``scope``.
+
+        The files are listed right away, by one task per core. Left alone, Spark starts a task per partition.
+        """
+        stored = with_blank_partitions(self.spark.table(quoted(self.name)))
+        rows = stored if scope is None else stored.where(scope)
+        tasks = max(_MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+            split_count(rows)
+        return rows
 
     def partitions(self) -> DataFrame:
         """``the_date`` and ``file_no`` of every partition that the catalog lists. No data is read."""
@@ -133,7 +150,7 @@ class PartitionedTable:
             "spark.sql.files.maxRecordsPerFile": str(self.rows_per_file),
         }
         with session_settings(arranged.sparkSession, settings):
-            arranged.select(*self.read().columns).write.insertInto(quoted(self.name), overwrite=overwrite)
+            arranged.select(*self.columns).write.insertInto(quoted(self.name), overwrite=overwrite)
 
     def writing_tasks(self, files: int, rows: int) -> int:
         """Enough tasks that full files rarely share one, and that many small files still use every core."""
@@ -141,7 +158,7 @@ class PartitionedTable:
         return max(min(files, cores), 2 * math.ceil(rows / self.rows_per_file))
 
     def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
-        rows = rows.select(*self.read().columns).persist()
+        rows = rows.select(*self.columns).persist()
         try:
             counts = partition_sizes(rows, self.max_partitions)
             if counts:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rulesieve.operators.distribution import leaves_cores_idle
 from rulesieve.session import session_settings
 from rulesieve.sinks.keyed import KeyedTable
-from rulesieve.sources.tables import Columns, as_schema
+from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
 from rulesieve.storage import is_file
 
 # No row is ever too late, so state is never evicted. Unless the session says otherwise it is kept
@@ -25,10 +26,14 @@ _STATE_SETTINGS = {
 
 def arriving(spark: SparkSession, location: str, columns: Columns, files_per_increment: int = 10_000) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of one file. A backlog is read in several increments."""
-    if is_file(spark, location):
-        # Spark streams from folders and from patterns, so one file is given as a pattern that only it matches.
-        location = f"{location[:-1]}[{location[-1]}]"
-    return spark.readStream.schema(as_schema(columns)).option("maxFilesPerTrigger", files_per_increment).parquet(location)
+    reader = spark.readStream.schema(as_schema(columns)).option("maxFilesPerTrigger", files_per_increment)
+    if not is_file(spark, location):
+        return reader.parquet(location)
+    # Spark streams from folders and from patterns, so one file is given as a pattern that only it matches.
+    rows = reader.parquet(f"{location[:-1]}[{location[-1]}]")
+    if leaves_cores_idle(spark.read.schema(as_schema(columns)).parquet(location)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *PARTITION_COLUMNS)
+    return rows
 
 
 @dataclass(frozen=True)
