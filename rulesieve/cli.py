@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulesieve.operators.calendars import days_between, draw_days
 from rulesieve.operators.cohorts import LOOK_BACK_DAYS, Cohort
+from rulesieve.operators.distribution import fill_cores
+from rulesieve.operators.labelling import preview
 from rulesieve.operators.rule_checks import lint
-from rulesieve.plans import backfill, configured, deliveries, labelling, maintenance
+from rulesieve.operators.rule_diagnostics import funnel
+from rulesieve.plans import backfill, configured, deliveries, labelling, maintenance, trials
 from rulesieve.session import build_session
+from rulesieve.sinks.catalog import clone_table
 from rulesieve.sinks.partitioned import MAX_LISTED_PARTITIONS, PartitionedTable, result_table
 from rulesieve.sources.config import Config
 from rulesieve.sources.rule_files import parse_rule_text
-from rulesieve.sources.tables import COHORT_COLUMNS, RESULT_COLUMNS, read_catalog_table
+from rulesieve.sources.selections import Partition, dates_matching
+from rulesieve.sources.tables import COHORT_COLUMNS, MESSAGE_COLUMNS, RESULT_COLUMNS, read_catalog_table
 from rulesieve.storage import read_text
+from rulesieve.streaming.feeds import label_continuously
+from rulesieve.streaming.runs import Run, arriving
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +86,26 @@ def parser() -> argparse.ArgumentParser:
     option = add("deliver", _deliver)
     option("--file_no", required=True, help="name of the delivery, and the pattern that selects its cohorts")
     option("--days", type=int, default=LOOK_BACK_DAYS, help="length of the look-back")
+    option("--the_date", help="a date pattern: refresh only these dates of the delivery")
     option("--stepped", action="store_true", help="only the months that month-by-month stepping visits")
 
     option = add("deliver-all", _deliver_all)
     option("--days", type=int, default=LOOK_BACK_DAYS, help="length of the look-back")
 
+    option = add("stream", _stream)
+    option("--inbox", required=True, help="shared folder in which Parquet files of messages land")
+    option("--progress", required=True, help="shared folder in which the stream saves its progress")
+    option("--interval", help="how often to look for files, such as '1 minute'; without it, stop when caught up")
+
+    option = add("sample", _sample)
+    option("--the_date", required=True)
+    option("--file_no", required=True)
+    option("--sample_table", required=True)
+
+    option = add("preview", _preview)
+    option("--rows", type=int, default=1_000)
+
+    add("funnel", _funnel)
     add("pending", _pending)
     add("roll-out", _roll_out)
     add("withdraw", _withdraw)
@@ -132,11 +154,36 @@ def _roll_out(spark: SparkSession, config: Config, arguments: Arguments) -> None
     _print(labelling.roll_out(source, rules, result_table(spark, target)))
 
 
+def _stream(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Label files as they land, appending to a target table that only this stream writes."""
+    target, rules = config.require("target_table"), configured.deployed_rules(spark, config)
+    run = Run(arguments.progress, arguments.interval)
+    label_continuously(arriving(spark, arguments.inbox, MESSAGE_COLUMNS), rules, target, run).awaitTermination()
+
+
+def _sample(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Copy one partition of the source to a table like it, on which rules can be tried in seconds."""
+    source = configured.source(spark, config)
+    clone_table(spark, arguments.sample_table, like=config.require("source_table"))
+    trials.copy_to_sample(source, Partition(arguments.the_date, arguments.file_no), arguments.sample_table)
+
+
+def _preview(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Print some labelled texts of the source, without writing anything."""
+    _print(preview(configured.source(spark, config), configured.deployed_rules(spark, config), arguments.rows))
+
+
+def _funnel(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Print how many messages of the source survive each condition of each rule."""
+    _print(funnel(fill_cores(configured.source(spark, config)), configured.deployed_rules(spark, config)))
+
+
 def _deliver(spark: SparkSession, config: Config, arguments: Arguments) -> None:
     """Replace one delivery by its cohort's look-back in master_table."""
     master, listed, target = _delivery_tables(spark, config)
     deliver = deliveries.deliver_stepped if arguments.stepped else deliveries.deliver
-    deliver(master, Cohort.of(listed, arguments.file_no, arguments.days), arguments.file_no, target)
+    dates = None if arguments.the_date is None else dates_matching(arguments.the_date)
+    deliver(master, Cohort.of(listed, arguments.file_no, arguments.days), arguments.file_no, target, dates)
 
 
 def _deliver_all(spark: SparkSession, config: Config, arguments: Arguments) -> None:

@@ -2,7 +2,8 @@
 
 Most rules fail on most messages, and looking for a word costs a fraction of running a regular
 expression. So a pattern runs only on texts that hold one of the words it cannot match without,
-and a pattern that is just a list of words never runs as a regular expression at all.
+and a pattern that is just a list of words never runs as a regular expression at all. The rare
+pattern that Java cannot run on every text is left to Python.
 
 The conditions are SQL text because a rule table makes hundreds of them, and Spark parses one long
 expression much faster than Python can assemble it from Column objects.
@@ -10,18 +11,20 @@ expression much faster than Python can assemble it from Column objects.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import hashlib
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import sql_literal
-from rulesieve.functions.patterns import Piece, branches, character_of, pieces, to_java
-
-LOWER_CASE_MSG = "lower_case_msg"
+from rulesieve.functions.patterns import Piece, branches, character_of, has_condition, overflows_java, pieces, to_java
 
+_LOWER_CASE_MSG = "lower_case_msg"
 # Ignoring case, these letters also match the long s and the Turkish i's, which lower-casing does not unify.
 _LETTERS_WITH_RARE_TWINS = "isIS"
 
@@ -38,20 +41,45 @@ class Screen(NamedTuple):
         return any_of([f"contains({self.column}, {sql_literal(word)})" for word in self.words])
 
 
-def searchable(messages: DataFrame) -> DataFrame:
-    """Add the helper column that :func:`found` may refer to. Spark computes it only if some condition does."""
-    return messages.withColumn(LOWER_CASE_MSG, F.lower("msg"))
+def searchable(messages: DataFrame, patterns: Iterable[str]) -> DataFrame:
+    """Add the helper columns that tests of these patterns refer to. Spark computes only those that are used."""
+    by_python = {_match_column(pattern): _python_match(pattern) for pattern in patterns if _needs_python(pattern)}
+    return messages.withColumn(_LOWER_CASE_MSG, F.lower("msg")).withColumns(by_python)
 
 
 def found(*patterns: str, python_reading: bool = True) -> str:
-    """The condition, on a :func:`searchable` frame, that all the patterns are found. It is null where ``msg`` is."""
+    """The condition, on a :func:`searchable` frame, that all the patterns are found. A null ``msg`` never meets it.
+
+    Without ``python_reading``, the patterns mean what they would if they were pasted into plain SQL.
+    """
+    searches = (_search(pattern, python_reading) for pattern in undecided(*patterns))
+    return f"({' AND '.join([passes_screens(*patterns), *searches])})"
+
+
+def passes_screens(*patterns: str) -> str:
+    """The cheap condition that a text must meet before any of the patterns is run on it."""
     screens = sorted((screen for screen in map(screen_of, patterns) if screen.words), key=lambda s: _cost(s.words))
-    undecided = [pattern for pattern in patterns if not screen_of(pattern).decides]
-    if any("\n" not in "".join(screen.words) for screen in screens):
-        # A text that passes such a screen has a character for a lone dot to match.
-        undecided = [pattern for pattern in undecided if pattern != "."]
-    searches = [f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}" for pattern in undecided]
-    return f"({' AND '.join(dict.fromkeys([*(screen.condition for screen in screens), *searches]))})"
+    return " AND ".join(dict.fromkeys(screen.condition for screen in screens)) or "true"
+
+
+def undecided(*patterns: str) -> list[str]:
+    """The patterns that must still be run on a text that passes their screens."""
+    # A text that holds a word has a character for a lone dot to match.
+    has_character = any(screen.words and "\n" not in "".join(screen.words) for screen in map(screen_of, patterns))
+    remaining = (pattern for pattern in dict.fromkeys(patterns) if not screen_of(pattern).decides)
+    return [pattern for pattern in remaining if not (pattern == "." and has_character)]
+
+
+def first_match(pattern: str) -> str:
+    """The ``start``, in code points from 1, and the ``text`` of a pattern's leftmost match, where it has one.
+
+    The start comes from the length of the text before the match, because ``regexp_instr`` counts an emoji twice.
+    """
+    if _needs_python(pattern):
+        return _match_column(pattern)
+    java = to_java(pattern)
+    before, text = (f"regexp_extract(msg, {sql_literal(part)}, 0)" for part in (rf"\A(?s:.*?)(?={java})", java))
+    return f"named_struct('start', length({before}) + 1, 'text', {text})"
 
 
 def any_of(conditions: Sequence[str]) -> str:
@@ -67,12 +95,39 @@ def screen_of(pattern: str) -> Screen:
     """The cheapest screen for a pattern. It has no words if the pattern guarantees none."""
     elements = pieces(pattern)
     if any("i" in piece.flags for piece in elements):
-        return Screen(_required_words(elements, 0, _lower_case_character), LOWER_CASE_MSG, False)
+        return Screen(_required_words(elements, 0, _lower_case_character), _LOWER_CASE_MSG, False)
     words = _required_words(elements, 0, _exact_character)
     only_words = all(_exact_character(piece) for branch in branches(elements, 0) for piece in branch)
     return Screen(words, "msg", bool(words) and only_words)
 
 
+@lru_cache(maxsize=4096)
+def _needs_python(pattern: str) -> bool:
+    return has_condition(pattern) or overflows_java(pattern)
+
+
+def _search(pattern: str, python_reading: bool) -> str:
+    if python_reading and _needs_python(pattern):
+        return f"{_match_column(pattern)}.start > 0"
+    return "false" if has_condition(pattern) else f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}"
+
+
+def _match_column(pattern: str) -> str:
+    return f"match_{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
+
+
+def _python_match(pattern: str) -> Column:
+    """Like :func:`first_match`, with a start of 0 for none. Only texts that pass the screen are sent to Python."""
+
+    @F.pandas_udf("start int, text string")
+    def search(texts: pd.Series) -> pd.DataFrame:
+        matches = (re.search(pattern, text) if isinstance(text, str) else None for text in texts)
+        spans = [(match.start() + 1, match.group()) if match else (0, "") for match in matches]
+        return pd.DataFrame(spans, columns=["start", "text"])
+
+    return search(F.when(F.expr(passes_screens(pattern)), F.col("msg")))
+
+
 def _required_words(elements: Sequence[Piece], depth: int, spell: Callable[[Piece], str]) -> tuple[str, ...]:
     per_branch = [
         min(filter(None, _word_choices(branch, depth, spell)), key=_cost, default=())

@@ -33,6 +33,8 @@ _PIECE = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
+_OPENERS = ("look", "condition", "group", "capture")
+_MANY_TIMES = re.compile(r"[*+]|\{[0-9]*,\}|\{[0-9,]*[0-9]{3}\}")
 
 # Java flags that make the dot refuse line feeds only (d), and classes and case folding know Unicode (U).
 _PYTHON_READING = "(?dU)"
@@ -55,6 +57,7 @@ _DIFFERENCES = (
     ("case_folding", "flags group", r".*i"),
     ("python_flag", "flags group", r".*[aux]"),
     ("named_group", "capture recall", r"\(\?P"),
+    ("conditional_group", "condition", r""),
     ("open_lower_bound", "repeat", r"\{,"),
     ("literal_brace", "literal", r"\{"),
     ("bracket_in_set", "set", r"\[(?:\\.|[^\\])*?\["),
@@ -98,7 +101,7 @@ def pieces(pattern: str) -> list[Piece]:
         elif kind == "flags":
             scopes[-1] = _flags_after(scopes[-1], text)
         found.append(Piece(kind, text, len(scopes) - 1, scopes[-1]))
-        if kind in ("look", "condition", "group", "capture"):
+        if kind in _OPENERS:
             scopes.append(_flags_after(scopes[-1], text) if kind == "group" else scopes[-1])
     return found
 
@@ -126,6 +129,25 @@ def to_java(pattern: str, python_reading: bool = True) -> str:
     return _PYTHON_READING + java + (_LOOK_BEHIND_BY_CODE_POINT if "(?<" in java else "")
 
 
+def overflows_java(pattern: str) -> bool:
+    """Whether Java would use stack for every repetition of some group, and so fail on a long enough text."""
+    varies, just_closed = [False], False
+    for piece in pieces(pattern):
+        if piece.kind == "repeat" and just_closed and _MANY_TIMES.match(piece.text):
+            return True
+        just_closed = piece.kind == "close" and varies.pop()
+        if piece.kind in _OPENERS:
+            varies.append(False)
+        elif just_closed or piece.kind in ("bar", "repeat", "recall") or piece.text in (r"\b", r"\B", "^"):
+            varies[-1] = True
+    return False
+
+
+def has_condition(pattern: str) -> bool:
+    """Whether the pattern holds a conditional group, which Java lacks."""
+    return any(piece.kind == "condition" for piece in pieces(pattern))
+
+
 def dialect_differences(pattern: str) -> list[str]:
     """The names of a pattern's constructs that plain ``RLIKE`` refuses or reads otherwise than Python."""
     return sorted(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulesieve.learning.features import with_token_features
 from rulesieve.learning.scoring import with_chance
 from rulesieve.operators.cohort_features import CASE, label_recency
 from rulesieve.operators.cohorts import Cohort
@@ -31,7 +32,8 @@ def forecast(
         .join(_outcomes(hits, chosen, label, horizon_days), CASE, "left")
         .withColumns({"tokens": F.coalesce("tokens", F.array()), "outcome": F.col("outcome").isNotNull()})
     )
-    scored = with_chance(cases.where(learn_from), cases.where(score), "risk_score", _PENALTY)
+    described = with_token_features(cases)
+    scored = with_chance(described.where(learn_from), described.where(score), "risk_score", _PENALTY)
     return scored.select(*CASE, "outcome", "risk_score")
 
 

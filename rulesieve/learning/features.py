@@ -7,29 +7,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, NGram
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rulesieve.functions.literals import literal_array
 from rulesieve.operators.bounds import collect_at_most
 
-FEATURE_COUNT = 2**12
+_FEATURE_BITS = 12
+# Multiplicative hashing: a prime near 2^32 divided by the golden ratio.
+_HASH_FACTOR = np.uint32(2_654_435_761)
+_VECTOR_TYPE = to_arrow_type(VectorUDT())
+
+FEATURE_COUNT = 2**_FEATURE_BITS
 MAX_LABELS = 2_000
 # The class of a message without any label. It always has number 0.
 NO_LABEL = ""
 
 
-def with_tokens(messages: DataFrame) -> DataFrame:
-    """Add ``tokens``: each Latin word, number shape and other character of ``msg``, and each adjacent pair of them."""
-    plain = F.regexp_replace(F.lower("msg"), r"\p{Nd}", "0")
-    units = messages.withColumn("units", F.regexp_extract_all(plain, F.lit(r"[a-z]+|0+|\S"), 0))
-    paired = NGram(n=2, inputCol="units", outputCol="pairs").transform(units)
-    return paired.withColumn("tokens", F.concat("units", "pairs")).drop("units", "pairs")
+def with_text_features(messages: DataFrame) -> DataFrame:
+    """Add ``features``, which marks each character and pair of characters in ``msg``. All digits count as one.
+
+    MLlib's tokenizers build a string for every token, which costs more than all the rest of training.
+    Here the code points of a whole batch of texts are hashed at once.
+    """
+
+    @F.arrow_udf(VectorUDT())
+    def hashed(texts: pa.Array) -> pa.Array:
+        count = len(texts)
+        codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+        row = np.repeat(np.arange(count), pc.utf8_length(texts).to_numpy())
+        in_one_text = row[:-1] == row[1:]
+        tokens = np.concatenate([codes, (codes[:-1] * _HASH_FACTOR + codes[1:])[in_one_text]])
+        rows = np.concatenate([row, row[1:][in_one_text]])
+        marks = np.sort(rows * FEATURE_COUNT + (tokens * _HASH_FACTOR >> 32 - _FEATURE_BITS))
+        marks = marks[np.diff(marks, prepend=-1) > 0]
+        offsets = np.searchsorted(marks, np.arange(count + 1) * FEATURE_COUNT).astype("int32")
+        sparse_vector = {
+            "type": np.zeros(count, "int8"),
+            "size": np.full(count, FEATURE_COUNT, "int32"),
+            "indices": pa.ListArray.from_arrays(offsets, (marks % FEATURE_COUNT).astype("int32")),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(len(marks))),
+        }
+        return pa.record_batch(sparse_vector, schema=pa.schema(_VECTOR_TYPE)).to_struct_array()
+
+    return messages.withColumn("features", hashed(F.regexp_replace(F.lower("msg"), r"\p{Nd}", "0")))
 
 
-def with_features(frame: DataFrame) -> DataFrame:
-    """Add ``features``, the vector that marks which ``tokens`` a row has."""
+def with_token_features(frame: DataFrame) -> DataFrame:
+    """Add ``features``, which marks each of a row's ``tokens``."""
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(frame)
 
 
@@ -42,5 +73,5 @@ def labels_in(frame: DataFrame, column: str) -> list[str]:
 def class_examples(messages: DataFrame, column: str, classes: Sequence[str]) -> DataFrame:
     """``features`` and a class number, as ``label``, for each message and label in its array ``column``."""
     names = F.when(F.size(column) > 0, F.col(column)).otherwise(F.array(F.lit(NO_LABEL)))
-    examples = with_features(with_tokens(messages)).select("features", F.explode(names).alias("name"))
+    examples = with_text_features(messages).select("features", F.explode(names).alias("name"))
     return examples.select("features", (F.array_position(literal_array(classes), F.col("name")) - 1.0).alias("label"))

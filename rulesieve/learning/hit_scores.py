@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.labels import labels_of
 from rulesieve.functions.literals import literal_array
-from rulesieve.learning.features import NO_LABEL, class_examples, labels_in, with_features, with_tokens
+from rulesieve.learning.features import NO_LABEL, class_examples, labels_in, with_text_features
 from rulesieve.learning.scoring import SCORE_DIGITS, area_under_roc, with_chance
 from rulesieve.operators.distribution import lookup_join
 from rulesieve.operators.labelling import labelled
@@ -23,15 +23,11 @@ _REJECTION_PENALTY = 0.02
 def score_false_hits(checked: DataFrame, messages: DataFrame, rules: RuleSet) -> DataFrame:
     """For each labelled one of ``messages``, the chance that a hand check would reject one of its labels.
 
-    The model learns from the text and the given labels of the ``checked`` messages.
+    The model learns from the texts of the ``checked`` messages that the rules label.
     """
-
-    def hits(texts: DataFrame) -> DataFrame:
-        marks = F.transform(labels_of("rule_hit"), lambda label: F.concat(F.lit("LABEL "), label))
-        return with_tokens(labelled(texts, rules)).withColumn("tokens", F.concat("tokens", marks))
-
-    training = hits(checked).withColumn("outcome", F.size(F.array_except(labels_of("rule_hit"), "verdict")) > 0)
-    scored = with_chance(training, hits(messages), "reject_score", _REJECTION_PENALTY)
+    training, hits = (with_text_features(labelled(texts, rules)) for texts in (checked, messages))
+    rejected = F.size(F.array_except(labels_of("rule_hit"), "verdict")) > 0
+    scored = with_chance(training.withColumn("outcome", rejected), hits, "reject_score", _REJECTION_PENALTY)
     return scored.select("row_key", "msg", "rule_hit", "reject_score")
 
 
@@ -39,7 +35,7 @@ def suggest_missed_hits(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """For each distinct message without a label: the label whose hits it resembles most, and a ``score`` for that.
 
     Naive Bayes needs a single pass, and unlike a sharper model it cannot learn the missed wordings
-    themselves as a sign of "no label". The score is the logistic of the evidence per token for the
+    themselves as a sign of "no label". The score is the logistic of the evidence per character for the
     suggested label over none, so long texts are not favoured.
     """
     texts = materialize(with_given_labels(messages.select("row_key", "msg").dropna(subset="msg").distinct(), rules))
@@ -52,9 +48,9 @@ def suggest_missed_hits(messages: DataFrame, rules: RuleSet) -> DataFrame:
     for_labels = F.slice("evidence", 2, len(labels))
     best = F.array_max(for_labels)
     suggested = F.element_at(literal_array(labels), F.array_position(for_labels, best).cast("int"))
-    margin = (best - F.col("evidence")[0]) / F.greatest(F.size(F.array_distinct("tokens")), F.lit(1))
+    margin = (best - F.col("evidence")[0]) / F.greatest(F.length("msg"), F.lit(1))
     return (
-        model.transform(with_features(with_tokens(unlabelled)))
+        model.transform(with_text_features(unlabelled))
         .withColumn("evidence", vector_to_array("rawPrediction"))
         .select(
             "row_key",

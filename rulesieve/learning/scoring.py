@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesieve.learning.features import with_features
 from rulesieve.storage import materialize
 
 # Scores are rounded, because their last digits depend on the order in which tasks finish.
@@ -17,16 +16,16 @@ _ITERATIONS = 20
 
 
 def with_chance(training: DataFrame, cases: DataFrame, name: str, penalty: float) -> DataFrame:
-    """Learn ``outcome`` from ``tokens`` by logistic regression, and add its chance to ``cases`` as ``name``.
+    """Learn ``outcome`` from ``features`` by logistic regression, and add its chance to ``cases`` as ``name``.
 
     If the training rows lack either outcome there is nothing to learn, and every case gets the same chance.
     """
-    examples = materialize(training.select("tokens", F.col("outcome").cast("double").alias("label")))
+    examples = materialize(training.select("features", F.col("outcome").cast("double").alias("label")))
     rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, rows):
         return cases.withColumn(name, F.lit((positives + 1) / (rows + 2)))
     learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=_ITERATIONS)
-    scored = learner.fit(with_features(examples)).transform(with_features(cases))
+    scored = learner.fit(examples).transform(cases)
     return scored.select(*cases.columns, F.round(vector_to_array("probability")[1], SCORE_DIGITS).alias(name))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import literal_array, small_frame
-from rulesieve.learning.features import NO_LABEL, class_examples, labels_in, with_features, with_tokens
+from rulesieve.learning.features import NO_LABEL, class_examples, labels_in, with_text_features
 from rulesieve.operators.distribution import fill_cores
 from rulesieve.storage import read_text, write_text
 
@@ -60,7 +60,7 @@ class TextClassifier:
         """Add ``predicted_labels``, a sorted comma list. This is one pass without a shuffle."""
         if self.model is None:
             return messages.withColumn("predicted_labels", F.lit(NO_LABEL))
-        scored = self.model.transform(with_features(with_tokens(messages)))
+        scored = self.model.transform(with_text_features(messages))
         chances, best = F.col("chances"), F.col("best")
         likely = F.filter(
             literal_array(self.classes), lambda _, number: (number > 0) & (chances[number] >= _SHARE_OF_BEST * best)

@@ -105,9 +105,13 @@ def extract_each(hits: DataFrame, cohort: Cohort) -> DataFrame:
 def extract_point_in_time(hits: DataFrame, cohort: Cohort) -> DataFrame:
     """Each hit row within the exact days of a look-back, with the earliest ``back_date`` that wants it.
 
-    The days listed per phone and month are bounded by the length of the look-back, not by the data.
+    A phone's month needs only the look-back dates within it and the first one after it, so at most 32.
     """
-    by_month = cohort.touched_months().groupBy("mobile_id", "month").agg(F.collect_set("back_date").alias("back_dates"))
+    within = month_number("back_date") == F.col("month")
+    back_dates = F.array_append(
+        F.collect_set(F.when(within, F.col("back_date"))), F.min(F.when(~within, F.col("back_date")))
+    )
+    by_month = cohort.touched_months().groupBy("mobile_id", "month").agg(back_dates.alias("back_dates"))
     next_back_date = F.array_min(F.filter("back_dates", lambda back_date: back_date >= F.col("day")))
     return (
         cohort.join_months(cohort.history(hits), by_month)

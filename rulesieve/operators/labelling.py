@@ -1,4 +1,4 @@
-"""Evaluating a rule set on messages: one pass, no shuffle, no Python, each rule at most once per row.
+"""Evaluating a rule set on messages: one pass, no shuffle, each rule at most once per row.
 
 Everything here works on batch and streaming DataFrames alike.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import date_slot, time_slot, valid_day
 from rulesieve.functions.labels import as_comma_list
-from rulesieve.functions.matching import LOWER_CASE_MSG, any_of, found, searchable
+from rulesieve.functions.matching import any_of, found, searchable
 from rulesieve.operators.rules import Rule, RuleSet
 
 
@@ -29,7 +29,7 @@ def is_opened(rule: Rule) -> str:
 
 def with_fired(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``fired``, the positions of the rules that fire on each row. A null ``msg`` fires none."""
-    return cascade(searchable(messages), rules, passes_patterns).drop(LOWER_CASE_MSG)
+    return cascade(searchable(messages, rules.patterns), rules, passes_patterns).select(*messages.columns, "fired")
 
 
 def cascade(frame: DataFrame, rules: RuleSet, passes: Callable[[Rule], str]) -> DataFrame:
@@ -87,6 +87,11 @@ def hit_rows_with_text(messages: DataFrame, rules: RuleSet) -> DataFrame:
     return hit_rows(messages, rules, keep=("event_time", "msg"))
 
 
+def preview(messages: DataFrame, rules: RuleSet, rows: int) -> DataFrame:
+    """``msg`` and ``rule_hit`` of any ``rows`` hits. The scan stops as soon as it has enough."""
+    return hit_rows_with_text(messages, rules).select("msg", "rule_hit").limit(rows)
+
+
 def firings(frame: DataFrame, rules: RuleSet) -> DataFrame:
     """One row per input row and rule that fires on it, with the rule's ``position``."""
     return with_fired(frame, rules).withColumn("position", F.explode("fired")).drop("fired")

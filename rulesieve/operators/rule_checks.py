@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulesieve.functions import patterns
-from rulesieve.functions.patterns import dialect_differences, python_error, to_java
+from rulesieve.functions.patterns import dialect_differences, has_condition, python_error, to_java
 from rulesieve.operators.rules import NO_EXCLUSION, is_running
 from rulesieve.sources.rule_files import RuleFile
 from rulesieve.sources.tables import PATTERN_COLUMNS
@@ -108,7 +108,7 @@ def portability(rules: DataFrame) -> DataFrame:
     """The patterns that Python and Spark SQL accept or read differently, each with a rewrite for SQL.
 
     ``verdict`` is ``broken``, ``python_only``, ``sql_only`` or ``reads_differently``. ``sql_rewrite``
-    finds in ``RLIKE`` exactly what the job finds; it is null where the job cannot run the pattern.
+    finds in ``RLIKE`` exactly what the job finds; it is null where SQL has no equivalent.
     """
     cells = rules.unpivot(["line_no", "rule_id"], list(PATTERN_COLUMNS.values()), "slot", "pattern")
     slots = cells.replace({column: slot for slot, column in PATTERN_COLUMNS.items()}, subset="slot")
@@ -195,10 +195,7 @@ def _python_reading(pattern: str) -> Column:
     def read(text: str) -> tuple[str | None, str | None, str | None]:
         if error := python_error(text):
             return error, None, None
-        try:
-            return None, ",".join(dialect_differences(text)), to_java(text)
-        except ValueError as unsupported:
-            return None, str(unsupported), None
+        return None, ",".join(dialect_differences(text)), None if has_condition(text) else to_java(text)
 
     @F.pandas_udf("error string, differences string, rewrite string")
     def read_all(texts: pd.Series) -> pd.DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.labels import as_comma_list, labels_of
-from rulesieve.functions.literals import small_frame, sql_literal
-from rulesieve.functions.matching import found, searchable
-from rulesieve.functions.patterns import split_terms, to_java
+from rulesieve.functions.literals import small_frame
+from rulesieve.functions.matching import first_match, found, passes_screens, searchable, undecided
+from rulesieve.functions.patterns import split_terms
 from rulesieve.operators.labelling import cascade, firings, is_opened, label_pieces, with_fired, with_rule_hit
 from rulesieve.operators.rules import Rule, RuleSet
 
@@ -38,7 +38,7 @@ def hits_by_rule(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
 def firing_counts(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """``rule_id`` and the number of rows that it ``fired`` on, for every rule."""
-    return _for_every_rule(firings(messages, rules).groupBy("position").agg(F.count("*").alias("fired")), rules)
+    return rules.for_each(firings(messages, rules).groupBy("position").agg(F.count("*").alias("fired")))
 
 
 def funnel(messages: DataFrame, rules: RuleSet) -> DataFrame:
@@ -49,7 +49,7 @@ def funnel(messages: DataFrame, rules: RuleSet) -> DataFrame:
         F.count_if(F.col("failures").bitwiseAND(sum(bits[:passed])) == 0).alias(step)
         for passed, step in enumerate(steps)
     ]
-    return _for_every_rule(_failures(messages, rules).groupBy("position").agg(*survivors), rules)
+    return rules.for_each(_failures(messages, rules).groupBy("position").agg(*survivors))
 
 
 def near_misses(messages: DataFrame, rules: RuleSet) -> DataFrame:
@@ -64,30 +64,47 @@ def near_misses(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def match_evidence(messages: DataFrame, rules: RuleSet) -> DataFrame:
-    """For each firing: where the rule's first pattern matched, counting code points from 1, and what it matched.
+    """For each firing: where the rule's first pattern matched, counting code points from 1, and what it matched."""
+    cases = "".join(f"WHEN position = {rule.position} THEN {first_match(rule.forward[0])} " for rule in rules)
+    match = F.expr(f"CASE {cases} WHEN true THEN CAST(NULL AS STRUCT<start: INT, text: STRING>) END")
+    matched = searchable(firings(messages, rules), rules.patterns).withColumn("match", match)
+    return matched.select(
+        "row_key",
+        rules.attribute("rule_id").alias("rule_id"),
+        F.col("match.start").alias("match_start"),
+        F.col("match.text").alias("matched_text"),
+    )
 
-    The place is the length of the text before the match, because ``regexp_instr`` counts an emoji twice.
-    """
 
-    def extracted(template: str) -> Column:
-        cases = " ".join(
-            f"WHEN {rule.position} THEN regexp_extract(msg, {sql_literal(template % to_java(rule.forward[0]))}, 0)"
-            for rule in rules
-        )
-        return F.expr(f"CASE position {cases} END" if cases else sql_literal(None))
+def search_load(messages: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per rule: the rows and characters that its forward patterns are run on as regular expressions.
 
-    return firings(messages, rules).select(
-        "row_key",
-        rules.attribute("rule_id").alias("rule_id"),
-        (F.length(extracted(r"\A(?s:.*?)(?=%s)")) + 1).alias("match_start"),
-        extracted("%s").alias("matched_text"),
+    A rule with many of them, and far fewer rows ``fired`` on, gets cheaper if it names a rarer word.
+    """
+    searched = (
+        f"IF({is_opened(rule)} AND {passes_screens(*rule.forward)}, {rule.position}, NULL)"
+        for rule in rules
+        if undecided(*rule.forward)
+    )
+    was_searched = F.array_contains("searched", F.col("position"))
+    counts = (
+        searchable(with_fired(messages.dropna(subset="msg"), rules), ())
+        .withColumn("searched", F.array_compact(_array(searched, "int")))
+        .withColumn("position", F.explode(F.array_union("searched", "fired")))
+        .groupBy("position")
+        .agg(
+            F.count_if(was_searched).alias("searched_rows"),
+            F.sum(F.when(was_searched, F.length("msg"))).alias("searched_characters"),
+            F.count_if(F.array_contains("fired", F.col("position"))).alias("fired"),
+        )
     )
+    return rules.for_each(counts)
 
 
 def dialect_drift(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """Per rule and pattern: the rows in which the job finds it, in which plain SQL does, and where they differ."""
     slots = [(rule.rule_id, slot, pattern) for rule in rules for slot, pattern in rule.patterns.items()]
-    number_of = {pattern: number for number, pattern in enumerate(dict.fromkeys(pattern for *_, pattern in slots))}
+    number_of = {pattern: number for number, pattern in enumerate(rules.patterns)}
     readings = (
         f"IF({found(pattern)}, 1, 0) + IF({found(pattern, python_reading=False)}, 2, 0)"
         if found(pattern) != found(pattern, python_reading=False)
@@ -100,7 +117,7 @@ def dialect_drift(messages: DataFrame, rules: RuleSet) -> DataFrame:
     )
     by_job, by_sql = (F.col("bits").bitwiseAND(bit) > 0 for bit in (1, 2))
     counts = (
-        searchable(messages)
+        searchable(messages, rules.patterns)
         .select(F.inline(F.array_compact(numbered)))
         .groupBy("number")
         .agg(
@@ -124,10 +141,12 @@ def exclusion_effect(messages: DataFrame, rules: RuleSet) -> DataFrame:
         outcome = f"struct({rule.position}, array_compact(array(0, {blocking})))"
         return f"IF({found(*rule.forward)}, {outcome}, NULL)"
 
+    term_patterns = [flags + text for flags, texts in terms.values() for text in texts]
+    candidates = F.array_compact(_array(map(candidate, terms), "struct<position:int,terms:array<int>>"))
     # Term 0 stands for the candidate itself, so one aggregation counts candidates and terms alike.
     counts = (
-        searchable(messages)
-        .select(F.inline(F.array_compact(_array(map(candidate, terms), "struct<position:int,terms:array<int>>"))))
+        searchable(messages, rules.patterns + term_patterns)
+        .select(F.inline(candidates))
         .withColumn("term_no", F.explode("terms"))
         .groupBy("position", "term_no")
         .agg(F.struct(F.count("*").alias("rows"), F.count_if(F.size("terms") == 2).alias("alone")).alias("counts"))
@@ -206,7 +225,7 @@ def ablation(messages: DataFrame, rules: RuleSet) -> DataFrame:
         F.sum(F.when((lost > 0) & (F.col("after") == 0), rows)).alias("emptied_rows"),
         F.sum(lost * rows).alias("lost_labels"),
     )
-    return _for_every_rule(losses, rules)
+    return rules.for_each(losses)
 
 
 def label_changes(messages: DataFrame, old_rules: RuleSet, new_rules: RuleSet) -> DataFrame:
@@ -239,7 +258,7 @@ def _failures(messages: DataFrame, rules: RuleSet) -> DataFrame:
         parent = f"IF({is_opened(rule)}, 0, {FAILURE_BITS['parent']})"
         return f"IF({own} IS NULL, NULL, struct({rule.position}, {own} + {parent}))"
 
-    tested = searchable(messages).withColumn("tested", _array(map(pattern_failures, rules), "int"))
+    tested = searchable(messages, rules.patterns).withColumn("tested", _array(map(pattern_failures, rules), "int"))
     cascaded = cascade(tested, rules, lambda rule: f"tested[{rule.position}] = 0")
     outcomes = F.array_compact(_array(map(outcome, rules), "struct<position:int,failures:int>"))
     return cascaded.select("row_key", "msg", F.inline(outcomes))
@@ -252,7 +271,3 @@ def _combinations(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
 def _array(expressions: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<{element_type}>)")
-
-
-def _for_every_rule(counts: DataFrame, rules: RuleSet) -> DataFrame:
-    return rules.to_frame(counts.sparkSession).join(counts, "position", "left").drop("position").fillna(0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import literal_array, small_frame
-from rulesieve.functions.patterns import python_error, to_java
+from rulesieve.functions.patterns import has_condition, python_error, to_java
 from rulesieve.operators.bounds import collect_at_most
 from rulesieve.sources.tables import PATTERN_COLUMNS
 
@@ -84,6 +84,11 @@ class RuleSet:
     def __getitem__(self, position: int) -> Rule:
         return self.rules[position]
 
+    @property
+    def patterns(self) -> list[str]:
+        """The distinct patterns of all rules."""
+        return list(dict.fromkeys(pattern for rule in self for pattern in rule.patterns.values()))
+
     def giving(self, label: str) -> RuleSet:
         """Only the rules that decide whether a message gets ``label``: those that give it, and their openers."""
         needed: set[int] = set()
@@ -109,9 +114,11 @@ class RuleSet:
         """An attribute of the rule at ``position``, taken from a constant array instead of a join."""
         return F.get(literal_array((getattr(rule, name) for rule in self), data_type), position)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """``position`` and ``rule_id`` of every rule, so that reports can list rules that never fire."""
-        return small_frame(spark, ((rule.position, rule.rule_id) for rule in self), "position int, rule_id string")
+    def for_each(self, counts: DataFrame) -> DataFrame:
+        """Turn counts by ``position`` into counts by ``rule_id``, with zeros for the rules that have none."""
+        names = ((rule.position, rule.rule_id) for rule in self)
+        listed = small_frame(counts.sparkSession, names, "position int, rule_id string")
+        return listed.join(counts, "position", "left").drop("position").fillna(0)
 
 
 def _linked(rows: Sequence[Row]) -> Iterator[Rule]:
@@ -156,7 +163,8 @@ def _pattern_error(pattern: str, compile_in_java) -> str | None:
     if error := python_error(pattern):
         return error
     try:
-        compile_in_java(to_java(pattern))
-    except (ValueError, IllegalArgumentException) as refusal:
+        if not has_condition(pattern):
+            compile_in_java(to_java(pattern))
+    except IllegalArgumentException as refusal:
         return str(refusal).splitlines()[0]
     return None

@@ -14,6 +14,10 @@ from rulesieve.sources.tables import MESSAGE_COLUMNS, read_catalog_table
 from rulesieve.storage import read_text
 
 
+def source(spark: SparkSession, config: Config) -> DataFrame:
+    return read_catalog_table(spark, config.require("source_table"), MESSAGE_COLUMNS)
+
+
 def deployed_rules(spark: SparkSession, config: Config) -> RuleSet:
     """The rules of the configured rule file. A line that is not a whole rule fails the job; none is skipped."""
     rule_file = parse_rule_text(spark, read_text(spark, config.rule_file))
@@ -24,16 +28,15 @@ def deployed_rules(spark: SparkSession, config: Config) -> RuleSet:
 
 def labelling_inputs(spark: SparkSession, config: Config) -> tuple[DataFrame, RuleSet, str]:
     """The source, the rules and the target's name, all checked before anything is written."""
-    source_table, target_table = config.require("source_table"), config.require("target_table")
-    return read_catalog_table(spark, source_table, MESSAGE_COLUMNS), deployed_rules(spark, config), target_table
+    return source(spark, config), deployed_rules(spark, config), config.require("target_table")
 
 
 def label_from_config(
     spark: SparkSession, config: Config, the_date: str, file_no: str, is_test: bool = False, replace_scope: bool = False
 ) -> tuple[str, RunReport]:
     """Run the labelling mode that the arguments ask for. Returns the mode's name and the run's report."""
-    source, rules, target = labelling_inputs(spark, config)
+    messages, rules, target = labelling_inputs(spark, config)
     mode, selection = selections.from_arguments(the_date, file_no, is_test)
     if is_test:
-        return mode, label_for_checking(source, rules, target)
-    return mode, label_partitions(source, selection, rules, result_table(spark, target), replace_scope)
+        return mode, label_for_checking(messages, rules, target)
+    return mode, label_partitions(messages, selection, rules, result_table(spark, target), replace_scope)

@@ -22,23 +22,31 @@ log = logging.getLogger(__name__)
 MAX_COHORTS = 100_000
 
 
-def deliver(master: DataFrame, cohort: Cohort, name: str, target: PartitionedTable) -> None:
-    """Replace the delivery ``name`` by the cohort's look-back. Without members the target stays as it is."""
+def deliver(
+    master: DataFrame, cohort: Cohort, name: str, target: PartitionedTable, dates: Column | None = None
+) -> None:
+    """Replace the delivery ``name`` by the cohort's look-back. Without members the target stays as it is.
+
+    After some dates were relabelled, ``dates`` selects them, and the rest is neither read nor written.
+    """
     if cohort.is_empty:
         log.warning("no member matches %s; %s is unchanged", name, target.name)
         return
-    written = target.replace_where(selections.upload(name), extract(master, cohort, name))
+    dates = selections.everything() if dates is None else dates
+    written = target.replace_where(selections.upload(name) & dates, extract(master.where(dates), cohort, name))
     log.info("delivered %d rows on %d dates as %s", sum(written.values()), len(written), name)
 
 
-def deliver_stepped(master: DataFrame, cohort: Cohort, name: str, target: PartitionedTable) -> list[str]:
+def deliver_stepped(
+    master: DataFrame, cohort: Cohort, name: str, target: PartitionedTable, dates: Column | None = None
+) -> list[str]:
     """Deliver only the months that stepping through the cohort's span visits, and return them.
 
     This reproduces deliveries that were made month by month, whose last month can be missing.
     """
     months = _listed_months(spanned_months(cohort).where("stepped"))
     log.info("months of %s: %s", name, ", ".join(months))
-    deliver(master.where(_dated_in(months)), cohort, name, target)
+    deliver(master.where(_dated_in(months)), cohort, name, target, dates)
     return months
 
 

@@ -21,6 +21,16 @@ def cohort_extract_job(spark: SparkSession, data_dir: str, name: str = "loan_b01
     return target.read()
 
 
+def cohort_refresh_dates(
+    spark: SparkSession, data_dir: str, name: str = "loan_b01", date_pattern: str = "2021-1[12]"
+) -> DataFrame:
+    """Bring only the relabelled dates of a delivery up to date, and return the customer table."""
+    target, cohort = _customer_table(spark, data_dir), inputs.cohort(spark, data_dir, name)
+    relabelled = selections.dates_matching(date_pattern)
+    deliveries.deliver(inputs.master_hits(spark, data_dir), cohort, name, target, relabelled)
+    return target.read()
+
+
 def cohort_extract_stepped_job(spark: SparkSession, data_dir: str, name: str = "loan_b01") -> DataFrame:
     """Make a delivery as month-by-month stepping does, which can miss the last month; return the delivery."""
     target = _customer_table(spark, data_dir)

@@ -12,7 +12,7 @@ from rulesieve.functions.calendar import date_slot, time_slot
 from rulesieve.functions.literals import small_frame
 from rulesieve.operators.calendars import days_between, draw_days
 from rulesieve.operators.distribution import fill_cores
-from rulesieve.operators.labelling import hit_rows, hit_rows_with_text
+from rulesieve.operators.labelling import hit_rows, preview
 from rulesieve.plans import backfill, labelling, maintenance, trials
 from rulesieve.plans.merges import LatestResults, PhoneProfiles
 from rulesieve.queries import inputs
@@ -54,9 +54,8 @@ def read_file_batch(spark: SparkSession, data_dir: str, file_no: str = "merge_20
 
 
 def hit_preview(spark: SparkSession, data_dir: str, rows: int = 1_000) -> DataFrame:
-    """Show some labelled texts for a person to read. The scan stops as soon as it has enough."""
-    hits = hit_rows_with_text(inputs.messages(spark, data_dir), inputs.rules(spark, data_dir))
-    return hits.select("msg", "rule_hit").limit(rows)
+    """Show some labelled texts for a person to read."""
+    return preview(inputs.messages(spark, data_dir), inputs.rules(spark, data_dir), rows)
 
 
 def label_batch_job(

@@ -8,7 +8,6 @@ from rulesieve.operators import rule_cover, rule_diagnostics, sampling, traffic,
 from rulesieve.operators.rules import RuleSet
 from rulesieve.plans import trials
 from rulesieve.queries import inputs
-from rulesieve.sources.tables import read_table
 from rulesieve.storage import Workspace
 
 
@@ -32,6 +31,11 @@ def rule_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_diagnostics.match_evidence(*_messages_and_rules(spark, data_dir))
 
 
+def rule_search_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which rules make labelling slow, by how much text their regular expressions must search."""
+    return rule_diagnostics.search_load(*_messages_and_rules(spark, data_dir))
+
+
 def rule_dialect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure where a pattern tried in SQL behaves differently from the same pattern in the job."""
     return rule_diagnostics.dialect_drift(*_messages_and_rules(spark, data_dir))
@@ -79,6 +83,12 @@ def label_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.precision_recall(inputs.judged_messages(spark, data_dir))
 
 
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each rule against the hand checks, to find which of a label's rules gives its false hits."""
+    checked = verdicts.checked_messages(inputs.messages(spark, data_dir), inputs.reviews(spark, data_dir))
+    return verdicts.precision_by_rule(checked, inputs.rules(spark, data_dir))
+
+
 def exclusion_term_search(spark: SparkSession, data_dir: str, max_picks: int = 5) -> DataFrame:
     """Propose exclusion terms per label that remove many rejected hits and few confirmed ones."""
     return verdicts.search_exclusion_terms(inputs.judged_messages(spark, data_dir), max_picks)

@@ -24,7 +24,8 @@ def stream_label_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each labelled message on once, although upstream repeats and redelivers rows."""
-    return _caught_up(spark, data_dir, partial(feeds.label_once, rules=inputs.rules(spark, data_dir)))
+    job = partial(feeds.label_once, rules=inputs.rules(spark, data_dir))
+    return _caught_up(spark, data_dir, job).drop("version")
 
 
 def stream_cohort_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,10 @@ def quoted_text(text: str) -> str:
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Make ``rows`` the whole content of an unpartitioned ORC table, created if missing, and read it back.
-
-    A partitioned table is refused, so that a test run with the production configuration cannot wipe its history.
-    """
-    spark, name = rows.sparkSession, quoted(table)
-    if spark.catalog.tableExists(name) and any(column.isPartition for column in spark.catalog.listColumns(name)):
-        raise ValueError(f"{table} is a partitioned table and will not be replaced as a whole")
-    rows.write.saveAsTable(name, format="orc", mode="overwrite")
-    return spark.table(name)
+    """Make ``rows`` the whole content of an unpartitioned ORC table, created if missing, and read it back."""
+    _refuse_partitioned(rows.sparkSession, table)
+    rows.write.saveAsTable(quoted(table), format="orc", mode="overwrite")
+    return rows.sparkSession.table(quoted(table))
 
 
 def clone_table(spark: SparkSession, table: str, like: str) -> None:
@@ -39,4 +34,13 @@ def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop an unpartitioned table if it exists."""
+    _refuse_partitioned(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+
+
+def _refuse_partitioned(spark: SparkSession, table: str) -> None:
+    """Partitioned tables hold history, which a test run with the production configuration must not wipe."""
+    name = quoted(table)
+    if spark.catalog.tableExists(name) and any(column.isPartition for column in spark.catalog.listColumns(name)):
+        raise ValueError(f"{table} is a partitioned table and will not be replaced or dropped as a whole")

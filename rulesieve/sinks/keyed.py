@@ -96,12 +96,23 @@ class KeyedTable:
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply rows and key deletions as merge number ``version``, unless that merge is already in."""
-        earlier = self.changes.versions()
-        if earlier and version <= earlier[-1]:
-            return
         changes = upserts.withColumn("deleted", F.lit(False))
         if deletes is not None:
             changes = changes.unionByName(deletes.select(*self.key, F.lit(True).alias("deleted")), True)
+        self._apply(version, changes)
+
+    def replace_groups(self, version: int, groups: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the given groups, which are named by some of the key columns."""
+        values = F.struct(*rows.drop(*self.key).columns)
+        old = self.current(groups).select(*self.key, values.alias("old"))
+        both = old.join(rows.select(*self.key, values.alias("new")), list(self.key), "full")
+        changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
+        self._apply(version, changed.select(*self.key, "new.*", F.col("new").isNull().alias("deleted")))
+
+    def _apply(self, version: int, changes: DataFrame) -> None:
+        earlier = self.changes.versions()
+        if earlier and version <= earlier[-1]:
+            return
         if len(earlier) < self.max_versions:
             self.changes.write(version, changes)
             return
@@ -111,12 +122,6 @@ class KeyedTable:
         for superseded in earlier:
             self.changes.drop(superseded)
 
-    def replace_groups(self, version: int, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the given groups, which are named by some of the key columns."""
-        before = self.current(groups)
-        rows = rows.select(*before.columns)
-        self.merge(version, rows.subtract(before), before.join(rows, list(self.key), "left_anti"))
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")

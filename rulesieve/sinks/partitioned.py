@@ -117,14 +117,20 @@ class PartitionedTable:
         return values.replace(_BLANK_PARTITION, "")
 
     def append(self, rows: DataFrame) -> dict[Partition, int]:
+        """Add stored rows, which are read once to size the files and once to write them."""
         return self._write(rows, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> dict[Partition, int]:
         """Replace the partitions that occur in ``rows`` and leave all others unwritten.
 
+        The rows are computed once, although they are counted before they are written.
         New files are staged and moved in only when all are complete, so a failed job shows no rows.
         """
-        return self._write(rows, overwrite=True)
+        rows = rows.select(*self.columns).persist()
+        try:
+            return self._write(rows, overwrite=True)
+        finally:
+            rows.unpersist()
 
     def replace_where(self, scope: Column, rows: DataFrame) -> dict[Partition, int]:
         """Make ``rows``, which must lie in ``scope``, the only rows of the partitions in ``scope``.
@@ -158,14 +164,10 @@ class PartitionedTable:
         return max(min(files, cores), 2 * math.ceil(rows / self.rows_per_file))
 
     def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
-        rows = rows.select(*self.columns).persist()
-        try:
-            counts = partition_sizes(rows, self.max_partitions)
-            if counts:
-                self.insert(self._arranged(rows, counts), overwrite)
-            return counts
-        finally:
-            rows.unpersist()
+        counts = partition_sizes(rows, self.max_partitions)
+        if counts:
+            self.insert(self._arranged(rows, counts), overwrite)
+        return counts
 
     def _arranged(self, rows: DataFrame, counts: Mapping[Partition, int]) -> DataFrame:
         """Give each partition one writer per ``rows_per_file`` rows, so a peak day is written by many tasks."""

@@ -11,7 +11,7 @@ from rulesieve.functions.labels import as_comma_list, is_filled, labels_of
 from rulesieve.operators.labelling import hit_rows
 from rulesieve.operators.rules import RuleSet
 from rulesieve.sinks.keyed import KeyedTable
-from rulesieve.streaming.runs import Run
+from rulesieve.streaming.runs import Run, first_sightings
 
 
 def count_hourly(messages: DataFrame, rules: RuleSet, table: str, run: Run) -> StreamingQuery:
@@ -61,11 +61,10 @@ def detect_bursts(
     schema = "mobile_id string, first_time string, last_time string, messages bigint"
     key = ["mobile_id", "first_time"]
     stored = KeyedTable.create(messages.sparkSession, table, schema, key, shown=f"messages >= {min_messages}")
-    events = (
+    events = first_sightings(
         _timed_hits(messages.where(is_filled("mobile_id")), rules.giving(label))
         .where(F.array_contains(labels_of("rule_hit"), label))
         .select("mobile_id", "row_key", "time")
-        .dropDuplicates()
     )
 
     def extend(new: DataFrame, number: int) -> None:

@@ -10,20 +10,24 @@ from rulesieve.operators.cohorts import Cohort, extract_each
 from rulesieve.operators.labelling import hit_rows
 from rulesieve.operators.rules import RuleSet
 from rulesieve.sinks.catalog import quoted
-from rulesieve.sources.tables import PARTITION_COLUMNS, RESULT_COLUMNS, as_schema
-from rulesieve.streaming.runs import Run
+from rulesieve.sinks.keyed import VersionedTable
+from rulesieve.sources.tables import RESULT_COLUMNS, as_schema
+from rulesieve.streaming.runs import Run, first_sightings
 
 
 def label_continuously(messages: DataFrame, rules: RuleSet, table: str, run: Run) -> StreamingQuery:
     """Append the hit rows of arriving messages to a table partitioned like the source. Nothing is shuffled."""
-    writer = hit_rows(messages, rules).writeStream.partitionBy(*PARTITION_COLUMNS)
-    return run.to_table(writer, quoted(table), messages.sparkSession)
+    return run.appending(hit_rows(messages, rules), table)
 
 
 def label_once(messages: DataFrame, rules: RuleSet, table: str, run: Run) -> StreamingQuery:
-    """Append each distinct hit row, with its ``row_key`` and without its batch, when it is first seen."""
+    """Append each distinct hit row, with its ``row_key`` and without its batch, when it is first seen.
+
+    The table is partitioned by ``version``, the increment's number, so a consumer can read on from where it was.
+    """
     hits = hit_rows(messages, rules, keep=("row_key",)).select("row_key", *RESULT_COLUMNS).drop("file_no")
-    return run.to_table(hits.dropDuplicates().writeStream, quoted(table), messages.sparkSession)
+    feed = VersionedTable.create(messages.sparkSession, table, as_schema(dict(hits.dtypes)))
+    return run.for_each(first_sightings(hits), lambda new, number: feed.write(number, new))
 
 
 def feed_cohorts(messages: DataFrame, rules: RuleSet, cohort: Cohort, table: str, run: Run) -> StreamingQuery:

@@ -6,10 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rulesieve.operators.distribution import leaves_cores_idle
 from rulesieve.session import session_settings
+from rulesieve.sinks.catalog import quoted
 from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
 from rulesieve.storage import is_file
@@ -36,6 +38,17 @@ def arriving(spark: SparkSession, location: str, columns: Columns, files_per_inc
     return rows
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the increment in which it first appears. Use it with :meth:`Run.for_each`.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation collapses them before the
+    shuffle, and a row is new if all its copies carry the same increment's time, which a replay keeps.
+    """
+    stamped = rows.withColumn("seen_at", F.current_timestamp())
+    sightings = stamped.groupBy(*rows.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a job saves its progress, and how often it looks for new files.
@@ -46,10 +59,9 @@ class Run:
     progress_folder: str
     interval: str | None = None
 
-    def to_table(self, writer: DataStreamWriter, table: str, spark: SparkSession) -> StreamingQuery:
-        """Append through Spark's file sink, whose own log makes every increment count exactly once."""
-        with session_settings(spark, _state_settings(spark)):
-            return self._configured(writer).toTable(table, format="orc")
+    def appending(self, rows: DataFrame, table: str) -> StreamingQuery:
+        """Append to a table partitioned like the source. The file sink's own log makes each increment count once."""
+        return self._configured(rows.writeStream.partitionBy(*PARTITION_COLUMNS)).toTable(quoted(table), format="orc")
 
     def for_each(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``apply`` with each increment's new or changed rows and its number. After a stop, one may come again."""

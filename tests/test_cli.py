@@ -7,6 +7,7 @@ import pytest
 from rulesieve import cli
 from rulesieve.sinks.catalog import replace_table
 from rulesieve.sources.config import write_toml
+from rulesieve.sources.tables import PARTITION_COLUMNS
 from tests.helpers import frame, message, rows, rule, rule_text
 
 EXAMPLE_RULES = Path(__file__).parent.parent / "examples" / "rules.tsv"
@@ -17,7 +18,7 @@ def command(spark, workspace, tmp_path_factory):
     """Run a command on made-up messages with the example rules. Keywords change or remove settings."""
     texts = {"2021-11-01": "订单已发货", "2021-11-02": "Order shipped, delayed by 2 days", "2021-11-03": "Refund of 5"}
     source = frame(spark, "sms_messages", (message(text, day) for day, text in texts.items()))
-    replace_table(source, workspace.table("source"))
+    source.write.saveAsTable(workspace.table("source"), partitionBy=PARTITION_COLUMNS)
     usual = {name: workspace.table(name.removesuffix("_table")) for name in ("source_table", "target_table")}
 
     def run(line, **changes):
@@ -69,3 +70,22 @@ def test_lint_prints_the_faults_and_fails(command, tmp_path, capsys):
     (tmp_path / "broken.tsv").write_text(rule_text(rule("r", "(")))
     assert command("lint", rule_file=tmp_path / "broken.tsv") == 1
     assert capsys.readouterr().out.endswith("2\tbad_pattern\n")
+
+
+def test_trying_rules_on_a_sample(spark, workspace, command, capsys):
+    sample = workspace.table("sample")
+    assert command(f"sample --the_date 2021-11-03 --file_no f1 --sample_table {sample}") == 0
+    assert command("label --the_date $ --file_no unused --is_test 1", source_table=sample) == 0
+    assert rows(spark.table(workspace.table("target")), "msg") == {("Refund of 5",): 1}
+    assert command("preview", source_table=sample) == command("funnel", source_table=sample) == 0
+    assert {"Refund of 5\tmoney_in,refund", "REFUND\t1\t1\t1\t1\t1"} <= set(capsys.readouterr().out.splitlines())
+
+
+def test_streaming_from_partition_folders_keeps_their_values_as_text(spark, workspace, command):
+    inbox, progress = workspace.path("inbox"), workspace.path("progress")
+    for the_date in ("2021-11-6", "2021-11-07"):
+        landed = frame(spark, "sms_messages", [message("Refund of 5", the_date, "007")])
+        landed.write.parquet(inbox, mode="append", partitionBy=PARTITION_COLUMNS)
+        assert command(f"stream --inbox {inbox} --progress {progress}") == 0
+    stored = spark.table(workspace.table("target"))
+    assert rows(stored, *PARTITION_COLUMNS) == {("2021-11-6", "007"): 1, ("2021-11-07", "007"): 1}

@@ -8,7 +8,7 @@ import pytest
 
 from rulesieve.functions.literals import small_frame
 from rulesieve.functions.matching import found, screen_of, searchable
-from rulesieve.functions.patterns import dialect_differences, python_error, split_terms, to_java
+from rulesieve.functions.patterns import dialect_differences, python_error, split_terms
 
 # Made-up texts on which the two dialects tend to disagree.
 TEXTS = [
@@ -26,7 +26,7 @@ PATTERNS = [
 
 
 def disagreements(spark, patterns, texts):
-    frame = searchable(small_frame(spark, zip(texts), "msg string"))
+    frame = searchable(small_frame(spark, zip(texts), "msg string"), patterns)
     outcomes = frame.selectExpr("msg", f"array({', '.join(map(found, patterns))})").collect()
     with warnings.catch_warnings(action="ignore"):
         return [
@@ -62,7 +62,8 @@ def test_random_patterns_on_random_texts(spark):
 
 def test_long_texts_are_searched_to_their_end(spark):
     texts = ["闲聊" * 50_000 + ending for ending in ("尾号1234", "尾号")]
-    assert disagreements(spark, [r"尾号\d{4}", r"^[\u4e00-\u9fa5]*?\d", r"^.*\d$"], texts) == []
+    patterns = [r"尾号\d{4}", r"^[\u4e00-\u9fa5]*?\d", r"^.*\d$", r"^(?:闲|聊)+尾号\d", r"^(.\d?)*$"]
+    assert disagreements(spark, patterns, texts) == []
 
 
 @pytest.mark.parametrize(
@@ -90,6 +91,5 @@ def test_differences_are_named():
     assert dialect_differences(r"借款|[a-z]+\.") == []
 
 
-def test_conditional_groups_are_refused():
-    with pytest.raises(ValueError, match="conditional"):
-        to_java("(a)?(?(1)b|c)")
+def test_conditional_groups_work_although_java_lacks_them(spark):
+    assert disagreements(spark, ["^(a)?(?(1)b|c)", "(x)?(?(1)y|z)b"], ["ab", "ac", "c", "b", "", "xyb", "zb"]) == []

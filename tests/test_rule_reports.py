@@ -31,6 +31,24 @@ def test_match_evidence(spark, odd_dir, rules, messages):
     assert rows(rule_reports.rule_match_evidence(spark, odd_dir)) == expected
 
 
+@pytest.mark.parametrize("pattern", ["a+", "(?:a|b)+"])
+def test_evidence_counts_an_emoji_once_in_java_and_in_python(spark, pattern):
+    texts = frame(spark, "sms_messages", map(message, ["😀\naa", "x", None]))
+    evidence = rule_diagnostics.match_evidence(texts, rule_set(spark, rule("r", pattern)))
+    assert rows(evidence) == {("k", "r", 3, "aa"): 1}
+
+
+def test_search_load_counts_the_texts_that_no_word_rules_out(spark):
+    table = [rule("words", "a|b"), rule("screened", r"a\d"), rule("bare", r"\d"), rule("child", "$", parent="screened")]
+    texts = frame(spark, "sms_messages", map(message, ["a1", "aaa", "b", "1234", None]))
+    assert sorted(rows(rule_diagnostics.search_load(texts, rule_set(spark, *table)))) == [
+        ("bare", 4, 10, 2),
+        ("child", 1, 2, 1),
+        ("screened", 2, 5, 1),
+        ("words", 0, 0, 3),
+    ]
+
+
 def test_dialect_drift(spark, odd_dir, rules, messages):
     def as_sql_reads_it(pattern):
         dot = "[^\n\r\x85\u2028\u2029]"

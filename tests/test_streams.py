@@ -28,7 +28,7 @@ def run_in_increments(spark, workspace, small_dir, tmp_path):
             job(stream, table=table, run=Run(str(progress))).awaitTermination()
             for commit in (progress / "commits").glob(f"*{number}*"):
                 commit.unlink()
-        stored = spark.table(table).drop("increment")
+        stored = spark.table(table).drop("increment", "version")
         return with_blank_partitions(stored) if set(PARTITION_COLUMNS) <= set(stored.columns) else stored
 
     return run
