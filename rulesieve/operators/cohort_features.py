@@ -22,7 +22,7 @@ CASE = ["mobile_id", "back_date"]
 def label_recency(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RECENT_WINDOWS) -> DataFrame:
     """Counts per window and days since the last hit, per phone, look-back date and label in its history."""
     daily = (
-        cohort.own_history(hits)
+        cohort.narrowed(cohort.history(hits))
         .withColumn("label", F.explode(labels_of("rule_hit")))
         .groupBy("mobile_id", "month", "day", "label")
         .agg(F.count("*").alias("hits"))
@@ -52,7 +52,7 @@ def window_features(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RE
 def slot_vectors(hits: DataFrame, cohort: Cohort, codes: Mapping[str, str]) -> DataFrame:
     """Per member, the sparse counts of features like ``x7_t2_0`` over its look-back months."""
     monthly = (
-        cohort.own_history(hits)
+        cohort.narrowed(cohort.history(hits))
         .withColumn("label", F.explode(labels_of("rule_hit")))
         .withColumn("name", F.concat(code_of(F.col("label"), codes), F.lit("_"), "time_slot", F.lit("_"), "date_slot"))
         .where(F.col("name").isNotNull())

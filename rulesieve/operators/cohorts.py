@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import month_number, month_start, month_text, valid_day
 from rulesieve.functions.labels import is_filled
-from rulesieve.operators.distribution import fits_broadcast, lookup_join, row_bytes
+from rulesieve.operators.distribution import Size, lookup_join, possibly_in
 from rulesieve.sources.tables import RESULT_COLUMNS
 
 LOOK_BACK_DAYS = 220
@@ -26,6 +27,12 @@ def members(listed: DataFrame) -> DataFrame:
     return dated.where(is_filled("mobile_id") & F.col("back_date").isNotNull())
 
 
+class _Extent(NamedTuple):
+    earliest: str | None
+    latest: str | None
+    size: Size
+
+
 @dataclass(frozen=True)
 class Cohort:
     """The members of one or more cohorts, and how many days they look back."""
@@ -41,12 +48,10 @@ class Cohort:
         return cls(members(listed if name_pattern is None else listed.where(F.col("pt").rlike(name_pattern))), days)
 
     @cached_property
-    def _extent(self) -> Row:
-        return self.members.agg(
-            F.min("back_date").cast("string").alias("earliest"),
-            F.max("back_date").cast("string").alias("latest"),
-            F.coalesce(F.sum(row_bytes(self.members.columns)), F.lit(0)).alias("size_bytes"),
-        ).first()
+    def _extent(self) -> _Extent:
+        days = (extreme("back_date").cast("string") for extreme in (F.min, F.max))
+        earliest, latest, *size = self.members.agg(*days, *Size.aggregates(self.members)).first()
+        return _Extent(earliest, latest, Size(*size))
 
     @property
     def is_empty(self) -> bool:
@@ -76,16 +81,14 @@ class Cohort:
         candidates = hits.where(self.within_span() & is_filled("mobile_id"))
         return candidates.withColumn("day", valid_day("the_date")).withColumn("month", month_number("day"))
 
-    def own_history(self, hits: DataFrame) -> DataFrame:
-        """:meth:`history` for aggregation, without other phones' rows if that needs no shuffle."""
-        if not fits_broadcast(hits.sparkSession, self._extent.size_bytes):
-            return self.history(hits)
-        return self.history(hits).join(F.broadcast(self.members.select("mobile_id")), "mobile_id", "left_semi")
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without most of those of other phones. This needs no shuffle, so it pays before costlier steps."""
+        return possibly_in(rows, self.members, "mobile_id", self._extent.size)
 
     def join_months(self, history: DataFrame, by_month: DataFrame, how: str = "inner") -> DataFrame:
         """Join on phone and month to ``by_month``, which has at most the rows of :meth:`touched_months`."""
-        most_months = self.days // 28 + 2
-        return lookup_join(history, by_month, ["mobile_id", "month"], how, self._extent.size_bytes * most_months)
+        size, most_months = self._extent.size, self.days // 28 + 2
+        return lookup_join(history, by_month, ["mobile_id", "month"], how, Size(size.bytes * most_months, size.keys))
 
 
 def extract(hits: DataFrame, cohort: Cohort, delivery: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesieve.operators.distribution import lookup_join, row_bytes
+from rulesieve.operators.distribution import Size, lookup_join
 from rulesieve.storage import materialize
 
 _OFFER_COLUMNS = ["node", "rank", "first"]
@@ -23,15 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_between_different_nodes(links))
     passes = []
-    while size := edges.agg(F.sum(row_bytes(edges.columns))).first()[0]:
-        moves = materialize(_moves(edges, seed=len(passes)))
-        passes.append((moves, 2 * size))
-        edges = materialize(_between_different_nodes(_follow(_follow(edges, "a", *passes[-1]), "b", *passes[-1])))
+    while (linked := Size.of(edges)).keys:
+        moves, size = materialize(_moves(edges, seed=len(passes))), Size(2 * linked.bytes, 2 * linked.keys)
+        passes.append((moves, size))
+        edges = materialize(_between_different_nodes(_follow(_follow(edges, "a", moves, size), "b", moves, size)))
+    if not passes:
+        return edges.toDF("node", "component")
 
     # Going backwards, each pass is resolved through the smaller ones after it.
-    components, size = edges.toDF("node", "component"), 0
+    components, size = passes.pop()
     for moves, moves_size in reversed(passes):
-        components, size = materialize(_follow(moves, "component", components, size)) if size else moves, moves_size
+        components, size = materialize(_follow(moves, "component", components, size)), moves_size
     return components
 
 
@@ -62,7 +64,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return offered.groupBy("node").agg(F.min(F.struct("rank", "first"))["first"].alias("component"))
 
 
-def _follow(frame: DataFrame, column: str, moves: DataFrame, moves_bytes: int) -> DataFrame:
+def _follow(frame: DataFrame, column: str, moves: DataFrame, size: Size) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved. A hub may stand in any share of the rows."""
-    joined = lookup_join(frame, moves.toDF(column, "moved_to"), [column], "left", moves_bytes)
+    joined = lookup_join(frame, moves.toDF(column, "moved_to"), [column], "left", size)
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(*frame.columns)

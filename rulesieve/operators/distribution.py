@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ BROADCAST_BYTES = ("spark.rulesieve.broadcastBytes", 128 * 1024 * 1024)
 ROWS_PER_TASK = ("spark.rulesieve.rowsPerTask", 2_000_000)
 
 _FIELD_OVERHEAD_BYTES = 16
+_FILTER_BYTES_PER_WORD = 40
+_FILTER_KEYS_PER_WORD = 4
+_FILTER_FULL_AT_KEYS_PER_WORD = 32
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_SPLIT_KEYS = 100_000
 
@@ -40,31 +44,58 @@ def salt(columns: Sequence[str], ways: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), ways)
 
 
-def row_bytes(columns: Sequence[str]) -> Column:
-    """A generous estimate of a row's size in memory."""
-    sizes = " + ".join(f"coalesce(octet_length(CAST({column} AS STRING)), 0)" for column in columns)
-    return F.expr(f"{sizes} + {_FIELD_OVERHEAD_BYTES * len(columns)}")
+class Size(NamedTuple):
+    """Upper bounds on a lookup: its bytes in memory, and the distinct values of its first key."""
 
+    bytes: int
+    keys: int
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    return size_bytes <= _setting(spark, BROADCAST_BYTES)
+    @staticmethod
+    def aggregates(frame: DataFrame) -> list[Column]:
+        lengths = " + ".join(f"coalesce(octet_length(CAST({column} AS STRING)), 0)" for column in frame.columns)
+        row_bytes = F.expr(f"{lengths} + {_FIELD_OVERHEAD_BYTES * len(frame.columns)}")
+        return [F.zeroifnull(F.sum(row_bytes)), F.count("*")]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> Size:
+        return cls(*frame.agg(*cls.aggregates(frame)).first())
+
+    def fits_broadcast(self, spark: SparkSession) -> bool:
+        return self.bytes <= _setting(spark, BROADCAST_BYTES)
+
+
+def possibly_in(facts: DataFrame, lookup: DataFrame, key: str, size: Size) -> DataFrame:
+    """All rows of ``facts`` whose ``key`` is in ``lookup``, and few others, without shuffling ``facts``.
+
+    This is a Bloom filter held as a table: each key sets three bits of one 64-bit word. The number of
+    words is kept within the broadcast limit, and a lookup that would fill them all filters nothing.
+    """
+    affordable = _setting(facts.sparkSession, BROADCAST_BYTES) // _FILTER_BYTES_PER_WORD
+    words = min(size.keys // _FILTER_KEYS_PER_WORD + 1, affordable)
+    if size.keys >= words * _FILTER_FULL_AT_KEYS_PER_WORD:
+        return facts
+    word = F.expr(f"shiftrightunsigned(xxhash64({key}), 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(xxhash64({key}), {shift}) & 63)" for shift in (0, 6, 12)))
+    summary = lookup.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    return facts.join(F.broadcast(summary), passes, "left_semi")
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: Size | None = None
 ) -> DataFrame:
     """Join ``facts``, in which a key may be arbitrarily frequent, to a ``lookup`` with few rows per key.
 
-    The lookup is measured, unless the caller knows a bound on its size, and broadcast if it is small.
-    Otherwise both sides are shuffled, with the rows of each frequent key split over as many tasks as
-    they need. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result is always exact.
+    The lookup is measured, unless the caller knows its ``size``, and broadcast if it is small. Otherwise
+    the facts that may be needed are shuffled, with the rows of each frequent key split over as many tasks
+    as they need. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result is always exact.
     """
-    keys = list(keys)
-    if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.sum(row_bytes(lookup.columns))).first()[0] or 0
-    if fits_broadcast(facts.sparkSession, lookup_bytes):
+    keys, size = list(keys), size or Size.of(lookup)
+    if size.fits_broadcast(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    if how in ("inner", "left_semi"):
+        facts = possibly_in(facts, lookup, keys[0], size)
     frequent = F.broadcast(_frequent_keys(facts, keys))
     ways = F.coalesce("ways", F.lit(1))
 

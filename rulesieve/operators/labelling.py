@@ -54,10 +54,10 @@ def label_pieces(rules: RuleSet, fired: str = "fired") -> Column:
     return F.array_distinct(F.flatten(pieces))
 
 
-def with_rule_hit(frame: DataFrame, rules: RuleSet, name: str = "rule_hit") -> DataFrame:
-    """Add the sorted comma list of each row's labels, empty where no rule fires."""
-    labelled = with_fired(frame, rules).withColumn(name, as_comma_list(label_pieces(rules))).drop("fired")
-    return computed_once(labelled, name)
+def with_rule_hit(frame: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``rule_hit``, the sorted comma list of each row's labels, empty where no rule fires."""
+    labelled = with_fired(frame, rules).withColumn("rule_hit", as_comma_list(label_pieces(rules))).drop("fired")
+    return computed_once(labelled, "rule_hit")
 
 
 def labelled(frame: DataFrame, rules: RuleSet) -> DataFrame:

@@ -107,13 +107,16 @@ def evaluation_order(table: DataFrame) -> DataFrame:
 def portability(rules: DataFrame) -> DataFrame:
     """The patterns that Python and Spark SQL accept or read differently, each with a rewrite for SQL.
 
+    Each comes once, with the number of its ``uses`` and the line, slot and rule of the first.
     ``verdict`` is ``broken``, ``python_only``, ``sql_only`` or ``reads_differently``. ``sql_rewrite``
     finds in ``RLIKE`` exactly what the job finds; it is null where SQL has no equivalent.
     """
     cells = rules.unpivot(["line_no", "rule_id"], list(PATTERN_COLUMNS.values()), "slot", "pattern")
     slots = cells.replace({column: slot for slot, column in PATTERN_COLUMNS.items()}, subset="slot")
     tested = slots.where((F.col("slot") != "backward") | (F.col("pattern") != NO_EXCLUSION)).dropna(subset="pattern")
-    read = tested.select("*", _python_reading("pattern").alias("python"), _java_accepts("pattern").alias("java"))
+    first_use = F.min(F.struct("line_no", "slot", "rule_id")).alias("first_use")
+    distinct = tested.groupBy("pattern").agg(F.count("*").alias("uses"), first_use)
+    read = distinct.select("*", _python_reading("pattern").alias("python"), _java_accepts("pattern").alias("java"))
     python, java = F.col("python.error").isNull(), F.col("java")
     verdict = (
         F.when(~python & ~java, "broken")
@@ -122,7 +125,7 @@ def portability(rules: DataFrame) -> DataFrame:
         .when(F.col("python.differences") != "", "reads_differently")
     )
     return read.select(
-        *("line_no", "rule_id", "slot", "pattern"),
+        *("pattern", "uses", "first_use.*"),
         verdict.alias("verdict"),
         F.coalesce("python.error", "python.differences").alias("detail"),
         F.when(_java_accepts("python.rewrite"), F.col("python.rewrite")).alias("sql_rewrite"),

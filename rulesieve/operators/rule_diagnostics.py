@@ -11,11 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulesieve.functions.labels import as_comma_list, labels_of
+from rulesieve.functions.labels import as_comma_list
 from rulesieve.functions.literals import small_frame
 from rulesieve.functions.matching import first_match, found, passes_screens, searchable, undecided
 from rulesieve.functions.patterns import split_terms
-from rulesieve.operators.labelling import cascade, firings, is_opened, label_pieces, with_fired, with_rule_hit
+from rulesieve.operators.labelling import cascade, firings, is_opened, label_pieces, passes_patterns, with_fired
 from rulesieve.operators.rules import Rule, RuleSet
 
 # The conditions that can fail once a rule's first pattern is found, each with its bit in ``failures``.
@@ -229,10 +229,25 @@ def ablation(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def label_changes(messages: DataFrame, old_rules: RuleSet, new_rules: RuleSet) -> DataFrame:
-    """The distinct messages whose labels differ between two rule sets. Only those are shuffled."""
-    both = with_rule_hit(with_rule_hit(messages, old_rules, "old_hit"), new_rules, "new_hit")
-    changed = both.where(F.col("old_hit") != F.col("new_hit")).select("row_key", "msg", "old_hit", "new_hit").distinct()
-    old, new = labels_of("old_hit"), labels_of("new_hit")
+    """The distinct messages whose labels differ between two rule sets. Only those are shuffled.
+
+    A release leaves most level-1 patterns as they are, and those are not tested a second time.
+    """
+    unconditional = {(rule.forward, rule.backward): rule.position for rule in old_rules if rule.level == 1}
+
+    def passes(rule: Rule) -> str:
+        position = unconditional.get((rule.forward, rule.backward))
+        return passes_patterns(rule) if position is None else f"array_contains(fired_before, {position})"
+
+    def label_set(rules: RuleSet, fired: str) -> Column:
+        return F.sort_array(F.array_remove(label_pieces(rules, fired), ""))
+
+    before = with_fired(messages, old_rules).withColumnRenamed("fired", "fired_before")
+    both = cascade(searchable(before, new_rules.patterns), new_rules, passes).select(
+        "row_key", "msg", label_set(old_rules, "fired_before").alias("old"), label_set(new_rules, "fired").alias("new")
+    )
+    old, new = F.col("old"), F.col("new")
+    changed = both.where(old != new).distinct()
     return changed.select(
         "row_key",
         "msg",
@@ -240,7 +255,7 @@ def label_changes(messages: DataFrame, old_rules: RuleSet, new_rules: RuleSet) -
         as_comma_list(new).alias("new_labels"),
         as_comma_list(F.array_except(new, old)).alias("gained"),
         as_comma_list(F.array_except(old, new)).alias("lost"),
-    ).where(F.col("old_labels") != F.col("new_labels"))
+    )
 
 
 def _failures(messages: DataFrame, rules: RuleSet) -> DataFrame:

@@ -22,12 +22,14 @@ rules AS MATERIALIZED (
   ) AS patterns
   FROM running
 ),
+-- A pattern is compiled for every row, and Unicode classes compile slowly, so only texts that need them get them.
+texts AS (SELECT DISTINCT msg, regexp_matches(msg, '[^\P{Nd}0-9]|[^\P{Z} ]|[\v\x1c-\x1f\x85]') AS unusual FROM source),
 tested AS MATERIALIZED (
   SELECT msg, rule_set, rule_id, rule_level, run_order, class_label_en, parent_label,
-    regexp_matches(msg, patterns[2]) AS forward_2,
-    regexp_matches(msg, patterns[3]) AS forward_3,
-    NOT coalesce(regexp_matches(msg, patterns[4]), false) AS backward
-  FROM (SELECT DISTINCT msg FROM source) JOIN rules ON regexp_matches(msg, patterns[1])
+    regexp_matches(msg, if(unusual, patterns[2], ascii_patterns[2])) AS forward_2,
+    regexp_matches(msg, if(unusual, patterns[3], ascii_patterns[3])) AS forward_3,
+    NOT coalesce(regexp_matches(msg, if(unusual, patterns[4], ascii_patterns[4])), false) AS backward
+  FROM texts JOIN rules ON regexp_matches(msg, if(unusual, patterns[1], ascii_patterns[1]))
 ),
 passed AS (
   SELECT * EXCLUDE (forward_2, forward_3, backward) FROM tested WHERE forward_2 AND forward_3 AND backward

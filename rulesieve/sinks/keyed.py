@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rulesieve.operators.distribution import lookup_join
 from rulesieve.sinks.catalog import quoted
 
 
@@ -91,7 +92,7 @@ class KeyedTable:
         """The current rows, shown or not. ``among`` holds some of the key columns and narrows the rows to those."""
         changes = self.changes.read()
         if among is not None:
-            changes = changes.join(among, among.columns, "left_semi").select(*changes.columns)
+            changes = lookup_join(changes, among, among.columns, "left_semi").select(*changes.columns)
         return self._newest(changes).where(~F.col("deleted")).drop("deleted", "version")
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:

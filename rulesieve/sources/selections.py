@@ -54,9 +54,10 @@ def days(dates: Iterable[str]) -> Column:
 
 
 def partitions(pairs: Iterable[Partition]) -> Column:
-    """Exactly the listed partitions. The length in each key keeps ("ab", "c") apart from ("a", "bc")."""
-    keys = (f"{len(the_date)}:{the_date}{file_no}" for the_date, file_no in pairs)
-    return is_one_of("concat(length(the_date), ':', the_date, file_no)", keys)
+    """Exactly the listed partitions. Their dates are tested first, because a catalog or a file index can do that."""
+    # The length in each key keeps ("ab", "c") apart from ("a", "bc").
+    dates = {f"{len(the_date)}:{the_date}{file_no}": the_date for the_date, file_no in pairs}
+    return days(dates.values()) & is_one_of("concat(length(the_date), ':', the_date, file_no)", dates)
 
 
 def from_arguments(the_date: str, file_no: str, is_test: bool = False) -> tuple[str, Column]:

@@ -47,4 +47,4 @@ def feed_cohorts(messages: DataFrame, rules: RuleSet, cohort: Cohort, table: str
         routed.hint("rebalance", "file_no").write.insertInto(quoted(table), overwrite=True)
         spark.catalog.refreshTable(quoted(table))
 
-    return run.for_each(hit_rows(messages.where(cohort.within_span()), rules), route)
+    return run.for_each(hit_rows(cohort.narrowed(messages.where(cohort.within_span())), rules), route)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import small_frame
 from rulesieve.operators.components import connected_components
-from rulesieve.operators.distribution import BROADCAST_BYTES, ROWS_PER_TASK, lookup_join
+from rulesieve.operators.distribution import BROADCAST_BYTES, ROWS_PER_TASK, Size, lookup_join, possibly_in
 from rulesieve.queries import deliveries, rule_reports
 from rulesieve.session import session_settings
 from tests.helpers import plan_of, rows, stated_by_sql
@@ -15,7 +15,7 @@ from tests.helpers import plan_of, rows, stated_by_sql
 
 @pytest.fixture
 def without_broadcasts(spark):
-    settings = {BROADCAST_BYTES[0]: "0", ROWS_PER_TASK[0]: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {BROADCAST_BYTES[0]: "2000", ROWS_PER_TASK[0]: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
 
@@ -43,6 +43,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, facts, lookup
     assert max(count for (key, _), count in placed.items() if key == 0) < 120
 
 
+def test_the_filter_keeps_every_match_and_few_other_rows(spark):
+    wanted = spark.range(0, 100_000, 10)
+    kept = {number for (number,) in rows(possibly_in(spark.range(100_000), wanted, "id", Size.of(wanted)))}
+    assert kept >= set(range(0, 100_000, 10))
+    assert len(kept) < 12_000
+
+
 def test_a_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in plan_of(lookup_join(facts, lookup, ["key"]))
 
