@@ -33,7 +33,11 @@ def with_fired(messages: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def cascade(frame: DataFrame, rules: RuleSet, passes: Callable[[Rule], str]) -> DataFrame:
-    """Add ``fired``, given each rule's SQL condition. Analyses use this to replay the rules on known outcomes."""
+    """Add ``fired``, given each rule's SQL condition. Analyses use this to replay the rules on known outcomes.
+
+    ``array_compact`` also keeps the conditions out of whole-stage code generation. That would put all
+    rules into one method too large for the JVM to compile, which runs at half the speed.
+    """
     frame = frame.withColumn("fired", F.expr("CAST(array() AS ARRAY<INT>)"))
     for stage in rules.stages():
         tests = ", ".join(f"IF({is_opened(rule)} AND {passes(rule)}, {rule.position}, NULL)" for rule in stage)

@@ -62,7 +62,7 @@ def label_and_deliver(
 ) -> None:
     """Label all messages of the cohort's look-back months into the master table, then deliver from it."""
     label_partitions(source, _dated_in(_listed_months(cohort.look_back_months())), rules, master)
-    deliver(master.read(), cohort, name, target)
+    deliver(master.read(cohort.within_span()), cohort, name, target)
 
 
 def withdraw(listed: DataFrame, target: PartitionedTable) -> DataFrame:

@@ -13,6 +13,7 @@ from rulesieve.operators.distribution import leaves_cores_idle
 from rulesieve.session import session_settings
 from rulesieve.sinks.catalog import quoted
 from rulesieve.sinks.keyed import KeyedTable
+from rulesieve.sinks.partitioned import PartitionedTable
 from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
 from rulesieve.storage import is_file
 
@@ -60,7 +61,13 @@ class Run:
     interval: str | None = None
 
     def appending(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append to a table partitioned like the source. The file sink's own log makes each increment count once."""
+        """Append to a table partitioned like the source. The file sink's own log makes each increment count once.
+
+        Readers then see only the files in that log, so a table that batch jobs have written to is refused.
+        """
+        spark = rows.sparkSession
+        if spark.catalog.tableExists(quoted(table)) and not PartitionedTable(spark, table).partitions().isEmpty():
+            raise ValueError(f"{table} holds partitions from batch jobs, which a stream would hide")
         return self._configured(rows.writeStream.partitionBy(*PARTITION_COLUMNS)).toTable(quoted(table), format="orc")
 
     def for_each(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:

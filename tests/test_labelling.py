@@ -7,10 +7,11 @@ import pytest
 
 from rulesieve.operators.labelling import hit_rows, with_rule_hit
 from rulesieve.operators.rules import UnsoundRules
+from rulesieve.queries import labelling
 from rulesieve.sources import selections
 from rulesieve.sources.tables import PARTITION_COLUMNS, read_table, table_path
 from tests import brute_force
-from tests.helpers import frame, message, plan_of, rows, rule, rule_set
+from tests.helpers import frame, message, plan_of, rows, rule, rule_set, stated_by_sql
 
 
 def labels_by_text(spark, rules, texts):
@@ -129,3 +130,11 @@ def test_labelling_tests_a_pattern_once_without_shuffle_or_python(spark, partiti
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert "struct<mobile_id:string,event_time:string,msg:string>" in plan
+
+
+def test_a_preview_is_part_of_the_test_result(spark, odd_dir):
+    whole = Counter((row[2], row[5]) for row in stated_by_sql(labelling.label_test_job, odd_dir)[1].elements())
+    some = rows(labelling.hit_preview(spark, odd_dir, rows=20))
+    assert some.total() == 20
+    assert some <= whole
+    assert rows(labelling.hit_preview(spark, odd_dir)) == whole

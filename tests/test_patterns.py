@@ -17,7 +17,8 @@ TEXTS = [
     *("CARD ENDİNG", "card endıng", "paſt due", "PAST DUE", "\u212aey", "ΟΔΟΣ", "您属于红码", "若您属于红码", "|属于"),
 ]
 PATTERNS = [
-    *(".", "a.b", "(?s)a.b", "a$", r"a\Z", "(?m)^b", "(?m)a$", "(?m)^$", r"a\sb", r"a\Sb", r"a[\s]b", r"a\vb", r"\d{3}"),
+    *(".", "a.b", "(?s)a.b", "a$", r"a\Z", "(?m)^b", "(?m)a$", "(?m)^$", r"a\sb", r"a\Sb", r"a[\s]b"),
+    *(r"a\vb", r"\d{3}", r"\D$", r"[\d_]"),
     *(r"(?a)\d", r"^\w+$", r"\W", r"[^\W]$", r"a\b", r"a\B", "[[]", "[a&&b]", "^a{,3}b", "{", "[]a]", "(?<!😀)a"),
     *("(?<=.)a", r"(?<=\U0001F600)a", "(?P<x>a)(?P=x)", r"(a)\1", r"\141", r"\N{DIGIT THREE}", "(?x) a \\  b # note"),
     *("a(?#note)b", r"\$\{x\}", "it's", r"\\", "(?i)card ending", "(?i)past due", "(?i)key", "(?i)é", "(?i)οδοσ"),

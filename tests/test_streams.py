@@ -7,11 +7,11 @@ from functools import partial
 import pytest
 
 from rulesieve.queries import inputs, streams
-from rulesieve.sinks.partitioned import with_blank_partitions
+from rulesieve.sinks.partitioned import result_table, with_blank_partitions
 from rulesieve.sources.tables import PARTITION_COLUMNS, TABLE_COLUMNS
 from rulesieve.streaming import aggregates, feeds, freshness
 from rulesieve.streaming.runs import Run, arriving
-from tests.helpers import message, records, rows, rule, rule_set, stated_by_sql
+from tests.helpers import frame, hit, message, records, rows, rule, rule_set, stated_by_sql
 from tests.odd_tables import write_like
 
 
@@ -74,3 +74,9 @@ def test_a_late_message_joins_two_bursts(spark, run_in_increments):
     job = partial(aggregates.detect_bursts, rules=rule_set(spark, rule("a", "a")), label="a", max_gap_seconds=1_800)
     stored = run_in_increments(job, [at("09:59:00", "10:00:00", "11:00:00", "11:01:00", "11:31:01"), at("10:30:00.9")])
     assert rows(stored) == Counter([("p", "2021-11-11 09:59:00", "2021-11-11 11:01:00", 5)])
+
+
+def test_a_stream_will_not_hide_the_rows_of_batch_jobs(spark, workspace, run_in_increments):
+    result_table(spark, workspace.table("result")).append(frame(spark, "master_hits", [hit("p")]))
+    with pytest.raises(ValueError, match="batch jobs"):
+        run_in_increments(partial(feeds.label_continuously, rules=rule_set(spark, rule("a", "a"))), [[message("a")]])
