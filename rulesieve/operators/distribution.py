@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rulesieve.storage import materialize
 
 # Session settings, with their defaults: the largest lookup side to broadcast, and the rows of one key per task.
-BROADCAST_BYTES = ("spark.rulesieve.broadcastBytes", 128 * 1024 * 1024)
+BROADCAST_BYTES = ("spark.rulesieve.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = ("spark.rulesieve.rowsPerTask", 2_000_000)
 
 _FIELD_OVERHEAD_BYTES = 16

@@ -74,7 +74,10 @@ def ancestry(rules: DataFrame) -> DataFrame:
 
 
 def evaluation_order(table: DataFrame) -> DataFrame:
-    """The running rules in order, with the rules that can open each level-2 rule and whether any ever can."""
+    """The running rules in order, with the rules that can open each level-2 rule and whether any ever can.
+
+    The running rules are numbered in one task, as there are no more of them than a job can hold in its plan.
+    """
     running = table.where(is_running()).select(
         "rule_id",
         F.row_number().over(Window.orderBy("rule_level", "id")).alias("run_order"),

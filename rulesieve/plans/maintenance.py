@@ -65,7 +65,7 @@ def compact(table: PartitionedTable) -> list[Partition]:
     Their rows are first copied to a side table, which is dropped once they are back in place.
     If a run stops while files are being swapped, the next one restores what is missing from that copy.
     """
-    spark, side_table = table.spark, f"{table.name}_compacting"
+    spark, side_table = table.spark, table.compaction_copy
     if spark.catalog.tableExists(quoted(side_table)):
         copy, stored = spark.table(quoted(side_table)), partition_sizes(table.read())
         copied = partition_sizes(copy)

@@ -4,7 +4,8 @@ WITH RECURSIVE
 spanned AS (FROM members),
 -- with: spanned_months
 months AS (
-  SELECT pt, unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH))::DATE AS month FROM spans
+  SELECT pt, unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH))::DATE AS month
+  FROM spans
 )
 SELECT pt, strftime(month, '%Y-%m') AS year_month,
   (

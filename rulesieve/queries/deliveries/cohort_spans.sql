@@ -7,7 +7,8 @@ listed AS (
   FROM cohort_members LEFT JOIN valid_days ON text = back_date GROUP BY pt
 ),
 phones AS (
-  SELECT pt, mobile_id, count(*) AS dates, min(back_date) AS earliest, max(back_date) AS latest FROM members GROUP BY ALL
+  SELECT pt, mobile_id, count(*) AS dates, min(back_date) AS earliest, max(back_date) AS latest
+  FROM members GROUP BY ALL
 )
 SELECT pt, listed_rows, no_id_rows, bad_date_rows, count(mobile_id) AS phones,
   count(*) FILTER (dates > 1) AS multi_date_phones, min(earliest) - 220 AS start_date, max(latest) AS end_date

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulesieve.sources.tables import as_schema
+
 
 def quoted(table: str) -> str:
     """A dotted table name as a SQL identifier."""
@@ -18,10 +20,15 @@ def quoted_text(text: str) -> str:
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Make ``rows`` the whole content of an unpartitioned ORC table, created if missing, and read it back."""
-    _refuse_partitioned(rows.sparkSession, table)
-    rows.write.saveAsTable(quoted(table), format="orc", mode="overwrite")
-    return rows.sparkSession.table(quoted(table))
+    """Make ``rows`` the whole content of an unpartitioned ORC table, created if missing, and read it back.
+
+    The table is declared before it is filled, so a run that is killed leaves no stray folder in the next one's way.
+    """
+    spark = rows.sparkSession
+    drop_table(spark, table)
+    spark.sql(f"CREATE TABLE {quoted(table)} ({as_schema(dict(rows.dtypes))}) USING ORC")
+    rows.write.insertInto(quoted(table))
+    return spark.table(quoted(table))
 
 
 def clone_table(spark: SparkSession, table: str, like: str) -> None:
@@ -34,13 +41,10 @@ def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop an unpartitioned table if it exists."""
-    _refuse_partitioned(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
-
-
-def _refuse_partitioned(spark: SparkSession, table: str) -> None:
-    """Partitioned tables hold history, which a test run with the production configuration must not wipe."""
+    """Drop a table if it exists. A partitioned one holds history that a misconfigured test run must not wipe."""
     name = quoted(table)
-    if spark.catalog.tableExists(name) and any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if not spark.catalog.tableExists(name):
+        return
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
         raise ValueError(f"{table} is a partitioned table and will not be replaced or dropped as a whole")
+    spark.sql(f"DROP TABLE {name}")

@@ -41,6 +41,9 @@ _DYNAMIC_OVERWRITE = {
 }
 _PARTITIONS_PER_STATEMENT = 500
 _MIN_LISTING_TASKS = 16
+# No task writes more than this share of a run's rows, unless that is too few to be worth another file.
+_MAX_SHARE_PER_WRITER = 1 / 8
+_MIN_ROWS_TO_SPLIT = 250_000
 
 
 def per_partition(frame: DataFrame, limit: int = MAX_LISTED_PARTITIONS) -> dict[Partition, Any]:
@@ -97,6 +100,11 @@ class PartitionedTable:
     def columns(self) -> list[str]:
         return self.spark.table(quoted(self.name)).columns
 
+    @property
+    def compaction_copy(self) -> str:
+        """The side table that holds the rows being compacted. While it exists, no other job may write."""
+        return f"{self.name}_compacting"
+
     def read(self, scope: Column | None = None) -> DataFrame:
         """The rows of all partitions, or of those in ``scope``.
 
@@ -144,6 +152,7 @@ class PartitionedTable:
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Drop partitions by their full names, because some catalogs silently ignore a partial name."""
+        self._refuse_while_compacting()
         for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
             clauses = ", ".join(map(_partition_clause, some))
             self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {clauses}")
@@ -164,14 +173,20 @@ class PartitionedTable:
         return max(min(files, cores), 2 * math.ceil(rows / self.rows_per_file))
 
     def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
+        self._refuse_while_compacting()
         counts = partition_sizes(rows, self.max_partitions)
         if counts:
             self.insert(self._arranged(rows, counts), overwrite)
         return counts
 
+    def _refuse_while_compacting(self) -> None:
+        if self.spark.catalog.tableExists(quoted(self.compaction_copy)):
+            raise RuntimeError(f"a compaction of {self.name} is running or was interrupted; let it finish first")
+
     def _arranged(self, rows: DataFrame, counts: Mapping[Partition, int]) -> DataFrame:
-        """Give each partition one writer per ``rows_per_file`` rows, so a peak day is written by many tasks."""
-        writers = {partition: math.ceil(count / self.rows_per_file) for partition, count in counts.items()}
+        """Give each partition as many writers as it needs, so that a peak day is written by many tasks."""
+        share = min(self.rows_per_file, max(_MIN_ROWS_TO_SPLIT, sum(counts.values()) * _MAX_SHARE_PER_WRITER))
+        writers = {partition: math.ceil(count / share) for partition, count in counts.items()}
         tasks = self.writing_tasks(sum(writers.values()), sum(counts.values()))
         large = [(*partition, needed) for partition, needed in writers.items() if needed > 1]
         if not large:

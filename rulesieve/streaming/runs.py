@@ -17,6 +17,7 @@ from rulesieve.sinks.partitioned import PartitionedTable
 from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
 from rulesieve.storage import is_file
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # No row is ever too late, so state is never evicted. Unless the session says otherwise it is kept
 # on disk rather than on the heap, and only its changes are saved with each increment.
 _STATE_SETTINGS = {
@@ -72,13 +73,16 @@ class Run:
 
     def for_each(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``apply`` with each increment's new or changed rows and its number. After a stop, one may come again."""
+        # Spark turns adaptive execution off for a stateful stream, but what ``apply`` runs are ordinary batch jobs.
+        as_for_batches = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
 
         def computed_once(increment: DataFrame, number: int) -> None:
             increment.persist()
             try:
                 # Reading every row also commits the stream's state, even where ``apply`` has nothing to do.
                 increment.count()
-                apply(increment, number)
+                with session_settings(increment.sparkSession, as_for_batches):
+                    apply(increment, number)
             finally:
                 increment.unpersist()
 

@@ -13,7 +13,6 @@ from rulesieve.sinks.catalog import clone_table, replace_table
 from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources import selections
-from rulesieve.sources.selections import Partition
 from rulesieve.storage import materialize, shared_folder, write_text
 from tests.helpers import data_files, frame, hit, rows
 
@@ -69,6 +68,14 @@ def test_a_partition_of_identical_rows_is_written_by_several_tasks(spark, table)
     assert len({name.split("-")[1] for (name,) in files}) > 2
 
 
+def test_a_partition_that_dominates_a_write_is_shared_although_it_fits_one_file(spark, workspace):
+    table = result_table(spark, workspace.table("peak"))
+    table.append(spark.range(600_000).select(*(F.lit(value).alias(name) for name, value in hit("hot").items())))
+    (layout,) = file_layout(table).collect()
+    assert layout.row_count == 600_000
+    assert layout.file_count in (2, 3)
+
+
 def test_a_clone_is_empty_and_partitioned_alike(spark, workspace, table):
     clone_table(spark, workspace.table("clone"), table.name)
     clone = PartitionedTable(spark, workspace.table("clone"))
@@ -92,12 +99,14 @@ def test_compaction_recovers_from_a_stop_while_files_are_swapped(spark, table, m
     table.append(hits(spark, STORED[:1]))
 
     def stop_between_old_and_new_files(stopped, *_, **__):
-        stopped.drop_partitions([Partition("2021-01-01", "f1")])
+        spark.sql(f"ALTER TABLE {stopped.name} DROP PARTITION (the_date = '2021-01-01', file_no = 'f1')")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "insert", stop_between_old_and_new_files)
         compact(table)
+    with pytest.raises(RuntimeError, match="compaction"):
+        table.overwrite_partitions(hits(spark, STORED[:1]))
     compact(table)
     assert phones(table) == "aabc"
 
