@@ -38,8 +38,7 @@ Command = Callable[[SparkSession, Config, Arguments], object]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, 1 if the job failed, or 2 for unusable arguments."""
     arguments = parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("rulesieve").setLevel(logging.INFO)
+    log_progress()
     try:
         execute(build_session(f"rulesieve {arguments.name}"), arguments)
     except Exception:
@@ -48,6 +47,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def log_progress() -> None:
+    """Show what the jobs report, such as the rows that they selected and wrote."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rulesieve").setLevel(logging.INFO)
+
+
 def execute(spark: SparkSession, arguments: Arguments) -> object:
     """Run a parsed command in an existing session and return its result."""
     return arguments.command(spark, Config.read(spark, arguments.config), arguments)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import warnings
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 _ESCAPE = r"\\(?:N\{[^}]*\}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
@@ -130,17 +131,11 @@ def to_java(pattern: str, python_reading: bool = True) -> str:
 
 
 def overflows_java(pattern: str) -> bool:
-    """Whether Java would use stack for every repetition of some group, and so fail on a long enough text."""
-    varies, just_closed = [False], False
-    for piece in pieces(pattern):
-        if piece.kind == "repeat" and just_closed and _MANY_TIMES.match(piece.text):
-            return True
-        just_closed = piece.kind == "close" and varies.pop()
-        if piece.kind in _OPENERS:
-            varies.append(False)
-        elif just_closed or piece.kind in ("bar", "repeat", "recall") or piece.text in (r"\b", r"\B", "^"):
-            varies[-1] = True
-    return False
+    """Whether a group may repeat many times. Java uses stack for each repetition, and so fails on a long text."""
+    return any(
+        group.kind == "close" and repeat.kind == "repeat" and _MANY_TIMES.match(repeat.text)
+        for group, repeat in pairwise(pieces(pattern))
+    )
 
 
 def has_condition(pattern: str) -> bool:

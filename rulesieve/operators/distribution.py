@@ -41,7 +41,7 @@ def fill_cores(scan: DataFrame) -> DataFrame:
 
 def salt(columns: Sequence[str], ways: Column) -> Column:
     """A number below ``ways`` that spreads even identical rows, yet is the same when a lost task is rerun."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), ways)
+    return (F.pmod(F.xxhash64(*columns), ways) + F.spark_partition_id()) % ways
 
 
 class Size(NamedTuple):

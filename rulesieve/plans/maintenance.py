@@ -90,8 +90,7 @@ def _write_back(copy: DataFrame, sizes: Mapping[Partition, int], table: Partitio
     single = copy.where(selections.partitions(partition for partition, needed in files.items() if needed == 1))
     several = copy.where(selections.partitions(partition for partition, needed in files.items() if needed > 1))
     dealt = single.withColumn("writer", F.lit(0)).unionByName(_deal_into_full_files(several, table.rows_per_file))
-    tasks = table.writing_tasks(sum(files.values()), sum(sizes.values()))
-    table.insert(dealt.repartition(tasks, *PARTITION_COLUMNS, "writer"), overwrite=True)
+    table.insert(table.by_writer(dealt, sum(files.values()), sum(sizes.values())), overwrite=True)
 
 
 def _deal_into_full_files(rows: DataFrame, rows_per_file: int) -> DataFrame:

@@ -1,5 +1,6 @@
 -- The cascade of rule_rows on the texts of source. DuckDB's patterns lack Unicode shorthands, four-digit
--- escapes and look-behind, so those are rewritten; a look-behind is supported where it opens the pattern.
+-- escapes, look-behind, and a dollar that also matches before a last line feed. So those are rewritten:
+-- a look-behind where it opens the pattern, and a dollar where it closes it.
 running AS (
   SELECT r.*, parent.class_label_en AS parent_label,
     row_number() OVER (PARTITION BY r.rule_set ORDER BY r.rule_level, r.id) AS run_order
@@ -15,7 +16,10 @@ rules AS MATERIALIZED (
       level_1_forward_rule_content, level_2_forward_rule_content, level_3_forward_rule_content,
       nullif(level_1_backward_rule_content, '.')
     ],
-    lambda p: regexp_replace(regexp_replace(p, '\\u(\w{4})', '\\x{\1}', 'g'), '^\(\?<!\[(.*?)\]\)', '(?:^|[^\1])')
+    lambda p: regexp_replace(
+      regexp_replace(regexp_replace(p, '\\u(\w{4})', '\\x{\1}', 'g'), '^\(\?<!\[(.*?)\]\)', '(?:^|[^\1])'),
+      '([^\\])\$$', '\1\\n?$'
+    )
   ) AS ascii_patterns,
   list_transform(
     ascii_patterns, lambda p: replace(replace(p, '\d', '\p{Nd}'), '\s', '[\t-\r\x1c-\x1f\x85\p{Z}]')

@@ -167,10 +167,15 @@ class PartitionedTable:
         with session_settings(arranged.sparkSession, settings):
             arranged.select(*self.columns).write.insertInto(quoted(self.name), overwrite=overwrite)
 
-    def writing_tasks(self, files: int, rows: int) -> int:
-        """Enough tasks that full files rarely share one, and that many small files still use every core."""
+    def by_writer(self, rows: DataFrame, files: int, row_count: int) -> DataFrame:
+        """Bring each partition's rows with one ``writer`` number together, and its writers into different tasks.
+
+        There are enough tasks that full files rarely share one, and that many small files still use every core.
+        """
         cores = self.spark.sparkContext.defaultParallelism
-        return max(min(files, cores), 2 * math.ceil(rows / self.rows_per_file))
+        tasks = max(min(files, cores), 2 * math.ceil(row_count / self.rows_per_file))
+        first_task = F.pmod(F.xxhash64(*PARTITION_COLUMNS), F.lit(tasks))
+        return rows.repartitionById(tasks, ((first_task + F.col("writer")) % tasks).cast("int"))
 
     def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
         self._refuse_while_compacting()
@@ -187,14 +192,13 @@ class PartitionedTable:
         """Give each partition as many writers as it needs, so that a peak day is written by many tasks."""
         share = min(self.rows_per_file, max(_MIN_ROWS_TO_SPLIT, sum(counts.values()) * _MAX_SHARE_PER_WRITER))
         writers = {partition: math.ceil(count / share) for partition, count in counts.items()}
-        tasks = self.writing_tasks(sum(writers.values()), sum(counts.values()))
-        large = [(*partition, needed) for partition, needed in writers.items() if needed > 1]
-        if not large:
-            return rows.repartition(tasks, *PARTITION_COLUMNS)
-        needs = F.broadcast(small_frame(self.spark, large, "the_date string, file_no string, writers bigint"))
-        writer = salt(rows.columns, F.coalesce("writers", F.lit(1)))
-        salted = rows.join(needs, list(PARTITION_COLUMNS), "left").withColumn("writer", writer)
-        return salted.repartition(tasks, *PARTITION_COLUMNS, "writer")
+        if large := [(*partition, needed) for partition, needed in writers.items() if needed > 1]:
+            needs = F.broadcast(small_frame(self.spark, large, "the_date string, file_no string, writers bigint"))
+            writer = salt(rows.columns, F.coalesce("writers", F.lit(1)))
+            rows = rows.join(needs, list(PARTITION_COLUMNS), "left").withColumn("writer", writer)
+        else:
+            rows = rows.withColumn("writer", F.lit(0))
+        return self.by_writer(rows, sum(writers.values()), sum(counts.values()))
 
 
 def _partition_clause(partition: Partition) -> str:

@@ -21,12 +21,10 @@ def fired(rules, text):
     firing = []
     for rule in rules if text is not None else []:
         *forward, backward = patterns(rule)
-        conditions = (
-            all(re.search(pattern, text) for pattern in forward),
-            backward == "." or not re.search(backward, text),
-            rule["rule_level"] == 1 or any(other["class_label_en"] == label_of[rule["upper_id"]] for other in firing),
-        )
-        firing += [rule] * all(conditions)
+        opened = rule["rule_level"] == 1 or label_of[rule["upper_id"]] in (other["class_label_en"] for other in firing)
+        wanted = opened and all(re.search(pattern, text) for pattern in forward)
+        if wanted and not (backward != "." and re.search(backward, text)):
+            firing.append(rule)
     return firing
 
 

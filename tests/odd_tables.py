@@ -11,9 +11,19 @@ import pyarrow
 import pyarrow.parquet
 
 from rulesieve.sources.tables import table_path
-from tests.helpers import records
-
-FIXED_TABLES = ("label_rules", "next_rules", "draft_rule_lines", "label_codes")
+from tests.helpers import records, rule
+
+FIXED_TABLES = ("draft_rule_lines", "label_codes")
+KEYED_TABLES = ("label_rules", "next_rules", "message_reviews", "batch_log")
+
+ODD_RULES = [
+    rule("only_a_comma", "打分|天气|验证码", label=",", id=101),
+    rule("empty_piece", "^【.{2}银行", label="bank,", id=-1),
+    rule("repeated_piece", "快件", label="parcel,😀,parcel,￮", id=102),
+    rule("own_parent", "支付", label="otp", parent="own_parent", id=103),
+    rule("below_a_comma", r"(?:\d|,)+分钟", label=" otp", parent="only_a_comma", id=104),
+    rule("empty_text", "^$", "x*", "y?", label="it's \\ ${blank}", id=105),
+]
 
 PHONES = ["hot"] * 7 + [f"p{number}" for number in range(10)] + ["P1", " p1", "", None]
 PARTITIONS = [
@@ -61,13 +71,15 @@ def write_odd_tables(model_dir, folder):
         "master_hits": [_hit(dice, label_lists) for _ in range(500)] + [_hit(dice, ["otp"]) | {"file_no": "gone"}],
         "customer_hits": [_hit(dice, label_lists) | {"file_no": dice.choice([*COHORTS, "gone"])} for _ in range(30)],
         "cohort_members": [_member(dice) for _ in range(60)] + [{"pt": "void", "mobile_id": "", "back_date": None}],
+        "label_rules": records(model_dir, "label_rules") + ODD_RULES,
+        "next_rules": records(model_dir, "next_rules") + ODD_RULES[1:4],
         "message_reviews": [_review(dice, number, label_lists) for number in range(300)],
         "batch_log": [_log_entry(dice, number) for number in range(120)],
     }
     for name in FIXED_TABLES:
         shutil.copyfile(table_path(model_dir, name), table_path(folder, name))
     for name, made in tables.items():
-        repeats = [] if name in ("message_reviews", "batch_log") else made[::7]
+        repeats = [] if name in KEYED_TABLES else made[::7]
         write_like(model_dir, name, made + repeats, table_path(folder, name))
     return folder
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from rulesieve import cli
+from rulesieve.queries import catalogue
 from rulesieve.sinks.catalog import replace_table
 from rulesieve.sources.config import write_toml
 from rulesieve.sources.tables import PARTITION_COLUMNS
@@ -89,3 +90,11 @@ def test_streaming_from_partition_folders_keeps_their_values_as_text(spark, work
         assert command(f"stream --inbox {inbox} --progress {progress}") == 0
     stored = spark.table(workspace.table("target"))
     assert rows(stored, *PARTITION_COLUMNS) == {("2021-11-6", "007"): 1, ("2021-11-07", "007"): 1}
+
+
+def test_ready_to_run_queries_are_listed_and_run_by_name(spark, workspace, small_dir, capsys):
+    catalogue.main([])
+    assert len(capsys.readouterr().out.splitlines()) == len(catalogue.all_queries())
+    catalogue.main(["cohort_spans", small_dir, "--output", workspace.path("spans")])
+    expected = catalogue.all_queries()["cohort_spans"](spark, small_dir)
+    assert rows(spark.read.parquet(workspace.path("spans"))) == rows(expected)

@@ -1,21 +1,15 @@
 """Every query that SQL can state returns exactly what that SQL returns in DuckDB."""
 
-import inspect
 from pathlib import Path
 
 import pytest
 
 from rulesieve import queries
-from rulesieve.queries import deliveries, labelling, monitoring, rule_files, rule_reports, streams
+from rulesieve.queries.catalogue import all_queries
 from rulesieve.queries.equivalent_sql import equivalent_sql
 from tests.helpers import rows, stated_by_sql
 
-STATED = [
-    query
-    for module in (labelling, deliveries, rule_files, rule_reports, monitoring, streams)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and equivalent_sql(query)
-]
+STATED = [query for query in all_queries().values() if equivalent_sql(query)]
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)

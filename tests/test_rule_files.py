@@ -3,15 +3,19 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import IllegalArgumentException
 
 from rulesieve.functions.literals import small_frame
+from rulesieve.functions.patterns import python_error
 from rulesieve.operators import rule_checks
 from rulesieve.plans.trials import try_draft
+from rulesieve.queries import rule_files
 from rulesieve.session import session_settings
 from rulesieve.sources.label_codes import read_label_codes, write_label_codes
 from rulesieve.sources.rule_files import BYTE_ORDER_MARK, parse_rule_text, read_rule_file, write_rule_file
 from rulesieve.sources.tables import read_table
-from tests.helpers import frame, message, rows, rule, rule_table, rule_text
+from tests import brute_force
+from tests.helpers import frame, message, records, rows, rule, rule_table, rule_text, stated_by_sql
 
 DRAFT = rule_text(
     rule("sound", "a"),
@@ -75,6 +79,30 @@ def test_a_draft_runs_without_its_faulty_rules(spark, workspace):
     }
 
 
+def test_the_stored_draft_labels_as_brute_force_does(spark, small_dir):
+    def valid_in_java(pattern):
+        try:
+            return spark._jvm.java.util.regex.Pattern.compile(pattern) is not None
+        except IllegalArgumentException:
+            return False
+
+    def is_usable(line):
+        texts = brute_force.patterns(line)
+        complete = all([line["rule_id"], line["class_label_en"], *texts]) and uses[line["rule_id"]] == 1
+        return complete and all("&&" not in text and not python_error(text) and valid_in_java(text) for text in texts)
+
+    columns, loaded = stated_by_sql(rule_files.rule_file_load, small_dir)
+    lines = [dict(zip(columns, cells, strict=True), id=cells[0]) for cells in loaded]
+    uses = Counter(line["rule_id"] for line in lines if line["is_active"] == 1)
+    kept = list(filter(is_usable, brute_force.running(lines)))
+    for _ in lines:
+        names = {line["rule_id"] for line in kept}
+        kept = [line for line in kept if line["rule_level"] == 1 or line["upper_id"] in names]
+    labelled = ((row, brute_force.rule_hit(kept, row["msg"])) for row in records(small_dir, "sms_messages"))
+    expected = Counter((row["row_key"], row["file_no"], labels) for row, labels in labelled if labels)
+    assert rows(rule_files.draft_rules_trial(spark, small_dir)) == expected
+
+
 def test_ancestry_follows_chains_of_any_length(spark):
     chain = [rule(f"c{depth}", "a", parent=f"c{depth - 1}" if depth else None) for depth in range(20)]
     parents = {"lost": "nobody", "below_lost": "lost", "x": "y", "y": "x", "into_cycle": "x"}

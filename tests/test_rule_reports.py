@@ -12,9 +12,13 @@ from tests import brute_force
 from tests.helpers import frame, message, records, rows, rule, rule_set
 
 
+def running_rules(data_dir):
+    return brute_force.running(records(data_dir, "label_rules"))
+
+
 @pytest.fixture(scope="module")
 def rules(odd_dir):
-    return brute_force.running(records(odd_dir, "label_rules"))
+    return running_rules(odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +55,8 @@ def test_search_load_counts_the_texts_that_no_word_rules_out(spark):
 
 def test_dialect_drift(spark, odd_dir, rules, messages):
     def as_sql_reads_it(pattern):
-        dot = "[^\n\r\x85\u2028\u2029]"
-        return "(?a)" + re.sub(r"\\.|\[.*?\]|\.", lambda part: dot if part[0] == "." else part[0], pattern)
+        in_sql = {".": r"[^\n\r\x85\u2028\u2029]", "$": r"(?=(?:\r\n|[\n\r\x85\u2028\u2029])?\Z)"}
+        return "(?a)" + re.sub(r"\\.|\[.*?\]|[.$]", lambda part: in_sql.get(part[0], part[0]), pattern)
 
     def finds(pattern):
         return {at for at, row in enumerate(messages) if row["msg"] is not None and re.search(pattern, row["msg"])}
@@ -80,8 +84,9 @@ def test_exclusion_terms_block_alone_or_together(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_cover_order_is_the_greedy_one(spark, request, rules, tables):
+def test_cover_order_is_the_greedy_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
+    rules = running_rules(data_dir)
     with_phone = [row for row in records(data_dir, "sms_messages") if row["mobile_id"]]
     reach = defaultdict(set)
     for row in with_phone:
@@ -126,7 +131,8 @@ def test_the_sample_per_label_does_not_depend_on_the_order_of_rows(spark, odd_di
     assert rows(sampling.sample_per_label(reordered, inputs.rules(spark, odd_dir), 5, seed=0)) == drawn
 
 
-def test_sampled_rates_are_near_the_true_counts(spark, medium_dir, rules):
+def test_sampled_rates_are_near_the_true_counts(spark, medium_dir):
+    rules = running_rules(medium_dir)
     texts = (row["msg"] for row in records(medium_dir, "sms_messages"))
     true = Counter(fired["rule_id"] for text in texts for fired in brute_force.fired(rules, text))
     estimates = rule_reports.sampled_rule_rates(spark, medium_dir).collect()

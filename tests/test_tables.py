@@ -70,10 +70,10 @@ def test_a_partition_of_identical_rows_is_written_by_several_tasks(spark, table)
 
 def test_a_partition_that_dominates_a_write_is_shared_although_it_fits_one_file(spark, workspace):
     table = result_table(spark, workspace.table("peak"))
-    table.append(spark.range(600_000).select(*(F.lit(value).alias(name) for name, value in hit("hot").items())))
+    table.append(spark.range(600_000, numPartitions=6).withColumns({name: F.lit("x") for name in table.columns}))
     (layout,) = file_layout(table).collect()
     assert layout.row_count == 600_000
-    assert layout.file_count in (2, 3)
+    assert layout.file_count == min(3, spark.sparkContext.defaultParallelism)
 
 
 def test_a_clone_is_empty_and_partitioned_alike(spark, workspace, table):
