@@ -105,20 +105,15 @@ def dialect_drift(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """Per rule and pattern: the rows in which the job finds it, in which plain SQL does, and where they differ."""
     slots = [(rule.rule_id, slot, pattern) for rule in rules for slot, pattern in rule.patterns.items()]
     number_of = {pattern: number for number, pattern in enumerate(rules.patterns)}
-    readings = (
-        f"IF({found(pattern)}, 1, 0) + IF({found(pattern, python_reading=False)}, 2, 0)"
-        if found(pattern) != found(pattern, python_reading=False)
-        else f"IF({found(pattern)}, 3, 0)"
-        for pattern in number_of
-    )
-    numbered = F.transform(
-        _array(readings, "int"),
-        lambda bits, number: F.when(bits > 0, F.struct(number.alias("number"), bits.alias("bits"))),
-    )
+
+    def readings(pattern: str) -> str:
+        bits = f"IF({found(pattern)}, 1, 0) + IF({found(pattern, python_reading=False)}, 2, 0)"
+        return f"IF({passes_screens(pattern)}, struct({number_of[pattern]}, {bits}), NULL)"
+
     by_job, by_sql = (F.col("bits").bitwiseAND(bit) > 0 for bit in (1, 2))
     counts = (
         searchable(messages, rules.patterns)
-        .select(F.inline(F.array_compact(numbered)))
+        .select(F.inline(F.array_compact(_array(map(readings, number_of), "struct<number:int,bits:int>"))))
         .groupBy("number")
         .agg(
             F.count_if(by_job).alias("job_matches"),
@@ -268,15 +263,15 @@ def _failures(messages: DataFrame, rules: RuleSet) -> DataFrame:
         bits = " + ".join(f"IF({condition}, {FAILURE_BITS[name]}, 0)" for name, condition in failed.items())
         return f"IF({first}, {bits}, NULL)"
 
-    def outcome(rule: Rule) -> str:
-        own = f"tested[{rule.position}]"
-        parent = f"IF({is_opened(rule)}, 0, {FAILURE_BITS['parent']})"
-        return f"IF({own} IS NULL, NULL, struct({rule.position}, {own} + {parent}))"
-
     tested = searchable(messages, rules.patterns).withColumn("tested", _array(map(pattern_failures, rules), "int"))
-    cascaded = cascade(tested, rules, lambda rule: f"tested[{rule.position}] = 0")
-    outcomes = F.array_compact(_array(map(outcome, rules), "struct<position:int,failures:int>"))
-    return cascaded.select("row_key", "msg", F.inline(outcomes))
+    opened = F.arrays_overlap("fired", rules.attribute("openers", data_type="array<int>"))
+    lacks_parent = (rules.attribute("level", data_type="int") == 2) & ~opened
+    return (
+        cascade(tested, rules, lambda rule: f"tested[{rule.position}] = 0")
+        .select("row_key", "msg", "fired", F.posexplode_outer("tested").alias("position", "failures"))
+        .where(F.col("failures").isNotNull())
+        .withColumn("failures", F.col("failures") + F.when(lacks_parent, FAILURE_BITS["parent"]).otherwise(0))
+    )
 
 
 def _combinations(messages: DataFrame, rules: RuleSet) -> DataFrame:

@@ -18,6 +18,8 @@ from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
 from rulesieve.storage import is_file
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# By default Spark ignores a file that lands with a time stamp a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
 # No row is ever too late, so state is never evicted. Unless the session says otherwise it is kept
 # on disk rather than on the heap, and only its changes are saved with each increment.
 _STATE_SETTINGS = {
@@ -30,7 +32,8 @@ _STATE_SETTINGS = {
 
 def arriving(spark: SparkSession, location: str, columns: Columns, files_per_increment: int = 10_000) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of one file. A backlog is read in several increments."""
-    reader = spark.readStream.schema(as_schema(columns)).option("maxFilesPerTrigger", files_per_increment)
+    options = {"maxFilesPerTrigger": files_per_increment, "maxFileAge": _ANY_FILE_AGE}
+    reader = spark.readStream.schema(as_schema(columns)).options(**options)
     if not is_file(spark, location):
         return reader.parquet(location)
     # Spark streams from folders and from patterns, so one file is given as a pattern that only it matches.

@@ -43,6 +43,22 @@ def test_a_run_reports_its_undated_rows(spark, rules, target):
     assert (report.selected_rows, report.undated_rows, report.written_rows) == (4, 2, 1)
 
 
+def test_a_run_survives_losing_what_executors_hold_between_counting_and_writing(spark, rules, target, monkeypatch):
+    insert, context = PartitionedTable.insert, spark.sparkContext._jsc
+
+    def insert_after_the_loss(*arguments):
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        insert(*arguments)
+
+    monkeypatch.setattr(PartitionedTable, "insert", insert_after_the_loss)
+    source = messages(spark, *(message("a", day) for day in DAYS * 3)).repartition(2)
+    labelling.label_partitions(source, selections.everything(), rules, target)
+    assert rows(target.read(), "the_date") == Counter(zip(DAYS * 3))
+
+
 def test_a_backfill_names_its_failed_day_and_a_restart_does_only_the_rest(spark, workspace, rules, target):
     source = messages(spark, *(message("a", day) for day in DAYS))
     source = replace_table(source, workspace.table("source"))

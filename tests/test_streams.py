@@ -1,7 +1,9 @@
 """Streams that get their rows out of order, stop, and replay an increment end with the rows that SQL states."""
 
+import os
 import random
 from collections import Counter
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -17,13 +19,17 @@ from tests.odd_tables import write_like
 
 @pytest.fixture
 def run_in_increments(spark, workspace, small_dir, tmp_path):
-    """Run a job once per increment. Each stop comes after the rows are written but before progress is saved."""
+    """Run a job once per increment, each in a file that looks older than the one before.
+
+    Each stop comes after the rows are written but before progress is saved.
+    """
 
     def run(job, increments, source="sms_messages"):
         inbox, progress, table = tmp_path / "inbox", tmp_path / "progress", workspace.table("result")
         inbox.mkdir()
         for number, increment in enumerate(increments):
             write_like(small_dir, source, increment, inbox / f"{number}.parquet")
+            os.utime(inbox / f"{number}.parquet", (0, datetime(2022 - number, 1, 1).timestamp()))
             stream = arriving(spark, str(inbox), TABLE_COLUMNS[source])
             job(stream, table=table, run=Run(str(progress))).awaitTermination()
             for commit in (progress / "commits").glob(f"*{number}*"):
@@ -76,6 +82,18 @@ def test_a_late_message_joins_two_bursts(spark, run_in_increments):
     assert rows(stored) == Counter([("p", "2021-11-11 09:59:00", "2021-11-11 11:01:00", 5)])
 
 
+def test_one_run_works_off_a_backlog_of_repeated_files(spark, workspace, small_dir, tmp_path):
+    for number in range(4):
+        minutes = [message("a", event_time=f"2021-11-11 10:0{minute}:00") for minute in range(number + 1)]
+        write_like(small_dir, "sms_messages", minutes, tmp_path / f"{number}.parquet")
+    stream = arriving(spark, str(tmp_path), TABLE_COLUMNS["sms_messages"], files_per_increment=1)
+    table, run = workspace.table("bursts"), Run(workspace.path("progress"))
+    job = aggregates.detect_bursts(stream, rule_set(spark, rule("a", "a")), table, run, "a", max_gap_seconds=60)
+    job.awaitTermination()
+    assert len(job.recentProgress) == 4
+    assert rows(spark.table(table)) == Counter([("p", "2021-11-11 10:00:00", "2021-11-11 10:03:00", 4)])
+
+
 def test_a_stream_will_not_hide_the_rows_of_batch_jobs(spark, workspace, run_in_increments):
     result_table(spark, workspace.table("result")).append(frame(spark, "master_hits", [hit("p")]))
     with pytest.raises(ValueError, match="batch jobs"):
