@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.operators.distribution import Size, lookup_join
-from rulesieve.storage import materialize
+from rulesieve.storage import materialize, release
 
-_OFFER_COLUMNS = ["node", "rank", "first"]
+Offers = Callable[[DataFrame, int], DataFrame]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node that the two text columns of ``links`` tie to another node.
+def neighbours(edges: DataFrame, count: int) -> DataFrame:
+    """Offer both ends of each edge the one of them that comes first."""
+    first = F.least(*(F.struct(F.col(f"{end}_rank").alias("rank"), F.col(end).alias("first")) for end in "ab"))
+    return edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer")).select("node", "offer.*")
+
+
+def connected_components(links: DataFrame, offers: Offers = neighbours) -> DataFrame:
+    """``node`` and ``component`` for every node that the two columns of ``links`` tie to another node.
 
     In each pass every node moves to the first, in a fresh pseudo-random order, of the nodes that it is
     known to be tied to, and the links are rewritten between the nodes moved to. The graph shrinks by a
     constant factor each time, whatever its shape, so even one long chain takes few passes.
+
+    ``offers`` says which ties are known. From the edges (``a_rank``, ``a``, ``b_rank``, ``b``) and their
+    count it makes at least one row (``node``, ``rank``, ``first``) for each node.
     """
     edges = materialize(_between_different_nodes(links))
     passes = []
     while (linked := Size.of(edges)).keys:
-        moves, size = materialize(_moves(edges, seed=len(passes))), Size(2 * linked.bytes, 2 * linked.keys)
+        ranks = {f"{end}_rank": F.xxhash64(F.lit(len(passes)), end) for end in "ab"}
+        offered = offers(edges.withColumns(ranks), linked.keys)
+        moves = materialize(offered.groupBy("node").agg(F.min(F.struct("rank", "first"))["first"].alias("component")))
+        size = Size(2 * linked.bytes, 2 * linked.keys)
         passes.append((moves, size))
-        edges = materialize(_between_different_nodes(_follow(_follow(edges, "a", moves, size), "b", moves, size)))
+        contracted = materialize(_between_different_nodes(_follow(_follow(edges, "a", moves, size), "b", moves, size)))
+        release(edges)
+        edges = contracted
     if not passes:
         return edges.toDF("node", "component")
 
     # Going backwards, each pass is resolved through the smaller ones after it.
     components, size = passes.pop()
     for moves, moves_size in reversed(passes):
-        components, size = materialize(_follow(moves, "component", components, size)), moves_size
+        resolved = materialize(_follow(moves, "component", components, size))
+        release(moves, components)
+        components, size = resolved, moves_size
     return components
 
 
@@ -42,28 +57,6 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Chains of links are followed as far as one Arrow batch shows them, which saves most of the last passes."""
-
-    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def first_of(node: tuple, earlier: dict[tuple, tuple]) -> tuple:
-            while earlier.setdefault(node, node) != node:
-                earlier[node] = earlier[earlier[node]]
-                node = earlier[node]
-            return node
-
-        for batch in batches:
-            earlier: dict[tuple, tuple] = {}
-            for a_rank, a, b_rank, b in batch.itertuples(index=False):
-                first, second = sorted([first_of((a_rank, a), earlier), first_of((b_rank, b), earlier)])
-                earlier[second] = first
-            yield pd.DataFrame([(node[1], *first_of(node, earlier)) for node in earlier], columns=_OFFER_COLUMNS)
-
-    ranked = edges.select(F.xxhash64(F.lit(seed), "a"), "a", F.xxhash64(F.lit(seed), "b"), "b")
-    offered = ranked.mapInPandas(offers, "node string, rank bigint, first string")
-    return offered.groupBy("node").agg(F.min(F.struct("rank", "first"))["first"].alias("component"))
-
-
 def _follow(frame: DataFrame, column: str, moves: DataFrame, size: Size) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved. A hub may stand in any share of the rows."""
     joined = lookup_join(frame, moves.toDF(column, "moved_to"), [column], "left", size)

@@ -19,7 +19,6 @@ _FILTER_BYTES_PER_WORD = 40
 _FILTER_KEYS_PER_WORD = 4
 _FILTER_FULL_AT_KEYS_PER_WORD = 32
 _SAMPLED_ROWS_PER_TASK = 100
-_MAX_SPLIT_KEYS = 100_000
 
 
 def split_count(scan: DataFrame) -> int:
@@ -27,6 +26,11 @@ def split_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     return split_count(scan) * 2 <= scan.sparkSession.sparkContext.defaultParallelism
 
@@ -102,7 +106,8 @@ def lookup_join(
     def with_ways(frame: DataFrame) -> DataFrame:
         return frame.withColumn("key_hash", F.xxhash64(*keys)).join(frequent, "key_hash", "left")
 
-    split = with_ways(facts).select(*facts.columns, salt(facts.columns, ways).alias("salt"))
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type and "variant" not in data_type]
+    split = with_ways(facts).select(*facts.columns, salt(hashable, ways).alias("salt"))
     repeated = with_ways(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt"))
     return split.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
@@ -110,13 +115,14 @@ def lookup_join(
 def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys too frequent for one task, and the tasks each needs, judged from a sample.
 
-    A key that is overlooked here is merely joined in one task.
+    Each of these keys fills a task, so there are fewer of them than tasks. A key that the sample
+    overlooks is merely joined in one task.
     """
     rows_per_task = _setting(facts.sparkSession, ROWS_PER_TASK)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
     needs = sample.groupBy("key_hash").agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("ways"))
-    return materialize(needs.where(F.col("ways") > 1).orderBy(F.desc("ways")).limit(_MAX_SPLIT_KEYS))
+    return materialize(needs.where(F.col("ways") > 1))
 
 
 def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:

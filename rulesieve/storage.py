@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_TEXT_FILE_BYTES = 64 * 1024 * 1024
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a one-machine session may lack the setting."""
@@ -21,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rulesieve-"))
-        folder = context.getCheckpointDir()
+        folder = _one_machine_folder()
     return qualified(spark, folder)
 
 
@@ -30,14 +33,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a reader of the copy.
 
     The copy outlives any executor, ends the lineage and gives the planner its true size.
-    It is removed when the application exits.
+    It is removed by :func:`release`, or else when the application exits.
     """
     spark = frame.sparkSession
     folder = f"{shared_folder(spark)}/intermediate_{uuid4().hex}"
     frame.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    copy = spark.read.schema(frame.schema).parquet(folder)
+    _materialized[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    for copy in copies:
+        if folder := _materialized.pop(copy, None):
+            file_system, path = _locate(copy.sparkSession, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
 
 
 class Workspace:
@@ -103,6 +117,11 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+@cache
+def _one_machine_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='rulesieve-')}"
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
