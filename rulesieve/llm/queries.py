@@ -12,10 +12,11 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulesieve.llm import language, mixing, packing, quality, sharding, simhash
+from rulesieve.llm import cross_entropy, language, mixing, packing, quality, range_join, sharding, simhash
 from rulesieve.llm.frames import word_count
+from rulesieve.llm.html import extraction
 from rulesieve.llm.tokens import tokenizer_file
-from rulesieve.operators.distribution import fill_cores
+from rulesieve.operators.distribution import fill_cores, lookup_join
 from rulesieve.sources.tables import table_path
 from rulesieve.storage import materialize
 
@@ -28,6 +29,7 @@ SHARDS = 8
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
 END_OF_DOCUMENT = 0
+MIN_COSINE = 0.95
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,6 +88,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read(spark, data_dir, "documents"))
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less each document is like those labelled good and not toxic than like the corpus; low is good."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    good = read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    marked = lookup_join(fill_cores(documents), materialize(good.withColumn("good", F.lit(True))), ["doc_id"], "left")
+    return cross_entropy.score(documents, cross_entropy.fit_models(marked, in_target=F.col("good")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one of its group to keep."""
+    return range_join.near_duplicate_vectors(read(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the menus, adverts, comments and other chrome around it."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    model = extraction.fit_extractor(extraction.typeset_examples(pages))
+    return extraction.extract(fill_cores(pages), model).drop("html")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the thresholds of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
