@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType
 
 from rulesieve.llm.batches import ranges, text_spans
 from rulesieve.llm.frames import attach, unwrapped, wrapped
-from rulesieve.llm.tokens import SegmentEncoder, share_tokenizer
+from rulesieve.llm.tokens import share_tokenizer
 from rulesieve.operators.distribution import fill_cores
 from rulesieve.storage import materialize
 
@@ -37,13 +37,12 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(definition.value)
         for batch in batches:
             for span in text_spans(batch["text"]):
-                yield _pieces(batch["doc_id"][span], *encoder.ids(batch["text"][span]), capacity, end_id)
+                yield _pieces(batch["doc_id"][span], *encoder().ids(batch["text"][span]), capacity, end_id)
 
     texts = fill_cores(documents.select("doc_id", "text"))
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")

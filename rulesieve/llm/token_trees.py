@@ -49,7 +49,7 @@ def count_tokens(
     in their given order. Without a start it is ignored, and other nulls mean nothing deleted or inserted.
     A null text counts as empty, and stays null unless edited. Every row is handled on its own, unshuffled.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder = share_tokenizer(documents.sparkSession, tokenizer_path)
     rows = wrapped(
         documents,
         text=F.col("text"),
@@ -60,7 +60,7 @@ def count_tokens(
     arrow_results = to_arrow_schema(results)
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = EditCounter(definition.value, leaf_segments)
+        counter = EditCounter(encoder(), leaf_segments)
         for batch in batches:
             for span in text_spans(batch["text"]):
                 updated = counter.update(*(batch[name][span].to_pylist() for name in ("text", "tree", "edits")))
@@ -135,9 +135,8 @@ class _Region:
 class EditCounter:
     """Builds and updates trees. The texts or regions of many documents share one call of the tokenizer."""
 
-    def __init__(self, definition: str, leaf_segments: int) -> None:
-        self._encoder, self._leaf_segments = SegmentEncoder(definition), leaf_segments
-        self._tokenizer_checksum = zlib.crc32(definition.encode())
+    def __init__(self, encoder: SegmentEncoder, leaf_segments: int) -> None:
+        self._encoder, self._leaf_segments = encoder, leaf_segments
 
     def update(self, texts: list[str | None], stored: list[dict | None], edits: list[list[dict] | None]) -> list[dict]:
         trees = self._trees([text or "" for text in texts], stored)
@@ -170,7 +169,7 @@ class EditCounter:
         return (leaves[begin:end] for begin, end in pairwise(bounds_of(counts)))
 
     def _checksum(self, text: str) -> int:
-        return zlib.crc32(text.encode(), self._tokenizer_checksum)
+        return zlib.crc32(text.encode(), self._encoder.checksum)
 
 
 def _regions(text: str, tree: SegmentTree, edits: list[dict] | None) -> Iterator[_Region]:

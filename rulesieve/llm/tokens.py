@@ -1,20 +1,22 @@
 """Tokenizing long texts by way of their segments, each distinct one of which is encoded only once.
 
-A segment is a word with the white space before it. Tokenizers that split text into pre-tokens by a
-pattern, as byte-level and word-end BPE do, never merge across the start of such white space.
+A segment is a word with the white space before it, or the full stop or comma after it. Tokenizers that split
+text into pre-tokens by a pattern, as byte-level and word-end BPE do, never merge across these places.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import zlib
 from array import array
+from collections.abc import Callable, Iterator
 from itertools import batched, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,7 +25,9 @@ from rulesieve.llm.batches import bounds_of, ranges, utf8
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _SEGMENTS_PER_CALL = 2_000
-_PROBE = "It's  1984, we'd say:\n\n\tdéjà vu  (again)...  \r\n中文 text "
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
+_PROBE = "It's  1984, we'd say, e.g.:\n\n\tdéjà vu  (again)...  \r\n中文 text "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,13 +35,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a ``tokenizers`` JSON file to the executors. One whose tokens reach across segments is refused."""
-    definition = Tokenizer.from_file(path).to_str()
-    encoder = SegmentEncoder(definition)
-    if encoder.ids(pa.array([_PROBE]))[0].tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], SegmentEncoder]:
+    """Send a ``tokenizers`` JSON file to the executors, and return the function that gives a task its encoder.
+
+    A tokenizer whose tokens reach across segments is refused.
+    """
+    trial = SegmentEncoder(Tokenizer.from_file(path).to_str())
+    if trial.ids(pa.array([_PROBE]))[0].tolist() != trial.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not tokenize each word on its own")
-    return spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": trial.tokenizer.to_str()})
+
+    def encoder() -> SegmentEncoder:
+        # A worker keeps its copy of a broadcast from task to task, and so what the encoder remembers.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = SegmentEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Segments(NamedTuple):
@@ -51,12 +65,14 @@ class Segments(NamedTuple):
 class SegmentEncoder:
     """A tokenizer with a memory of about ``remembered`` segments. It gives the same ids as for whole texts."""
 
-    def __init__(self, definition: str, remembered: int = 600_000) -> None:
+    def __init__(self, definition: str, remembered: int = 1_200_000) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self._remembered = Tokenizer.from_str(definition), remembered
+        self.checksum = zlib.crc32(definition.encode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._plain_spelling = _plain_spelling(self.tokenizer)
         self._forget()
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +94,7 @@ class SegmentEncoder:
         # Characters with these lead bytes may be Unicode white space. Not cutting is always safe.
         is_bound[2:-1] &= data[:-2] != 0xC2
         is_bound[3:-1] &= data[:-3] - 0xE1 > 2
+        is_bound[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
@@ -94,12 +111,20 @@ class SegmentEncoder:
         slots[slots < 0] = np.arange(fresh.start, fresh.stop)
         self._slots.update(zip(unseen, fresh, strict=True))
         for segments in batched(unseen, _SEGMENTS_PER_CALL):
-            decoded = [segment.decode(errors="replace") for segment in segments]
-            for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                self._ids.fromlist(encoding.ids)
+            for ids in self._encode([segment.decode(errors="replace") for segment in segments]):
+                self._ids.fromlist(ids)
                 self._bounds.append(len(self._ids))
         return slots
 
+    def _encode(self, segments: list[str]) -> Iterator[list[int]]:
+        """A plain word goes straight to the model, since normalising and splitting it would cost twice as much again."""
+        spelling, tokenize = self._plain_spelling, self.tokenizer.model.tokenize
+        are_plain = [bool(spelling and _PLAIN_WORD.fullmatch(segment)) for segment in segments]
+        others = [segment for segment, is_plain in zip(segments, are_plain, strict=True) if not is_plain]
+        encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for segment, is_plain in zip(segments, are_plain, strict=True):
+            yield [token.id for token in tokenize(segment.translate(spelling))] if is_plain else next(encodings).ids
+
     def _extents(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bounds = np.frombuffer(self._bounds, np.int64)
         starts = bounds[slots]
@@ -108,3 +133,18 @@ class SegmentEncoder:
     def _forget(self) -> None:
         self._slots: dict[bytes, int] = {}
         self._ids, self._bounds = array("I"), array("q", [0])
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the space and each Latin letter of a plain word become in its pre-token; nothing if that is not so simple."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    word, added = f" {_PLAIN_LETTERS}", tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(set(token.content) <= set(word) for token in added):
+        return {}
+    spelling = {ord(letter): "".join(pre_tokens(letter)) for letter in _PLAIN_LETTERS}
+    spelling[ord(" ")] = "".join(pre_tokens(" a")).removesuffix("a")
+    return spelling if pre_tokens(word) == [word.translate(spelling)] else {}

@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, kept_its_extras, odd_records, prose, wi
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 EDIT_LOG = "doc_id bigint, start bigint, deleted bigint, inserted string"
-FRAGMENTS = [*"ab  \n\t'.1é中😀  　\u0085́\x1c\x00Σ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab  \n\t'.1é中😀  　\u0085́\x1c\x00Σ", "'s", "'ll", " the", " Éµß", ",", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -43,7 +43,7 @@ def test_segments_give_the_ids_of_whole_texts_even_when_memory_runs_out(tokenize
 
 
 def test_many_generations_of_edits_keep_every_sum_right(tokenizer):
-    generator, counter = random.Random(0), EditCounter(tokenizer.to_str(), leaf_segments=2)
+    generator, counter = random.Random(0), EditCounter(SegmentEncoder(tokenizer.to_str()), leaf_segments=2)
 
     def fragments(most):
         return "".join(generator.choices(FRAGMENTS, k=generator.randint(0, most)))
