@@ -61,8 +61,8 @@ def near_duplicate_groups(
     component, so a component of only such rows has a null ``component_id``. Other columns are ignored.
     ``part_rows`` sizes the work of one task and does not change the result.
     """
-    rows = _fingerprinted(documents, shingle_words)
-    return _with_components(rows, max_distance, part_rows).select("doc_id", "fingerprint", "component_id")
+    grouped = _with_leaders(_fingerprinted(documents, shingle_words), max_distance, part_rows)
+    return grouped.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -70,31 +70,34 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`: the one with the smallest id.
 
-    Of repeated rows one stays. In a group in which no row has an id, one row stays for each fingerprint.
+    A null id counts as the largest. Of rows with the same id, repeated rows among them, one stays too.
     """
-    grouped = _with_components(_fingerprinted(documents, shingle_words), max_distance, part_rows)
-    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", nameless)
-    staying = firsts.agg(F.min("text_hash").alias("text_hash")).select(F.struct("doc_id", "text_hash").alias("identity"))
-    rows = wrapped(documents, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return unwrapped(rows.dropDuplicates(["identity"]).join(staying, "identity"))
+    grouped = _with_leaders(_fingerprinted(documents, shingle_words), max_distance, part_rows)
+    leaders = grouped.select(F.col("leader").alias("identity")).distinct()
+    rows = wrapped(documents, identity=_identity()).dropDuplicates(["identity"])
+    return unwrapped(rows.join(leaders, "identity", "left_semi"))
+
+
+def _identity() -> Column:
+    """What tells rows apart, in the order in which they are preferred."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
-    texts = fill_cores(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
+    texts = fill_cores(documents.select(_identity().alias("identity"), "text"))
     return materialize(with_fingerprints(texts, shingle_words).drop("text"))
 
 
-def _with_components(rows: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
-    """Equal fingerprints are one node of the search, however many rows have them."""
+def _with_leaders(rows: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
+    """Add the smallest identity of each row's group. Equal fingerprints are one node, however many rows have them."""
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"shared bytes are guaranteed only for distances from 0 to {_BYTES - 1}")
     by_fingerprint = rows.groupBy(F.col("fingerprint").alias("node"))
-    nodes = materialize(by_fingerprint.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    nodes = materialize(by_fingerprint.agg(F.min("identity").alias("first_id"), F.count("*").alias("copies")))
     labelled = with_component_ids(nodes, _links(nodes, max_distance, part_rows))
     shared = labelled.where("linked OR copies > 1").select(F.col("node").alias("fingerprint"), "component_id")
     joined = attach(rows, materialize(shared), ["fingerprint"])
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return joined.withColumn("leader", F.coalesce("component_id", "identity"))
 
 
 def _links(nodes: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
