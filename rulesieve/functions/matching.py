@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import sql_literal
-from rulesieve.functions.patterns import Piece, branches, character_of, has_condition, overflows_java, pieces, to_java
+from rulesieve.functions.patterns import (
+    Piece,
+    branches,
+    character_of,
+    has_condition,
+    overflows_java,
+    pieces,
+    to_java,
+    with_sql_reading,
+)
 
 _LOWER_CASE_MSG = "lower_case_msg"
 # Ignoring case, these letters also match the long s and the Turkish i's, which lower-casing does not unify.
@@ -43,7 +52,11 @@ class Screen(NamedTuple):
 
 def searchable(messages: DataFrame, patterns: Iterable[str]) -> DataFrame:
     """Add the helper columns that tests of these patterns refer to. Spark computes only those that are used."""
-    by_python = {_match_column(pattern): _python_match(pattern) for pattern in patterns if _needs_python(pattern)}
+    by_python = {
+        _match_column(reading): _python_match(reading, passes_screens(pattern))
+        for pattern in filter(_needs_python, patterns)
+        for reading in (pattern, with_sql_reading(pattern))
+    }
     return messages.withColumn(_LOWER_CASE_MSG, F.lower("msg")).withColumns(by_python)
 
 
@@ -107,16 +120,16 @@ def _needs_python(pattern: str) -> bool:
 
 
 def _search(pattern: str, python_reading: bool) -> str:
-    if python_reading and _needs_python(pattern):
-        return f"{_match_column(pattern)}.start > 0"
-    return "false" if has_condition(pattern) else f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}"
+    if _needs_python(pattern):
+        return f"{_match_column(pattern if python_reading else with_sql_reading(pattern))}.start > 0"
+    return f"msg RLIKE {sql_literal(to_java(pattern, python_reading))}"
 
 
 def _match_column(pattern: str) -> str:
     return f"match_{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
 
 
-def _python_match(pattern: str) -> Column:
+def _python_match(pattern: str, screen: str) -> Column:
     """Like :func:`first_match`, with a start of 0 for none. Only texts that pass the screen are sent to Python."""
 
     @F.pandas_udf("start int, text string")
@@ -125,7 +138,7 @@ def _python_match(pattern: str) -> Column:
         spans = [(match.start() + 1, match.group()) if match else (0, "") for match in matches]
         return pd.DataFrame(spans, columns=["start", "text"])
 
-    return search(F.when(F.expr(passes_screens(pattern)), F.col("msg")))
+    return search(F.when(F.expr(screen), F.col("msg")))
 
 
 def _required_words(elements: Sequence[Piece], depth: int, spell: Callable[[Piece], str]) -> tuple[str, ...]:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import re
 import warnings
 from collections.abc import Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 _ESCAPE = r"\\(?:N\{[^}]*\}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
@@ -50,6 +49,9 @@ _UNICODE_CLASSES = {
 # character outside the basic plane. This suffix adds one that matches nothing.
 _LOOK_BEHIND_BY_CODE_POINT = "\U00010000{0}"
 
+# Besides the line feed, these end a line for Java's dot and dollar.
+_OTHER_SQL_LINE_ENDS = r"\r\x85\u2028\u2029"
+
 # What the dialects disagree on: a name, the kinds of element concerned, and how such an element starts.
 _DIFFERENCES = (
     ("line_ends", "dot anchor", r"[.$]|\\Z"),
@@ -130,12 +132,33 @@ def to_java(pattern: str, python_reading: bool = True) -> str:
     return _PYTHON_READING + java + (_LOOK_BEHIND_BY_CODE_POINT if "(?<" in java else "")
 
 
+def with_sql_reading(pattern: str) -> str:
+    """Rewrite a pattern for Python so that it finds what it would in plain ``RLIKE``."""
+
+    def rewritten(piece: Piece) -> str:
+        if piece.kind == "dot" and "s" not in piece.flags:
+            return rf"[^\n{_OTHER_SQL_LINE_ENDS}]"
+        if piece.kind == "anchor" and piece.text == "$":
+            line_end = rf"\r\n|(?<!\r)\n|[{_OTHER_SQL_LINE_ENDS}]"
+            return rf"(?={line_end}|\Z)" if "m" in piece.flags else rf"(?=(?:{line_end})?\Z)"
+        return piece.text.replace("u", "a") if piece.kind in ("flags", "group") else piece.text
+
+    return "(?a)" + "".join(map(rewritten, pieces(pattern)))
+
+
 def overflows_java(pattern: str) -> bool:
-    """Whether a group may repeat many times. Java uses stack for each repetition, and so fails on a long text."""
-    return any(
-        group.kind == "close" and repeat.kind == "repeat" and _MANY_TIMES.match(repeat.text)
-        for group, repeat in pairwise(pieces(pattern))
-    )
+    """Whether a group of varying width may repeat many times.
+
+    Java uses stack for each such repetition, and so fails on a long text. It repeats a group of fixed width in a loop.
+    """
+    elements, opened_at = pieces(pattern), {}
+    for index, piece in enumerate(elements[:-1]):
+        if piece.kind in _OPENERS:
+            opened_at[piece.depth] = index
+        elif piece.kind == "close" and elements[index + 1].kind == "repeat" and _MANY_TIMES.match(elements[index + 1].text):
+            if not all(map(_has_fixed_width, elements[opened_at[piece.depth] + 1 : index])):
+                return True
+    return False
 
 
 def has_condition(pattern: str) -> bool:
@@ -180,6 +203,13 @@ def character_of(literal: str) -> str:
     return literal.encode("ascii").decode("unicode_escape") if coded else literal[-1]
 
 
+def _has_fixed_width(piece: Piece) -> bool:
+    """Widths are in UTF-16 units, so whatever can match both a letter and an emoji has none."""
+    if piece.kind == "set":
+        return not re.search(r"^\[\^|\\[DSwWUN]|[^\x00-\uffff]", piece.text)
+    return piece.kind == "literal" or re.fullmatch(r"\\[ds]|\{[0-9]+\}", piece.text) is not None
+
+
 def _flags_after(flags: frozenset[str], opener: str) -> frozenset[str]:
     on, _, off = opener[2:-1].partition("-")
     return (flags | set(on)) - set(off) - ({"a"} if "u" in on else set())

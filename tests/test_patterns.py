@@ -8,7 +8,8 @@ import pytest
 
 from rulesieve.functions.literals import small_frame
 from rulesieve.functions.matching import found, screen_of, searchable
-from rulesieve.functions.patterns import dialect_differences, python_error, split_terms
+from rulesieve.functions.patterns import dialect_differences, python_error, split_terms, with_sql_reading
+from tests.helpers import plan_of
 
 # Made-up texts on which the two dialects tend to disagree.
 TEXTS = [
@@ -94,3 +95,18 @@ def test_differences_are_named():
 
 def test_conditional_groups_work_although_java_lacks_them(spark):
     assert disagreements(spark, ["^(a)?(?(1)b|c)", "(x)?(?(1)y|z)b"], ["ab", "ac", "c", "b", "", "xyb", "zb"]) == []
+
+
+def test_a_repeated_group_of_fixed_width_stays_in_the_jvm_at_any_length(spark):
+    patterns, texts = [r"\d{1,3}(?:,\d{3})+元", r"^1(,[0-9]{3})*?元"], ["1" + ",000" * 100_000 + "元", "1,00元"]
+    assert disagreements(spark, patterns, texts) == []
+    tested = searchable(spark.range(1).selectExpr("string(id) AS msg"), patterns).selectExpr(*map(found, patterns))
+    assert "Python" not in plan_of(tested)
+
+
+def test_the_sql_reading_in_python_is_that_of_spark(spark):
+    patterns, texts = [*PATTERNS[:19], "(?i)é", r"\r$", "(?m)\r$"], [*TEXTS, "a\r", "a ", "a\n\n", "a\r\nb"]
+    conditions = ", ".join(found(pattern, python_reading=False) for pattern in patterns)
+    frame = searchable(small_frame(spark, zip(texts), "msg string"), patterns)
+    for text, answers in frame.selectExpr("msg", f"array({conditions})").collect():
+        assert answers == [bool(re.search(with_sql_reading(pattern), text)) for pattern in patterns]

@@ -71,6 +71,13 @@ def test_dialect_drift(spark, odd_dir, rules, messages):
     assert rows(rule_reports.rule_dialect_drift(spark, odd_dir)) == expected
 
 
+def test_drift_of_patterns_that_java_cannot_run_on_long_texts(spark):
+    table = rule_set(spark, rule("repeated", r"您(?:.|\n)*元"), rule("conditional", r"(您)?(?(1)\d|元)$"))
+    texts = frame(spark, "sms_messages", map(message, ["您" + "闲\n" * 4_500 + "元", "您" + "闲\r" * 4_500 + "元", "您７"]))
+    drift = rule_diagnostics.dialect_drift(texts, table).where("slot = 'forward_1'").drop("slot")
+    assert sorted(rows(drift)) == [("conditional", 3, 2, 1), ("repeated", 2, 1, 1)]
+
+
 def test_exclusion_terms_block_alone_or_together(spark):
     table = rule_set(spark, rule("r", "a", backward="(?i)x|[y|]|q|q"), rule("idle", "z", backward="x"), rule("s", "a"))
     texts = frame(spark, "sms_messages", map(message, ["a", "aX", "aX", "axy", "a|", "aq", "x", None]))
