@@ -12,11 +12,15 @@ from rulesieve.functions.patterns import dialect_differences, has_condition, pyt
 from rulesieve.operators.rules import NO_EXCLUSION, is_running
 from rulesieve.sources.rule_files import RuleFile
 from rulesieve.sources.tables import PATTERN_COLUMNS
-from rulesieve.storage import materialize
+from rulesieve.storage import materialize, release
 
 # The pattern helpers travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(patterns)
 
+_ID_RANGE_BITS = 10
+# The place before the first rule, which opens every rule of level 1.
+_START = 0
+
 
 def lint(rule_file: RuleFile) -> DataFrame:
     """``line_no`` and ``fault`` for everything that would stop a job or silently disable a rule."""
@@ -62,7 +66,8 @@ def ancestry(rules: DataFrame) -> DataFrame:
     )
     unsettled, before = walks.where(F.col("status").isNull()).count(), None
     while unsettled not in (0, before):
-        walks = materialize(_jump(walks))
+        shorter, walks = walks, materialize(_jump(walks))
+        release(shorter)
         unsettled, before = walks.where(F.col("status").isNull()).count(), unsettled
     rooted = F.col("status") == "rooted"
     return walks.select(
@@ -74,15 +79,9 @@ def ancestry(rules: DataFrame) -> DataFrame:
 
 
 def evaluation_order(table: DataFrame) -> DataFrame:
-    """The running rules in order, with the rules that can open each level-2 rule and whether any ever can.
-
-    The running rules are numbered in one task, as there are no more of them than a job can hold in its plan.
-    """
-    running = table.where(is_running()).select(
-        "rule_id",
-        F.row_number().over(Window.orderBy("rule_level", "id")).alias("run_order"),
-        "rule_level",
-        "class_label_en",
+    """The running rules in order, with the rules that can open each level-2 rule and whether any ever can."""
+    running = _with_run_order(table.where(is_running())).select(
+        *("rule_id", "run_order", "rule_level", "class_label_en"),
         F.when(F.col("rule_level") == 2, F.col("upper_id")).alias("upper_id"),
     )
     parents = running.groupBy(F.col("rule_id").alias("upper_id")).agg(
@@ -92,19 +91,16 @@ def evaluation_order(table: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("run_order", "rule_id"))).alias("carriers")
     )
     earlier = F.filter("carriers", lambda carrier: carrier["run_order"] < F.col("run_order"))
-    ordered = (
-        running.join(parents, "upper_id", "left")
-        .join(carriers, "parent_label", "left")
-        .select(
-            *("rule_id", "run_order", "rule_level", "class_label_en", "parent_label"),
-            F.when(F.col("rule_level") == 2, F.concat_ws(",", earlier["rule_id"])).alias("openers"),
-            (F.col("rule_level") == 1).alias("reachable"),
-        )
+    joined = running.join(parents, "upper_id", "left").join(carriers, "parent_label", "left")
+    ordered = materialize(joined.withColumn("earlier", earlier).drop("carriers"))
+    is_root = F.col("rule_level") == 1
+    waits_for = F.when(is_root, F.array(F.lit(_START))).otherwise(F.col("earlier.run_order"))
+    reached = _reached(ordered.select("run_order", F.explode(waits_for).alias("opener")))
+    return ordered.join(reached, "run_order", "left").select(
+        *("rule_id", "run_order", "rule_level", "class_label_en", "parent_label"),
+        F.when(~is_root, F.concat_ws(",", "earlier.rule_id")).alias("openers"),
+        F.col("opener").isNotNull().alias("reachable"),
     )
-    ordered, before = materialize(ordered), None
-    while (reached := ordered.where("reachable").count()) != before:
-        ordered, before = materialize(_reach_further(ordered)), reached
-    return ordered
 
 
 def portability(rules: DataFrame) -> DataFrame:
@@ -180,15 +176,28 @@ def _jump(walks: DataFrame) -> DataFrame:
     return walks.where(F.col("status").isNotNull()).unionByName(jumped)
 
 
-def _reach_further(ordered: DataFrame) -> DataFrame:
-    first_carriers = (
-        ordered.where("reachable")
-        .groupBy(F.col("class_label_en").alias("parent_label"))
-        .agg(F.min("run_order").alias("opens_after"))
-    )
-    opened = (F.col("opens_after") < F.col("run_order")).eqNullSafe(True)
-    joined = ordered.join(first_carriers, "parent_label", "left")
-    return joined.withColumn("reachable", F.col("reachable") | opened).select(*ordered.columns)
+def _with_run_order(running: DataFrame) -> DataFrame:
+    """Rules are numbered within ranges of ids, and shifted by the sizes of the ranges and the level before them."""
+    place = ["rule_level", "id_range"]
+    ranged = running.withColumn("id_range", F.coalesce(F.shiftright("id", _ID_RANGE_BITS), F.lit(-(2**63))))
+    level_offset = F.when(F.col("rule_level") == 2, running.where("rule_level = 1").count()).otherwise(0)
+    through_range = F.sum("count").over(Window.partitionBy("rule_level").orderBy("id_range"))
+    offset = (level_offset + through_range - F.col("count")).alias("offset")
+    numbered = ranged.withColumn("within", F.row_number().over(Window.partitionBy(*place).orderBy("id")))
+    shifted = numbered.join(ranged.groupBy(*place).count().select(*place, offset), place)
+    return shifted.withColumn("run_order", (F.col("offset") + F.col("within")).cast("int"))
+
+
+def _reached(links: DataFrame) -> DataFrame:
+    """The rules from which ``opener`` links lead to the start. Every pass doubles the length of the links."""
+    links, at_start = materialize(links), F.col("opener") == _START
+    while not links.where(~at_start).isEmpty():
+        waiting = links.join(links.where(at_start).select("run_order"), "run_order", "left_anti")
+        further = waiting.join(links.toDF("opener", "further"), "opener").select("run_order", "further")
+        doubled = materialize(links.where(at_start).union(further).distinct())
+        release(links)
+        links = doubled
+    return links
 
 
 def _java_accepts(pattern: str) -> Column:
