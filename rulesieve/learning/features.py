@@ -5,20 +5,25 @@ Tokens are hashed into vectors of a fixed size, so a model stays equally small h
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rulesieve.functions.literals import literal_array
 from rulesieve.operators.bounds import collect_at_most
 
+# The helpers travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FEATURE_BITS = 12
 # Multiplicative hashing: a prime near 2^32 divided by the golden ratio.
 _HASH_FACTOR = np.uint32(2_654_435_761)
@@ -48,13 +53,8 @@ def with_text_features(messages: DataFrame) -> DataFrame:
         marks = np.sort(rows * FEATURE_COUNT + (tokens * _HASH_FACTOR >> 32 - _FEATURE_BITS))
         marks = marks[np.diff(marks, prepend=-1) > 0]
         offsets = np.searchsorted(marks, np.arange(count + 1) * FEATURE_COUNT).astype("int32")
-        sparse_vector = {
-            "type": np.zeros(count, "int8"),
-            "size": np.full(count, FEATURE_COUNT, "int32"),
-            "indices": pa.ListArray.from_arrays(offsets, (marks % FEATURE_COUNT).astype("int32")),
-            "values": pa.ListArray.from_arrays(offsets, np.ones(len(marks))),
-        }
-        return pa.record_batch(sparse_vector, schema=pa.schema(_VECTOR_TYPE)).to_struct_array()
+        indices = pa.ListArray.from_arrays(offsets, (marks % FEATURE_COUNT).astype("int32"))
+        return _sparse_vectors(FEATURE_COUNT, indices, pa.ListArray.from_arrays(offsets, np.ones(len(marks))))
 
     return messages.withColumn("features", hashed(F.regexp_replace(F.lower("msg"), r"\p{Nd}", "0")))
 
@@ -64,6 +64,16 @@ def with_token_features(frame: DataFrame) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(frame)
 
 
+def sparse_vector(size: int, indices: Column | str, values: Column | str) -> Column:
+    """A vector from an array of rising ``indices`` and an array of their ``values``."""
+
+    @F.arrow_udf(VectorUDT())
+    def assembled(places: pa.Array, numbers: pa.Array) -> pa.Array:
+        return _sparse_vectors(size, places, numbers)
+
+    return assembled(indices, values)
+
+
 def labels_in(frame: DataFrame, column: str) -> list[str]:
     """The sorted distinct labels in an array column."""
     labels = frame.select(F.explode(column)).distinct()
@@ -75,3 +85,9 @@ def class_examples(messages: DataFrame, column: str, classes: Sequence[str]) ->
     names = F.when(F.size(column) > 0, F.col(column)).otherwise(F.array(F.lit(NO_LABEL)))
     examples = with_text_features(messages).select("features", F.explode(names).alias("name"))
     return examples.select("features", (F.array_position(literal_array(classes), F.col("name")) - 1.0).alias("label"))
+
+
+def _sparse_vectors(size: int, indices: pa.Array, values: pa.Array) -> pa.Array:
+    count = len(indices)
+    parts = {"type": np.zeros(count, "int8"), "size": np.full(count, size, "int32"), "indices": indices, "values": values}
+    return pa.record_batch(parts, schema=pa.schema(_VECTOR_TYPE)).to_struct_array()

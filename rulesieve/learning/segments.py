@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.labels import is_filled, labels_of
-from rulesieve.functions.literals import literal_array
-from rulesieve.learning.features import labels_in
+from rulesieve.learning.features import sparse_vector
 from rulesieve.storage import materialize
 
 _MAX_ITERATIONS = 20
@@ -22,23 +21,17 @@ def segment_phones(hits: DataFrame, segments: int, seed: int, starts: int = 3) -
     K-means can settle on a poor grouping, so the tightest of several ``starts`` is kept.
     """
     per_label = hits.where(is_filled("mobile_id")).select("mobile_id", F.explode(labels_of("rule_hit")).alias("label"))
-    phones = materialize(
-        per_label.groupBy("mobile_id", "label")
-        .count()
-        .groupBy("mobile_id")
-        .agg(
-            F.sum("count").alias("label_hits"),
-            F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"),
-        )
-    )
-    labels = labels_in(phones.select(F.map_keys("counts").alias("labels")), "labels")
-    if not labels:
-        return phones.select("mobile_id", "label_hits", F.lit(0).alias("segment"))
-
-    shares = F.transform(
-        literal_array(labels), lambda label: F.zeroifnull(F.try_element_at("counts", label)) / F.col("label_hits")
-    )
-    vectors = phones.withColumn("features", array_to_vector(shares))
+    counts = materialize(per_label.groupBy("mobile_id", "label").count())
+    if counts.isEmpty():
+        return counts.select("mobile_id", F.col("count").alias("label_hits"), F.lit(0).alias("segment"))
+
+    numbering = StringIndexer(inputCol="label", outputCol="place", stringOrderType="alphabetAsc").fit(counts)
+    entries = F.array_sort(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "count")))
+    by_phone = numbering.transform(counts).groupBy("mobile_id")
+    phones = by_phone.agg(F.sum("count").alias("label_hits"), entries.alias("entries"))
+    shares = F.transform("entries.count", lambda count: count / F.col("label_hits"))
+    features = sparse_vector(len(numbering.labelsArray[0]), "entries.place", shares).alias("features")
+    vectors = materialize(phones.select("mobile_id", "label_hits", features))
     learner = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="segment")
     models = (learner.setSeed(seed + start).fit(vectors) for start in range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

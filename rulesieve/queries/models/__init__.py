@@ -9,25 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesieve.functions.labels import labels_of
+from rulesieve.functions.literals import small_frame
 from rulesieve.learning import cohort_risk, hit_scores, rule_proposals, segments
 from rulesieve.learning.scoring import overall_f1
 from rulesieve.learning.text_classifier import TextClassifier
 from rulesieve.operators.verdicts import dated_messages
 from rulesieve.queries import inputs
+from rulesieve.sinks.catalog import replace_table
 from rulesieve.sources.tables import read_table
 from rulesieve.storage import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
 
-def learn_labels_from_reviews(spark: SparkSession, data_dir: str, first_day: date = date(2021, 12, 1)) -> DataFrame:
-    """Train and save a classifier on the hand checks before ``first_day``, and label the later messages with it."""
+def learn_labels_from_reviews(
+    spark: SparkSession, data_dir: str, first_day: date = date(2021, 12, 1), workspace: Workspace | None = None
+) -> DataFrame:
+    """Train and save a classifier on the hand checks before ``first_day``, and label the later messages with it.
+
+    Its F1 on the later hand checks is stored in the workspace's table ``measures``.
+    """
+    workspace = workspace or Workspace(spark, "classifier")
     messages, is_later = inputs.messages(spark, data_dir), F.col("day") >= first_day
     checked = materialize(dated_messages(messages, inputs.reviews(spark, data_dir)))
-    classifier, folder = TextClassifier.fit(checked.where(~is_later)), Workspace(spark, "classifier").path("classifier")
-    classifier.save(spark, folder)
+    classifier = TextClassifier.fit(checked.where(~is_later))
+    classifier.save(spark, workspace.path("classifier"))
     judged = classifier.predict(checked.where(is_later)).withColumn("given", labels_of("predicted_labels"))
-    log.info("saved the classifier in %s; its F1 on later hand checks is %s", folder, overall_f1(judged))
+    _store_measures(workspace, f1=overall_f1(judged))
     return classifier.predict(dated_messages(messages).where(is_later).drop("day"))
 
 
@@ -38,12 +46,15 @@ def learn_false_hits(spark: SparkSession, data_dir: str, first_day: date = date(
     return hit_scores.score_false_hits(checked, dated_messages(messages).where(is_later), inputs.rules(spark, data_dir))
 
 
-def learn_missed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a label for each unlabelled message, learned from the rules' own hits. Hand checks only judge it."""
+def learn_missed_hits(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Suggest a label for each unlabelled message, learned from the rules' own hits.
+
+    Hand checks only judge the suggestions; how they did is stored in the workspace's table ``measures``.
+    """
     messages, rules = inputs.messages(spark, data_dir), inputs.rules(spark, data_dir)
     suggestions = materialize(hit_scores.suggest_missed_hits(messages, rules))
-    measures = hit_scores.judge_suggestions(suggestions, inputs.reviews(spark, data_dir))
-    log.info("on hand checks, the share of right suggestions is %s and the area under the ROC curve %s", *measures)
+    right_share, area = hit_scores.judge_suggestions(suggestions, inputs.reviews(spark, data_dir))
+    _store_measures(workspace or Workspace(spark, "suggestions"), right_share=right_share, area_under_roc=area)
     return suggestions
 
 
@@ -70,3 +81,9 @@ def learn_cohort_risk(
 def learn_mobile_segments(spark: SparkSession, data_dir: str, segment_count: int = 6, seed: int = 0) -> DataFrame:
     """Group phones into segments by the mix of labels that they receive."""
     return segments.segment_phones(inputs.master_hits(spark, data_dir), segment_count, seed)
+
+
+def _store_measures(workspace: Workspace, **measures: float | None) -> None:
+    table = workspace.table("measures")
+    replace_table(small_frame(workspace.spark, measures.items(), "measure string, value double"), table)
+    log.info("%s holds %s", table, measures)

@@ -33,13 +33,15 @@ def later_texts(data_dir):
     return Counter(text for text, seen in days.items() if min(seen) >= date(2021, 12, 1))
 
 
-def test_the_classifier_agrees_with_later_hand_checks(spark, medium_dir):
-    predicted = models.learn_labels_from_reviews(spark, medium_dir).collect()
+def test_the_classifier_agrees_with_later_hand_checks(spark, workspace, medium_dir):
+    predicted = models.learn_labels_from_reviews(spark, medium_dir, workspace=workspace).collect()
     assert Counter(row[:2] for row in predicted) == later_texts(medium_dir)
     verdicts = brute_force.verdicts(records(medium_dir, "message_reviews"))
     pairs = [(brute_force.labels(labels), verdicts[key]) for key, _, labels in predicted if key in verdicts]
     agreed = sum(len(given & due) for given, due in pairs)
-    assert 2 * agreed / sum(len(given) + len(due) for given, due in pairs) >= 0.85
+    f1 = 2 * agreed / sum(len(given) + len(due) for given, due in pairs)
+    assert f1 >= 0.85
+    assert dict(spark.table(workspace.table("measures")).collect()) == pytest.approx({"f1": f1})
 
 
 @pytest.mark.parametrize(
@@ -66,16 +68,19 @@ def test_rejected_hits_score_higher(spark, large_dir):
     assert area_under_roc(judged) >= 0.75
 
 
-def test_missed_hits_are_found_without_hand_checks(spark, medium_dir):
+def test_missed_hits_are_found_without_hand_checks(spark, workspace, medium_dir):
     rules = brute_force.running(records(medium_dir, "label_rules"))
     texts = brute_force.distinct_texts(records(medium_dir, "sms_messages"))
-    suggested = models.learn_missed_hits(spark, medium_dir).collect()
+    suggested = models.learn_missed_hits(spark, medium_dir, workspace).collect()
     unlabelled = Counter((key, text) for key, text in texts if not brute_force.fired(rules, text))
     assert Counter(row[:2] for row in suggested) == unlabelled
     verdicts = brute_force.verdicts(records(medium_dir, "message_reviews"))
     judged = [(label, score, verdicts[key]) for key, _, label, score in suggested if key in verdicts]
-    assert np.mean([label in verdict for label, _, verdict in judged if verdict]) >= 0.7
-    assert area_under_roc([(score, bool(verdict)) for _, score, verdict in judged]) >= 0.7
+    right_share = np.mean([label in verdict for label, _, verdict in judged if verdict])
+    area = area_under_roc([(score, bool(verdict)) for _, score, verdict in judged])
+    assert min(right_share, area) >= 0.7
+    stored = dict(spark.table(workspace.table("measures")).collect())
+    assert stored == pytest.approx({"right_share": right_share, "area_under_roc": area}, abs=0.005)
 
 
 @pytest.mark.parametrize(
@@ -125,6 +130,11 @@ def test_there_may_be_fewer_mixes_than_segments(spark, labels, groups):
     assert len(rows(segments.segment_phones(hits, 6, seed=0, starts=1), "segment")) == groups
 
 
+def test_segments_cope_with_thousands_of_labels(spark):
+    made = (hit(str(phone), rule_hit=f"common{phone % 2},rare{phone}") for phone in range(2_500))
+    assert sorted(rows(segments.segment_phones(frame(spark, "master_hits", made), 2, seed=0), "segment").values()) == [1_250] * 2
+
+
 def test_a_proposal_excludes_the_wording_that_misleads_it(spark):
     # Made-up texts: parcels are missed by the rules, and an advertisement uses the same word.
     kinds = [("宝贝", [], ["parcel"])] * 6 + [("宝贝，促销", [], [])] * 2 + [("快件", ["parcel"], ["parcel"]), ("", [], [])]
@@ -132,10 +142,20 @@ def test_a_proposal_excludes_the_wording_that_misleads_it(spark):
     (proposed,) = rule_proposals.propose_rules(judged, first_id=52).collect()
     assert (proposed.id, proposed.class_label_en) == (52, "parcel")
     assert brute_force.patterns(proposed) == ["宝贝", ".", ".", "促销"]
-    assert proposed.recovered + proposed.held_out_recovered == 60
+    assert proposed.recovered == 60 > proposed.held_out_recovered > 0
     assert rule_proposals.propose_rules(judged.where("given = verdict")).isEmpty()
 
 
+def test_every_missed_wording_gets_a_rule_with_every_exclusion_that_it_needs(spark):
+    # Made-up wordings of parcel notices, and of advertisements that share the first of them.
+    wordings, adverts = ["宝贝", "包裹", "快递", "货物", "邮件"], ["促销", "折扣", "抽奖", "特价", "红包"]
+    kinds = [(wording, ["parcel"]) for wording in wordings] * 40 + [(f"宝贝，{advert}", []) for advert in adverts] * 2
+    judged = small_frame(spark, ((str(key), text, [], verdict) for key, (text, verdict) in enumerate(kinds)), JUDGED)
+    proposed = {brute_force.patterns(row)[0]: row for row in rule_proposals.propose_rules(judged).collect()}
+    assert {wording: row.recovered for wording, row in proposed.items()} == dict.fromkeys(wordings, 40)
+    assert set(brute_force.patterns(proposed["宝贝"])[3].split("|")) == set(adverts)
+
+
 def test_proposed_rules_recover_misses_in_other_hand_checks(spark, medium_dir, large_dir):
     deployed = brute_force.running(records(medium_dir, "label_rules"))
     proposed = [row.asDict() for row in models.learn_rule_patterns(spark, medium_dir).collect()]
