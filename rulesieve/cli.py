@@ -1,4 +1,4 @@
-"""The command line. Each command reads its tables from a TOML file and exits non-zero if its job fails."""
+"""The command line. Each command takes its tables from a TOML file or its arguments, and exits non-zero if its job fails."""
 
 from __future__ import annotations
 
@@ -17,13 +17,14 @@ from rulesieve.operators.distribution import fill_cores
 from rulesieve.operators.labelling import preview
 from rulesieve.operators.rule_checks import lint
 from rulesieve.operators.rule_diagnostics import funnel
-from rulesieve.plans import backfill, configured, deliveries, labelling, maintenance, trials
+from rulesieve.plans import backfill, configured, deliveries, erasure, labelling, maintenance, trials
+from rulesieve.plans.history import RunHistory
 from rulesieve.session import build_session
 from rulesieve.sinks.catalog import clone_table
-from rulesieve.sinks.partitioned import MAX_LISTED_PARTITIONS, PartitionedTable, result_table
-from rulesieve.sources.config import Config
+from rulesieve.sinks.partitioned import PartitionedTable, result_table
+from rulesieve.sources.config import DEFAULT_RULE_FILE, Config
 from rulesieve.sources.rule_files import parse_rule_text
-from rulesieve.sources.selections import Partition, dates_matching
+from rulesieve.sources.selections import Partition, dates_matching, from_arguments
 from rulesieve.sources.tables import COHORT_COLUMNS, MESSAGE_COLUMNS, RESULT_COLUMNS, read_catalog_table
 from rulesieve.storage import read_text
 from rulesieve.streaming.feeds import label_continuously
@@ -31,6 +32,8 @@ from rulesieve.streaming.runs import Run, arriving
 
 log = logging.getLogger(__name__)
 
+DEFAULT_COHORT_TABLE = "cohort_members"
+
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Config, Arguments], object]
 
@@ -55,16 +58,30 @@ def log_progress() -> None:
 
 def execute(spark: SparkSession, arguments: Arguments) -> object:
     """Run a parsed command in an existing session and return its result."""
-    return arguments.command(spark, Config.read(spark, arguments.config), arguments)
+    if arguments.config:
+        config = Config.read(spark, arguments.config)
+    else:
+        config = Config("the command line", {"rule_file": _location(DEFAULT_RULE_FILE)})
+    given = {name: vars(arguments).get(name) for name in ("source_table", "target_table", "rule_file", "cohort_table")}
+    if master_config := vars(arguments).get("master_config"):
+        given["master_table"] = Config.read(spark, master_config).require("target_table")
+    return arguments.command(spark, config.overridden(**given), arguments)
 
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="rulesieve", description=__doc__)
     commands = top.add_subparsers(dest="name", required=True)
 
-    def add(name: str, command: Command) -> Callable[..., object]:
+    def add(name: str, command: Command, delivers: bool = False) -> Callable[..., object]:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.add_argument("--config", required=True, type=_location, help="TOML file that names the tables")
+        sub.add_argument("--config", type=_location, help="TOML file that names the tables")
+        sub.add_argument("--target_table", help="in place of the configured one, for this call")
+        if delivers:
+            sub.add_argument("--master_config", type=_location, help="TOML file whose target_table is the master table")
+            sub.add_argument("--id_table", dest="cohort_table", help="the cohort table, for this call")
+        else:
+            sub.add_argument("--source_table", help="in place of the configured one, for this call")
+            sub.add_argument("--rule_file", type=_location, help="in place of the configured one, for this call")
         sub.set_defaults(command=command)
         return sub.add_argument
 
@@ -77,6 +94,18 @@ def parser() -> argparse.ArgumentParser:
     option("--is_test", type=int, choices=(0, 1), default=0, help="1: label everything into a table with the texts")
     option("--replace_scope", action="store_true", help="also drop selected partitions that no longer have hits")
 
+    option = add("label-recorded", _label_recorded)
+    option("--the_date", required=True, help="as for label")
+    option("--file_no", required=True, help="as for label")
+
+    option = add("undo", _undo)
+    option("--run_id", required=True, type=int, help="as printed by label-recorded")
+
+    option = add("erase", _erase)
+    option("--request_table", required=True, help="table of the mobile_id values to erase")
+    option("--log_table", required=True, help="table that gets the number of erased rows per partition")
+    option("--also", nargs="*", default=[], metavar="TABLE", help="result tables besides the target table")
+
     option = add("backfill", _backfill)
     option("--start", required=True, type=date.fromisoformat, help="first day")
     option("--end", required=True, type=date.fromisoformat, help="the day after the last")
@@ -88,13 +117,13 @@ def parser() -> argparse.ArgumentParser:
     option("--first", type=date.fromisoformat, default=backfill.AUDIT_PERIOD[0], help="earliest day to draw")
     option("--last", type=date.fromisoformat, default=backfill.AUDIT_PERIOD[1], help="latest day to draw")
 
-    option = add("deliver", _deliver)
+    option = add("deliver", _deliver, delivers=True)
     option("--file_no", required=True, help="name of the delivery, and the pattern that selects its cohorts")
     option("--days", type=int, default=LOOK_BACK_DAYS, help="length of the look-back")
     option("--the_date", help="a date pattern: refresh only these dates of the delivery")
     option("--stepped", action="store_true", help="only the months that month-by-month stepping visits")
 
-    option = add("deliver-all", _deliver_all)
+    option = add("deliver-all", _deliver_all, delivers=True)
     option("--days", type=int, default=LOOK_BACK_DAYS, help="length of the look-back")
 
     option = add("stream", _stream)
@@ -113,7 +142,7 @@ def parser() -> argparse.ArgumentParser:
     add("funnel", _funnel)
     add("pending", _pending)
     add("roll-out", _roll_out)
-    add("withdraw", _withdraw)
+    add("withdraw", _withdraw, delivers=True)
     add("compact", _compact)
     add("lint", _lint)
     return top
@@ -131,6 +160,25 @@ def _label(spark: SparkSession, config: Config, arguments: Arguments) -> tuple[s
     )
 
 
+def _label_recorded(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Label like label does, but save the replaced rows, and print the id by which the run can be undone."""
+    source, rules, target = configured.labelling_inputs(spark, config)
+    _, selection = from_arguments(arguments.the_date, arguments.file_no)
+    print(RunHistory.of(result_table(spark, target)).label(source, selection, rules))
+
+
+def _undo(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Take back a recorded run, keeping what later recorded runs wrote."""
+    RunHistory.of(PartitionedTable(spark, config.require("target_table"))).undo(arguments.run_id)
+
+
+def _erase(spark: SparkSession, config: Config, arguments: Arguments) -> None:
+    """Remove every row of the requested phones from result tables."""
+    request = read_catalog_table(spark, arguments.request_table, {"mobile_id": "string"})
+    tables = [PartitionedTable(spark, name) for name in (config.require("target_table"), *arguments.also)]
+    erasure.erase(request, tables, arguments.log_table)
+
+
 def _backfill(spark: SparkSession, config: Config, arguments: Arguments) -> None:
     """Label every day of a date range."""
     source, rules, target = configured.labelling_inputs(spark, config)
@@ -160,7 +208,7 @@ def _roll_out(spark: SparkSession, config: Config, arguments: Arguments) -> None
 
 
 def _stream(spark: SparkSession, config: Config, arguments: Arguments) -> None:
-    """Label files as they land, appending to a target table that only this stream writes."""
+    """Label files as they land, appending their hits to the target table."""
     target, rules = config.require("target_table"), configured.deployed_rules(spark, config)
     run = Run(arguments.progress, arguments.interval)
     label_continuously(arriving(spark, arguments.inbox, MESSAGE_COLUMNS), rules, target, run).awaitTermination()
@@ -206,7 +254,7 @@ def _withdraw(spark: SparkSession, config: Config, arguments: Arguments) -> None
 def _compact(spark: SparkSession, config: Config, arguments: Arguments) -> None:
     """Merge the small files of the target table."""
     rewritten = maintenance.compact(PartitionedTable(spark, config.require("target_table")))
-    log.info("compacted %d partitions", len(rewritten))
+    log.info("compacted %d partitions", rewritten.count())
 
 
 def _lint(spark: SparkSession, config: Config, arguments: Arguments) -> None:
@@ -216,11 +264,11 @@ def _lint(spark: SparkSession, config: Config, arguments: Arguments) -> None:
 
 
 def _delivery_tables(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame, PartitionedTable]:
-    master, cohorts, target = (config.require(name) for name in ("master_table", "cohort_table", "target_table"))
+    master, target = config.require("master_table"), config.require("target_table")
     return (
         read_catalog_table(spark, master, RESULT_COLUMNS),
-        read_catalog_table(spark, cohorts, COHORT_COLUMNS),
-        result_table(spark, target, max_partitions=MAX_LISTED_PARTITIONS),
+        read_catalog_table(spark, config.settings.get("cohort_table", DEFAULT_COHORT_TABLE), COHORT_COLUMNS),
+        result_table(spark, target),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.learning.features import with_token_features
 from rulesieve.learning.scoring import with_chance
-from rulesieve.operators.cohort_features import CASE, label_recency
+from rulesieve.operators.cohort_features import CASE, label_recency, later_outcomes
 from rulesieve.operators.cohorts import Cohort
 from rulesieve.storage import materialize
 
@@ -29,7 +29,7 @@ def forecast(
         chosen.members.select(*CASE)
         .distinct()
         .join(_history_tokens(hits, chosen), CASE, "left")
-        .join(_outcomes(hits, chosen, label, horizon_days), CASE, "left")
+        .join(later_outcomes(hits, chosen, label, horizon_days), CASE, "left")
         .withColumns({"tokens": F.coalesce("tokens", F.array()), "outcome": F.col("outcome").isNotNull()})
     )
     described = with_token_features(cases)
@@ -46,11 +46,3 @@ def _history_tokens(hits: DataFrame, cohort: Cohort) -> DataFrame:
         for level in _HIT_LEVELS
     ]
     return recency.groupBy(*CASE).agg(F.flatten(F.collect_list(F.array_compact(F.array(*reached)))).alias("tokens"))
-
-
-def _outcomes(hits: DataFrame, cohort: Cohort, label: str, horizon_days: int) -> DataFrame:
-    """The cases that get the label in time. Looking ahead is looking back from the end of the horizon."""
-    at_horizon = Cohort(cohort.members.withColumn("back_date", F.date_add("back_date", horizon_days)), horizon_days)
-    seen = label_recency(hits.where(F.col("rule_hit").contains(label)), at_horizon).where(F.col("label") == label)
-    back_date = F.date_sub("back_date", horizon_days).alias("back_date")
-    return seen.select("mobile_id", back_date, F.lit(True).alias("outcome"))

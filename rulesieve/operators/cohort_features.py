@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulesieve.functions.calendar import valid_day
 from rulesieve.functions.labels import code_of, labels_of
 from rulesieve.operators.cohorts import Cohort
+from rulesieve.storage import materialize
 
 RECENT_WINDOWS = (7, 30, 90)
 # A case is a phone as of one look-back date, in whichever cohorts.
@@ -49,6 +51,41 @@ def window_features(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RE
     return features.fillna({"label": ""} | dict.fromkeys(counts, 0)).select("pt", *recency.columns)
 
 
+def later_outcomes(hits: DataFrame, cohort: Cohort, label: str, horizon_days: int) -> DataFrame:
+    """The cases that get the label in time. Looking ahead is looking back from the end of the horizon."""
+    at_horizon = Cohort(cohort.members.withColumn("back_date", F.date_add("back_date", horizon_days)), horizon_days)
+    seen = label_recency(hits.where(F.col("rule_hit").contains(label)), at_horizon).where(F.col("label") == label)
+    back_date = F.date_sub("back_date", horizon_days).alias("back_date")
+    return seen.select("mobile_id", back_date, F.lit(True).alias("outcome"))
+
+
+def information_value(hits: DataFrame, cohort: Cohort, outcome: str, horizon_days: int, top_bin: int = 3) -> DataFrame:
+    """Per cohort, label and number of its hits in the look-back: the weight of evidence for a later ``outcome``.
+
+    A case is bad if it gets that label within ``horizon_days``; only cases whose horizon the hits cover count.
+    Bins are smoothed by half a case. The cases without a label are what its other bins leave of the cohort,
+    so members are never paired with labels that they lack.
+    """
+    last_day = hits.select("the_date").distinct().agg(F.max(valid_day("the_date")).cast("string")).first()[0]
+    is_observed = F.datediff(F.lit(last_day).cast("date"), "back_date") >= horizon_days
+    observed = Cohort(materialize(cohort.members.where(is_observed).distinct()), cohort.days)
+    cases = materialize(observed.members.join(later_outcomes(hits, observed, outcome, horizon_days), CASE, "left"))
+    sides = {"bad_cases": F.col("outcome").isNotNull(), "good_cases": F.col("outcome").isNull()}
+
+    hit_bin = F.least(f"hits_{cohort.days}", F.lit(top_bin)).cast("int").alias("hit_bin")
+    binned = cases.join(label_recency(hits, observed, windows=()), CASE).groupBy("pt", "label", hit_bin)
+    with_hits = materialize(binned.agg(*(F.count_if(side).alias(name) for name, side in sides.items())))
+    whole = cases.groupBy("pt").agg(*(F.count_if(side).alias(f"all_{name}") for name, side in sides.items()))
+    rest = ((F.first(f"all_{name}") - F.sum(name)).alias(name) for name in sides)
+    without_hits = with_hits.join(whole, "pt").groupBy("pt", "label").agg(F.lit(0).alias("hit_bin"), *rest)
+
+    bins, of_label = with_hits.unionByName(without_hits).where("bad_cases + good_cases > 0"), Window.partitionBy("pt", "label")
+    bad, good = ((F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(of_label) for name in sides)
+    weighed = bins.withColumns({"weight_of_evidence": F.log(bad / good), "gap": bad - good})
+    value = F.sum(F.col("weight_of_evidence") * F.col("gap")).over(of_label)
+    return weighed.withColumn("information_value", value).drop("gap")
+
+
 def slot_vectors(hits: DataFrame, cohort: Cohort, codes: Mapping[str, str]) -> DataFrame:
     """Per member, the sparse counts of features like ``x7_t2_0`` over its look-back months."""
     monthly = (

@@ -7,6 +7,7 @@ look-back touches, which turns the range condition into one equi-join on phone a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import month_number, month_start, month_text, valid_day
 from rulesieve.functions.labels import is_filled
-from rulesieve.operators.distribution import Size, lookup_join, possibly_in
+from rulesieve.operators.distribution import KeyFilter, Size, lookup_join
 from rulesieve.sources.tables import RESULT_COLUMNS
+from rulesieve.storage import materialize
 
 LOOK_BACK_DAYS = 220
 
@@ -39,6 +41,7 @@ class Cohort:
 
     members: DataFrame
     days: int = LOOK_BACK_DAYS
+    is_fixed: bool = False
 
     @classmethod
     def of(cls, listed: DataFrame, name_pattern: str | None = None, days: int = LOOK_BACK_DAYS) -> Cohort:
@@ -47,6 +50,21 @@ class Cohort:
             raise ValueError("a look-back needs at least one day")
         return cls(members(listed if name_pattern is None else listed.where(F.col("pt").rlike(name_pattern))), days)
 
+    def fixed(self) -> Cohort:
+        """The cohort as it is now, for a job that uses it many times: what is derived from it is computed once."""
+        return Cohort(materialize(self.members), self.days, is_fixed=True)
+
+    @cached_property
+    def wanted_months(self) -> DataFrame:
+        """The distinct ``pt``, ``mobile_id`` and look-back ``month``."""
+        wanted = self.look_back_months().select("pt", "mobile_id", "month").distinct()
+        return materialize(wanted) if self.is_fixed else wanted
+
+    @cached_property
+    def _phone_filter(self) -> KeyFilter:
+        phones = KeyFilter.of(self.members, "mobile_id", self._extent.size)
+        return phones.materialized() if self.is_fixed else phones
+
     @cached_property
     def _extent(self) -> _Extent:
         days = (extreme("back_date").cast("string") for extreme in (F.min, F.max))
@@ -63,9 +81,20 @@ class Cohort:
         return month_number(F.date_sub("back_date", self.days)) + 1
 
     def within_span(self) -> Column:
-        """Whether ``the_date`` lies in a month that some look-back can touch. This prunes partitions."""
-        earliest, latest = (F.lit(day).cast("date") for day in (self._extent.earliest, self._extent.latest))
-        return valid_day("the_date").between(F.date_sub(earliest, self.days - 1), F.last_day(latest))
+        """Whether ``the_date`` lies in a month that some look-back can touch. This prunes partitions.
+
+        The comparisons of the plain text, which admit unpadded dates too, are ones that a metastore can make.
+        """
+        if self.is_empty:
+            return F.lit(False)
+        first = date.fromordinal(max(date.fromisoformat(self._extent.earliest).toordinal() - self.days + 1, 1))
+        last, text = date.fromisoformat(self._extent.latest), F.col("the_date")
+        not_later = text < f"{last.isoformat()[:7]}."
+        for month in range(1, min(last.month, 9) + 1):
+            not_later |= text.startswith(f"{last.year:04}-{month}-")
+        first_day, last_day = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+        in_span = valid_day("the_date").between(first_day, F.last_day(last_day))
+        return (text >= first.isoformat()[:7]) & not_later & in_span
 
     def touched_months(self) -> DataFrame:
         """One row per member and ``month`` that holds at least one day of its look-back."""
@@ -83,7 +112,7 @@ class Cohort:
 
     def narrowed(self, rows: DataFrame) -> DataFrame:
         """``rows`` without most of those of other phones. This needs no shuffle, so it pays before costlier steps."""
-        return possibly_in(rows, self.members, "mobile_id", self._extent.size)
+        return self._phone_filter.apply(rows)
 
     def join_months(self, history: DataFrame, by_month: DataFrame, how: str = "inner") -> DataFrame:
         """Join on phone and month to ``by_month``, which has at most the rows of :meth:`touched_months`."""
@@ -100,8 +129,7 @@ def extract(hits: DataFrame, cohort: Cohort, delivery: str) -> DataFrame:
 
 def extract_each(hits: DataFrame, cohort: Cohort) -> DataFrame:
     """The extracts of all cohorts from one pass over the hits, each filed under its own ``pt``."""
-    wanted = cohort.look_back_months().select("pt", "mobile_id", "month").distinct()
-    rows = cohort.join_months(cohort.history(hits), wanted)
+    rows = cohort.join_months(cohort.history(hits), cohort.wanted_months)
     return rows.withColumn("file_no", F.col("pt")).select(*RESULT_COLUMNS)
 
 

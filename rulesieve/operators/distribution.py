@@ -68,21 +68,43 @@ class Size(NamedTuple):
         return self.bytes <= _setting(spark, BROADCAST_BYTES)
 
 
-def possibly_in(facts: DataFrame, lookup: DataFrame, key: str, size: Size) -> DataFrame:
-    """All rows of ``facts`` whose ``key`` is in ``lookup``, and few others, without shuffling ``facts``.
+class KeyFilter(NamedTuple):
+    """A Bloom filter held as a table: each key sets three bits of one of ``words`` 64-bit words."""
 
-    This is a Bloom filter held as a table: each key sets three bits of one 64-bit word. The number of
-    words is kept within the broadcast limit, and a lookup that would fill them all filters nothing.
-    """
-    affordable = _setting(facts.sparkSession, BROADCAST_BYTES) // _FILTER_BYTES_PER_WORD
-    words = min(size.keys // _FILTER_KEYS_PER_WORD + 1, affordable)
-    if size.keys >= words * _FILTER_FULL_AT_KEYS_PER_WORD:
-        return facts
-    word = F.expr(f"shiftrightunsigned(xxhash64({key}), 18) % {words}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(xxhash64({key}), {shift}) & 63)" for shift in (0, 6, 12)))
-    summary = lookup.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
-    return facts.join(F.broadcast(summary), passes, "left_semi")
+    key: str
+    words: int
+    summary: DataFrame | None
+
+    @classmethod
+    def of(cls, lookup: DataFrame, key: str, size: Size) -> KeyFilter:
+        """The words stay within the broadcast limit. If the distinct keys would fill them all, there is no summary."""
+        affordable = _setting(lookup.sparkSession, BROADCAST_BYTES) // _FILTER_BYTES_PER_WORD
+        empty = cls(key, min(size.keys // _FILTER_KEYS_PER_WORD + 1, affordable), None)
+        full_at = empty.words * _FILTER_FULL_AT_KEYS_PER_WORD
+        if size.keys >= full_at and lookup.agg(F.approx_count_distinct(key)).first()[0] >= full_at:
+            return empty
+        word, bits = empty._place()
+        return cls(key, empty.words, lookup.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+
+    def materialized(self) -> KeyFilter:
+        return self if self.summary is None else self._replace(summary=materialize(self.summary))
+
+    def apply(self, facts: DataFrame) -> DataFrame:
+        if self.summary is None:
+            return facts
+        word, bits = self._place()
+        passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+        return facts.join(F.broadcast(self.summary), passes, "left_semi")
+
+    def _place(self) -> tuple[Column, Column]:
+        hashed = f"xxhash64({self.key})"
+        bits = " | ".join(f"shiftleft(1L, shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+        return F.expr(f"shiftrightunsigned({hashed}, 18) % {self.words}"), F.expr(bits)
+
+
+def possibly_in(facts: DataFrame, lookup: DataFrame, key: str, size: Size) -> DataFrame:
+    """All rows of ``facts`` whose ``key`` is in ``lookup``, and few others, without shuffling ``facts``."""
+    return KeyFilter.of(lookup, key, size).apply(facts)
 
 
 def lookup_join(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import month_number, month_start, month_text, valid_day
 from rulesieve.functions.labels import as_comma_list, code_of, filled, is_filled, labels_of
+from rulesieve.storage import materialize
 
 # 2^14 registers: summaries of at most 16 KB, with a standard error of 0.8%.
 _REACH_PRECISION = 14
@@ -132,6 +133,36 @@ def episodes(hits: DataFrame, max_gap_days: int = 14) -> DataFrame:
     )
 
 
+def transitions(hits: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per pair of labels: how often, on how many phones and how soon the second follows the first on a later day.
+
+    An occurrence is a label on a phone and day. Each is the next of its label for the days since the one before,
+    so it meets only the occurrences of those days. The join's key has a block of days, and the calendar and
+    the labels bound its rows however busy a phone is.
+    """
+    day, block = F.col("day"), F.floor(F.col("day") / within_days).alias("block")
+    labelled = dated_labels(hits.where(is_filled("mobile_id")))
+    occurrences = materialize(labelled.select("mobile_id", F.unix_date("day").alias("day"), "label").distinct())
+    since = F.greatest(F.lag(day).over(Window.partitionBy("mobile_id", "label").orderBy(day)), day - within_days)
+    followers = occurrences.select("mobile_id", F.col("label").alias("to_label"), day.alias("until"), since.alias("since"))
+    blocks = F.sequence(F.floor(F.col("since") / within_days), F.floor((F.col("until") - 1) / within_days))
+    leaders = occurrences.select("mobile_id", block, day, F.col("label").alias("from_label"))
+    followed = (
+        leaders.join(followers.withColumn("block", F.explode(blocks)), ["mobile_id", "block"])
+        .where((day >= F.col("since")) & (day < F.col("until")))
+        .groupBy("from_label", "to_label")
+        .agg(
+            F.count("*").alias("followed"),
+            F.count_distinct("mobile_id").alias("phones"),
+            F.avg(F.col("until") - day).alias("mean_gap_days"),
+        )
+    )
+    return followed.join(leaders.groupBy("from_label").agg(F.count("*").alias("occurrences")), "from_label").select(
+        *("from_label", "to_label", "occurrences", "followed", "phones", "mean_gap_days"),
+        (F.col("followed") / F.col("occurrences")).alias("follow_rate"),
+    )
+
+
 def phone_totals(hits: DataFrame) -> DataFrame:
     """Per phone and label: its hits, its weekend hits, and its first and last day."""
     return (

@@ -66,7 +66,8 @@ def changed_partitions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def day_status(calendar: DataFrame, source: DataFrame, stored: DataFrame) -> DataFrame:
     """For each ``the_date`` of the calendar: whether the stored results cover the source's batches."""
-    batches = count_both_sides(stored.select(*PARTITION_COLUMNS), source.select(*PARTITION_COLUMNS))
+    in_calendar = F.col("the_date").between(*calendar.agg(F.min("the_date"), F.max("the_date")).first())
+    batches = count_both_sides(*(rows.where(in_calendar).select(*PARTITION_COLUMNS) for rows in (stored, source)))
     days = batches.groupBy("the_date").agg(
         F.sum("new_rows").alias("source_rows"),
         F.sum("old_rows").alias("stored_rows"),

@@ -119,10 +119,3 @@ def freshness(batch_log: DataFrame, messages: DataFrame) -> DataFrame:
             F.coalesce("messages", F.lit(0)).alias("messages"),
         )
     )
-
-
-def overdue_landings(batch_log: DataFrame, now: Column) -> DataFrame:
-    """The landings whose results were due before ``now`` and did not come in time."""
-    due = landings(batch_log).withColumn("due_at", due_at("landed_at"))
-    in_time = (F.col("finished_at") <= F.col("due_at")).eqNullSafe(True)
-    return due.where(~in_time & (F.col("due_at") < now)).select(*PARTITION_COLUMNS, "landed_at", "due_at")

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
+from itertools import batched, takewhile
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import small_frame
 from rulesieve.operators.bounds import collect_at_most
+from rulesieve.operators.distribution import fill_cores
+from rulesieve.operators.labelling import hit_rows
 from rulesieve.operators.rules import RuleSet
-from rulesieve.plans.labelling import label_partitions
 from rulesieve.sinks.partitioned import PartitionedTable
 from rulesieve.sources import selections
-from rulesieve.storage import exists
+from rulesieve.storage import exists, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -59,34 +62,45 @@ def backfill(
     target: PartitionedTable,
     progress: FinishedDays | None = None,
     days_per_step: int = DAYS_PER_STEP,
+    is_ready: Callable[[str], bool] = lambda day: True,
 ) -> Counter[str]:
     """Label every batch of each ``the_date`` in ``days``, except those that ``progress`` has as finished.
 
-    Many days share one Spark job. If that fails, it is halved until the first failing day stands alone:
-    the days before it are kept, and BackfillFailed names it. Returns the hit rows written per day.
+    Many days share one Spark job, and their hits are written in as many statements as their partitions need.
+    If their messages cannot be read or labelled, the step is halved until the first failing day stands alone.
+    A day for which ``is_ready`` is false, say because upstream has not closed it, fails too. The days before
+    a failing one are kept, and BackfillFailed names it. Returns the hit rows written per day.
     """
-    hits: Counter[str] = Counter()
+    hits_per_day: Counter[str] = Counter()
 
     def label(step: Sequence[str]) -> None:
         try:
-            report = label_partitions(source, selections.days(step), rules, target)
-        except Exception as error:
+            hits = materialize(hit_rows(fill_cores(source.where(selections.days(step))), rules))
+        except AnalysisException:
+            raise
+        except (PySparkException, Py4JJavaError) as error:
             if len(step) == 1:
                 raise BackfillFailed(step[0]) from error
             log.warning("labelling %s through %s failed; trying it in halves", step[0], step[-1])
-            report = None
-        if report is None:
+            hits = None
+        if hits is None:
             label(step[: len(step) // 2])
             label(step[len(step) // 2 :])
             return
-        for partition, rows in report.written.items():
-            hits[partition.the_date] += rows
+        written = target.overwrite_partitions(hits, any_number=True)
+        log.info("wrote %d rows for %s through %s to %s", written.rows, step[0], step[-1], target.name)
+        hits_per_day.update(dict(hits.groupBy("the_date").count().collect()))
+        release(hits)
         if progress:
             progress.add(step)
 
-    for days_of_step in batched(sorted(_listed(days) - (progress.read() if progress else set())), days_per_step):
+    remaining = sorted(_listed(days) - (progress.read() if progress else set()))
+    ready = list(takewhile(is_ready, remaining))
+    for days_of_step in batched(ready, days_per_step):
         label(days_of_step)
-    return hits
+    if len(ready) < len(remaining):
+        raise BackfillFailed(remaining[len(ready)])
+    return hits_per_day
 
 
 def audit(source: DataFrame, draws: DataFrame, rules: RuleSet, target: PartitionedTable) -> DataFrame:

@@ -8,19 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import month_start, month_text, valid_day
-from rulesieve.functions.literals import is_one_of, literal_array
-from rulesieve.operators.bounds import collect_at_most
+from rulesieve.functions.literals import literal_array, small_frame
 from rulesieve.operators.cohorts import Cohort, cohorts_of_deliveries, extract, extract_each, spanned_months
 from rulesieve.operators.rules import RuleSet
 from rulesieve.plans.labelling import label_partitions
-from rulesieve.sinks.partitioned import PartitionedTable, per_partition
+from rulesieve.sinks.catalog import quoted
+from rulesieve.sinks.partitioned import PartitionedTable
 from rulesieve.sources import selections
 from rulesieve.storage import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_COHORTS = 100_000
-
 
 def deliver(
     master: DataFrame, cohort: Cohort, name: str, target: PartitionedTable, dates: Column | None = None
@@ -34,7 +32,7 @@ def deliver(
         return
     dates = selections.everything() if dates is None else dates
     written = target.replace_where(selections.upload(name) & dates, extract(master.where(dates), cohort, name))
-    log.info("delivered %d rows on %d dates as %s", sum(written.values()), len(written), name)
+    log.info("delivered %d rows on %d dates as %s", written.rows, written.partitions, name)
 
 
 def deliver_stepped(
@@ -43,25 +41,33 @@ def deliver_stepped(
     """Deliver only the months that stepping through the cohort's span visits, and return them.
 
     This reproduces deliveries that were made month by month, whose last month can be missing.
+    The months of each delivery's latest run are kept in the table ``<target>_months``.
     """
     months = _listed_months(spanned_months(cohort).where("stepped"))
     log.info("months of %s: %s", name, ", ".join(months))
     deliver(master.where(_dated_in(months)), cohort, name, target, dates)
+    listed = small_frame(target.spark, ((month, name) for month in months), "year_month string, file_no string")
+    months_table = quoted(f"{target.name}_months")
+    target.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {months_table} (year_month string, file_no string) "
+        "USING ORC OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (file_no)"
+    )
+    listed.coalesce(1).write.insertInto(months_table, overwrite=True)
     return months
 
 
 def deliver_each(master: DataFrame, cohort: Cohort, target: PartitionedTable) -> None:
     """Replace the delivery of every cohort that has members, reading the master table once for all."""
-    names = [name for (name,) in collect_at_most(cohort.members.select("pt").distinct(), MAX_COHORTS, "cohorts")]
-    written = target.replace_where(is_one_of("file_no", names), extract_each(master, cohort))
-    log.info("delivered %d rows to %d cohorts", sum(written.values()), len(names))
+    delivered = target.partitions().join(cohort.members.select(F.col("pt").alias("file_no")).distinct(), "file_no")
+    written = target.replace_listed(delivered, extract_each(master, cohort))
+    log.info("delivered %d rows in %d partitions", written.rows, written.partitions)
 
 
 def label_and_deliver(
     source: DataFrame, rules: RuleSet, cohort: Cohort, name: str, master: PartitionedTable, target: PartitionedTable
 ) -> None:
     """Label all messages of the cohort's look-back months into the master table, then deliver from it."""
-    label_partitions(source, _dated_in(_listed_months(cohort.look_back_months())), rules, master)
+    label_partitions(source, _dated_in(_listed_months(cohort.look_back_months())), rules, master, any_number=True)
     deliver(master.read(cohort.within_span()), cohort, name, target)
 
 
@@ -72,7 +78,7 @@ def withdraw(listed: DataFrame, target: PartitionedTable) -> DataFrame:
     fates = held.join(wanted, "file_no", "left").fillna({"withdrawn": True})
     sizes = target.read().groupBy("the_date", "file_no").count()
     before = materialize(fates.join(sizes, ["the_date", "file_no"], "left"))
-    target.drop_partitions(per_partition(before.where("withdrawn").drop("withdrawn")))
+    target.drop_partitions(before.where("withdrawn"))
 
     after = target.read().groupBy("file_no").agg(F.count("*").alias("rows_after"))
     return (

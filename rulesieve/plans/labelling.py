@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +19,28 @@ from rulesieve.operators.reconciliation import changed_partitions
 from rulesieve.operators.rules import RuleSet
 from rulesieve.operators.source_health import pending_partitions
 from rulesieve.sinks.catalog import quoted, replace_table
-from rulesieve.sinks.partitioned import PartitionedTable, partition_sizes, per_partition
+from rulesieve.sinks.partitioned import PartitionedTable, Written, in_steps, partition_sizes
 from rulesieve.sources import selections
 from rulesieve.sources.selections import Partition
-from rulesieve.sources.tables import LOG_COLUMNS, read_catalog_table
-from rulesieve.storage import materialize
+from rulesieve.sources.tables import LOG_COLUMNS, PARTITION_COLUMNS, read_catalog_table
+from rulesieve.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
+TEST_ROWS_PER_FILE = 1_000_000
+MAX_TEST_FILES = 1_000
+
 _PENDING_SCHEMA = "the_date string, file_no string, source_rows bigint, hit_rows bigint, target_rows bigint"
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run selected, how much of it had no valid date, and the hit rows written per partition."""
+    """What a run selected, how much of it had no valid date, and the partitions and hit rows that it wrote."""
 
     selected_rows: int
     undated_rows: int
-    written: Mapping[Partition, int]
-
-    @property
-    def written_rows(self) -> int:
-        return sum(self.written.values())
+    written_partitions: int
+    written_rows: int
 
 
 def report_selection(selected: DataFrame) -> tuple[int, int]:
@@ -54,26 +54,41 @@ def report_selection(selected: DataFrame) -> tuple[int, int]:
 
 
 def label_partitions(
-    source: DataFrame, selection: Column, rules: RuleSet, target: PartitionedTable, replace_scope: bool = False
+    source: DataFrame,
+    selection: Column,
+    rules: RuleSet,
+    target: PartitionedTable,
+    replace_scope: bool = False,
+    any_number: bool = False,
 ) -> RunReport:
     """Label the selected messages and replace the target's partitions that get hits.
 
-    A selected partition that gets none keeps its old rows, unless ``replace_scope`` is set.
+    A selected partition that gets none keeps its old rows, unless ``replace_scope`` is set. A plain run that
+    would write more than the target's ``max_partitions`` is refused as a likely mistake, unless ``any_number``.
     """
     selected = source.where(selection)
     counts = report_selection(selected)
     hits = hit_rows(fill_cores(selected), rules)
-    written = target.replace_where(selection, hits) if replace_scope else target.overwrite_partitions(hits)
-    report = RunReport(*counts, written)
-    log.info("wrote %d rows to %d partitions of %s", report.written_rows, len(report.written), target.name)
-    return report
+    written = target.replace_where(selection, hits) if replace_scope else target.overwrite_partitions(hits, any_number)
+    log.info("wrote %d rows to %d partitions of %s", written.rows, written.partitions, target.name)
+    return RunReport(*counts, *written)
 
 
-def label_for_checking(source: DataFrame, rules: RuleSet, test_table: str) -> RunReport:
-    """Label the whole source and make the hits, with their text, the whole content of ``test_table``."""
+def label_for_checking(
+    source: DataFrame, rules: RuleSet, test_table: str, rows_per_file: int = TEST_ROWS_PER_FILE
+) -> RunReport:
+    """Label the whole source and make the hits, with their text, the whole content of ``test_table``.
+
+    The hits are counted first and then spread evenly over as many files as they need, ``MAX_TEST_FILES`` at most.
+    """
     counts = report_selection(source)
-    stored = replace_table(hit_rows_with_text(fill_cores(source), rules), test_table)
-    return RunReport(*counts, partition_sizes(stored))
+    hits = hit_rows_with_text(fill_cores(source), rules).persist()
+    try:
+        written = Written(*partition_sizes(hits).agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first())
+        replace_table(hits, test_table, files=min(max(math.ceil(written.rows / rows_per_file), 1), MAX_TEST_FILES))
+    finally:
+        hits.unpersist()
+    return RunReport(*counts, *written)
 
 
 def label_pending(source: DataFrame, log_table: str, rules: RuleSet, target: PartitionedTable) -> DataFrame:
@@ -84,26 +99,31 @@ def label_pending(source: DataFrame, log_table: str, rules: RuleSet, target: Par
     """
     spark = source.sparkSession
     read_at = time.time_ns() // 1000
-    pending = pending_partitions(read_catalog_table(spark, log_table, LOG_COLUMNS))
-    landed_at = per_partition(pending.withColumn("landed_at", F.unix_micros("landed_at")))
-    rows = []
-    for step in batched(sorted(landed_at), target.max_partitions):
+    pending = materialize(pending_partitions(read_catalog_table(spark, log_table, LOG_COLUMNS)))
+    keys, report = list(PARTITION_COLUMNS), small_frame(spark, [], _PENDING_SCHEMA)
+    for step in in_steps(pending.withColumn("landed_at", F.unix_micros("landed_at")), target.max_partitions):
         chosen = selections.partitions(step)
-        hits = label_partitions(source, chosen, rules, target).written
-        _log_finished(spark, log_table, {partition: max(read_at, landed_at[partition]) for partition in step})
-        counts = partition_sizes(source.where(chosen)), hits, partition_sizes(target.read(chosen))
-        rows += [(*partition, *(sizes.get(partition, 0) for sizes in counts)) for partition in step]
-    return small_frame(spark, rows, _PENDING_SCHEMA)
+        selected = source.where(chosen)
+        report_selection(selected)
+        hits = materialize(hit_rows(fill_cores(selected), rules))
+        target.overwrite_partitions(hits)
+        _log_finished(spark, log_table, {partition: max(read_at, landed_at) for partition, landed_at in step.items()})
+        counted = pending.where(chosen).select(*keys)
+        for name, rows in zip(report.columns[2:], (selected, hits, target.read(chosen)), strict=True):
+            counted = counted.join(partition_sizes(rows, name), keys, "left")
+        report = report.unionByName(materialize(counted.fillna(0)))
+        release(hits)
+    return report
 
 
 def roll_out(source: DataFrame, rules: RuleSet, target: PartitionedTable) -> DataFrame:
     """Bring the whole target in line with new rules, writing only the partitions that change, and list those."""
     fresh = materialize(hit_rows(fill_cores(source), rules))
     changes = materialize(changed_partitions(target.read(), fresh))
-    changed = per_partition(changes.select("the_date", "file_no", "outcome"))
-    for step in batched(sorted(changed), target.max_partitions):
+    for step in in_steps(changes.select(*PARTITION_COLUMNS), target.max_partitions):
         scope = selections.partitions(step)
         target.replace_where(scope, fresh.where(scope))
+    release(fresh)
     return changes
 
 

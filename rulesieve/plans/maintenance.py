@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulesieve.functions.literals import small_frame
-from rulesieve.sinks.catalog import drop_table, quoted, replace_table
+from rulesieve.sinks.catalog import drop_table, quoted, replace_table, staging_table
 from rulesieve.sinks.partitioned import (
     PartitionedTable,
+    in_steps,
     partition_sizes,
-    per_partition,
     result_table,
     result_table_definition,
 )
@@ -23,7 +22,7 @@ from rulesieve.sources import selections
 from rulesieve.sources.config import Config
 from rulesieve.sources.selections import Partition
 from rulesieve.sources.tables import PARTITION_COLUMNS
-from rulesieve.storage import write_text
+from rulesieve.storage import materialize, write_text
 
 log = logging.getLogger(__name__)
 
@@ -59,33 +58,36 @@ def file_layout(table: PartitionedTable) -> DataFrame:
     )
 
 
-def compact(table: PartitionedTable) -> list[Partition]:
-    """Rewrite, and return, the partitions that are not yet in the fewest files of ``rows_per_file`` rows.
+def compact(table: PartitionedTable) -> DataFrame:
+    """Rewrite, and list, the partitions that are not yet in the fewest files of ``rows_per_file`` rows.
 
     Their rows are first copied to a side table, which is dropped once they are back in place.
     If a run stops while files are being swapped, the next one restores what is missing from that copy.
     """
-    spark, side_table = table.spark, table.compaction_copy
-    if spark.catalog.tableExists(quoted(side_table)):
-        copy, stored = spark.table(quoted(side_table)), partition_sizes(table.read())
-        copied = partition_sizes(copy)
-        cut_short = {partition: rows for partition, rows in copied.items() if rows > stored.get(partition, 0)}
-        log.warning("restoring %d partitions of %s from an interrupted compaction", len(cut_short), table.name)
-        _write_back(copy, cut_short, table)
-
+    finish_compaction(table)
     fewest = F.ceil(F.col("row_count") / table.rows_per_file)
     untidy = file_layout(table).where((F.col("file_count") > fewest) | (F.col("largest_file") > table.rows_per_file))
-    sizes = per_partition(untidy.select(*PARTITION_COLUMNS, "row_count"))
-    for step in batched(sorted(sizes), table.max_partitions):
-        copy = replace_table(table.read(selections.partitions(step)), side_table)
-        _write_back(copy, {partition: sizes[partition] for partition in step}, table)
-    drop_table(spark, side_table)
-    return sorted(sizes)
+    sizes = materialize(untidy.select(*PARTITION_COLUMNS, "row_count"))
+    for step in in_steps(sizes, table.max_partitions):
+        _write_back(replace_table(table.read(selections.partitions(step)), table.compaction_copy), step, table)
+    drop_table(table.spark, table.compaction_copy)
+    return sizes.drop("row_count")
+
+
+def finish_compaction(table: PartitionedTable) -> None:
+    """If a compaction was interrupted, restore the partitions that it cut short and drop its side table."""
+    if table.spark.catalog.tableExists(quoted(table.compaction_copy)):
+        log.warning("finishing an interrupted compaction of %s", table.name)
+        copy, stored = table.spark.table(quoted(table.compaction_copy)), partition_sizes(table.read(), "stored")
+        both = partition_sizes(copy).join(stored, list(PARTITION_COLUMNS), "left")
+        cut_short = both.where(F.col("row_count") > F.zeroifnull("stored")).drop("stored")
+        for step in in_steps(cut_short, table.max_partitions):
+            _write_back(copy, step, table)
+    for leftover in (table.compaction_copy, staging_table(table.compaction_copy)):
+        drop_table(table.spark, leftover)
 
 
 def _write_back(copy: DataFrame, sizes: Mapping[Partition, int], table: PartitionedTable) -> None:
-    if not sizes:
-        return
     files = {partition: math.ceil(rows / table.rows_per_file) for partition, rows in sizes.items()}
     single = copy.where(selections.partitions(partition for partition, needed in files.items() if needed == 1))
     several = copy.where(selections.partitions(partition for partition, needed in files.items() if needed > 1))

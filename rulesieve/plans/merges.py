@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import date_slot, time_slot
-from rulesieve.functions.literals import small_frame
 from rulesieve.operators.distribution import fill_cores
 from rulesieve.operators.label_reports import phone_totals
 from rulesieve.operators.labelling import hit_rows, with_rule_hit
 from rulesieve.operators.rules import RuleSet
 from rulesieve.sinks.keyed import KeyedTable, VersionedTable
-from rulesieve.sinks.partitioned import partition_sizes
+from rulesieve.sinks.partitioned import in_steps, partitions_of
 from rulesieve.sources import selections
-from rulesieve.sources.tables import RESULT_COLUMNS, as_schema
+from rulesieve.sources.tables import PARTITION_COLUMNS, RESULT_COLUMNS, as_schema
+from rulesieve.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -39,29 +39,30 @@ class LatestResults:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str) -> LatestResults:
-        schema = f"row_key string, {as_schema(RESULT_COLUMNS)}"
-        return cls(KeyedTable.create(spark, name, schema, ["row_key"], "rule_hit != '' AND date_slot IS NOT NULL"))
-
-    def merge(self, batches: DataFrame, rules: RuleSet) -> None:
-        """Merge in whole load batches, in any order. Only the rows that change are written."""
-        copies = with_rule_hit(fill_cores(batches), rules)
-        current = copies.groupBy("row_key").agg(F.max(F.struct(*_COPY_ORDER, "rule_hit")).alias("copy"))
-        slots = {"time_slot": time_slot("event_time"), "date_slot": date_slot("the_date")}
-        changes = current.select("row_key", "copy.*").withColumns(slots).select("row_key", *RESULT_COLUMNS)
+        schema = f"row_key string, {as_schema(RESULT_COLUMNS)}, msg string, event_time string"
+        shown = "rule_hit != '' AND date_slot IS NOT NULL"
+        return cls(KeyedTable.create(spark, name, schema, ["row_key"], shown=shown, hidden=("msg", "event_time")))
+
+    def merge(self, messages: DataFrame, rules: RuleSet) -> None:
+        """Merge in any rows, in any order. Only the copies that outrank the stored ones are labelled and written."""
+        copy = F.struct(*_COPY_ORDER)
+        newest = messages.groupBy("row_key").agg(F.max(copy).alias("copy"))
         version = self.table.latest_version() + 1
         if version > 0:
-            stored = self.table.current(batches.select("row_key").distinct())
-            pairs = changes.join(stored.select("row_key", F.struct(*RESULT_COLUMNS).alias("stored")), "row_key", "left")
-            supersedes = (F.col("file_no") >= F.col("stored.file_no")) & (F.struct(*RESULT_COLUMNS) != F.col("stored"))
-            changes = pairs.where(F.col("stored").isNull() | supersedes).drop("stored")
-        self.table.merge(version, changes)
+            stored = self.table.current(messages.select("row_key").distinct()).select("row_key", copy.alias("stored"))
+            newest = newest.join(stored, "row_key", "left").where("stored IS NULL OR copy > stored")
+        winners = materialize(newest.select("row_key", "copy.*"))
+        slots = {"time_slot": time_slot("event_time"), "date_slot": date_slot("the_date")}
+        changes = with_rule_hit(fill_cores(winners), rules).withColumns(slots)
+        self.table.merge(version, changes.select("row_key", *RESULT_COLUMNS, *self.table.hidden))
+        release(winners)
 
 
 @dataclass(frozen=True)
 class PhoneProfiles:
     """Running totals per phone and label, with a record of the partitions counted in them.
 
-    A merge writes its record first, and the record counts only once the totals with the same
+    A merge writes the new record first, which replaces the old one only once the totals with the same
     version number are in. So whenever a run stops, each partition is either counted and recorded or neither.
     """
 
@@ -85,22 +86,24 @@ class PhoneProfiles:
         self._merge(messages, lambda rows: hit_rows(fill_cores(rows), rules))
 
     def _merge(self, rows: DataFrame, to_hits: Callable[[DataFrame], DataFrame]) -> None:
-        version = self.table.latest_version() + 1
-        counted = partition_sizes(self.merged.read().where(F.col("version") < version))
-        new = partition_sizes(rows).keys() - counted.keys()
-        log.info("%d partitions are new to %s", len(new), self.table.name)
-        if not new:
-            return
-        totals = phone_totals(to_hits(rows.where(selections.partitions(new)) if counted else rows)).persist()
-        try:
-            both = totals.unionByName(self.table.current(totals.select(*self.table.key)))
+        listed = partitions_of(rows)
+        for step in in_steps(listed.dropna().join(self._counted(), list(PARTITION_COLUMNS), "left_anti")):
+            log.info("%d partitions are new to %s", len(step), self.table.name)
+            new, version = rows.where(selections.partitions(step)), self.table.latest_version() + 1
+            totals = materialize(phone_totals(to_hits(new)))
+            both = totals.unionByName(self.table.current(totals.select(*self.table.key))) if version else totals
             updated = both.groupBy(*self.table.key).agg(
                 F.sum("hits").alias("hits"),
                 F.sum("weekend_hits").alias("weekend_hits"),
                 F.min("first_day").alias("first_day"),
                 F.max("last_day").alias("last_day"),
             )
-            self.merged.write(version, small_frame(rows.sparkSession, new, _PARTITION_SCHEMA).coalesce(1))
-            self.table.merge(version, updated if counted else totals)
-        finally:
-            totals.unpersist()
+            # A partition that is listed but still empty stays new.
+            self.merged.keep_only(version - 1, version - 1)
+            self.merged.write(version, self._counted().union(new.select(*PARTITION_COLUMNS)).distinct())
+            self.table.merge(version, updated)
+            release(totals)
+        release(listed)
+
+    def _counted(self) -> DataFrame:
+        return self.merged.read().where(F.col("version") == self.table.latest_version()).drop("version")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulesieve.operators import cohort_audits, cohort_features, cohorts
-from rulesieve.plans import deliveries
+from rulesieve.plans import deliveries, erasure
 from rulesieve.queries import inputs
-from rulesieve.sinks.partitioned import MAX_LISTED_PARTITIONS, PartitionedTable, result_table
+from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources import selections
 from rulesieve.sources.label_codes import label_codes_from_table
 from rulesieve.sources.tables import read_table
@@ -101,6 +102,21 @@ def cohort_slot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_features.slot_vectors(inputs.master_hits(spark, data_dir), inputs.cohort(spark, data_dir), codes)
 
 
+def label_information_value(
+    spark: SparkSession, data_dir: str, outcome: str = "arrears", horizon_days: int = 60
+) -> DataFrame:
+    """Tell each lender which labels belong in a scorecard, by their weight of evidence for later arrears."""
+    hits, cohort = inputs.master_hits(spark, data_dir), inputs.cohort(spark, data_dir)
+    return cohort_features.information_value(hits, cohort, outcome, horizon_days)
+
+
+def erase_phones(spark: SparkSession, data_dir: str, cohort_name: str = "cover_d02") -> DataFrame:
+    """Remove the phones of one customer's list from the master table and from all deliveries; return both tables."""
+    workspace, listed = Workspace(spark, "erasure"), read_table(spark, data_dir, "cohort_members")
+    master, customer = (inputs.working_copy(workspace, data_dir, table) for table in ("master_hits", "customer_hits"))
+    erasure.erase(listed.where(F.col("pt") == cohort_name), [master, customer], workspace.table("erasure_log"))
+    return inputs.tagged("table_role", master=master.read(), customer=customer.read())
+
+
 def _customer_table(spark: SparkSession, data_dir: str) -> PartitionedTable:
-    workspace = Workspace(spark, "delivery")
-    return inputs.working_copy(workspace, data_dir, "customer_hits", max_partitions=MAX_LISTED_PARTITIONS)
+    return inputs.working_copy(Workspace(spark, "delivery"), data_dir, "customer_hits")

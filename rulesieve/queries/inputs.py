@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulesieve.operators.cohorts import Cohort
 from rulesieve.operators.distribution import fill_cores
 from rulesieve.operators.rules import RuleSet
 from rulesieve.operators.verdicts import checked_messages, with_given_labels
-from rulesieve.sinks.partitioned import MAX_LISTED_PARTITIONS, PartitionedTable, result_table
+from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources.rule_files import RuleFile, read_rule_file, write_lines
-from rulesieve.sources.tables import read_table
+from rulesieve.sources.tables import RESULT_COLUMNS, read_table
 from rulesieve.storage import Workspace
 
 
@@ -53,6 +56,12 @@ def draft(workspace: Workspace, data_dir: str) -> RuleFile:
 
 def working_copy(workspace: Workspace, data_dir: str, table: str, **limits: int) -> PartitionedTable:
     """A partitioned result table in the workspace that starts with the rows of a stored one."""
-    spark, name = workspace.spark, workspace.table(table)
-    result_table(spark, name, max_partitions=MAX_LISTED_PARTITIONS).append(read_table(spark, data_dir, table))
-    return PartitionedTable(spark, name, **limits)
+    copy = result_table(workspace.spark, workspace.table(table), **limits)
+    copy.append(read_table(workspace.spark, data_dir, table))
+    return copy
+
+
+def tagged(column: str, **tables: DataFrame) -> DataFrame:
+    """The result columns of several tables, told apart by their keyword in ``column``."""
+    parts = (rows.select(F.lit(name).alias(column), *RESULT_COLUMNS) for name, rows in tables.items())
+    return reduce(DataFrame.union, parts)

@@ -14,16 +14,17 @@ from rulesieve.operators.calendars import days_between, draw_days
 from rulesieve.operators.distribution import fill_cores
 from rulesieve.operators.labelling import hit_rows, preview
 from rulesieve.plans import backfill, labelling, maintenance, trials
+from rulesieve.plans.history import RunHistory
 from rulesieve.plans.merges import LatestResults, PhoneProfiles
 from rulesieve.queries import inputs
 from rulesieve.sinks.catalog import replace_table
-from rulesieve.sinks.partitioned import MAX_LISTED_PARTITIONS, result_table
+from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources import selections
 from rulesieve.sources.config import Config, write_toml
 from rulesieve.sources.rule_files import write_rule_file
 from rulesieve.sources.selections import Partition
 from rulesieve.sources.tables import read_table, register_table
-from rulesieve.storage import Workspace
+from rulesieve.storage import Workspace, materialize
 
 # Command-line calls as (the_date, file_no, is_test): one for each run mode, and one that selects nothing.
 EXAMPLE_CALLS = (
@@ -117,8 +118,8 @@ def relabel_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the next rules out over results made with the current ones, and list the partitions that change."""
     current, revised = inputs.rules(spark, data_dir), inputs.rules(spark, data_dir, "next_rules")
     messages = inputs.messages(spark, data_dir)
-    target = result_table(spark, Workspace(spark, "roll_out").table("hits"), max_partitions=MAX_LISTED_PARTITIONS)
-    labelling.label_partitions(messages, selections.everything(), current, target)
+    target = result_table(spark, Workspace(spark, "roll_out").table("hits"))
+    labelling.label_partitions(messages, selections.everything(), current, target, any_number=True)
     return labelling.roll_out(messages, revised, target)
 
 
@@ -145,11 +146,52 @@ def run_from_config(
         write_toml(spark, config, {"source_table": source, "target_table": workspace.table(f"hits_{call_no}")})
         options = [f"--config={config}", f"--the_date={the_date}", f"--file_no={file_no}", f"--is_test={is_test}"]
         mode, report = cli.execute(spark, cli.parser().parse_args(["label", *options]))
-        rows.append((call_no, mode, report.selected_rows, report.written_rows, len(report.written)))
+        rows.append((call_no, mode, report.selected_rows, report.written_rows, report.written_partitions))
     schema = "call_no int, run_mode string, selected_rows bigint, written_rows bigint, written_batches bigint"
     return small_frame(spark, rows, schema)
 
 
+def run_from_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, test and deliver through the command line with tables named per call, and return the three targets."""
+    workspace = Workspace(spark, "one_off")
+    messages, uploads, members = (
+        register_table(spark, data_dir, name, workspace.table(name))
+        for name in ("sms_messages", "customer_messages", "cohort_members")
+    )
+    master, test, customer, one_off = map(workspace.table, ("master", "test", "customer", "one_off_members"))
+    rule_file, master_config, customer_config = map(workspace.path, ("rules.tsv", "master.toml", "customer.toml"))
+    write_rule_file(read_table(spark, data_dir, "label_rules"), rule_file)
+    write_toml(spark, master_config, {"target_table": master})
+    write_toml(spark, customer_config, {"target_table": customer, "cohort_table": members})
+    replace_table(spark.table(members).where(F.col("pt") == "loan_b02"), one_off)
+
+    label = ["label", f"--rule_file={rule_file}", "--the_date=$", "--file_no=all"]
+    deliver = ["deliver", f"--config={customer_config}", f"--master_config={master_config}"]
+    for call in (
+        [*label, f"--source_table={messages}", f"--target_table={master}"],
+        [*label, f"--source_table={uploads}", f"--target_table={test}", "--is_test=1"],
+        [*deliver, "--file_no=loan_b0", f"--id_table={one_off}"],
+        [*deliver, "--file_no=bank_a01"],
+    ):
+        cli.execute(spark, cli.parser().parse_args(call))
+    master_rows, customer_rows = (PartitionedTable(spark, name).read() for name in (master, customer))
+    return inputs.tagged("table_role", master=master_rows, test=spark.table(test), customer=customer_rows)
+
+
+def undo_label_run(
+    spark: SparkSession, data_dir: str, bad_dates: str = "2021-10", later_dates: str = "2021-10-3|2021-11-0"
+) -> DataFrame:
+    """Take back a run with a bad rule release but keep a later run's work; return the table before and after."""
+    good, bad = inputs.rules(spark, data_dir), inputs.rules(spark, data_dir, "next_rules")
+    messages = inputs.messages(spark, data_dir)
+    target = inputs.working_copy(Workspace(spark, "undo"), data_dir, "master_hits")
+    bad_run = RunHistory.of(target).label(messages, selections.dates_matching(bad_dates), bad)
+    RunHistory.of(target).label(messages, selections.dates_matching(later_dates), good)
+    before = materialize(target.read())
+    RunHistory.of(target).undo(bad_run)
+    return inputs.tagged("table_state", before=before, after=target.read())
+
+
 def create_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the configured result table, load the stored results, deploy again without harm, and describe it."""
     workspace = Workspace(spark, "deploy")

@@ -16,10 +16,10 @@ from rulesieve.sources.tables import read_table
 from rulesieve.storage import Workspace
 
 
-def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Count each load batch's faults, and copy the rows that cannot be labelled in full to a quarantine table."""
-    messages = inputs.messages(spark, data_dir)
-    replace_table(source_health.quarantined_rows(messages), Workspace(spark, "quality").table("quarantine"))
+    messages, workspace = inputs.messages(spark, data_dir), workspace or Workspace(spark, "quality")
+    replace_table(source_health.quarantined_rows(messages), workspace.table("quarantine"))
     return source_health.batch_quality(messages)
 
 
@@ -74,6 +74,11 @@ def label_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_reports.episodes(inputs.master_hits(spark, data_dir))
 
 
+def label_transitions(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Show which labels follow which on the same phone, to find early warnings."""
+    return label_reports.transitions(inputs.master_hits(spark, data_dir), within_days)
+
+
 def approx_label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per label and month, and estimate from them the phones reached, monthly and to date."""
     summaries = label_reports.reach_summaries(inputs.master_hits(spark, data_dir))

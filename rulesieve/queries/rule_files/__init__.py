@@ -12,9 +12,9 @@ from rulesieve.sources.tables import read_table
 from rulesieve.storage import Workspace
 
 
-def rule_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_file_load(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Read the draft rule file into typed rows. Lines with a wrong number of cells go to a side table."""
-    workspace = Workspace(spark, "rule_file")
+    workspace = workspace or Workspace(spark, "rule_file")
     draft = inputs.draft(workspace, data_dir)
     replace_table(draft.misshapen, workspace.table("misshapen_lines"))
     return draft.rules

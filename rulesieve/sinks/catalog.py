@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulesieve.sources.tables import as_schema
 
+PARTITIONS_PER_STATEMENT = 500
+
 
 def quoted(table: str) -> str:
     """A dotted table name as a SQL identifier."""
@@ -19,15 +21,29 @@ def quoted_text(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
-def replace_table(rows: DataFrame, table: str) -> DataFrame:
+def staging_table(table: str) -> str:
+    """Where :func:`replace_table` gathers a table's new rows."""
+    return f"{table.removesuffix('`')}_staging"
+
+
+def replace_table(rows: DataFrame, table: str, files: int | None = None) -> DataFrame:
     """Make ``rows`` the whole content of an unpartitioned ORC table, created if missing, and read it back.
 
-    The table is declared before it is filled, so a run that is killed leaves no stray folder in the next one's way.
+    The rows go to a staging table, which takes the old one's place only when it is complete, so a failed run
+    keeps the old rows. They are spread evenly over ``files``, or else over files of Spark's advisory size.
+    A table that ``rows`` are read from is refused.
     """
-    spark = rows.sparkSession
+    spark, staging = rows.sparkSession, staging_table(table)
+    if spark.catalog.tableExists(quoted(table)):
+        _refuse_partitioned(spark, table)
+        if _reads(rows, spark.table(quoted(table))):
+            raise ValueError(f"{table} cannot be replaced by rows that are read from it")
+    # The table is declared before it is filled, so a run that is killed leaves no stray folder in the next one's way.
+    drop_table(spark, staging)
+    spark.sql(f"CREATE TABLE {quoted(staging)} ({as_schema(dict(rows.dtypes))}) USING ORC")
+    (rows.repartition(files) if files else rows.hint("rebalance")).write.insertInto(quoted(staging))
     drop_table(spark, table)
-    spark.sql(f"CREATE TABLE {quoted(table)} ({as_schema(dict(rows.dtypes))}) USING ORC")
-    rows.write.insertInto(quoted(table))
+    rename_table(spark, staging, table)
     return spark.table(quoted(table))
 
 
@@ -42,9 +58,16 @@ def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table if it exists. A partitioned one holds history that a misconfigured test run must not wipe."""
-    name = quoted(table)
-    if not spark.catalog.tableExists(name):
-        return
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if spark.catalog.tableExists(quoted(table)):
+        _refuse_partitioned(spark, table)
+        spark.sql(f"DROP TABLE {quoted(table)}")
+
+
+def _refuse_partitioned(spark: SparkSession, table: str) -> None:
+    if any(column.isPartition for column in spark.catalog.listColumns(quoted(table))):
         raise ValueError(f"{table} is a partitioned table and will not be replaced or dropped as a whole")
-    spark.sql(f"DROP TABLE {name}")
+
+
+def _reads(rows: DataFrame, table: DataFrame) -> bool:
+    scans, own_scans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in (rows, table))
+    return any(scans.apply(number).sameResult(own_scans.head()) for number in range(scans.size()))

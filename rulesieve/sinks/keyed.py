@@ -1,21 +1,29 @@
 """Tables with one current row per key, changed by inserts, updates and deletes.
 
-Rewriting a large table for every small merge would cost as much as rebuilding it. Instead each merge
-adds its changes as one partition of ``<name>_changes``, and the view ``<name>`` shows the newest row
-of every key. The catalog lists a partition only once its files are complete, so a merge is either
-wholly visible or not at all.
+Rewriting a large table for every small merge would cost as much as rebuilding it. Instead each merge adds
+its changes as one partition of ``<name>_changes``, and the view ``<name>`` lays these over ``<name>_base``.
+Only the changes are ever sorted or shuffled. A merge writes nothing but new partitions and takes effect
+when a table property names it, so it is either wholly visible or not at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulesieve.operators.distribution import lookup_join
-from rulesieve.sinks.catalog import quoted
+from rulesieve.operators.distribution import Size, lookup_join, shuffle_tasks
+from rulesieve.sinks.catalog import PARTITIONS_PER_STATEMENT, quoted
+from rulesieve.storage import materialize, release
+
+_STATE_PROPERTY = "rulesieve.merges"
+_STORED_AS = "USING ORC OPTIONS (partitionOverwriteMode 'dynamic')"
+# A base that can only be rewritten whole waits until the changes have this share of its rows.
+_FOLD_AT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -27,102 +35,206 @@ class VersionedTable:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: str) -> VersionedTable:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({schema}, version BIGINT) "
-            "USING ORC OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (version)"
-        )
+        columns = f"{schema}, version BIGINT"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) {_STORED_AS} PARTITIONED BY (version)")
         return cls(spark, name)
 
-    def versions(self) -> list[int]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()
-        return sorted(int(partition.removeprefix("version=")) for (partition,) in listed)
-
     def read(self) -> DataFrame:
-        """The rows of the versions that exist now."""
-        self.spark.catalog.refreshTable(quoted(self.name))
-        return self.spark.table(quoted(self.name)).where(F.col("version") <= max(self.versions(), default=-1))
+        return _refreshed(self.spark, self.name)
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Add ``rows`` as one version. No rows add no version."""
-        numbered = rows.withColumn("version", F.lit(version)).select(*self.spark.table(quoted(self.name)).columns)
-        numbered.write.insertInto(quoted(self.name), overwrite=True)
-        self.spark.catalog.refreshTable(quoted(self.name))
+        _insert(self.spark, self.name, rows.withColumn("version", F.lit(version)))
+
+    def keep_only(self, first: int, last: int) -> None:
+        """Drop the versions outside a range."""
+        listed = _partitions(self.spark, self.name)
+        _drop(self.spark, self.name, [each for each in listed if not first <= each["version"] <= last])
+
 
-    def drop(self, version: int) -> None:
-        self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS PARTITION (version = {version})")
+class _State(NamedTuple):
+    """The last merge, the first whose changes are not in the base or a later version, and the last to write the base."""
+
+    version: int = -1
+    first_change: int = 0
+    folded: int = -1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A keyed table for one writer at a time. After ``max_versions`` merges, the next folds them into one."""
+    """A keyed table for one writer at a time. After ``max_versions`` merges, the next folds their changes.
+
+    ``day`` may name a key column of day numbers. The base is then partitioned by it, and lookups and folds
+    open only the days that they concern. Otherwise the base is bucketed by the key. Keys are never null.
+    """
 
     name: str
     key: tuple[str, ...]
     changes: VersionedTable
+    shown: str = "true"
+    hidden: tuple[str, ...] = ()
+    day: str | None = None
     max_versions: int = 16
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, name: str, schema: str, key: Sequence[str], shown: str = "true", **limits: int
-    ) -> KeyedTable:
-        """Open the table, creating it if missing. Rows that fail ``shown`` are kept for merges but not in the view."""
+    def create(cls, spark: SparkSession, name: str, schema: str, key: Sequence[str], **options: object) -> KeyedTable:
+        """Open the table, creating it if missing. The view lacks ``hidden`` columns and rows that fail ``shown``."""
         changes = VersionedTable.create(spark, f"{name}_changes", f"{schema}, deleted BOOLEAN")
+        table = cls(name, tuple(key), changes, **options)
+        buckets = f"(version) CLUSTERED BY ({', '.join(key)}) INTO {shuffle_tasks(spark)} BUCKETS"
         spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {quoted(name)} AS
-            SELECT * EXCEPT (deleted, version, age)
-            FROM (
-              SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY version DESC) AS age
-              FROM {quoted(changes.name)}
-            )
-            WHERE age = 1 AND NOT deleted AND ({shown})
-            """
+            f"CREATE TABLE IF NOT EXISTS {quoted(table.base)} ({schema}, deleted BOOLEAN, version BIGINT) "
+            f"{_STORED_AS} PARTITIONED BY {f'({table.day}, version)' if table.day else buckets}"
         )
-        return cls(name, tuple(key), changes, **limits)
+        table._publish(table._state())
+        return table
+
+    @property
+    def base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.changes.spark
 
     def read(self) -> DataFrame:
         """What users of the table see."""
-        return self.changes.spark.table(quoted(self.name))
+        return self.spark.table(quoted(self.name))
 
     def latest_version(self) -> int:
-        """The number of the last merge, or -1 before the first."""
-        return max(self.changes.versions(), default=-1)
-
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, shown or not. ``among`` holds some of the key columns and narrows the rows to those."""
-        changes = self.changes.read()
-        if among is not None:
-            changes = lookup_join(changes, among, among.columns, "left_semi").select(*changes.columns)
-        return self._newest(changes).where(~F.col("deleted")).drop("deleted", "version")
+        """The number of the last merge, even if it changed nothing, or -1 before the first."""
+        return self._state().version
+
+    def current(self, among: DataFrame) -> DataFrame:
+        """The current rows, shown or not, that agree with a row of ``among``, which has some of the key columns."""
+        state = self._state()
+        layers = [self._base_rows(state), self._change_rows(state)]
+        if self.day in among.columns:
+            concerned = self._on_days_of(among)
+            layers = [layer.where(concerned) for layer in layers]
+        size = Size.of(among)
+        base, changes = (lookup_join(layer, among, among.columns, "left_semi", size) for layer in layers)
+        return self._newest(changes.unionByName(base)).where(~F.col("deleted")).select(*self._columns)
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply rows and key deletions as merge number ``version``, unless that merge is already in."""
+        state = self._state()
+        if version <= state.version:
+            return
+        self._drop_unused(state)
         changes = upserts.withColumn("deleted", F.lit(False))
         if deletes is not None:
             changes = changes.unionByName(deletes.select(*self.key, F.lit(True).alias("deleted")), True)
-        self._apply(version, changes)
-
-    def replace_groups(self, version: int, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the given groups, which are named by some of the key columns."""
-        values = F.struct(*rows.drop(*self.key).columns)
-        old = self.current(groups).select(*self.key, values.alias("old"))
-        both = old.join(rows.select(*self.key, values.alias("new")), list(self.key), "full")
-        changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
-        self._apply(version, changed.select(*self.key, "new.*", F.col("new").isNull().alias("deleted")))
-
-    def _apply(self, version: int, changes: DataFrame) -> None:
-        earlier = self.changes.versions()
-        if earlier and version <= earlier[-1]:
-            return
-        if len(earlier) < self.max_versions:
-            self.changes.write(version, changes)
-            return
-        everything = changes.withColumn("version", F.lit(version)).unionByName(self.changes.read())
-        self.changes.write(version, self._newest(everything).where(~F.col("deleted") | (F.col("version") == version)))
-        # Oldest first, so that a stop never drops a deletion while the row that it hides is still there.
-        for superseded in earlier:
-            self.changes.drop(superseded)
+        if state.version >= 0 and version - state.first_change < self.max_versions:
+            self.changes.write(version, changes.hint("rebalance"))
+            state = state._replace(version=version)
+        else:
+            state = self._fold(state, version, changes)
+        stored = " ".join(map(str, state))
+        self.spark.sql(f"ALTER TABLE {quoted(self.base)} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = '{stored}')")
+        self._publish(state)
+        self._drop_unused(state)
+
+    def _fold(self, state: _State, version: int, changes: DataFrame) -> _State:
+        everything = changes.withColumn("version", F.lit(version)).unionByName(self._change_rows(state))
+        pending, base = materialize(self._newest(everything)), self._base_rows(state)
+        if not self.day and state.folded >= 0 and pending.count() < _FOLD_AT_SHARE * base.count():
+            self.changes.write(version, pending)
+            state = _State(version, version, state.folded)
+        else:
+            base = base.where(self._on_days_of(pending)) if self.day else base
+            unchanged = base.where(~F.col("deleted")).join(pending, list(self.key), "left_anti")
+            # Deletions stay for one more fold, so that even an emptied day has a version that supersedes its old one.
+            dealt = pending.hint("rebalance", self.day) if self.day else pending.repartition(*self.key)
+            _insert(self.spark, self.base, unchanged.unionByName(dealt).withColumn("version", F.lit(version)))
+            state = _State(version, version + 1, version)
+        release(pending)
+        return state
+
+    def _publish(self, state: _State) -> None:
+        visible = ", ".join(name for name in self._columns if name not in self.hidden)
+        changes = f"(SELECT * FROM {quoted(self.changes.name)} WHERE {self._live_changes(state)})"
+        command = "ALTER VIEW" if self.spark.catalog.tableExists(quoted(self.name)) else "CREATE VIEW"
+        self.spark.sql(
+            f"""
+            {command} {quoted(self.name)} AS
+            SELECT {visible}
+            FROM (SELECT * FROM {quoted(self.base)} WHERE {self._live_base(state)}) AS base
+            ANTI JOIN {changes} AS changed ON {" AND ".join(f"base.{name} = changed.{name}" for name in self.key)}
+            WHERE NOT deleted AND ({self.shown})
+            UNION ALL
+            SELECT {visible}
+            FROM (
+              SELECT *, row_number() OVER (PARTITION BY {", ".join(self.key)} ORDER BY version DESC) AS age
+              FROM {changes}
+            )
+            WHERE age = 1 AND NOT deleted AND ({self.shown})
+            """
+        )
+
+    def _drop_unused(self, state: _State) -> None:
+        """Drop what is superseded, and what a merge wrote that was stopped before it took effect."""
+        self.changes.keep_only(state.first_change, state.version)
+        listed, days = _partitions(self.spark, self.base), self._last_folded_days(state)
+        unused = (each for each in listed if each["version"] > state.folded or each.get(self.day) in days)
+        _drop(self.spark, self.base, [each for each in unused if each["version"] != state.folded])
+
+    def _state(self) -> _State:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.base)}").collect())
+        return _State(*map(int, properties.get(_STATE_PROPERTY, "").split()))
+
+    def _last_folded_days(self, state: _State) -> set[int | None]:
+        return {each.get(self.day) for each in _partitions(self.spark, self.base) if each["version"] == state.folded}
+
+    def _live_base(self, state: _State) -> str:
+        if not self.day:
+            return f"version = {state.folded}"
+        replaced = _one_of(self.day, sorted(self._last_folded_days(state)))
+        return f"version = {state.folded} OR version < {state.folded} AND NOT {replaced}"
+
+    def _live_changes(self, state: _State) -> str:
+        return f"version >= {state.first_change} AND version <= {state.version}"
+
+    def _base_rows(self, state: _State) -> DataFrame:
+        return _refreshed(self.spark, self.base).where(self._live_base(state))
+
+    def _change_rows(self, state: _State) -> DataFrame:
+        return self.changes.read().where(self._live_changes(state))
+
+    def _on_days_of(self, rows: DataFrame) -> Column:
+        """The calendar bounds the number of days."""
+        return F.expr(_one_of(self.day, [day for (day,) in rows.select(self.day).distinct().collect()]))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    @property
+    def _columns(self) -> list[str]:
+        return self.spark.table(quoted(self.changes.name)).drop("deleted", "version").columns
+
+
+def _one_of(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+
+
+def _refreshed(spark: SparkSession, table: str) -> DataFrame:
+    spark.catalog.refreshTable(quoted(table))
+    return spark.table(quoted(table))
+
+
+def _insert(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    rows.select(*spark.table(quoted(table)).columns).write.insertInto(quoted(table), overwrite=True)
+    spark.catalog.refreshTable(quoted(table))
+
+
+def _partitions(spark: SparkSession, table: str) -> list[dict[str, int]]:
+    """The partitions of a table that keeps only a few versions, of each day if it has days."""
+    names = (name.split("/") for (name,) in spark.sql(f"SHOW PARTITIONS {quoted(table)}").collect())
+    return [{column: int(value) for column, value in (part.split("=") for part in parts)} for parts in names]
+
+
+def _drop(spark: SparkSession, table: str, partitions: Sequence[dict[str, int]]) -> None:
+    named = (", ".join(f"{column} = {value}" for column, value in each.items()) for each in partitions)
+    for some in batched(named, PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(f'PARTITION ({each})' for each in some)}")

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulesieve import storage
 from rulesieve.functions.literals import small_frame
-from rulesieve.operators.bounds import collect_at_most
-from rulesieve.operators.distribution import salt, split_count
+from rulesieve.operators.bounds import LimitExceeded
+from rulesieve.operators.distribution import lookup_join, salt, split_count
 from rulesieve.session import session_settings
-from rulesieve.sinks.catalog import quoted, quoted_text
+from rulesieve.sinks.catalog import PARTITIONS_PER_STATEMENT, quoted, quoted_text
+from rulesieve.sources import selections
 from rulesieve.sources.selections import Partition
 from rulesieve.sources.tables import PARTITION_COLUMNS
 
 ROWS_PER_FILE = 16_000_000
 MAX_PARTITIONS_PER_WRITE = 10_000
-MAX_LISTED_PARTITIONS = 1_000_000
 
 RESULT_TABLE_COMMENT = "One row per message on which at least one rule fired"
 RESULT_COLUMN_COMMENTS = {
@@ -39,21 +43,38 @@ _DYNAMIC_OVERWRITE = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
-_PARTITIONS_PER_STATEMENT = 500
 _MIN_LISTING_TASKS = 16
 # No task writes more than this share of a run's rows, unless that is too few to be worth another file.
 _MAX_SHARE_PER_WRITER = 1 / 8
 _MIN_ROWS_TO_SPLIT = 250_000
 
 
-def per_partition(frame: DataFrame, limit: int = MAX_LISTED_PARTITIONS) -> dict[Partition, Any]:
-    """Collect rows of ``the_date``, ``file_no`` and one value. Raises LimitExceeded beyond ``limit`` partitions."""
-    rows = collect_at_most(frame, limit, "partitions")
-    return {Partition(the_date or "", file_no or ""): value for the_date, file_no, value in rows}
+class Written(NamedTuple):
+    partitions: int = 0
+    rows: int = 0
 
 
-def partition_sizes(rows: DataFrame, limit: int = MAX_LISTED_PARTITIONS) -> dict[Partition, int]:
-    return per_partition(rows.groupBy(*PARTITION_COLUMNS).count(), limit)
+def in_steps(listed: DataFrame, size: int = MAX_PARTITIONS_PER_WRITE) -> Iterator[dict[Partition, Any]]:
+    """Rows of ``the_date``, ``file_no`` and at most one value, in sorted steps of ``size``, however many there are.
+
+    The list is fixed before the first step, so the caller may change what it was made from.
+    """
+    rows = listed.take(size + 1)
+    if len(rows) > size:
+        rows = storage.materialize(listed).orderBy(*PARTITION_COLUMNS).toLocalIterator()
+    for step in batched(rows, size):
+        values = {Partition(row[0] or "", row[1] or ""): row[-1] for row in step}
+        yield {partition: values[partition] for partition in sorted(values)}
+
+
+def partition_sizes(rows: DataFrame, name: str = "row_count") -> DataFrame:
+    return rows.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(name))
+
+
+def partitions_of(rows: DataFrame) -> DataFrame:
+    """The distinct partitions of stored rows. Where they are folders, these are listed and no file is opened."""
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.metadataOnly": "true"}):
+        return storage.materialize(rows.select(*PARTITION_COLUMNS).distinct())
 
 
 def with_blank_partitions(stored: DataFrame) -> DataFrame:
@@ -87,14 +108,15 @@ def result_table(spark: SparkSession, name: str, **limits: int) -> PartitionedTa
 class PartitionedTable:
     """A managed catalog table that jobs change partition by partition.
 
-    Writes return the row count of each partition written. They raise LimitExceeded, before
-    changing anything, if they would write more than ``max_partitions``.
+    One statement writes at most ``max_partitions``; larger writes take several. ``erasing`` is set only by
+    the job that erases phones: it may write while its side table exists, and what it drops skips the trash.
     """
 
     spark: SparkSession
     name: str
     rows_per_file: int = ROWS_PER_FILE
     max_partitions: int = MAX_PARTITIONS_PER_WRITE
+    erasing: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -105,18 +127,43 @@ class PartitionedTable:
         """The side table that holds the rows being compacted. While it exists, no other job may write."""
         return f"{self.name}_compacting"
 
+    @property
+    def erasure_copy(self) -> str:
+        """The side table that holds the rows which an erasure keeps. While it exists, no other job may write."""
+        return f"{self.name}_erasing"
+
+    @property
+    def folder(self) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self.name)}").collect()
+        return next(value for name, value, _ in reversed(described) if name == "Location")
+
     def read(self, scope: Column | None = None) -> DataFrame:
         """The rows of all partitions, or of those in ``scope``.
 
+        Whatever the scope's form, a metastore gets a plain range of the stored ``the_date`` to narrow its answer.
         The files are listed right away, by one task per core. Left alone, Spark starts a task per partition.
         """
-        stored = with_blank_partitions(self.spark.table(quoted(self.name)))
-        rows = stored if scope is None else stored.where(scope)
+        stored = self.spark.table(quoted(self.name))
+        if scope is None:
+            rows = with_blank_partitions(stored)
+        else:
+            first, last = self.partitions().where(scope).agg(F.min("the_date"), F.max("the_date")).first()
+            narrowed = stored.where(F.col("the_date").between(first, last)) if first else stored
+            rows = with_blank_partitions(narrowed).where(scope)
         tasks = max(_MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
             split_count(rows)
         return rows
 
+    def read_listed(self, partitions: DataFrame) -> DataFrame:
+        """The rows of the partitions that a frame of any length lists."""
+        listed = partitions.select(*PARTITION_COLUMNS)
+        few = listed.take(self.max_partitions + 1)
+        if len(few) <= self.max_partitions:
+            return self.read(selections.partitions(few))
+        dates = selections.days(day for (day,) in listed.select("the_date").distinct().collect())
+        return lookup_join(self.read(dates), listed, PARTITION_COLUMNS, "left_semi").select(*self.columns)
+
     def partitions(self) -> DataFrame:
         """``the_date`` and ``file_no`` of every partition that the catalog lists. No data is read."""
         listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}")
@@ -124,38 +171,67 @@ class PartitionedTable:
         values = listed.select(*(F.url_decode(escaped[column]).alias(column) for column in PARTITION_COLUMNS))
         return values.replace(_BLANK_PARTITION, "")
 
-    def append(self, rows: DataFrame) -> dict[Partition, int]:
+    def append(self, rows: DataFrame) -> Written:
         """Add stored rows, which are read once to size the files and once to write them."""
         return self._write(rows, overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame) -> dict[Partition, int]:
+    def append_once(self, rows: DataFrame, receipt: str) -> None:
+        """Add stored rows exactly once, however often this is called with the same ``receipt``, even after a stop.
+
+        The files are staged in a hidden folder of that name and then moved to their partitions one by one.
+        A later call moves what is left there. The table stays an ordinary one, which any job may write or compact.
+        """
+        self._refuse_unless_writable()
+        folder = self.folder
+        staged = f"{folder}/_receipts/{receipt}"
+        if not storage.exists(self.spark, staged):
+            attempt = f"{staged}_{uuid4().hex}"
+            writer = rows.select(*self.columns).hint("rebalance", *PARTITION_COLUMNS).write
+            writer.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*PARTITION_COLUMNS).orc(attempt)
+            storage.move(self.spark, attempt, staged)
+        for files in batched(storage.data_files(self.spark, staged, len(PARTITION_COLUMNS)), PARTITIONS_PER_STATEMENT):
+            clauses = " ".join({_partition_clause(_partition_of(file)) for file in files})
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} ADD IF NOT EXISTS {clauses}")
+            for file in files:
+                storage.move(self.spark, f"{staged}/{file}", f"{folder}/{file}")
+        self.spark.catalog.refreshTable(quoted(self.name))
+
+    def overwrite_partitions(self, rows: DataFrame, any_number: bool = False) -> Written:
         """Replace the partitions that occur in ``rows`` and leave all others unwritten.
 
-        The rows are computed once, although they are counted before they are written.
-        New files are staged and moved in only when all are complete, so a failed job shows no rows.
+        Without ``any_number``, more than ``max_partitions`` raise LimitExceeded and change nothing.
+        The rows are computed once and in full before any is written, and the files of a statement are
+        moved in only when all are complete, so a job that fails to compute its rows shows none.
         """
-        rows = rows.select(*self.columns).persist()
-        try:
-            return self._write(rows, overwrite=True)
-        finally:
-            rows.unpersist()
+        with self._cached(rows) as cached:
+            return self._write(cached, overwrite=True, any_number=any_number)
+
+    def replace_where(self, scope: Column, rows: DataFrame) -> Written:
+        """Make ``rows``, which must lie in ``scope``, the only rows of the partitions in ``scope``."""
+        return self.replace_listed(self.partitions().where(scope), rows)
 
-    def replace_where(self, scope: Column, rows: DataFrame) -> dict[Partition, int]:
-        """Make ``rows``, which must lie in ``scope``, the only rows of the partitions in ``scope``.
+    def replace_listed(self, partitions: DataFrame, rows: DataFrame) -> Written:
+        """Overwrite the partitions of ``rows``, and drop those of the listed ``partitions`` that get none.
 
         Leftover partitions go last: a stop never leaves the scope empty, and a rerun finishes the work.
         """
-        before = self.partitions().where(scope).collect()
-        written = self.overwrite_partitions(rows)
-        self.drop_partitions([Partition(*pair) for pair in before if Partition(*pair) not in written])
+        with self._cached(rows) as cached:
+            written = self._write(cached, overwrite=True)
+            filled = partition_sizes(with_blank_partitions(cached))
+            self.drop_partitions(partitions.join(filled, list(PARTITION_COLUMNS), "left_anti"))
         return written
 
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Drop partitions by their full names, because some catalogs silently ignore a partial name."""
-        self._refuse_while_compacting()
-        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
-            clauses = ", ".join(map(_partition_clause, some))
-            self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {clauses}")
+    def drop_partitions(self, partitions: DataFrame) -> None:
+        """Drop the listed partitions by their full names, because some catalogs silently ignore a partial name."""
+        self._refuse_unless_writable()
+        for step in in_steps(partitions.select(*PARTITION_COLUMNS)):
+            for some in batched(step, PARTITIONS_PER_STATEMENT):
+                clauses = ", ".join(map(_partition_clause, some)) + " PURGE" * self.erasing
+                self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {clauses}")
+
+    def refuse_too_many(self, partitions: int) -> None:
+        if partitions > self.max_partitions:
+            raise LimitExceeded(f"more than {self.max_partitions:,} partitions")
 
     def insert(self, arranged: DataFrame, overwrite: bool) -> None:
         """Write rows as they are distributed: each task makes one file per partition that it holds."""
@@ -177,16 +253,32 @@ class PartitionedTable:
         first_task = F.pmod(F.xxhash64(*PARTITION_COLUMNS), F.lit(tasks))
         return rows.repartitionById(tasks, ((first_task + F.col("writer")) % tasks).cast("int"))
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
-        self._refuse_while_compacting()
-        counts = partition_sizes(rows, self.max_partitions)
-        if counts:
-            self.insert(self._arranged(rows, counts), overwrite)
-        return counts
+    @contextmanager
+    def _cached(self, rows: DataFrame) -> Iterator[DataFrame]:
+        cached = rows.select(*self.columns).persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
+
+    def _write(self, rows: DataFrame, overwrite: bool, any_number: bool = True) -> Written:
+        self._refuse_unless_writable()
+        rows, written = with_blank_partitions(rows), Written()
+        for counts in in_steps(partition_sizes(rows), self.max_partitions):
+            is_all = not written.partitions and len(counts) < self.max_partitions
+            if not (is_all or any_number):
+                self.refuse_too_many(partition_sizes(rows).count())
+            self.insert(self._arranged(rows if is_all else rows.where(selections.partitions(counts)), counts), overwrite)
+            written = Written(written.partitions + len(counts), written.rows + sum(counts.values()))
+        return written
 
-    def _refuse_while_compacting(self) -> None:
-        if self.spark.catalog.tableExists(quoted(self.compaction_copy)):
-            raise RuntimeError(f"a compaction of {self.name} is running or was interrupted; let it finish first")
+    def _refuse_unless_writable(self) -> None:
+        running = {"compaction": self.compaction_copy} | ({} if self.erasing else {"erasure": self.erasure_copy})
+        for job, side_table in running.items():
+            if self.spark.catalog.tableExists(quoted(side_table)):
+                raise RuntimeError(f"the {job} of {self.name} is running or was interrupted; let it finish first")
+        if storage.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            raise RuntimeError(f"{self.name} has the log of a streaming file sink, which would hide any other rows")
 
     def _arranged(self, rows: DataFrame, counts: Mapping[Partition, int]) -> DataFrame:
         """Give each partition as many writers as it needs, so that a peak day is written by many tasks."""
@@ -201,6 +293,10 @@ class PartitionedTable:
         return self.by_writer(rows, sum(writers.values()), sum(counts.values()))
 
 
+def _partition_of(file: str) -> Partition:
+    return Partition(*(unquote(level.partition("=")[2]) for level in file.split("/")[:-1]))
+
+
 def _partition_clause(partition: Partition) -> str:
     values = (f"{column} = {quoted_text(value or _BLANK_PARTITION)}" for column, value in partition._asdict().items())
     return f"PARTITION ({', '.join(values)})"

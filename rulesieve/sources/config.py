@@ -28,6 +28,10 @@ class Config:
     def read(cls, spark: SparkSession, path: str) -> Config:
         return cls(path, read_toml(spark, path))
 
+    def overridden(self, **settings: str | None) -> Config:
+        """These settings, with those that are given here in their place."""
+        return Config(self.path, {**self.settings, **{name: value for name, value in settings.items() if value}})
+
     def require(self, name: str) -> str:
         value = self.settings.get(name)
         if not isinstance(value, str) or not value:

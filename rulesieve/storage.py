@@ -89,6 +89,21 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Rename a file or folder within one file system. Nothing is ever replaced."""
+    (file_system, path), (_, new_path) = _locate(spark, location), _locate(spark, new_location)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"cannot move {location} to {new_location}")
+
+
+def data_files(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The paths, from ``folder`` on, of the data files that Spark wrote ``depth`` partition levels below it."""
+    file_system, pattern = _locate(spark, f"{folder}/{'*=*/' * depth}part-*")
+    paths = (status.getPath().toString() for status in file_system.globStatus(pattern))
+    return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a configuration-sized UTF-8 file from any file system that Spark can reach."""
     file_system, path = _locate(spark, location)

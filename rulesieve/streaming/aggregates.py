@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rulesieve.functions.calendar import valid_time, wall_clock_seconds
+from rulesieve.functions.calendar import SECONDS_PER_DAY, valid_time, wall_clock_seconds
 from rulesieve.functions.labels import as_comma_list, is_filled, labels_of
 from rulesieve.operators.labelling import hit_rows
 from rulesieve.operators.rules import RuleSet
 from rulesieve.sinks.keyed import KeyedTable
+from rulesieve.storage import materialize, release
 from rulesieve.streaming.runs import Run, first_sightings
 
 
@@ -54,13 +55,15 @@ def detect_bursts(
 ) -> StreamingQuery:
     """Keep the bursts of messages with ``label`` per phone: runs without a gap over ``max_gap_seconds``.
 
-    Shorter runs are stored too, but not shown, because a late message can extend or join them.
-    An increment's messages are first merged within fixed spans of the gap's length, so the window
-    over a phone sees a few dozen rows per day at most, however many messages it gets.
+    Shorter runs are stored too, but not shown, because a late message can extend or join them. A run is
+    filed under every day that it touches, and an increment reads only its phones' runs on the days within
+    one gap of its messages. These are first merged within fixed spans of the gap's length, so the window
+    over a phone sees a few dozen rows for each of those days, however many messages it gets.
     """
-    schema = "mobile_id string, first_time string, last_time string, messages bigint"
-    key = ["mobile_id", "first_time"]
-    stored = KeyedTable.create(messages.sparkSession, table, schema, key, shown=f"messages >= {min_messages}")
+    schema = "mobile_id string, first_time string, last_time string, messages bigint, day int"
+    shown = f"messages >= {min_messages} AND day = unix_date(CAST(left(first_time, 10) AS DATE))"
+    key = ["mobile_id", "first_time", "day"]
+    stored = KeyedTable.create(messages.sparkSession, table, schema, key, shown=shown, hidden=("day",), day="day")
     events = first_sightings(
         _timed_hits(messages.where(is_filled("mobile_id")), rules.giving(label))
         .where(F.array_contains(labels_of("rule_hit"), label))
@@ -71,9 +74,12 @@ def detect_bursts(
         spans = new.groupBy("mobile_id", F.floor(wall_clock_seconds("time") / (max_gap_seconds + 1)).alias("span")).agg(
             F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("messages")
         )
-        phones = new.select("mobile_id").distinct()
-        runs = stored.current(phones).unionByName(spans.drop("span"))
-        stored.replace_groups(number, phones, _join_close_runs(runs, max_gap_seconds))
+        nearby = _per_day(spans, max_gap_seconds).select("mobile_id", "day").distinct()
+        old = materialize(stored.current(nearby).drop("day").distinct())
+        joined = materialize(_join_close_runs(old.unionByName(spans.drop("span")), max_gap_seconds))
+        gone = old.join(joined, ["mobile_id", "first_time"], "left_anti")
+        stored.merge(number, _per_day(joined.subtract(old)), _per_day(gone))
+        release(old, joined)
 
     return run.for_each(events, extend)
 
@@ -83,6 +89,12 @@ def _timed_hits(messages: DataFrame, rules: RuleSet) -> DataFrame:
     return hit_rows(timed, rules, keep=("row_key", "time"))
 
 
+def _per_day(runs: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """Each run once for every ``day`` that it touches, if it is lengthened by a margin on both sides."""
+    ends = wall_clock_seconds("first_time") - margin_seconds, wall_clock_seconds("last_time") + margin_seconds
+    return runs.withColumn("day", F.explode(F.sequence(*(F.floor(end / SECONDS_PER_DAY).cast("int") for end in ends))))
+
+
 def _join_close_runs(runs: DataFrame, max_gap_seconds: int) -> DataFrame:
     timeline = Window.partitionBy("mobile_id").orderBy("first_time", "last_time")
     end_so_far = F.max(wall_clock_seconds("last_time")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))

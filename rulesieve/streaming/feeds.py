@@ -11,13 +11,14 @@ from rulesieve.operators.labelling import hit_rows
 from rulesieve.operators.rules import RuleSet
 from rulesieve.sinks.catalog import quoted
 from rulesieve.sinks.keyed import VersionedTable
+from rulesieve.sinks.partitioned import result_table
 from rulesieve.sources.tables import RESULT_COLUMNS, as_schema
 from rulesieve.streaming.runs import Run, first_sightings
 
 
 def label_continuously(messages: DataFrame, rules: RuleSet, table: str, run: Run) -> StreamingQuery:
-    """Append the hit rows of arriving messages to a table partitioned like the source. Nothing is shuffled."""
-    return run.appending(hit_rows(messages, rules), table)
+    """Append the hit rows of arriving messages to a result table, which batch jobs may use between increments."""
+    return run.appending(hit_rows(messages, rules), result_table(messages.sparkSession, table))
 
 
 def label_once(messages: DataFrame, rules: RuleSet, table: str, run: Run) -> StreamingQuery:
@@ -36,7 +37,7 @@ def feed_cohorts(messages: DataFrame, rules: RuleSet, cohort: Cohort, table: str
     The feed is partitioned by cohort and ``increment``: a customer reads only their own folders,
     and an increment that is replayed overwrites itself.
     """
-    spark = messages.sparkSession
+    spark, cohort = messages.sparkSession, cohort.fixed()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({as_schema(RESULT_COLUMNS)}, increment bigint) "
         "USING ORC OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (file_no, increment)"

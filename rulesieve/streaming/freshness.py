@@ -2,36 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rulesieve.operators.source_health import due_at, overdue_landings
+from rulesieve.functions.calendar import SECONDS_PER_DAY
+from rulesieve.functions.literals import small_frame
+from rulesieve.operators.source_health import RESULTS_DUE_AFTER, due_at, landings
 from rulesieve.sinks.keyed import KeyedTable, VersionedTable
 from rulesieve.sources.tables import PARTITION_COLUMNS
+from rulesieve.storage import materialize, release
 from rulesieve.streaming.runs import Run
 
+_PARTITION = "the_date string, file_no string"
+_ENTRY = (*PARTITION_COLUMNS, "stage", "logged_at", "day")
+
 
 def alert_on_overdue(batch_log: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Keep a table of the landings whose results did not follow in time.
 
-    The latest entry seen is the clock. An increment looks again only at the partitions that it mentions
-    and at those that fell due as it moved the clock, so a finish that is logged late takes its alert back.
+    The latest entry seen is the clock. Landings and finishes are stored by day, and an increment opens only
+    the days around its own entries and around the old clock. An alert is raised when its landing arrives or
+    falls due, and a timely finish that is logged late takes it back.
     """
     spark = batch_log.sparkSession
-    partition = "the_date string, file_no string"
-    entries = VersionedTable.create(spark, f"{table}_entries", f"{partition}, stage string, logged_at timestamp")
-    schema = f"{partition}, landed_at timestamp, due_at timestamp"
+    schema = f"{_PARTITION}, stage string, logged_at timestamp, day int"
+    entries = KeyedTable.create(spark, f"{table}_entries", schema, _ENTRY, day="day")
+    clocks = VersionedTable.create(spark, f"{table}_clock", "micros bigint")
+    schema = f"{_PARTITION}, landed_at timestamp, due_at timestamp"
     alerts = KeyedTable.create(spark, table, schema, [*PARTITION_COLUMNS, "landed_at"])
 
-    def update(new: DataFrame, number: int) -> None:
-        entries.write(number, new)
-        seen, is_new, moment = entries.read(), F.col("version") == number, F.unix_micros("logged_at")
-        clocks = seen.agg(F.max(F.when(~is_new, moment)), F.max(moment)).first()
-        before, now = (F.timestamp_micros(F.lit(clock).cast("long")) for clock in clocks)
-        fell_due = (F.col("stage") == "landed") & due_at("logged_at").between(before, now)
-        affected = seen.where(is_new | fell_due).select(*PARTITION_COLUMNS).distinct()
-        history = seen.join(affected, list(PARTITION_COLUMNS), "left_semi")
-        alerts.replace_groups(number, affected, overdue_landings(history, now))
+    def update(increment: DataFrame, number: int) -> None:
+        old_clock = clocks.read().where(F.col("version") == number - 1).agg(F.max("micros")).first()[0]
+        new_clock = increment.agg(F.greatest(F.max(F.unix_micros("logged_at")), F.lit(old_clock))).first()[0]
+        before, now = (F.timestamp_micros(F.lit(clock).cast("long")) for clock in (old_clock, new_clock))
+
+        relevant = increment.where(F.col("stage").isin("landed", "finished")).withColumn("day", _day())
+        new = relevant.select(*_ENTRY).dropna().distinct()
+        moments = new.select("logged_at").union(spark.range(1).select(before))
+        days = moments.select(F.explode(F.sequence(_day(-RESULTS_DUE_AFTER), _day(RESULTS_DUE_AFTER))).alias("day"))
+        known = landings(entries.current(days.distinct()).unionByName(new))
+        judged = materialize(known.withColumn("due_at", due_at("landed_at")))
+
+        def with_new(rows: DataFrame, stage: str) -> DataFrame:
+            logged = new.where(F.col("stage") == stage).withColumnRenamed("logged_at", f"{stage}_at")
+            return rows.join(logged, [*PARTITION_COLUMNS, f"{stage}_at"], "left_semi")
+
+        in_time, was_due = (F.col("finished_at") <= F.col("due_at")).eqNullSafe(True), F.col("due_at") < before
+        overdue = judged.where(~in_time & (F.col("due_at") < now))
+        raised = overdue.where(~was_due.eqNullSafe(True)).unionByName(with_new(overdue.where(was_due), "landed"))
+        alerts.merge(number, raised.select(*alerts.key, "due_at"), with_new(judged.where(in_time & was_due), "finished"))
+        entries.merge(number, new)
+        clocks.write(number, small_frame(spark, [(new_clock,)], "micros bigint"))
+        clocks.keep_only(number - 1, number)
+        release(judged)
 
     return run.for_each(batch_log, update)
+
+
+def _day(shift: timedelta = timedelta()) -> Column:
+    return F.floor((F.unix_seconds("logged_at") + shift.total_seconds()) / SECONDS_PER_DAY).cast("int")

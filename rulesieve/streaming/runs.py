@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rulesieve.operators.distribution import leaves_cores_idle
 from rulesieve.session import session_settings
-from rulesieve.sinks.catalog import quoted
 from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sinks.partitioned import PartitionedTable
-from rulesieve.sources.tables import PARTITION_COLUMNS, Columns, as_schema
-from rulesieve.storage import is_file
+from rulesieve.sources.tables import Columns, as_schema
+from rulesieve.storage import is_file, read_text
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # By default Spark ignores a file that lands with a time stamp a week older than the newest one.
@@ -34,13 +33,8 @@ def arriving(spark: SparkSession, location: str, columns: Columns, files_per_inc
     """A stream of the Parquet files that land in a folder, or of one file. A backlog is read in several increments."""
     options = {"maxFilesPerTrigger": files_per_increment, "maxFileAge": _ANY_FILE_AGE}
     reader = spark.readStream.schema(as_schema(columns)).options(**options)
-    if not is_file(spark, location):
-        return reader.parquet(location)
     # Spark streams from folders and from patterns, so one file is given as a pattern that only it matches.
-    rows = reader.parquet(f"{location[:-1]}[{location[-1]}]")
-    if leaves_cores_idle(spark.read.schema(as_schema(columns)).parquet(location)):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *PARTITION_COLUMNS)
-    return rows
+    return reader.parquet(f"{location[:-1]}[{location[-1]}]" if is_file(spark, location) else location)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -64,15 +58,15 @@ class Run:
     progress_folder: str
     interval: str | None = None
 
-    def appending(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append to a table partitioned like the source. The file sink's own log makes each increment count once.
+    def appending(self, rows: DataFrame, table: PartitionedTable) -> StreamingQuery:
+        """Append each increment's rows to ``table`` once, also if the increment is replayed."""
 
-        Readers then see only the files in that log, so a table that batch jobs have written to is refused.
-        """
-        spark = rows.sparkSession
-        if spark.catalog.tableExists(quoted(table)) and not PartitionedTable(spark, table).partitions().isEmpty():
-            raise ValueError(f"{table} holds partitions from batch jobs, which a stream would hide")
-        return self._configured(rows.writeStream.partitionBy(*PARTITION_COLUMNS)).toTable(quoted(table), format="orc")
+        def append(new: DataFrame, number: int) -> None:
+            # Spark keeps the id with the progress, so a stream that starts afresh shares no receipt with an old one.
+            stream_id = json.loads(read_text(table.spark, f"{self.progress_folder}/metadata"))["id"]
+            table.append_once(new, f"{stream_id}/{number}")
+
+        return self.for_each(rows, append)
 
     def for_each(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``apply`` with each increment's new or changed rows and its number. After a stop, one may come again."""

@@ -55,6 +55,19 @@ def test_from_deployment_to_a_withdrawn_delivery(spark, workspace, command, tmp_
     assert rows(spark.table(tables["target_table"]), "file_no") == {("c2",): 3}
 
 
+def test_a_one_off_run_needs_no_configuration_and_can_be_undone_or_erased(spark, workspace, command, capsys):
+    source, target = workspace.table("source"), workspace.table("target")
+    named = f"--source_table {source} --target_table {target} --rule_file {EXAMPLE_RULES} --file_no all"
+    assert cli.main(f"label {named} --the_date 01$".split()) == 0
+    assert cli.main(f"label-recorded {named} --the_date $".split()) == 0
+    assert spark.table(target).count() == 3
+    assert command(f"undo --run_id {capsys.readouterr().out.split()[-1]}") == 0
+    assert spark.table(target).count() == 1
+    assert command("undo --run_id 9") == cli.main("label --the_date $ --file_no all".split()) == 1
+    assert command(f"erase --request_table {source} --log_table {workspace.table('erased')}") == 0
+    assert spark.table(target).count() == 0
+
+
 def test_nothing_is_written_after_a_bad_argument_setting_or_rule(spark, workspace, command, tmp_path):
     (tmp_path / "broken.tsv").write_text(rule_text(rule("r", "(")))
     (tmp_path / "short.tsv").write_text(rule_text("1\tr"))

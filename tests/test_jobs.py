@@ -1,20 +1,27 @@
 """What the labelling jobs do to their tables when they are repeated, stopped and restarted."""
 
+import re
 from collections import Counter
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rulesieve.operators.bounds import LimitExceeded
 from rulesieve.operators.calendars import days_between, draw_days
-from rulesieve.plans import backfill, labelling
+from rulesieve.operators.cohorts import Cohort
+from rulesieve.operators.reconciliation import day_status
+from rulesieve.plans import backfill, deliveries, labelling
 from rulesieve.plans.merges import LatestResults, PhoneProfiles
 from rulesieve.plans.trials import compare_releases
 from rulesieve.sinks.catalog import replace_table
 from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources import selections
-from tests.helpers import data_files, frame, hit, message, rows, rule, rule_set
+from rulesieve.sources.tables import MESSAGE_COLUMNS, PARTITION_COLUMNS, read_catalog_table
+from tests.helpers import data_files, frame, hit, message, plan_of, rows, rule, rule_set
 
 DAYS = [f"2021-11-0{day}" for day in range(1, 6)]
 
@@ -132,3 +139,71 @@ def test_profiles_count_a_partition_once_despite_stops_and_reruns(spark, workspa
     for _ in range(2):
         profiles.merge_messages(source, rules)
     assert rows(profiles.table.read()) == Counter([("p", "a", 2, 1, date(2021, 11, 6), date(2021, 11, 11))])
+
+
+def test_copies_of_one_batch_may_be_merged_apart_and_again(spark, workspace, rules):
+    results = LatestResults.create(spark, workspace.table("latest"))
+    for texts in ("ab", "a"):
+        results.merge(messages(spark, *map(message, texts)), rules)
+    assert rows(results.table.read(), "rule_hit") == {("b",): 1}
+
+
+def test_partitions_without_any_phone_still_count_as_merged(spark, workspace, rules):
+    profiles = PhoneProfiles.create(spark, workspace.table("profiles"))
+    profiles.merge_hits(frame(spark, "master_hits", [hit(None)]))
+    profiles.merge_messages(messages(spark, message("a")), rules)
+    assert profiles.table.read().isEmpty()
+
+
+def test_profiles_open_only_new_partitions(spark, workspace, rules):
+    profiles, source = PhoneProfiles.create(spark, workspace.table("profiles")), workspace.table("source")
+    for day in DAYS[:2]:
+        messages(spark, message("a", day)).write.saveAsTable(source, mode="append", partitionBy=PARTITION_COLUMNS)
+        profiles.merge_messages(read_catalog_table(spark, source, MESSAGE_COLUMNS), rules)
+        # The merged files are ruined on purpose, so opening one again would fail.
+        for file in spark.table(source).inputFiles():
+            Path(file.removeprefix("file:")).write_bytes(b"made-up bytes that are not Parquet")
+    assert rows(profiles.table.read(), "hits") == {(2,): 1}
+
+
+@pytest.mark.parametrize("job", ["backfill", "replace_scope", "deliver", "bulk"])
+def test_only_a_plain_run_refuses_many_partitions_and_the_others_label_each_row_once(spark, workspace, rules, job):
+    target, reads = result_table(spark, workspace.table("hits"), max_partitions=4), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+    source = messages(spark, *(message("a", day, f"f{batch}") for day in DAYS[:4] for batch in range(4)))
+    source = source.withColumn("msg", counted("msg"))
+    if job == "backfill":
+        backfill.backfill(source, days_between(spark, date(2021, 11, 1), date(2021, 11, 5)), rules, target)
+    elif job == "replace_scope":
+        labelling.label_partitions(source, selections.everything(), rules, target, replace_scope=True)
+    elif job == "deliver":
+        cohort = Cohort.of(frame(spark, "cohort_members", [{"mobile_id": "p", "back_date": DAYS[0], "pt": "c"}]))
+        customer = result_table(spark, workspace.table("customer"), max_partitions=3)
+        deliveries.label_and_deliver(source, rules, cohort, "c", target, customer)
+        assert customer.read().count() == 16
+    else:
+        with pytest.raises(LimitExceeded):
+            labelling.label_partitions(source, selections.everything(), rules, target)
+    assert (reads.value, target.read().count()) == (16, 0 if job == "bulk" else 16)
+
+
+def test_a_backfill_does_not_blame_a_day_for_a_broken_source(spark, rules, target):
+    days = days_between(spark, date(2021, 11, 1), date(2021, 11, 5))
+    with pytest.raises(AnalysisException):
+        backfill.backfill(messages(spark).drop("msg"), days, rules, target)
+
+
+@pytest.mark.parametrize("splits", [1, 20])
+def test_the_test_table_is_sized_by_its_hits(spark, workspace, rules, splits):
+    source = messages(spark, *(message(text) for text in "ax" * 1_500)).repartition(splits)
+    labelling.label_for_checking(source, rules, workspace.table("test"), rows_per_file=500)
+    files = rows(spark.table(workspace.table("test")), "_metadata.file_name")
+    assert list(files.values()) == pytest.approx([500] * 3, abs=20)
+
+
+def test_the_search_for_gaps_opens_only_the_days_asked_about(spark, target):
+    target.append(frame(spark, "master_hits", [hit("p", day) for day in DAYS]))
+    stored, one_day = spark.table(target.name), days_between(spark, date(2021, 11, 2), date(2021, 11, 3))
+    status = day_status(one_day, stored, stored)
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*>= 2021-11-02", plan_of(status))) == 2
+    assert [DAYS[1] in file for file in status.inputFiles()] == [True]

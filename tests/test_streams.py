@@ -3,17 +3,19 @@
 import os
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
 
+from rulesieve.plans.maintenance import compact, file_layout
 from rulesieve.queries import inputs, streams
+from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sinks.partitioned import result_table, with_blank_partitions
 from rulesieve.sources.tables import PARTITION_COLUMNS, TABLE_COLUMNS
 from rulesieve.streaming import aggregates, feeds, freshness
 from rulesieve.streaming.runs import Run, arriving
-from tests.helpers import frame, hit, message, records, rows, rule, rule_set, stated_by_sql
+from tests.helpers import frame, hit, message, plan_of, records, rows, rule, rule_set, stated_by_sql
 from tests.odd_tables import write_like
 
 
@@ -53,12 +55,28 @@ def shuffled_halves(data_dir, table):
         (streams.stream_label_once, feeds.label_once),
         (streams.stream_hourly_label_counts, aggregates.count_hourly),
         (streams.stream_mobile_profiles, aggregates.profile_phones),
-        (streams.stream_hit_bursts, partial(aggregates.detect_bursts, label="otp", max_gap_seconds=1_800)),
     ],
 )
 def test_message_streams_resume(spark, run_in_increments, odd_dir, query, job):
     job = partial(job, rules=inputs.rules(spark, odd_dir))
-    assert rows(run_in_increments(job, shuffled_halves(odd_dir, "sms_messages"))) == stated_by_sql(query, odd_dir)[1]
+    stored = rows(run_in_increments(job, shuffled_halves(odd_dir, "sms_messages")))
+    assert stored == stated_by_sql(query, odd_dir)[1] != Counter()
+
+
+def test_bursts_resume_also_across_midnight(spark, run_in_increments):
+    dice = random.Random(3)
+    minutes = {-10, 10, *dice.choices(range(-400, 2_000), k=120)}
+    times = sorted(datetime(2021, 11, 12) + timedelta(minutes=minute) for minute in minutes)
+    runs = [[times[0]]]
+    for time in times[1:]:
+        runs += [[]] * (time - runs[-1][-1] > timedelta(minutes=30))
+        runs[-1].append(time)
+    assert any(run[0].day != run[-1].day for run in runs)
+
+    made = [message("a", event_time=str(time)) for time in dice.sample(times, len(times))]
+    job = partial(aggregates.detect_bursts, rules=rule_set(spark, rule("a", "a")), label="a", max_gap_seconds=1_800)
+    stored = run_in_increments(job, [made[:50], made[40:90], made[90:]])
+    assert rows(stored) == Counter(("p", str(run[0]), str(run[-1]), len(run)) for run in runs if len(run) > 1)
 
 
 def test_the_cohort_feed_resumes(spark, run_in_increments, odd_dir):
@@ -94,7 +112,48 @@ def test_one_run_works_off_a_backlog_of_repeated_files(spark, workspace, small_d
     assert rows(spark.table(table)) == Counter([("p", "2021-11-11 10:00:00", "2021-11-11 10:03:00", 4)])
 
 
-def test_a_stream_will_not_hide_the_rows_of_batch_jobs(spark, workspace, run_in_increments):
-    result_table(spark, workspace.table("result")).append(frame(spark, "master_hits", [hit("p")]))
-    with pytest.raises(ValueError, match="batch jobs"):
-        run_in_increments(partial(feeds.label_continuously, rules=rule_set(spark, rule("a", "a"))), [[message("a")]])
+def test_a_stream_shares_its_table_with_batch_jobs_and_compaction(spark, workspace, run_in_increments):
+    table = result_table(spark, workspace.table("result"))
+    table.append(frame(spark, "master_hits", [hit("before")]))
+    run_in_increments(partial(feeds.label_continuously, rules=rule_set(spark, rule("a", "a"))), [[message("a")]] * 2)
+    table.overwrite_partitions(frame(spark, "master_hits", [hit("after", file_no="f2")]))
+    assert compact(table).count() == 1
+    assert rows(table.read(), "mobile_id") == {("before",): 1, ("p",): 2, ("after",): 1}
+    assert rows(file_layout(table), "file_count") == {(1,): 2}
+
+
+def test_a_fixed_cohort_is_not_derived_from_its_list_again(spark, odd_dir):
+    cohort = inputs.cohort(spark, odd_dir).fixed()
+    for used in (cohort.wanted_months, cohort.narrowed(frame(spark, "master_hits", [hit("p")]))):
+        assert "Aggregate" not in plan_of(used)
+        assert not any("cohort_members" in file for file in used.inputFiles())
+
+
+@pytest.mark.parametrize("source", ["sms_messages", "batch_log"])
+def test_twenty_increments_open_equally_little_history_and_a_late_row_counts(
+    spark, workspace, small_dir, tmp_path, monkeypatch, source
+):
+    moments = [datetime(2021, 11, day, 10, tzinfo=UTC) for day in range(1, 20)] + [datetime(2021, 11, 3, 10, 1, tzinfo=UTC)]
+    for number, moment in enumerate(moments):
+        entry = {"stage": "finished" if moment.minute else "landed", "logged_at": moment}
+        made = message("a", str(moment.date()), event_time=str(moment)[:19], **entry)
+        write_like(small_dir, source, [made], tmp_path / f"{number}.parquet")
+        os.utime(tmp_path / f"{number}.parquet", (0, 1e9 + number))
+    current, opened = KeyedTable.current, []
+
+    def watched(table, among):
+        found = current(table, among)
+        opened.append(sum("_base/" in file for file in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(KeyedTable, "current", watched)
+    stream = arriving(spark, str(tmp_path), TABLE_COLUMNS[source], files_per_increment=1)
+    table, run = workspace.table("result"), Run(workspace.path("progress"))
+    if source == "batch_log":
+        freshness.alert_on_overdue(stream, table, run).awaitTermination()
+        assert rows(spark.table(table), "the_date") == Counter((f"2021-11-{day:02}",) for day in range(1, 19) if day != 3)
+    else:
+        aggregates.detect_bursts(stream, rule_set(spark, rule("a", "a")), table, run, "a", 60).awaitTermination()
+        assert rows(spark.table(table)) == {("p", "2021-11-03 10:00:00", "2021-11-03 10:01:00", 2): 1}
+    assert len(opened) == 20
+    assert max(opened) <= 2

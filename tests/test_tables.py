@@ -1,4 +1,4 @@
-"""Partitioned and keyed tables: what a write changes, and what it leaves behind when it stops."""
+"""Partitioned and whole tables: what a write changes, and what it leaves behind when it stops."""
 
 from collections import Counter
 
@@ -6,15 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rulesieve.functions.literals import small_frame
+from rulesieve import storage
 from rulesieve.operators.bounds import LimitExceeded
 from rulesieve.plans.maintenance import compact, file_layout
 from rulesieve.sinks.catalog import clone_table, replace_table
-from rulesieve.sinks.keyed import KeyedTable
 from rulesieve.sinks.partitioned import PartitionedTable, result_table
 from rulesieve.sources import selections
-from rulesieve.storage import materialize, shared_folder, write_text
-from tests.helpers import data_files, frame, hit, rows
+from rulesieve.storage import exists, materialize, release, shared_folder, write_text
+from tests.helpers import data_files, frame, hit, plan_of, rows
 
 STORED = [hit("a", "2021-01-01", "f1"), hit("b", "2021-01-02", "f1"), hit("c", "2021-01-01", "f2")]
 
@@ -37,7 +36,7 @@ def table(spark, workspace):
 def test_overwriting_twice_touches_only_the_written_partitions(spark, table):
     others = {path: time for path, time in data_files(table).items() if "2021-01-02" not in path}
     for _ in range(2):
-        assert table.overwrite_partitions(hits(spark, [hit("x", "2021-01-02", "f1")] * 2)) == {("2021-01-02", "f1"): 2}
+        assert table.overwrite_partitions(hits(spark, [hit("x", "2021-01-02", "f1")] * 2)) == (1, 2)
     assert phones(table) == "acxx"
     assert others.items() < data_files(table).items()
 
@@ -88,11 +87,11 @@ def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, table):
     for _ in range(3):
         table.append(hits(spark, [hit(None), hit(""), *[hit("hot")] * 9, STORED[1]]))
     before = rows(table.read())
-    assert compact(table) == [("2021-01-02", "f1"), ("2021-11-11", "f1")]
+    assert rows(compact(table)) == Counter([("2021-01-02", "f1"), ("2021-11-11", "f1")])
     assert rows(table.read()) == before
     assert rows(file_layout(table), "row_count", "file_count") == Counter([(1, 1), (1, 1), (4, 1), (33, 4)])
     assert tidy.items() < data_files(table).items()
-    assert compact(table) == []
+    assert compact(table).isEmpty()
 
 
 def test_compaction_recovers_from_a_stop_while_files_are_swapped(spark, table, monkeypatch):
@@ -111,16 +110,65 @@ def test_compaction_recovers_from_a_stop_while_files_are_swapped(spark, table, m
     assert phones(table) == "aabc"
 
 
-def test_a_keyed_table_follows_a_dictionary_through_folds_and_replays(spark, workspace):
-    schema = "name string, amount int"
-    keyed = KeyedTable.create(spark, workspace.table("keyed"), schema, ["name"], max_versions=2)
-    expected = {}
-    for version, (upserts, deletes) in enumerate([({"a": 1, "b": 1}, ""), ({"c": 2}, "a"), ({}, "b"), ({"a": 4}, "")]):
-        keyed.merge(version, small_frame(spark, upserts.items(), schema), small_frame(spark, deletes, "name string"))
-        keyed.merge(version, small_frame(spark, [("replayed", 0)], schema))
-        expected = {name: amount for name, amount in (expected | upserts).items() if name not in deletes}
-        assert rows(keyed.read()) == Counter(expected.items())
-    assert keyed.changes.versions() == [2, 3]
+def test_more_partitions_than_one_statement_takes_are_replaced_read_and_compacted(spark, table):
+    many = [hit(phone, f"2021-02-0{day}", batch) for day, phone in enumerate("wxyz", 1) for batch in ("f1", "")]
+    assert table.replace_where(F.col("file_no") != "f2", hits(spark, many)) == (8, 8)
+    table.append(hits(spark, many))
+    assert compact(table).count() == 8
+    assert phones(table) == "cwwwwxxxxyyyyzzzz"
+    assert table.read_listed(hits(spark, many[:5])).count() == 10
+
+
+def test_a_scope_reaches_the_catalog_as_a_plain_range(table):
+    scoped = table.read(selections.dates_matching("02$"))
+    assert "the_date" in plan_of(scoped).split(">= 2021-01-02)")[0][-20:]
+    assert rows(scoped, "mobile_id") == {("b",): 1}
+
+
+def test_an_append_that_stops_between_files_is_completed_and_not_repeated(spark, table, monkeypatch):
+    move, calls = storage.move, iter([True, True, False])
+
+    def move_twice(*arguments):
+        if not next(calls):
+            raise InterruptedError
+        move(*arguments)
+
+    added = hits(spark, [hit("x", "2021-01-01", "f1"), hit("y", "2021-01-05", "a/b=%41"), hit("z", "2021-01-05", "")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", move_twice)
+        table.append_once(added, "first")
+    for _ in range(2):
+        table.append_once(added, "first")
+    assert rows(table.read()) == rows(hits(spark, STORED)) + rows(added)
+
+
+def test_a_table_behind_a_file_sink_log_is_refused(spark, table):
+    write_text(spark, f"{table.folder}/_spark_metadata/0", "v1")
+    with pytest.raises(RuntimeError, match="file sink"):
+        table.overwrite_partitions(hits(spark, STORED))
+
+
+def test_a_failed_replacement_keeps_the_old_rows_and_a_table_cannot_replace_itself(spark, workspace):
+    name = workspace.table("whole")
+    replace_table(spark.range(3), name)
+    with pytest.raises(PySparkException, match="lost"):
+        replace_table(spark.range(3).select(F.raise_error("lost").cast("bigint").alias("id")), name)
+    spark.sql(f"CREATE VIEW {name}_view AS SELECT * FROM {name} WHERE id > 0")
+    for source in (name.upper(), f"{name}_view"):
+        with pytest.raises(ValueError, match="read from it"):
+            replace_table(spark.table(source), name)
+    assert spark.table(name).count() == 3
+    assert replace_table(spark.range(5, numPartitions=5), name).count() == 5
+    assert len(spark.table(name).inputFiles()) == 1
+
+
+def test_only_intermediate_results_are_released(spark, workspace):
+    spark.range(3).write.parquet(workspace.path("input"))
+    given = spark.read.parquet(workspace.path("input"))
+    copy = materialize(given)
+    files = given.inputFiles()[0], copy.inputFiles()[0]
+    release(given, copy)
+    assert [exists(spark, file) for file in files] == [True, False]
 
 
 def test_intermediate_results_live_in_the_shared_folder(spark):
