@@ -15,6 +15,8 @@ from rulesieve.operators.components import connected_components
 from rulesieve.storage import materialize
 
 EDGES_PER_TASK = 500_000
+# Core rows of a cell are known to link with each other, and visitors meet each other in another cell.
+CORE, RESIDENT, VISITOR = range(3)
 
 
 class Forest:
@@ -35,18 +37,18 @@ class Forest:
 def tiles(entries: DataFrame, part_rows: int) -> DataFrame:
     """Deal the rows of each ``cell`` out to tiles of bounded size, so that every pair that matters meets once.
 
-    A pair matters if at least one of its rows is ``resident``. The residents and the other rows of a cell
-    are each hashed by ``node`` into parts of about ``part_rows``. A ``tile`` is a part of residents
-    together with itself or with a later part; ``second`` marks the rows of that later part.
+    A row's ``role`` says which pairs matter: all but those of two ``CORE`` rows or of two ``VISITOR`` rows.
+    The rows of each role are hashed by ``node`` into parts of about ``part_rows``. A ``tile`` is a part together
+    with itself or with a later part; ``second`` marks the rows of that later part.
     """
-    resident = F.col("resident")
-    counts = entries.groupBy("cell").agg(
-        F.ceil(F.count_if(resident) / part_rows).alias("own_parts"),
-        F.ceil(F.count_if(~resident) / part_rows).alias("other_parts"),
-    )
-    own, others, spread = F.col("own_parts"), F.col("other_parts"), F.xxhash64("node")
-    part = F.when(resident, F.pmod(spread, own)).otherwise(own + F.pmod(spread, others))
-    partners = F.sequence(F.lit(0), F.when(resident, own + others).otherwise(own) - 1)
+    role, roles = F.col("role"), {"cores": CORE, "residents": RESIDENT, "visitors": VISITOR}
+    parts = (F.ceil(F.count_if(role == number) / part_rows).alias(name) for name, number in roles.items())
+    counts = entries.groupBy("cell").agg(*parts)
+    cores, residents, visitors = map(F.col, roles)
+    part = F.array(F.lit(0), cores, cores + residents)[role] + F.pmod(F.xxhash64("node"), F.array(*roles)[role])
+    first = F.when(role == CORE, cores).otherwise(0)
+    last = cores + residents + F.when(role == VISITOR, 0).otherwise(visitors) - 1
+    partners = F.when(first <= last, F.sequence(first, last))
     dealt = attach(entries, materialize(counts), ["cell"]).select(
         "*", part.alias("part"), F.explode(partners).alias("partner")
     )

@@ -3,7 +3,8 @@
 On unit vectors, a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``, the radius. Each
 vector resides in the cell of its nearest pivot. By the triangle inequality it can have a partner in another
 cell only if that cell's pivot is at most two radii further away, and only then does it visit that cell.
-Cells are joined independently, and report counts and spanning forests, never the pairs.
+Cells are joined independently, and report counts and spanning forests, never the pairs. The vectors within
+half a radius of a pivot, its core, all link with each other, so a crowd of near copies is only counted.
 
 No link is missed. How much is pruned depends on the data: vectors that fill many dimensions evenly lie
 near every boundary, and then most pairs are compared, as by any exact method.
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from rulesieve.llm.batches import bounds_of
 from rulesieve.llm.frames import attach, uniform
-from rulesieve.llm.linking import Forest, tiles, with_component_ids
+from rulesieve.llm.linking import CORE, RESIDENT, VISITOR, Forest, tiles, with_component_ids
 from rulesieve.storage import materialize
 
-MAX_PIVOTS = 4_096
+MIN_PIVOTS, MAX_PIVOTS = 8, 4_096
 
-_CANDIDATES_PER_PIVOT = 4
+_SAMPLED_PER_PIVOT = 16
 _BLOCK_ROWS = 512
 # Distances from dot products lose half their digits near zero, so all pruning leaves this much room.
 _SLACK = 1e-6
@@ -35,7 +36,7 @@ _DOUBT = 1e-12
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.95, cell_rows: int = 4_096, part_rows: int = 4_096, seed: int = 0
+    embeddings: DataFrame, min_cosine: float = 0.95, cell_rows: int = 8_192, part_rows: int = 12_288, seed: int = 0
 ) -> DataFrame:
     """Per row: ``vec_id``, its direct ``n_links``, the smallest id it reaches as ``component_id``, and ``kept``.
 
@@ -44,8 +45,8 @@ def near_duplicate_vectors(
     rows are vectors of their own. A row without an id links, but names no component and is not kept.
     Other columns are ignored.
 
-    There is a pivot for every ``cell_rows`` distinct vectors, up to ``MAX_PIVOTS``, chosen from a sample four
-    times as large. Cells are split into parts of ``part_rows``. None of this changes the result.
+    There is a pivot for every ``cell_rows`` distinct vectors, between ``MIN_PIVOTS`` and ``MAX_PIVOTS``, chosen
+    from a sample 16 times as large. Cells are split into parts of ``part_rows``. None of this changes the result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -58,7 +59,7 @@ def near_duplicate_vectors(
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "embedding")
     summary = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(summary.withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_join_cells(nodes, min_cosine, _pivots(nodes, cell_rows, seed), part_rows))
+    found = materialize(_join_cells(nodes, min_cosine, cell_rows, part_rows, seed))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     labelled = with_component_ids(nodes.drop("embedding"), found.select("node", "root")).where("linked OR copies > 1")
@@ -73,54 +74,59 @@ def near_duplicate_vectors(
     )
 
 
-def _pivots(nodes: DataFrame, cell_rows: int, seed: int) -> dict[int, np.ndarray]:
-    """Unit pivots for each length of vector, picked farthest first so that a tight cluster gets only one."""
+def _pivots(nodes: DataFrame, radius: float, cell_rows: int, seed: int) -> dict[int, np.ndarray]:
+    """Unit pivots for each length of vector. Each is the mean of a sampled vector's neighbours, which get no other."""
     count = max(nodes.count(), 1)
-    wanted = _CANDIDATES_PER_PIVOT * min(math.ceil(count / cell_rows), MAX_PIVOTS)
+    wanted = _SAMPLED_PER_PIVOT * min(max(math.ceil(count / cell_rows), MIN_PIVOTS), MAX_PIVOTS)
     turn = uniform(seed, "digest")
     drawn = nodes.where(turn < 2 * wanted / count).orderBy(turn).limit(wanted)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     pivots = {}
     for _, candidates in _by_length(sample, len(sample)):
-        chosen, nearness = [0], candidates @ candidates[0]
-        while len(chosen) * _CANDIDATES_PER_PIVOT < len(candidates):
-            chosen.append(int(nearness.argmin()))
-            nearness = np.maximum(nearness, candidates @ candidates[chosen[-1]])
-        pivots[candidates.shape[1]] = candidates[chosen]
+        chosen, uncovered = [], np.ones(len(candidates), bool)
+        while uncovered.any() and len(chosen) * _SAMPLED_PER_PIVOT < len(candidates):
+            neighbours = _distance(candidates @ candidates[uncovered.argmax()]) <= min(radius, 1)
+            chosen.append(candidates[neighbours].sum(axis=0))
+            uncovered &= ~neighbours
+        pivots[candidates.shape[1]] = chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
     return pivots
 
 
-def _join_cells(nodes: DataFrame, min_cosine: float, pivots: dict[int, np.ndarray], part_rows: int) -> DataFrame:
-    """For each tile and each ``node`` with links there: the rows that it links with, and its ``root``."""
-    shared_pivots, radius = nodes.sparkSession.sparkContext.broadcast(pivots), _distance(min_cosine) + _SLACK
+def _join_cells(nodes: DataFrame, min_cosine: float, cell_rows: int, part_rows: int, seed: int) -> DataFrame:
+    """For each core or tile, and each ``node`` with links there: the rows that it links with, and its ``root``."""
+    radius = _distance(min_cosine) + _SLACK
+    shared_pivots = nodes.sparkSession.sparkContext.broadcast(_pivots(nodes, radius, cell_rows, seed))
 
     def pivots_of(length: int) -> np.ndarray:
         return shared_pivots.value.get(length, np.eye(1, length))
 
     def cells(vectors: pa.Array) -> pa.Array:
-        owners, numbers = [], []
+        found = []
         for places, units in _by_length(vectors, _BLOCK_ROWS):
-            within, visited = cells_of(units, pivots_of(units.shape[1]), radius)
-            owners.append(places[within])
-            numbers.append(visited)
-        owners = np.concatenate(owners)
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners)), np.concatenate(numbers)[owners.argsort(stable=True)])
+            within, numbers, roles = cells_of(units, pivots_of(units.shape[1]), radius)
+            found.append(np.array([places[within], numbers, roles], np.int32))
+        owners, *fields = np.concatenate(found, axis=1)
+        listed = pa.StructArray.from_arrays(fields, ["pivot", "role"]).take(owners.argsort(stable=True))
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners)), listed)
 
     def join(tile: pa.Table) -> pa.Table:
         key = tile["tile"][0].as_py()
         pivot = pivots_of(key["cell"]["length"])[key["cell"]["pivot"]]
         return _join_tile(tile, key["low"] == key["high"], pivot, min_cosine, radius)
 
-    listed = F.posexplode(F.arrow_udf(cells, "array<bigint>")("embedding")).alias("place", "pivot")
-    cell = F.struct(F.size("embedding").alias("length"), "pivot").alias("cell")
-    carried = ("node", "copies", "embedding")
-    entries = nodes.select(*carried, listed).select(*carried, cell, (F.col("place") == 0).alias("resident"))
+    carried, listed = ("node", "copies", "embedding"), F.arrow_udf(cells, "array<struct<pivot: int, role: int>>")
+    placed = materialize(nodes.select(*carried, F.size("embedding").alias("length"), listed("embedding").alias("cells")))
+    entries = placed.select("*", F.inline("cells")).select(*carried, F.struct("length", "pivot").alias("cell"), "role")
     dealt = tiles(entries, part_rows).select("tile", "second", *carried)
-    return dealt.groupBy("tile").applyInArrow(join, "node bigint, partners bigint, root bigint")
+    compared = dealt.groupBy("tile").applyInArrow(join, "node bigint, partners bigint, root bigint")
 
+    members = entries.where(F.col("role") == CORE).drop("embedding")
+    cores = materialize(members.groupBy("cell").agg(F.sum("copies").alias("rows"), F.min("node").alias("root")))
+    return compared.union(attach(members, cores, ["cell"]).select("node", F.col("rows") - F.col("copies"), "root"))
 
-def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector and a pivot: first every vector's own cell, then the cells that vectors visit."""
+
+def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
+    """Three rows: the number of a vector, that of a pivot whose cell it is in, and its role there."""
     distances = _distance(units @ pivots.T)
     homes, nearest = distances.argmin(axis=1), distances.min(axis=1)
     vectors, others = np.nonzero(distances <= nearest[:, None] + 2 * radius)
@@ -129,7 +135,8 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.n
     # In Euclidean space the distance to the plane halfway between two pivots sharpens the bound.
     apart = _distance(pivots[homes] @ pivots.T)[vectors, others] + _SLACK
     visits = sends & (distances[vectors, others] ** 2 - nearest[vectors] ** 2 <= 2 * radius * apart)
-    return np.concatenate([np.arange(len(units)), vectors[visits]]), np.concatenate([homes, others[visits]])
+    at_home = [np.arange(len(units)), homes, np.where(nearest < radius / 2 - _SLACK, CORE, RESIDENT)]
+    return np.concatenate([at_home, [vectors[visits], others[visits], np.full(visits.sum(), VISITOR)]], axis=1)
 
 
 def _join_tile(tile: pa.Table, with_itself: bool, pivot: np.ndarray, min_cosine: float, radius: float) -> pa.Table:

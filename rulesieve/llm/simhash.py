@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.llm.batches import ranges, spans
 from rulesieve.llm.frames import attach, unwrapped, words, wrapped
-from rulesieve.llm.linking import Forest, tiles, with_component_ids
+from rulesieve.llm.linking import RESIDENT, Forest, tiles, with_component_ids
 from rulesieve.operators.distribution import fill_cores, shuffle_tasks
 from rulesieve.storage import materialize
 
@@ -107,7 +107,7 @@ def _links(nodes: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
     cells = max(math.ceil(2 * count / part_rows), shuffle_tasks(nodes.sparkSession))
     entries = nodes.select("node", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
     bucket = F.pmod(F.xxhash64(F.col("node").bitwiseAND(F.col("mask"))), F.lit(cells))
-    entries = entries.withColumns({"cell": F.struct("mask", bucket.alias("bucket")), "resident": F.lit(True)})
+    entries = entries.withColumns({"cell": F.struct("mask", bucket.alias("bucket")), "role": F.lit(RESIDENT)})
 
     def search(tile: pa.Table) -> pa.Table:
         found = tile["node"].to_numpy()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rulesieve.functions.literals import small_frame
-from rulesieve.llm import queries, range_join
+from rulesieve.llm import linking, queries, range_join
 from tests.helpers import records, rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -41,11 +41,21 @@ def test_a_tile_of_several_blocks(spark):
     assert rows(result) == all_pairs(vectors, 0.998)
 
 
+def test_a_third_of_the_rows_as_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    generator, dealt = np.random.default_rng(0), []
+    crowd = 1 + generator.normal(size=(700, 64)) * np.where(np.arange(700) < 640, 0.08, 0.25)[:, None]
+    vectors = generator.permutation([*crowd, *generator.normal(size=(1_400, 64))]).tolist()
+    monkeypatch.setattr(range_join, "tiles", lambda entries, size: dealt.append(entries) or linking.tiles(entries, size))
+    result = range_join.near_duplicate_vectors(embeddings(spark, enumerate(vectors)), part_rows=200)
+    assert rows(result) == all_pairs(vectors, 0.95)
+    assert rows(dealt[0], "role")[linking.CORE,] >= 640
+
+
 def test_clustered_vectors_visit_few_cells():
     generator = np.random.default_rng(0)
     pivots = np.linalg.qr(generator.normal(size=(64, 64)))[0]
     units = pivots.repeat(20, axis=0) + generator.normal(size=(1_280, 64)) * 0.04
-    owners, _ = range_join.cells_of(units / np.linalg.norm(units, axis=1, keepdims=True), pivots, math.sqrt(0.1))
+    owners, *_ = range_join.cells_of(units / np.linalg.norm(units, axis=1, keepdims=True), pivots, math.sqrt(0.1))
     assert len(owners) < 1.1 * len(units)
 
 
