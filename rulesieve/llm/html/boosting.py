@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 _BINS = 32
-_RIDGE = 2.0
-_ROW_SHARE, _FEATURE_SHARE = 0.15, 0.4
+_RIDGE = 20.0
+_ROW_SHARE, _FEATURE_SHARE = 0.12, 0.6
 
 
 class BoostedTrees(NamedTuple):

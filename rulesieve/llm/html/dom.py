@@ -45,6 +45,10 @@ CHROME_MARKS &= ~CONTENT_MARKS
 
 _TAG_MARKS = {tag: MARKS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _WORD_MARKS = {word: MARKS[kind] for kind, words in ATTRIBUTE_WORDS.items() for word in words.split()}
+# Words that suggest nothing, but are often glued to those that do, as in "cookiebar".
+_NEUTRAL_WORDS = "area bar block box container left link list page right site slot top user wrap"
+_WORD_MARKS |= dict.fromkeys(_NEUTRAL_WORDS.split(), 0)
+_LONGEST_WORD = max(map(len, _WORD_MARKS))
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -91,7 +95,7 @@ class Node:
 def parse(html: str | None) -> list[Node]:
     """The nodes of a whole page, root first. Blocks without visible text are left out."""
     builder = _TreeBuilder()
-    builder.feed((html or "").removeprefix("﻿"))
+    builder.feed((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     return builder.finish()
 
 
@@ -201,7 +205,16 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
     for name, value in attributes:
         if name in _NAMING_ATTRIBUTES:
             for word in _NAME_WORD.findall(value or ""):
-                marks |= _WORD_MARKS.get(word.lower(), 0)
+                marks |= _marks_of(word.lower())
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True
     return marks, hidden
+
+
+def _marks_of(word: str) -> int:
+    if word in _WORD_MARKS:
+        return _WORD_MARKS[word]
+    for cut in range(2, min(len(word), _LONGEST_WORD + 1)):
+        if word[:cut] in _WORD_MARKS and word[cut:] in _WORD_MARKS:
+            return _WORD_MARKS[word[:cut]] | _WORD_MARKS[word[cut:]]
+    return 0

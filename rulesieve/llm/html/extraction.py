@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import cycle, islice, pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,18 @@ from pyspark.sql import functions as F
 from rulesieve.llm.batches import bounds_of, text_spans
 from rulesieve.llm.frames import uniform, unwrapped, wrapped
 from rulesieve.llm.html.boosting import BoostedTrees, fit_trees
-from rulesieve.llm.html.dom import Node, parse
+from rulesieve.llm.html.dom import CHROME_MARKS, MARKS, Node, parse
 from rulesieve.llm.html.features import node_features
 from rulesieve.llm.html.layouts import Typesetter
 
-_WORDS_PER_SAMPLED_PAGE = 500
-_LONGEST_SAMPLED_WORD = 30
+# With the number of sampled pages, this bounds what fitting holds. Extraction takes pages of any size.
+MAX_SAMPLED_PAGE_BYTES = 256 * 1024
+
+_LONGEST_TYPESET_WORD = 30
 
 
 def fit_extractor(
-    examples: Iterable[tuple[str, str]], trees: int = 100, depth: int = 5, rate: float = 0.25, seed: int = 0
+    examples: Iterable[tuple[str, str]], trees: int = 150, depth: int = 5, rate: float = 0.25, seed: int = 0
 ) -> BoostedTrees:
     """Learn from pairs of a page's HTML and its main text, which has one block on each line."""
     pages, labels = [], []
@@ -42,26 +46,28 @@ def fit_extractor(
     return fit_trees(node_features(pages), np.array(labels), trees, depth, rate, seed)
 
 
-def labelled_examples(pages: DataFrame, max_pages: int = 1_000, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_examples(pages: DataFrame, max_pages: int = 500, seed: int = 0) -> list[tuple[str, str]]:
     """A sample of at most ``max_pages`` of the rows that have both ``html`` and its known main ``text``."""
-    return [tuple(row) for row in _sample(pages.select("html", "text").dropna(), max_pages, seed).collect()]
-
+    return _sample(pages.select("html", "text").dropna(), max_pages, seed)
 
-def typeset_examples(pages: DataFrame, max_pages: int = 1_000, seed: int = 0) -> Iterator[tuple[str, str]]:
-    """``max_pages`` examples for a crawl without labels: the words of a sample of its pages, in generated layouts."""
 
-    def some_words(htmls: pa.Array) -> pa.Array:
-        chosen = []
-        for page in htmls:
-            words = [word for node in parse(page.as_py()) for word in node.text.split()]
-            spread = words[:: len(words) // _WORDS_PER_SAMPLED_PAGE + 1]
-            chosen.append(" ".join(word for word in spread if len(word) <= _LONGEST_SAMPLED_WORD))
-        return pa.array(chosen, pa.string())
+def self_labelled_examples(
+    pages: DataFrame, max_pages: int = 200, layouts: int = 1_500, seed: int = 0
+) -> Iterator[tuple[str, str]]:
+    """Examples for a crawl without labels, from a sample of at most ``max_pages`` of its pages.
 
-    sampled = _sample(pages.select("html"), max_pages, seed).select(F.arrow_udf(some_words, "string")("html"))
-    vocabularies = sorted(words for (words,) in sampled.collect() if words) or ["word"]
-    for number, words in enumerate(islice(cycle(vocabularies), max_pages)):
-        yield Typesetter(words.split(), seed * max_pages + number).page()
+    A sampled page that marks its article beyond doubt is an example as it is. The words of all of them are also
+    typeset in ``layouts`` generated pages, which teach the trees what articles look like without such marks.
+    """
+    vocabularies = []
+    for (page,) in _sample(pages.select("html"), max_pages, seed):
+        nodes = parse(page)
+        if article := _marked_article(nodes):
+            yield page, article
+        if words := [word for node in nodes for word in node.text.split() if len(word) <= _LONGEST_TYPESET_WORD]:
+            vocabularies.append(words)
+    for number, words in enumerate(islice(cycle(vocabularies or [["word"]]), layouts)):
+        yield Typesetter(words, seed * layouts + number).page()
 
 
 def extract(pages: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -108,6 +114,16 @@ def decode(nodes: Sequence[Node], log_odds: Sequence[float]) -> list[bool]:
     return kept
 
 
-def _sample(pages: DataFrame, most: int, seed: int) -> DataFrame:
+def _marked_article(nodes: Sequence[Node]) -> str | None:
+    """The text of a page's only ``<article>``, if that holds a title and nothing that is marked as chrome."""
+    articles = [number for number, node in enumerate(nodes) if node.marks & MARKS["article"]]
+    inside = nodes[articles[0] : nodes[articles[0]].end] if len(articles) == 1 else []
+    marks = reduce(or_, (node.marks for node in inside), 0)
+    is_plain = marks & MARKS["title"] and not marks & CHROME_MARKS
+    return "\n".join(node.text for node in inside if node.text) if is_plain else None
+
+
+def _sample(pages: DataFrame, most: int, seed: int) -> list[tuple]:
     turn = uniform(seed, "html")
-    return pages.where(turn < most / max(pages.count(), 1)).distinct().orderBy(turn).limit(most)
+    drawn = pages.where((turn < most / max(pages.count(), 1)) & (F.octet_length("html") <= MAX_SAMPLED_PAGE_BYTES))
+    return [tuple(row) for row in drawn.distinct().orderBy(turn).limit(most).collect()]

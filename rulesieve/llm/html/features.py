@@ -34,8 +34,8 @@ def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
     chars, link_chars, tags, controls, runs, titles = map(subtree, (own_chars, *own_counts, is_text, is_title))
     share, link_density, run_length = _ratio(chars, chars[root]), _ratio(link_chars, chars), _ratio(chars, runs)
     in_paragraphs = _ratio(subtree(own_chars * (marks[parent] & MARKS["paragraph"] > 0)), chars)
-    # Chrome marks on an element that holds the title and much of the text describe the page, not that element.
-    in_chrome = (chrome != root) & ((titles[chrome] == 0) | (share[chrome] < 0.3))
+    # Chrome marks on an element that holds all the text, or the title and much of it, describe the page instead.
+    in_chrome = share[chrome] < np.where(titles[chrome] > 0, 0.3, 1.0)
     plain_chars = (own_chars - own_counts[0]) * ~in_chrome
     plain_share = _ratio(subtree(plain_chars), subtree(plain_chars)[root])
 
@@ -47,6 +47,13 @@ def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
     while not np.array_equal(higher := branch[branch], branch):
         branch = higher
 
+    # The home of a title, or of plain text, is the nearest element around it that is marked as content.
+    homes = []
+    for dweller in (is_title, plain_chars > 0):
+        is_home = (np.bincount(content[dweller], minlength=len(nodes)) > 0) & (each != root)
+        homes_around = np.cumsum(is_home) - np.cumsum(np.bincount(end[is_home], minlength=len(nodes) + 1))[:-1]
+        homes += [homes_around, (subtree(is_home)[root] > 0) & (homes_around + subtree(is_home) == 0)]
+
     density = [chars, share, plain_share, link_density, _ratio(chars, tags + 1), run_length, runs, in_paragraphs]
     place = [
         is_text,
@@ -62,6 +69,7 @@ def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
         subtree(marks & MARKS["article"] > 0)[root],
         subtree(marks & CONTENT_MARKS > 0)[root],
         in_chrome,
+        *homes,
     ]
     surroundings = [
         values[around]

@@ -21,6 +21,7 @@ _SEMANTIC_TAGS = {
     "signup": ("form",),
     "teasers": ("aside", "nav", "footer"),
 }
+_PARAGRAPH_FORMS = {"<p>{}</p>": 6, "<div>{}</div>": 2, "<p>{}": 1, "<div><p>{}</p></div>": 1, "{}<br>": 1}
 _STYLES = ("semantic", "semantic", "named", "named", "opaque")
 
 
@@ -30,8 +31,9 @@ class Typesetter:
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self._words, self._random = words, random.Random(seed)
         self._style = self._random.choice(_STYLES)
+        self._inconsistency = self._random.choice((0.0, 0.1, 0.4))
         self._clutter = self._random.choice((0.4, 1.0, 1.5))
-        self._paragraph_words = self._random.choice((8, 30, 70, 150))
+        self._paragraph_words = self._random.choice((4, 12, 30, 70, 150))
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -41,31 +43,45 @@ class Typesetter:
         article = self._article()
         after = self._some({self._teasers: 0.25, self._advert: 0.15, self._comments: 0.45, self._signup: 0.15}, True)
         columns = [left, self._wrapped(lead + article + after, 0.35), self._some({self._sidebar: 0.4})]
-        if self._chance(0.1):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        else:
-            middle = self._wrapped("".join(columns), 0.35)
         below = self._some({self._advert: 0.15, self._signup: 0.15, self._colophon: 1.5, self._notice: 0.2})
-        return f"<html><body>{self._wrapped(above + middle + below, 0.25)}</body></html>", "\n".join(self._main)
+        if self._chance(0.3 if self._style == "opaque" else 0.05):
+            body = self._grid(above, columns, below)
+        else:
+            body = above + self._wrapped("".join(columns), 0.35) + self._some({self._menu: 0.2}) + below
+        return f"<html><body>{self._wrapped(body, 0.3)}</body></html>", "\n".join(self._main)
+
+    def _grid(self, above: str, columns: list[str], below: str) -> str:
+        """A layout table, whose cells may hold chrome as bare text."""
+
+        def cell(chrome: str) -> str:
+            return f"<td>{self._prose(20) if self._chance(0.4) else chrome}</td>"
+
+        middle = f"<tr>{cell(columns[0])}<td>{columns[1]}</td>{cell(columns[2])}</tr>"
+        if self._chance(0.4):
+            return f"{above}<table>{middle}</table>{below}"
+        return f"<table><tr>{cell(above)}</tr>{middle}<tr>{cell(below)}</tr></table>"
 
     def _article(self) -> str:
-        tag = "h1" if self._chance(0.9) else "h2"
+        tag = "h1" if self._chance(0.8) else "h2"
         title = f"<{tag}>{self._kept(14)}</{tag}>" if self._chance(0.88) else ""
         if title and self._chance(0.2):
             title = self._box("masthead", title)
-        form = self._random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"])
+        (form,) = self._random.choices(list(_PARAGRAPH_FORMS), _PARAGRAPH_FORMS.values())
         rich, interrupted, sectioned = self._chance(0.5), self._chance(0.5), self._chance(0.2)
         sections = []
         for _ in range(self._random.randint(2, 4) if sectioned else 1):
             parts = []
             for _ in range(self._count(6 if sectioned else 24)):
-                parts.append(form.format(self._kept(self._paragraph_words, inline=rich)))
+                most_words = 600 if self._chance(0.06) else self._random.choice((10, *[self._paragraph_words] * 4))
+                parts.append(form.format(self._kept(most_words, inline=rich)))
                 parts.append(self._insert() if rich and self._chance(0.25) else "")
                 breaks = {self._advert: 0.1, self._teasers: 0.04, self._signup: 0.02, self._notice: 0.02}
                 parts.append(self._some(breaks | {self._sidebar: 0.01}) if interrupted else "")
-            sections.append(self._wrapped("".join(parts), 1.0 if sectioned else 0.3))
+            sections.append(self._wrapped("".join(parts), 1.0 if sectioned else 0.3, around_all=False))
             sections.append(self._some({self._advert: 0.3}) if sectioned else "")
         body = "".join(sections) + self._some({self._teasers: 0.15, self._colophon: 0.05, self._comments: 0.12})
+        if self._chance(0.1):
+            return title + body
         return title + self._box("content", body) if self._chance(0.1) else self._box("content", title + body)
 
     def _insert(self) -> str:
@@ -86,7 +102,7 @@ class Typesetter:
         return outer.format("".join(inner.format(self._kept(most_words)) for _ in range(self._count(most_items))))
 
     def _menu(self) -> str:
-        return self._box("menu", self._links(2))
+        return self._links(2) + "<hr>" if self._chance(0.2) else self._box("menu", self._links(2))
 
     def _masthead(self) -> str:
         name = self._random.choice(["<a href=/>{}</a>", "<div>{}</div>", "<h1><a href=/>{}</a></h1>", "<h1>{}</h1>"])
@@ -98,7 +114,7 @@ class Typesetter:
 
     def _sidebar(self) -> str:
         parts = {self._blurb: 0.6, self._teasers: 0.6, self._advert: 0.3, self._signup: 0.15}
-        return self._box("sidebar", self._heading() + (self._some(parts, shuffle=True) or self._links(6)))
+        return self._box("sidebar", self._heading() + (self._some(parts, shuffle=True) or self._blurb()))
 
     def _notice(self) -> str:
         answer = self._random.choice(["", "<button>{}</button>", "<a href=/>{}</a>"])
@@ -122,7 +138,7 @@ class Typesetter:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article"])
-        name = "" if self._style == "opaque" or self._chance(0.3) else f' class="{self._name("comments")}"'
+        name = "" if self._style == "opaque" or self._chance(0.5) else f' class="{self._name("comments")}"'
         author = self._random.choice(["", "<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", "<p><a href=/>{}</a></p>"])
         said = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", '<div class="text"><p>{}</p></div>'])
         length = self._random.choice((20, 60, 150))
@@ -134,20 +150,20 @@ class Typesetter:
 
     def _box(self, role: str, inside: str) -> str:
         """An element that plays ``role``, and says so by its tag, by its class, or not at all."""
-        style = self._random.choice(_STYLES) if self._chance(0.1) else self._style
+        style = self._random.choice(sorted(set(_STYLES))) if self._chance(self._inconsistency) else self._style
         tag = self._random.choice(["div", "div", "div", "section"])
         if style == "semantic" and role in _SEMANTIC_TAGS:
             tag, style = self._random.choice(_SEMANTIC_TAGS[role]), "named" if self._chance(0.3) else "opaque"
         name = "" if style == "opaque" else self._name(role) + f"-{self._name('content')}" * self._chance(0.1)
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
-    def _wrapped(self, inside: str, chance: float) -> str:
-        """Elements around main text. Their names may speak of anything that the page has, as in ``with-sidebar``."""
+    def _wrapped(self, inside: str, chance: float, around_all: bool = True) -> str:
+        """Elements around main text. Those around all of it may be named for anything, as in ``with-sidebar``."""
         while self._chance(chance):
             name = self._random.choice(["", "", self._name("content")]) if self._style != "opaque" else ""
-            if "<h1>" in inside and self._chance(0.15):
+            if around_all and self._chance(0.15):
                 name = f"with-{self._name(self._random.choice(list(ATTRIBUTE_WORDS)))}"
-            tag = self._random.choices(["div", "section", "main", "form"], [20, 4, 5, "<h1>" in inside])[0]
+            tag = self._random.choices(["div", "section", "main", "form"], [20, 4, 5, 2 * around_all])[0]
             inside, chance = f'<{tag} class="{name}">{inside}</{tag}>', min(chance, 0.3)
         return inside
 
@@ -156,7 +172,8 @@ class Typesetter:
         return "".join(self._random.sample(made, len(made)) if shuffle else made)
 
     def _links(self, most_words: int) -> str:
-        outer, inner = self._random.choice([("<ul>{}</ul>", "<li>{}</li>")] * 3 + [("{}", "{} | "), ("<p>{}</p>", "{} ")])
+        forms = [("<ul>{}</ul>", "<li>{}</li>")] * 3 + [("{}", "{} | "), ("<p>{}</p>", "{} ")]
+        outer, inner = self._random.choice(forms)
         links = (f"<a href=/>{self._prose(most_words)}</a>" for _ in range(1 + self._count(7)))
         return outer.format("".join(map(inner.format, links)))
 

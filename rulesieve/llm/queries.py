@@ -104,7 +104,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without the menus, adverts, comments and other chrome around it."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
-    model = extraction.fit_extractor(extraction.typeset_examples(pages))
+    model = extraction.fit_extractor(extraction.self_labelled_examples(pages))
     return extraction.extract(fill_cores(pages), model).drop("html")
 
 

@@ -35,20 +35,22 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class=post><h1>{TITLE}</h1><div class="entry-content">{STORY}</div></div>
         <div class=sidebar><p>{line(35, 70)}</p>{LINKS}</div><div class=comments>{REPLIES}</div></div>
         <div id=footer>{line(36)}</div>""",
-    "chrome inside the article": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class=ad>{line(37)}</div><p>{SECOND}</p>
+    "chrome inside": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class=ad>{line(37)}</div><p>{SECOND}</p>
         <form><p>{line(38, 12)}</p><input name=mail></form><p>{THIRD}</p><div class=share>{LINKS}</div>
         <section class=comments>{REPLIES}</section></article>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{FIRST}<br>{SECOND}<br><br>{THIRD}</table>
         <div class=copyright>{line(39, 9)}</div>""",
     "nameless": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3><h1>{TITLE}</h1>{STORY}</div>
         <div class=x4><h3>{line(40, 2)}</h3>{LINKS}</div></div><div class=x5>{line(41, 12)}</div>""",
+    "all in a form": f"""<form><div class=topnav>{LINKS}</div><div id=maincontent><h2>{TITLE}</h2>{STORY}</div>
+        <div class=commentlist><p>{line(42, 90)}</p></div></form>""",
     "bare": f"<h1>{TITLE}</h1>{STORY}",
 }
 
 
 @pytest.fixture(scope="module")
 def model(spark, small_dir):
-    return extraction.fit_extractor(extraction.typeset_examples(queries.read(spark, small_dir, "pages")))
+    return extraction.fit_extractor(extraction.self_labelled_examples(queries.read(spark, small_dir, "pages")))
 
 
 @pytest.mark.parametrize(
@@ -115,7 +117,8 @@ def test_odd_rows_and_clashing_columns(spark, model, as_if_large):
     long = "<nav>menu</nav><article>" + "".join(f"<p>{block}</p>" for block in blocks)
     short = (5, "u", "<article><p>😀 ok</p></article>")
     listed = [(1, "u", None), (2, None, ""), (None, "u", "<html><script>x</script>"), (4, "u", long), short, short]
-    extracted = extraction.extract(with_clashing_columns(small_frame(spark, listed, PAGE_SCHEMA), "text"), model).collect()
+    pages = with_clashing_columns(small_frame(spark, listed, PAGE_SCHEMA), "text")
+    extracted = extraction.extract(pages, model).collect()
     assert [row.text for row in extracted] == ["", "", "", "\n".join(blocks), "😀 ok", "😀 ok"]
     assert extracted[-1].n_chars == 4
     assert kept_its_extras(extracted)
@@ -128,5 +131,5 @@ def test_a_page_of_only_chrome_has_no_main_text(model):
 
 def test_an_empty_table(spark):
     empty = small_frame(spark, [], PAGE_SCHEMA)
-    model = extraction.fit_extractor(extraction.typeset_examples(empty, max_pages=5), trees=2)
+    model = extraction.fit_extractor(extraction.self_labelled_examples(empty, layouts=5), trees=2)
     assert extraction.extract(empty, model).collect() == []
