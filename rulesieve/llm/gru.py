@@ -100,7 +100,7 @@ class Network(NamedTuple):
 def train(
     network: Network, draw: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]], steps: int, rate: float = 0.03
 ) -> None:
-    """Fit ``network`` in place by Adam, with clipped gradients and a falling rate, to the batches that ``draw`` gives."""
+    """Fit ``network`` in place to the batches that ``draw`` gives, by Adam with clipping and a falling rate."""
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in _MOMENT_DECAYS)
     for step in range(1, steps + 1):
         _, gradient = network.gradient(*draw())

@@ -63,7 +63,8 @@ def measure(documents: DataFrame) -> DataFrame:
     counts = F.arrow_udf(_counts, schema).asNondeterministic()("text")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     counted = wrapped(documents, counts=counts).select("row", "counts.*")
-    return unwrapped(counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive), *COUNTS, "base_failed")
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    return unwrapped(counted.withColumn("base_failed", failed), *COUNTS, "base_failed")
 
 
 def sketch(measured: DataFrame) -> DataFrame:

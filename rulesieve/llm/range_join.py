@@ -115,7 +115,8 @@ def _join_cells(nodes: DataFrame, min_cosine: float, cell_rows: int, part_rows:
         return _join_tile(tile, key["low"] == key["high"], pivot, min_cosine, radius)
 
     carried, listed = ("node", "copies", "embedding"), F.arrow_udf(cells, "array<struct<pivot: int, role: int>>")
-    placed = materialize(nodes.select(*carried, F.size("embedding").alias("length"), listed("embedding").alias("cells")))
+    length = F.size("embedding").alias("length")
+    placed = materialize(nodes.select(*carried, length, listed("embedding").alias("cells")))
     entries = placed.select("*", F.inline("cells")).select(*carried, F.struct("length", "pivot").alias("cell"), "role")
     dealt = tiles(entries, part_rows).select("tile", "second", *carried)
     compared = dealt.groupBy("tile").applyInArrow(join, "node bigint, partners bigint, root bigint")

@@ -40,8 +40,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS ",
     "123 456 !!!",
-    "ÄÖ äö İ ß ΑΣ no break here\u0085too \x1c 　 wide\x00nul",
-    "emoji 😀 and 中文 and é ́accent it's <|endoftext|> 'll",
+    "ÄÖ äö İ ß ΑΣ no\u00a0break\u2028here\u0085too \x1c \u3000 wide\x00nul",
+    "emoji 😀 and 中文 and e\u0301 \u0301accent it's <|endoftext|> 'll",
     "x" * 30_000,
     prose("long", 30_000),
 ]
@@ -49,7 +49,8 @@ ODD_TEXTS = [
 
 def documents(spark, records):
     """Documents from (doc_id, text, lang, source) tuples, which may stop early."""
-    return small_frame(spark, ((*record, *(None, None, "aa", "web")[len(record) :]) for record in records), DOCUMENT_SCHEMA)
+    usual = (None, None, "aa", "web")
+    return small_frame(spark, ((*record, *usual[len(record) :]) for record in records), DOCUMENT_SCHEMA)
 
 
 def odd_records():

@@ -36,12 +36,15 @@ def plain_model(texts, known, order, discount):
 
     def losses(text):
         tokens = tokens_of(text, known)
-        return [-math.log(probability(tuple(tokens[max(at - order + 1, 0) : at]), tokens[at])) for at in range(1, len(tokens))]
+        contexts = (tuple(tokens[max(at - order + 1, 0) : at]) for at in range(1, len(tokens)))
+        return [-math.log(probability(*pair)) for pair in zip(contexts, tokens[1:], strict=True)]
 
     return losses
 
 
-@pytest.mark.parametrize(("order", "discount", "hot_share"), [(1, 1.0, 1e-6), (2, 1.0, 2e-4), (3, 0.6, 1e-4), (3, 1.0, 1)])
+@pytest.mark.parametrize(
+    ("order", "discount", "hot_share"), [(1, 1.0, 1e-6), (2, 1.0, 2e-4), (3, 0.6, 1e-4), (3, 1.0, 1)]
+)
 def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, discount, hot_share):
     listed = odd_records()
     frame = with_clashing_columns(documents(spark, listed), "target", "score")
@@ -51,7 +54,8 @@ def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, disco
     target, background = ([text for _, text, _, source in listed if source in some] for some in (["s0"], ["s0", "s1"]))
     known = {word for word, uses in Counter(word for text in target for word in tokens_of(text)).items() if uses > 1}
     sizes = [sum(len(tokens_of(text)) + 1 for text in texts) for texts in (target, background)]
-    plain = [plain_model(target, known, order, discount), plain_model(background, known, order, discount * sizes[1] / sizes[0])]
+    matched = discount * sizes[1] / sizes[0]
+    plain = [plain_model(target, known, order, discount), plain_model(background, known, order, matched)]
     assert scored.keys() == {record[0] for record in listed}
     for doc_id, found in scored.items():
         near, far = ([loss for record in listed if record[0] == doc_id for loss in model(record[1])] for model in plain)
@@ -67,7 +71,8 @@ def test_the_query_agrees_with_its_sql(spark, medium_dir):
 
 def test_good_documents_that_the_target_has_not_seen_score_below_bad_ones(spark, large_dir):
     good = {row["doc_id"]: row["quality"] == 1 for row in records(large_dir, "labels")}
-    corpus = queries.read(spark, large_dir, "documents").join(queries.read(spark, large_dir, "labels"), "doc_id", "left")
+    texts, labels = (queries.read(spark, large_dir, table) for table in ("documents", "labels"))
+    corpus = texts.join(labels, "doc_id", "left")
     models = cross_entropy.fit_models(corpus, F.expr("quality = 1 AND doc_id % 2 = 0"))
     held_out = [row for row in cross_entropy.score(corpus, models).collect() if row.doc_id in good and row.doc_id % 2]
     of_good, of_bad = (np.array([row.score for row in held_out if good[row.doc_id] == kind]) for kind in (True, False))

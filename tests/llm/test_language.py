@@ -36,7 +36,8 @@ def test_backpropagation_agrees_with_finite_differences():
 def test_the_query_is_accurate_on_the_held_out_third(spark, medium_dir):
     languages = {row["doc_id"]: row["lang"] for row in records(medium_dir, "documents")}
     predicted = queries.language_predictions(spark, medium_dir).collect()
-    assert sorted(row[:2] for row in predicted) == [(key, zlib.crc32(b"%d" % key) % 3 == 1) for key in sorted(languages)]
+    held_out = [(key, zlib.crc32(b"%d" % key) % 3 == 1) for key in sorted(languages)]
+    assert sorted(row[:2] for row in predicted) == held_out
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in predicted if row.held_out]) > 0.97
     assert all(0 <= row.score <= 1 for row in predicted)
 

@@ -56,7 +56,8 @@ def test_no_sequence_is_opened_for_stock_once_there_are_enough():
 def test_the_query_holds_every_token_and_wastes_little(spark, medium_dir):
     placed = queries.packed_pieces(spark, medium_dir).collect()
     expected = plain_pieces([(row["doc_id"], row["text"]) for row in records(medium_dir, "documents")], 2_048)
-    assert Counter(tuple(row[:5]) for row in placed) == Counter((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
+    with_checksums = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
+    assert Counter(tuple(row[:5]) for row in placed) == with_checksums
     lengths = sequence_lengths(placed, 2_048)
     assert len(lengths) <= 1.01 * math.ceil(sum(lengths) / 2_048)
 
@@ -67,7 +68,8 @@ def test_odd_rows_come_back_out_of_the_sequences_of_several_tasks(spark, as_if_l
     result = packing.pack(pieces, 512, pieces_per_task=60)
     placed, sequences = result.collect(), {row.sequence_id: row.ids for row in packing.assemble(result).collect()}
     assert sorted(sequence_lengths(placed, 512)) == sorted(len(ids) // 4 for ids in sequences.values())
-    unpacked = Counter((*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in placed)
+    stored = (bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed)
+    unpacked = Counter((*row[:4], ids) for row, ids in zip(placed, stored, strict=True))
     assert unpacked == Counter(plain_pieces(frame.select("doc_id", "text").collect(), 512))
 
 

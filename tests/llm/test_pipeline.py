@@ -18,7 +18,7 @@ def after_each_stage(spark, docs):
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     languages = list(SYLLABLES) * 30
-    clean = [(number, prose(number, 60 + 9 * number, lang), lang, f"s{number % 4}") for number, lang in enumerate(languages)]
+    clean = [(at, prose(at, 60 + 9 * at, lang), lang, f"s{at % 4}") for at, lang in enumerate(languages)]
     unreadable = [(100, None), (101, "12 34 " * 60)]
     poor = [(110, prose(110, 10)), (111, prose(111, 20) * 9), (112, prose(112, 300).replace(" ", "## "))]
     copies = [(120, clean[0][1]), (121, clean[87][1] + " ka"), clean[5]]

@@ -25,7 +25,8 @@ def code(seed):
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, medium_dir):
     result = queries.quality_verdicts(spark, medium_dir)
-    assert rows(result, *BASE) == Counter(plain_counts(row["doc_id"], row["text"]) for row in records(medium_dir, "documents"))
+    expected = Counter(plain_counts(row["doc_id"], row["text"]) for row in records(medium_dir, "documents"))
+    assert rows(result, *BASE) == expected
     good = {row["doc_id"]: bool(row["quality"]) for row in records(medium_dir, "labels")}
     verdicts = result.collect()
     assert not any(row.kept for row in verdicts if row.base_failed)
@@ -36,7 +37,7 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, medium_dir):
 def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
     listed = [(number, prose(number), "aa", "web") for number in range(300)]
     listed += [(300 + number, code(number), "aa", None) for number in range(60)]
-    listed += [(400, code(0), "aa", "web"), (401, code(0), "aa", "small source"), (402, code(0), "small language", None)]
+    listed += [(400, code(0), "aa", "web"), (401, code(0), "aa", "rare"), (402, code(0), "rare", None)]
     dropped = quality.quality_report(documents(spark, listed)).where("NOT kept")
     assert rows(dropped, "doc_id", "failed_rules").keys() == {(400, "symbols"), (401, "symbols"), (402, "symbols")}
 

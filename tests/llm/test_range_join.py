@@ -45,7 +45,7 @@ def test_a_third_of_the_rows_as_near_copies_is_counted_and_not_compared(spark, m
     generator, dealt = np.random.default_rng(0), []
     crowd = 1 + generator.normal(size=(700, 64)) * np.where(np.arange(700) < 640, 0.08, 0.25)[:, None]
     vectors = generator.permutation([*crowd, *generator.normal(size=(1_400, 64))]).tolist()
-    monkeypatch.setattr(range_join, "tiles", lambda entries, size: dealt.append(entries) or linking.tiles(entries, size))
+    monkeypatch.setattr(range_join, "tiles", lambda *given: dealt.append(given[0]) or linking.tiles(*given))
     result = range_join.near_duplicate_vectors(embeddings(spark, enumerate(vectors)), part_rows=200)
     assert rows(result) == all_pairs(vectors, 0.95)
     assert rows(dealt[0], "role")[linking.CORE,] >= 640

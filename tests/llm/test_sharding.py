@@ -33,7 +33,8 @@ def test_the_query_balances_bytes_with_one_exchange_and_no_python(spark, medium_
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas", "RDD"))
     placed = result.collect()
     encoded = {row["doc_id"]: row["text"].encode() for row in records(medium_dir, "documents")}
-    assert sorted(row[:3] for row in placed) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in encoded.items())
+    digests = sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in encoded.items())
+    assert sorted(row[:3] for row in placed) == digests
     check_splitters_and_slots(placed, 8)
 
 
@@ -43,7 +44,8 @@ def test_a_third_of_the_rows_as_copies_is_cut_and_spread(spark):
     placed = result.withColumn("task", F.spark_partition_id()).collect()
     check_splitters_and_slots(placed, 5)
     assert max(Counter(row.task for row in placed).values()) < 300
-    copies = [place for place, row in enumerate(sorted(placed, key=lambda row: (row.shard, row.slot))) if row.doc_id % 3 == 0]
+    in_order = sorted(placed, key=lambda row: (row.shard, row.slot))
+    copies = [place for place, row in enumerate(in_order) if row.doc_id % 3 == 0]
     assert copies[-1] - copies[0] == 1_999
 
 
@@ -53,7 +55,8 @@ def test_the_result_does_not_depend_on_how_the_input_is_partitioned(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    placed = sharding.assign_shards(with_clashing_columns(documents(spark, odd_records()), "Shard", "size"), 3).collect()
+    frame = with_clashing_columns(documents(spark, odd_records()), "Shard", "size")
+    placed = sharding.assign_shards(frame, 3).collect()
     assert Counter(tuple(row[:4]) for row in placed) == Counter(odd_records())
     assert all(row.size == len((row.text or "").encode()) + 1 for row in placed)
     assert kept_its_extras(placed)

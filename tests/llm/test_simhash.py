@@ -77,7 +77,7 @@ def test_a_tied_vote_leaves_the_bit_clear(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three, four = (prose(name) for name in "abcd")
-    listed = [(7, one), (3, one.upper()), (3, one), (None, one), (5, two), (5, two), (5, three), (None, four), (None, four)]
+    listed = [(7, one), (3, one.upper()), (3, one), (None, one), (5, three), *[(5, two), (None, four)] * 2]
     frame = with_clashing_columns(documents(spark, [*listed, (9, None), (8, "")]), "fingerprint", "component_id")
     result = simhash.drop_near_duplicates(frame)
     assert result.columns == frame.columns

@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, kept_its_extras, odd_records, prose, wi
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 EDIT_LOG = "doc_id bigint, start bigint, deleted bigint, inserted string"
-FRAGMENTS = [*"ab  \n\t'.1é中😀  　\u0085́\x1c\x00Σ", "'s", "'ll", " the", " Éµß", ",", "<|endoftext|>"]
+FRAGMENTS = [*"ab  \n\t'.1é中😀\u00a0\u2028\u3000\u0085\u0301\x1c\x00Σ", "'s", "'ll", " the", " Éµß", ",", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -37,7 +37,8 @@ def test_segments_give_the_ids_of_whole_texts_even_when_memory_runs_out(tokenize
     @given(st.lists(st.none() | TEXTS, max_size=5))
     def check(texts):
         ids, bounds = encoder.ids(pa.array(["skipped", *texts], pa.string())[1:])
-        assert [ids[bounds[at] : bounds[at + 1]].tolist() for at in range(len(texts))] == [whole(tokenizer, t) for t in texts]
+        per_text = [ids[bounds[at] : bounds[at + 1]].tolist() for at in range(len(texts))]
+        assert per_text == [whole(tokenizer, text) for text in texts]
 
     check()
 
@@ -70,8 +71,9 @@ def test_many_generations_of_edits_keep_every_sum_right(tokenizer):
 def test_a_stored_tree_is_trusted_and_only_the_edited_leaves_are_encoded(spark):
     path, text = tokenizer_file(BYTE_BPE), prose(0, 5_000)
     stored = materialize(count_tokens(documents(spark, [(1, text), (2, text)]), path))
-    # The sums are falsified on purpose: they can only survive if the text is not encoded again.
-    marked = stored.withColumn("tree", F.col("tree").withField("tokens", F.array_insert(F.slice("tree.tokens", 2, 10**6), 2, F.lit(0))))
+    # The root is falsified on purpose: that can only survive if the text is not encoded again.
+    with_zero_root = F.concat(F.lit([0, 0]), F.slice("tree.tokens", 3, 10**6))
+    marked = stored.withColumn("tree", F.col("tree").withField("tokens", with_zero_root))
     changed = marked.withColumn("text", F.when(F.col("doc_id") == 2, F.upper("text")).otherwise(F.col("text")))
     edited = with_edits(changed, small_frame(spark, [(1, 9_000, 4, " new words ")], EDIT_LOG))
     first, stale = count_tokens(edited, path, F.col("tree"), F.col("edits")).orderBy("doc_id").collect()
@@ -86,7 +88,8 @@ def test_odd_edits(spark):
     log = [(1, -5, 6, "A"), (1, 2, 3, "X"), (1, 3, 1, "Y"), (1, 99, 9, "!"), (1, 99, 9, "!"), (1, None, 3, "lost")]
     log += [(2, 0, None, "new"), (3, 0, 99, None), (None, 0, 0, "nobody")]
     frame = documents(spark, [(1, "abcdefg"), (2, None), (3, "gone"), (4, None), (None, "x")])
-    result = count_tokens(with_edits(frame, small_frame(spark, log, EDIT_LOG)), tokenizer_file(BYTE_BPE), edits=F.col("edits"))
+    edited = with_edits(frame, small_frame(spark, log, EDIT_LOG))
+    result = count_tokens(edited, tokenizer_file(BYTE_BPE), edits=F.col("edits"))
     assert {row.doc_id: row.text for row in result.collect()} == {1: "AbXYfg!", 2: "new", 3: "", 4: None, None: "x"}
 
 
