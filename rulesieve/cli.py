@@ -1,4 +1,4 @@
-"""The command line. Each command takes its tables from a TOML file or its arguments, and exits non-zero if its job fails."""
+"""The command line. A command takes its tables from a TOML file or its arguments, and exits non-zero on failure."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import warnings
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 _ESCAPE = r"\\(?:N\{[^}]*\}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
@@ -152,10 +153,10 @@ def overflows_java(pattern: str) -> bool:
     Java uses stack for each such repetition, and so fails on a long text. It repeats a group of fixed width in a loop.
     """
     elements, opened_at = pieces(pattern), {}
-    for index, piece in enumerate(elements[:-1]):
+    for index, (piece, after) in enumerate(pairwise(elements)):
         if piece.kind in _OPENERS:
             opened_at[piece.depth] = index
-        elif piece.kind == "close" and elements[index + 1].kind == "repeat" and _MANY_TIMES.match(elements[index + 1].text):
+        elif piece.kind == "close" and after.kind == "repeat" and _MANY_TIMES.match(after.text):
             if not all(map(_has_fixed_width, elements[opened_at[piece.depth] + 1 : index])):
                 return True
     return False

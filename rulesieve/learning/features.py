@@ -89,5 +89,6 @@ def class_examples(messages: DataFrame, column: str, classes: Sequence[str]) ->
 
 def _sparse_vectors(size: int, indices: pa.Array, values: pa.Array) -> pa.Array:
     count = len(indices)
-    parts = {"type": np.zeros(count, "int8"), "size": np.full(count, size, "int32"), "indices": indices, "values": values}
+    parts = {"type": np.zeros(count, "int8"), "size": np.full(count, size, "int32")}
+    parts |= {"indices": indices, "values": values}
     return pa.record_batch(parts, schema=pa.schema(_VECTOR_TYPE)).to_struct_array()

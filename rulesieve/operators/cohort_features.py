@@ -79,7 +79,8 @@ def information_value(hits: DataFrame, cohort: Cohort, outcome: str, horizon_day
     rest = ((F.first(f"all_{name}") - F.sum(name)).alias(name) for name in sides)
     without_hits = with_hits.join(whole, "pt").groupBy("pt", "label").agg(F.lit(0).alias("hit_bin"), *rest)
 
-    bins, of_label = with_hits.unionByName(without_hits).where("bad_cases + good_cases > 0"), Window.partitionBy("pt", "label")
+    bins = with_hits.unionByName(without_hits).where("bad_cases + good_cases > 0")
+    of_label = Window.partitionBy("pt", "label")
     bad, good = ((F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(of_label) for name in sides)
     weighed = bins.withColumns({"weight_of_evidence": F.log(bad / good), "gap": bad - good})
     value = F.sum(F.col("weight_of_evidence") * F.col("gap")).over(of_label)

@@ -144,7 +144,7 @@ def transitions(hits: DataFrame, within_days: int = 30) -> DataFrame:
     labelled = dated_labels(hits.where(is_filled("mobile_id")))
     occurrences = materialize(labelled.select("mobile_id", F.unix_date("day").alias("day"), "label").distinct())
     since = F.greatest(F.lag(day).over(Window.partitionBy("mobile_id", "label").orderBy(day)), day - within_days)
-    followers = occurrences.select("mobile_id", F.col("label").alias("to_label"), day.alias("until"), since.alias("since"))
+    followers = occurrences.select("mobile_id", "label", day, since).toDF("mobile_id", "to_label", "until", "since")
     blocks = F.sequence(F.floor(F.col("since") / within_days), F.floor((F.col("until") - 1) / within_days))
     leaders = occurrences.select("mobile_id", block, day, F.col("label").alias("from_label"))
     followed = (

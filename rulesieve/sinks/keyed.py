@@ -53,7 +53,7 @@ class VersionedTable:
 
 
 class _State(NamedTuple):
-    """The last merge, the first whose changes are not in the base or a later version, and the last to write the base."""
+    """The last merge, the first whose changes are still needed, and the last that wrote to the base."""
 
     version: int = -1
     first_change: int = 0

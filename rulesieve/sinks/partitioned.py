@@ -268,7 +268,8 @@ class PartitionedTable:
             is_all = not written.partitions and len(counts) < self.max_partitions
             if not (is_all or any_number):
                 self.refuse_too_many(partition_sizes(rows).count())
-            self.insert(self._arranged(rows if is_all else rows.where(selections.partitions(counts)), counts), overwrite)
+            of_step = rows if is_all else rows.where(selections.partitions(counts))
+            self.insert(self._arranged(of_step, counts), overwrite)
             written = Written(written.partitions + len(counts), written.rows + sum(counts.values()))
         return written
 

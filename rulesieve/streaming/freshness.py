@@ -53,7 +53,8 @@ def alert_on_overdue(batch_log: DataFrame, table: str, run: Run) -> StreamingQue
         in_time, was_due = (F.col("finished_at") <= F.col("due_at")).eqNullSafe(True), F.col("due_at") < before
         overdue = judged.where(~in_time & (F.col("due_at") < now))
         raised = overdue.where(~was_due.eqNullSafe(True)).unionByName(with_new(overdue.where(was_due), "landed"))
-        alerts.merge(number, raised.select(*alerts.key, "due_at"), with_new(judged.where(in_time & was_due), "finished"))
+        withdrawn = with_new(judged.where(in_time & was_due), "finished")
+        alerts.merge(number, raised.select(*alerts.key, "due_at"), withdrawn)
         entries.merge(number, new)
         clocks.write(number, small_frame(spark, [(new_clock,)], "micros bigint"))
         clocks.keep_only(number - 1, number)

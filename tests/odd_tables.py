@@ -51,7 +51,7 @@ TEXTS = [
     "😀😀您的验证码为１２３４５６",
     "验证码\r9876，正在支付",
     "验证码\n9876",
-    "YOUR CODE IS 4321\t'quoted' \\  � ",
+    "YOUR CODE IS 4321\t'quoted' \\ \u2028� ",
     "【甲\n乙】未逾期【丙",
     "闲聊" * 2_000 + "您已逾期45天，将被催收并起诉",
 ]

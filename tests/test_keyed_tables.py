@@ -45,7 +45,8 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_replays(spark, wor
 
 @pytest.mark.parametrize("day", [None, "day"])
 def test_a_fold_that_stops_after_writing_shows_nothing_and_is_forgotten(spark, workspace, monkeypatch, day):
-    table, insert = KeyedTable.create(spark, workspace.table("keyed"), SCHEMA, KEY, day=day, max_versions=0), keyed._insert
+    table = KeyedTable.create(spark, workspace.table("keyed"), SCHEMA, KEY, day=day, max_versions=0)
+    insert = keyed._insert
     table.merge(0, small_frame(spark, [("a", 1, 1)], SCHEMA))
 
     def insert_and_stop(*arguments):

@@ -132,7 +132,8 @@ def test_there_may_be_fewer_mixes_than_segments(spark, labels, groups):
 
 def test_segments_cope_with_thousands_of_labels(spark):
     made = (hit(str(phone), rule_hit=f"common{phone % 2},rare{phone}") for phone in range(2_500))
-    assert sorted(rows(segments.segment_phones(frame(spark, "master_hits", made), 2, seed=0), "segment").values()) == [1_250] * 2
+    found = segments.segment_phones(frame(spark, "master_hits", made), 2, seed=0)
+    assert list(rows(found, "segment").values()) == [1_250] * 2
 
 
 def test_a_proposal_excludes_the_wording_that_misleads_it(spark):

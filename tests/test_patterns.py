@@ -105,7 +105,7 @@ def test_a_repeated_group_of_fixed_width_stays_in_the_jvm_at_any_length(spark):
 
 
 def test_the_sql_reading_in_python_is_that_of_spark(spark):
-    patterns, texts = [*PATTERNS[:19], "(?i)é", r"\r$", "(?m)\r$"], [*TEXTS, "a\r", "a ", "a\n\n", "a\r\nb"]
+    patterns, texts = [*PATTERNS[:19], "(?i)é", r"\r$", "(?m)\r$"], [*TEXTS, "a\r", "a\u2029", "a\n\n", "a\r\nb"]
     conditions = ", ".join(found(pattern, python_reading=False) for pattern in patterns)
     frame = searchable(small_frame(spark, zip(texts), "msg string"), patterns)
     for text, answers in frame.selectExpr("msg", f"array({conditions})").collect():

@@ -73,7 +73,8 @@ def test_dialect_drift(spark, odd_dir, rules, messages):
 
 def test_drift_of_patterns_that_java_cannot_run_on_long_texts(spark):
     table = rule_set(spark, rule("repeated", r"您(?:.|\n)*元"), rule("conditional", r"(您)?(?(1)\d|元)$"))
-    texts = frame(spark, "sms_messages", map(message, ["您" + "闲\n" * 4_500 + "元", "您" + "闲\r" * 4_500 + "元", "您７"]))
+    long = ["您" + f"闲{line_end}" * 4_500 + "元" for line_end in "\n\r"]
+    texts = frame(spark, "sms_messages", map(message, [*long, "您７"]))
     drift = rule_diagnostics.dialect_drift(texts, table).where("slot = 'forward_1'").drop("slot")
     assert sorted(rows(drift)) == [("conditional", 3, 2, 1), ("repeated", 2, 1, 1)]
 

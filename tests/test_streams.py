@@ -133,7 +133,8 @@ def test_a_fixed_cohort_is_not_derived_from_its_list_again(spark, odd_dir):
 def test_twenty_increments_open_equally_little_history_and_a_late_row_counts(
     spark, workspace, small_dir, tmp_path, monkeypatch, source
 ):
-    moments = [datetime(2021, 11, day, 10, tzinfo=UTC) for day in range(1, 20)] + [datetime(2021, 11, 3, 10, 1, tzinfo=UTC)]
+    moments = [datetime(2021, 11, day, 10, tzinfo=UTC) for day in range(1, 20)]
+    moments.append(datetime(2021, 11, 3, 10, 1, tzinfo=UTC))
     for number, moment in enumerate(moments):
         entry = {"stage": "finished" if moment.minute else "landed", "logged_at": moment}
         made = message("a", str(moment.date()), event_time=str(moment)[:19], **entry)
@@ -151,7 +152,8 @@ def test_twenty_increments_open_equally_little_history_and_a_late_row_counts(
     table, run = workspace.table("result"), Run(workspace.path("progress"))
     if source == "batch_log":
         freshness.alert_on_overdue(stream, table, run).awaitTermination()
-        assert rows(spark.table(table), "the_date") == Counter((f"2021-11-{day:02}",) for day in range(1, 19) if day != 3)
+        overdue = Counter((f"2021-11-{day:02}",) for day in range(1, 19) if day != 3)
+        assert rows(spark.table(table), "the_date") == overdue
     else:
         aggregates.detect_bursts(stream, rule_set(spark, rule("a", "a")), table, run, "a", 60).awaitTermination()
         assert rows(spark.table(table)) == {("p", "2021-11-03 10:00:00", "2021-11-03 10:01:00", 2): 1}

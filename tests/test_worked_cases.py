@@ -39,7 +39,9 @@ def expect(*listed):
     return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in listed)
 
 
-CASCADE = numbered(rule("a", "a", label="x"), rule("b", "b", backward="n|m", label="x"), rule("c", "c", "d", parent="a"))
+CASCADE = numbered(
+    rule("a", "a", label="x"), rule("b", "b", backward="n|m", label="x"), rule("c", "c", "d", parent="a")
+)
 TEXTS = [message(text, row_key=text) for text in ("a", "ab", "acd", "bcd", "bn", "cd", "ac", "c")]
 
 
@@ -64,9 +66,11 @@ def test_rule_precision_uses_the_latest_verdict(run):
 
 
 def test_a_long_chain_with_scattered_ids_is_ordered_and_reached(run):
-    chain = [rule("r0", "a", id=9_000_000)] + [rule(f"r{n}", "a", parent=f"r{n - 1}", id=700 * n - 5_000) for n in range(1, 40)]
+    chain = [rule("r0", "a", id=9_000_000)]
+    chain += [rule(f"r{n}", "a", parent=f"r{n - 1}", id=700 * n - 5_000) for n in range(1, 40)]
     stuck = [rule("early", "a", parent="r39", id=-9_000), rule("below", "a", parent="early", id=10**12)]
-    found = {row[0]: (row[1], row[-2], row[-1]) for row in run(rule_files.rule_evaluation_order, label_rules=chain + stuck)}
+    ordered = run(rule_files.rule_evaluation_order, label_rules=chain + stuck)
+    found = {row[0]: (row[1], row[-2], row[-1]) for row in ordered}
     expected = {f"r{n}": (n + 2, f"r{n - 1}", True) for n in range(1, 40)}
     assert found == expected | {"r0": (1, None, True), "early": (2, "", False), "below": (42, "early", False)}
 
@@ -107,7 +111,8 @@ def test_the_stepped_months_are_stored_with_the_delivery(spark, workspace):
 
 
 def test_freshness_of_three_landings(run):
-    entries = [("landed", 0), ("failed", 1), ("failed", 1), ("landed", 2), ("finished", 4), ("landed", 5), ("failed", 6)]
+    hours = {"landed": (0, 2, 5), "failed": (1, 1, 6), "finished": (4,)}
+    entries = [(stage, hour) for stage in hours for hour in hours[stage]]
     log = [hit("", stage=stage, logged_at=datetime(2021, 11, 12, hour, tzinfo=UTC)) for stage, hour in entries]
     found = run(monitoring.freshness_report, batch_log=log, sms_messages=[message("a")] * 2)
     assert {row[2].hour: row[4:] for row in found} == {
@@ -118,7 +123,8 @@ def test_freshness_of_three_landings(run):
 
 
 def test_drift_between_neighbouring_months_only(run):
-    made = [hit("p", "2021-01-05", rule_hit="a")] * 2 + [hit("p", day, rule_hit="a,b") for day in ("2021-2-5", "2021-04-05")]
+    made = [hit("p", "2021-01-05", rule_hit="a")] * 2
+    made += [hit("p", day, rule_hit="a,b") for day in ("2021-2-5", "2021-04-05")]
     of_a, of_b = -0.25 * math.log(0.5 / 0.75), 0.25 * math.log(0.5 / 0.25)
     assert run(monitoring.label_mix_drift, master_hits=made) == expect(
         ("2021-02", "a", 1, 2, of_a, of_a + of_b), ("2021-02", "b", 1, 0, of_b, of_a + of_b)
@@ -132,7 +138,8 @@ def test_episodes_and_transitions_at_their_limits(run):
         ("p", "a", date(2021, 1, 30), date(2021, 1, 30), 1, 1),
         ("p", "b", date(2021, 2, 14), date(2021, 2, 14), 1, 1),
     )
-    assert run(monitoring.label_transitions) == expect(("a", "a", 3, 2, 1, 14.5, 2 / 3), ("a", "b", 3, 2, 1, 22.5, 2 / 3))
+    transitions = run(monitoring.label_transitions)
+    assert transitions == expect(("a", "a", 3, 2, 1, 14.5, 2 / 3), ("a", "b", 3, 2, 1, 22.5, 2 / 3))
 
 
 def test_a_drop_and_a_surge(run):
@@ -171,4 +178,5 @@ def test_a_draft_with_a_short_line_a_broken_pattern_and_one_that_sql_refuses(spa
     assert run(rule_files.rule_file_load, workspace, draft_rule_lines=lines).total() == 2
     assert rows(spark.table(workspace.table("misshapen_lines")), "line_no", "cell_count") == expect((3, 2))
     assert run(rule_files.rule_file_lint) == expect((3, "cell_count"), (4, "bad_pattern"))
-    assert {row[0]: row[5] for row in run(rule_files.pattern_portability_check)} == {"a{,2}": "python_only", "(": "broken"}
+    verdicts = {row[0]: row[5] for row in run(rule_files.pattern_portability_check)}
+    assert verdicts == {"a{,2}": "python_only", "(": "broken"}
