@@ -29,8 +29,11 @@ _LABELLING_WINDOWS = 2_048
 
 
 class LanguageModel(NamedTuple):
+    """``familiar`` marks ASCII and the bytes seen in training. Others, as of a new script, vote for no language."""
+
     languages: list[str]
     network: Network
+    familiar: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the mean over its bytes of each language's probability. An empty text gets zeros."""
@@ -42,7 +45,8 @@ class LanguageModel(NamedTuple):
         for first in range(0, len(starts), _LABELLING_WINDOWS):
             some = slice(first, first + _LABELLING_WINDOWS)
             windows, valid = _windows(data, starts[some], bounds[owners[some] + 1])
-            np.add.at(sums, owners[some], (self.network.label(windows) * valid.T[:, None, :]).sum(axis=0).T)
+            votes = self.network.label(windows) * (valid & self.familiar[windows]).T[:, None, :]
+            np.add.at(sums, owners[some], votes.sum(axis=0).T)
         return sums / np.maximum(np.diff(bounds), 1)[:, None]
 
 
@@ -73,17 +77,17 @@ def fit_language_model(
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     generator = np.random.default_rng(seed)
     network = Network.random(units, len(languages), generator)
-    if len(languages) > 1:
-        data, bounds = utf8(sample["excerpt"].combine_chunks())
+    data, bounds = utf8(sample["excerpt"].combine_chunks())
 
-        def draw() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            picked = generator.integers(len(labels), size=_TRAINING_WINDOWS)
-            ends = bounds[picked + 1]
-            starts = generator.integers(bounds[picked], np.maximum(ends - WINDOW_BYTES // 4, bounds[picked] + 1))
-            return *_windows(data, starts, ends), labels[picked]
+    def draw() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        picked = generator.integers(len(labels), size=_TRAINING_WINDOWS)
+        ends = bounds[picked + 1]
+        starts = generator.integers(bounds[picked], np.maximum(ends - WINDOW_BYTES // 4, bounds[picked] + 1))
+        return *_windows(data, starts, ends), labels[picked]
 
+    if len(languages) > 1:
         train(network, draw, steps)
-    return LanguageModel(list(languages), network)
+    return LanguageModel(list(languages), network, (np.bincount(data, minlength=256) > 0) | (np.arange(256) < 128))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

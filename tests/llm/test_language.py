@@ -51,6 +51,13 @@ def test_every_position_is_labelled_and_the_whole_text_is_pooled(model):
     assert pooled[1] == pytest.approx(len(rest.encode()) / len((opening + rest).encode()), abs=0.05)
 
 
+def test_an_unknown_script_and_a_jumble_of_languages_are_rejected(spark, model):
+    jumble = " ".join(prose(93, 300, lang).encode()[:900].decode(errors="ignore") for lang in SYLLABLES)
+    texts = [prose(93, lang="cc"), "这是一段编造的文字。" * 20, jumble]
+    kept = language.drop_unidentified(documents(spark, enumerate(texts)), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_the_model_depends_on_neither_ids_nor_partitions(spark, model):
     renumbered = [(None, text, lang) for _, text, lang in reversed(LESSONS)] + [(None, None, "xx"), (None, "", "xx")]
     again = language.fit_language_model(documents(spark, renumbered).repartition(3), steps=80)
