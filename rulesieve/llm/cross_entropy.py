@@ -80,7 +80,7 @@ def fit_models(
     if not 0 < discount <= 1 or order < 1:
         raise ValueError("discount must lie in (0, 1], and order must be positive")
     flags = (F.lit(flag).eqNullSafe(True).alias(name) for name, flag in zip(MODELS, (in_target, in_background)))
-    marked = texts.select("text", *flags).where("target OR background")
+    marked = texts.select(F.make_valid_utf8("text").alias("text"), *flags).where("target OR background")
     vocabulary = _vocabulary(marked.where("target"), min_word_share)
     if order * vocabulary.bits > 63:
         raise ValueError(f"{order} words of this vocabulary do not fit one key; raise min_word_share")
@@ -124,7 +124,7 @@ def score(documents: DataFrame, models: ModelPair, hot_share: float = 1e-6) -> D
                 known = pa.StructArray.from_arrays(sums, ["tokens", *MODELS])
                 yield pa.record_batch({"doc_id": rows["doc_id"], "known": known, "rest": rest})
 
-    texts = fill_cores(documents.select("doc_id", "text"))
+    texts = fill_cores(documents.select("doc_id", F.make_valid_utf8("text").alias("text")))
     known_type = "struct<tokens: double, target: double, background: double>"
     summed = texts.mapInArrow(sum_hot_grams, f"doc_id {texts.dtypes[0][1]}, known {known_type}, rest array<bigint>")
     # The sums so far ride along under a negative key, which matches nothing, so texts are tokenized only once.

@@ -82,7 +82,7 @@ def extract(pages: DataFrame, model: BoostedTrees) -> DataFrame:
         parts = (main_texts(htmls[span].to_pylist(), model) for span in text_spans(htmls))
         return pa.concat_arrays([pa.array(part, pa.string()) for part in parts])
 
-    rows = wrapped(pages, text=F.arrow_udf(of_batch, "string")("html"))
+    rows = wrapped(pages, text=F.arrow_udf(of_batch, "string")(F.make_valid_utf8("html")))
     return unwrapped(rows.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")
 
 

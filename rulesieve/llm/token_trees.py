@@ -52,7 +52,7 @@ def count_tokens(
     encoder = share_tokenizer(documents.sparkSession, tokenizer_path)
     rows = wrapped(
         documents,
-        text=F.col("text"),
+        text=F.make_valid_utf8("text"),
         tree=F.lit(tree).cast(TREE_TYPE),
         edits=F.lit(edits).cast(EDITS_TYPE),
     ).withColumn("row", F.col("row").withField("text", F.lit("")))
