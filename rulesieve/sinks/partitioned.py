@@ -175,20 +175,19 @@ class PartitionedTable:
         """Add stored rows, which are read once to size the files and once to write them."""
         return self._write(rows, overwrite=False)
 
-    def append_once(self, rows: DataFrame, receipt: str) -> None:
-        """Add stored rows exactly once, however often this is called with the same ``receipt``, even after a stop.
+    def append_once(self, rows: DataFrame, stream: str, number: int) -> None:
+        """Add the stored rows of a stream's increment exactly once, however often this is called, even after a stop.
 
-        The files are staged in a hidden folder of that name and then moved to their partitions one by one.
-        A later call moves what is left there. The table stays an ordinary one, which any job may write or compact.
+        The files are staged in a hidden folder and then moved to their partitions one by one. A later call moves
+        what is left there, and the next increment removes the empty folder. The table stays an ordinary one,
+        which any job may write or compact.
         """
         self._refuse_unless_writable()
-        folder = self.folder
-        staged = f"{folder}/_receipts/{receipt}"
-        if not storage.exists(self.spark, staged):
-            attempt = f"{staged}_{uuid4().hex}"
-            writer = rows.select(*self.columns).hint("rebalance", *PARTITION_COLUMNS).write
-            writer.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*PARTITION_COLUMNS).orc(attempt)
-            storage.move(self.spark, attempt, staged)
+        folder, clustered = self.folder, rows.select(*self.columns).hint("rebalance", *PARTITION_COLUMNS)
+        finished, staged = (f"{folder}/_increments/{stream}/{each}" for each in (number - 1, number))
+        writer = clustered.write.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*PARTITION_COLUMNS)
+        storage.discard(self.spark, finished)
+        storage.write_once(self.spark, staged, writer.orc)
         for files in batched(storage.data_files(self.spark, staged, len(PARTITION_COLUMNS)), PARTITIONS_PER_STATEMENT):
             clauses = " ".join({_partition_clause(_partition_of(file)) for file in files})
             self.spark.sql(f"ALTER TABLE {quoted(self.name)} ADD IF NOT EXISTS {clauses}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Callable
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_TEXT_FILE_BYTES = 64 * 1024 * 1024
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_once: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,6 +91,23 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Unless ``folder`` exists, let ``write`` fill a new one, which gets that name only when it is complete."""
+    if not exists(spark, folder):
+        attempt = f"{folder}_{uuid4().hex}"
+        write(attempt)
+        move(spark, attempt, folder)
+        _written_once.add(folder)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if :func:`write_once` made it in this process. Any other is left alone."""
+    if folder in _written_once:
+        _written_once.remove(folder)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def move(spark: SparkSession, location: str, new_location: str) -> None:
     """Rename a file or folder within one file system. Nothing is ever replaced."""
     (file_system, path), (_, new_path) = _locate(spark, location), _locate(spark, new_location)

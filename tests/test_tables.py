@@ -136,10 +136,12 @@ def test_an_append_that_stops_between_files_is_completed_and_not_repeated(spark,
     added = hits(spark, [hit("x", "2021-01-01", "f1"), hit("y", "2021-01-05", "a/b=%41"), hit("z", "2021-01-05", "")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage, "move", move_twice)
-        table.append_once(added, "first")
+        table.append_once(added, "stream", 0)
     for _ in range(2):
-        table.append_once(added, "first")
+        table.append_once(added, "stream", 0)
     assert rows(table.read()) == rows(hits(spark, STORED)) + rows(added)
+    table.append_once(hits(spark, []), "stream", 1)
+    assert not exists(spark, f"{table.folder}/_increments/stream/0")
 
 
 def test_a_table_behind_a_file_sink_log_is_refused(spark, table):
