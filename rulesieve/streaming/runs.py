@@ -64,7 +64,7 @@ class Run:
         def append(new: DataFrame, number: int) -> None:
             # Spark keeps the id with the progress, so a stream that starts afresh shares no receipt with an old one.
             stream_id = json.loads(read_text(table.spark, f"{self.progress_folder}/metadata"))["id"]
-            table.append_once(new, f"{stream_id}/{number}")
+            table.append_once(new, stream_id, number)
 
         return self.for_each(rows, append)
 
