@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rulesieve.llm.batches import ranges, spans
 from rulesieve.llm.frames import attach, unwrapped, words, wrapped
 from rulesieve.llm.linking import RESIDENT, Forest, tiles, with_component_ids
-from rulesieve.operators.distribution import fill_cores, shuffle_tasks
+from rulesieve.operators.distribution import fill_cores, lookup_join, shuffle_tasks
 from rulesieve.storage import materialize
 
 _BYTES = 8
@@ -71,11 +71,16 @@ def drop_near_duplicates(
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`: the one with the smallest id.
 
     A null id counts as the largest. Of rows with the same id, repeated rows among them, one stays too.
+    Texts are shuffled only if the list of the rows to drop is too long to broadcast.
     """
     grouped = _with_leaders(_fingerprinted(documents, shingle_words), max_distance, part_rows)
-    leaders = grouped.select(F.col("leader").alias("identity")).distinct()
-    rows = wrapped(documents, identity=_identity()).dropDuplicates(["identity"])
-    return unwrapped(rows.join(leaders, "identity", "left_semi"))
+    counted = grouped.groupBy("identity", (F.col("identity") == F.col("leader")).alias("leads")).count()
+    surplus = materialize(counted.where("NOT leads OR count > 1"))
+    rows, repeated = wrapped(documents, identity=_identity()), surplus.where("leads").select("identity")
+    kept = lookup_join(rows, surplus.select("identity"), ["identity"], "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(lookup_join(rows, repeated, ["identity"], "left_semi").dropDuplicates(["identity"]))
+    return unwrapped(kept)
 
 
 def _identity() -> Column:
