@@ -4,6 +4,9 @@ Every document gets a rate, its expected number of copies. The rates stay as clo
 relative entropy, as the token target of each source and the limit on copies allow. They have the form
 ``min(limit, uniform * exp(tilt * size))``, where the tilts, one per source, minimise the convex dual.
 The fewest documents are disturbed that way: a source grows or shrinks mostly through its long documents.
+
+A rate is rounded up if a hash of the document falls below its fraction. What that leaves a source off its
+target is made up by rounding a few of the closest calls the other way. No text is shuffled for any of this.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesieve.llm.frames import attach, uniform, unwrapped, word_count, wrapped
 from rulesieve.operators.bounds import collect_at_most
-from rulesieve.storage import materialize
+from rulesieve.storage import materialize, release
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
@@ -26,6 +29,8 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 MAX_SOURCES = 1_000_000
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
+# The rounding error of n documents grows like the root of n, and so does the number of close calls that can undo it.
+_CLOSE_CALLS_PER_ROOT = 20
 
 
 def plan_mix(
@@ -35,7 +40,6 @@ def plan_mix(
     max_copies: int = 2,
     size: Column | None = None,
     seed: int = 0,
-    lane_rows: int = 256,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, the source's ``target``, the tilted ``rate`` and the whole number of ``copies``.
 
@@ -43,32 +47,35 @@ def plan_mix(
     source weighs nothing, or a function of all sources in code point order, null last. No target exceeds
     ``max_copies`` times its source; the excess goes to the others. ``size`` defaults to the words of ``text``.
 
-    A null source is a source of its own. A document of null or zero size gets no copy. Repeated rows count
-    as documents each time. Among the documents of one source and size, the hash of ``doc_id`` and ``seed``
-    decides which get the extra copies, in lanes of about ``lane_rows``, so reruns agree.
+    A null source is a source of its own. A document of null or zero size gets no copy. Rounding depends on
+    ``doc_id`` and ``seed``, so reruns agree. Repeated rows count as documents each time, and rows that agree in
+    source, size and id, null included, get the same copies.
     """
     if total_share <= 0 or max_copies < 1:
         raise ValueError("total_share must be positive, and max_copies at least 1")
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    rows = wrapped(documents, source=F.col("source").cast("string"), size=size, id=F.col("doc_id"))
-    cells = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
+    rows = wrapped(documents, source=F.col("source").cast("string"), size=size, draw=uniform(seed, "doc_id"))
+    drawn = materialize(rows.drop("row"))
+    cells = materialize(drawn.groupBy("source", "size").agg(F.count("*").alias("documents")))
 
     dual = _Dual(cells, min(total_share, max_copies), max_copies)
     shares = weights(dual.sources) if callable(weights) else [weights.get(source, 0) for source in dual.sources]
     targets = capped_targets(np.array(shares, float), max_copies * dual.sizes, total_share * dual.sizes.sum())
-    rated = dual.rated(dual.solve(targets), source_size=dual.sizes, target=targets)
-    schema = rated.withColumn("extra", F.lit(None).cast("bigint")).schema.toNullable()
-    rounded = materialize(rated.groupBy("source").applyInArrow(_with_extra_copies, schema))
-
-    draw = F.xxhash64(F.lit(seed), "id")
-    placed = attach(rows, rounded, ["source", "size"]).withColumn(
-        "lane", F.pmod(draw, F.ceil(F.col("documents") / lane_rows))
-    )
-    # Systematic sampling: of every ``documents`` consecutive turns, exactly ``extra`` win.
-    phase = F.floor(uniform(seed, "source", "size", "lane") * F.col("documents"))
-    turn = F.row_number().over(Window.partitionBy("source", "size", "lane").orderBy(draw, "id"))
-    wins = (phase + turn * F.col("extra")) % F.col("documents") < F.col("extra")
-    planned = placed.withColumn("copies", (F.floor("rate") + wins.cast("int")).cast("int"))
+    tilts = dual.solve(targets)
+
+    fraction, lot = F.col("rate") % 1, ["source", "size", "draw"]
+    is_up = F.col("draw") < fraction
+    rounded = F.floor("rate") + is_up.cast("int")
+    rated = dual.rated(drawn, tilts, target=targets, margin=_CLOSE_CALLS_PER_ROOT / 2 / np.sqrt(dual.documents))
+    shortfalls = rated.groupBy("source").agg((F.first("target") - F.sum(rounded * F.col("size"))).alias("shortfall"))
+    close = rated.where((fraction > 0) & (F.abs(F.col("draw") - fraction) < F.col("margin")))
+    calls = attach(close.groupBy(*lot, is_up.alias("is_up")).count(), materialize(shortfalls), ["source"])
+    schema = "source string, size bigint, draw double, change bigint"
+    changes = materialize(calls.groupBy("source").applyInArrow(_reversed_calls, schema))
+    release(drawn, cells)
+
+    planned = attach(dual.rated(rows, tilts, source_size=dual.sizes, target=targets), changes, lot)
+    planned = planned.withColumn("copies", (rounded + F.zeroifnull("change")).cast("int"))
     return unwrapped(planned, "size", "source_size", "target", "rate", "copies")
 
 
@@ -99,18 +106,21 @@ class _Dual:
         self.cells, self.uniform_rate, self.max_copies = cells, uniform_rate, max_copies
         size = F.col("size")
         totals = cells.groupBy("source").agg(
-            F.sum(size * F.col("documents")), F.coalesce(F.min(F.nullifzero(size)), F.lit(1)), F.max(size) + 1
+            F.sum("documents"),
+            F.sum(size * F.col("documents")),
+            F.coalesce(F.min(F.nullifzero(size)), F.lit(1)),
+            F.max(size) + 1,
         )
         found = sorted(collect_at_most(totals, MAX_SOURCES, "sources"), key=lambda row: (row[0] is None, row[0]))
-        self.sources = [row[0] for row in found]
-        self.sizes, self.shortest, self.longest = np.array([row[1:] for row in found], np.int64).reshape(-1, 3).T
+        self.sources, counts = [row[0] for row in found], np.array([row[1:] for row in found], np.int64)
+        self.documents, self.sizes, self.shortest, self.longest = counts.reshape(-1, 4).T
 
-    def rated(self, tilts: np.ndarray, **per_source: np.ndarray) -> DataFrame:
-        """The cells with their ``rate`` under these tilts, and with further values of their sources."""
+    def rated(self, sized: DataFrame, tilts: np.ndarray, **per_source: np.ndarray) -> DataFrame:
+        """Rows of ``source`` and ``size`` with their ``rate`` under these tilts, and further values by source."""
         columns = {"named": pa.array(self.sources, pa.string()), "tilt": tilts, **per_source}
         values = F.broadcast(self.cells.sparkSession.createDataFrame(pa.table(columns)))
         tilted = F.least(self.uniform_rate * F.exp(F.col("tilt") * F.col("size")), F.lit(float(self.max_copies)))
-        joined = self.cells.join(values, F.col("source").eqNullSafe(F.col("named")))
+        joined = sized.join(values, F.col("source").eqNullSafe(F.col("named")))
         return joined.withColumn("rate", F.when(F.col("size") > 0, tilted).otherwise(0.0)).drop("named", "tilt")
 
     def solve(self, targets: np.ndarray) -> np.ndarray:
@@ -139,21 +149,22 @@ class _Dual:
     def _moments(self, tilts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tokens = F.col("rate") * F.col("size") * F.col("documents")
         slope = F.when(F.col("rate") < self.max_copies, tokens * F.col("size")).otherwise(0.0)
-        by_source = self.rated(tilts, number=np.arange(len(tilts))).groupBy("number")
+        by_source = self.rated(self.cells, tilts, number=np.arange(len(tilts))).groupBy("number")
         sums = by_source.agg(F.sum(tokens).alias("taken"), F.sum(slope).alias("hessian")).toArrow().sort_by("number")
         return sums["taken"].to_numpy(), sums["hessian"].to_numpy()
 
 
-def _with_extra_copies(cells: pa.Table) -> pa.Table:
-    """Round one source's rates: how many documents of each size get one copy more than their rate's whole part.
+def _reversed_calls(calls: pa.Table) -> pa.Table:
+    """The close calls of one source to round the other way, with the ``change`` in their copies.
 
-    Sizes are taken from the largest down, and each passes its rounding error, in tokens, on to the next, so
-    that the small documents make up for the large. There is one row per distinct size, not per document.
+    Each step takes the one that leaves the least shortfall, until none lessens it.
     """
-    cells, extras, owed = cells.sort_by([("size", "descending")]), [], 0.0
-    for size, documents, rate in zip(*cells.select(["size", "documents", "rate"]).to_pydict().values(), strict=True):
-        owed += rate % 1 * size * documents
-        # Halves round up, with a margin wider than the noise that the order of a distributed sum leaves.
-        extras.append(min(max(math.floor(owed / size + 0.5001), 0), documents) if rate % 1 else 0)
-        owed -= extras[-1] * size
-    return cells.append_column("extra", pa.array(extras, pa.int64()))
+    calls = calls.sort_by([("size", "ascending"), ("draw", "ascending")])
+    steps, shortfall = np.where(calls["is_up"], -1, 1), calls["shortfall"][0].as_py()
+    tokens, changes = calls["size"].to_numpy() * calls["count"].to_numpy(), np.zeros(len(calls), np.int64)
+    while (left := np.abs(shortfall - steps * tokens)).min() < abs(shortfall):
+        best = left.argmin()
+        shortfall -= steps[best] * tokens[best]
+        changes[best] += steps[best]
+        steps[best] *= -1
+    return calls.select(["source", "size", "draw"]).append_column("change", pa.array(changes)).filter(changes != 0)

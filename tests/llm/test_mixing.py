@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.llm import mixing, queries
 from rulesieve.session import session_settings
-from tests.helpers import records, rows
+from tests.helpers import plan_of, records
 from tests.llm.corpora import documents, kept_its_extras, odd_records, with_clashing_columns, words_of
 
 
@@ -64,12 +64,11 @@ def test_rates_are_an_exponential_tilt_that_meets_the_constraints(spark):
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in plan)
 
 
-def test_a_source_of_equal_documents_is_spread_over_tasks(spark):
-    tied = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"), F.lit("a b").alias("text"))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = rows(mixing.mix(tied, {"hot": 1}, total_share=0.3).select(F.spark_partition_id()))
-    assert placed.total() == pytest.approx(6_000, abs=20)
-    assert max(placed.values()) < 2_000
+def test_a_source_of_equal_documents_meets_its_target_and_no_row_is_shuffled(spark):
+    tied = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "'a b' AS text")
+    mixed = mixing.mix(tied, {"hot": 1}, total_share=0.3)
+    assert " Exchange " not in plan_of(mixed)
+    assert mixed.count() == 6_000
 
 
 def test_odd_rows_and_clashing_columns(spark, as_if_large):
