@@ -27,7 +27,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SEGMENTS_PER_CALL = 2_000
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
-_PROBE = "It's  1984, we'd say, e.g.:\n\n\tdéjà vu  (again)...  \r\n中文 text "
+_PROBE = "It's  1984, we'd say, e.g.:\n\n\tdéjà vu\u00a0 (again)...  \r\n中文 text "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +65,7 @@ class Segments(NamedTuple):
 class SegmentEncoder:
     """A tokenizer with a memory of about ``remembered`` segments. It gives the same ids as for whole texts."""
 
-    def __init__(self, definition: str, remembered: int = 1_200_000) -> None:
+    def __init__(self, definition: str, remembered: int = 650_000) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self._remembered = Tokenizer.from_str(definition), remembered
@@ -117,7 +117,7 @@ class SegmentEncoder:
         return slots
 
     def _encode(self, segments: list[str]) -> Iterator[list[int]]:
-        """A plain word goes straight to the model, since normalising and splitting it would cost twice as much again."""
+        """A plain word goes straight to the model, since normalising and splitting it would triple its cost."""
         spelling, tokenize = self._plain_spelling, self.tokenizer.model.tokenize
         are_plain = [bool(spelling and _PLAIN_WORD.fullmatch(segment)) for segment in segments]
         others = [segment for segment, is_plain in zip(segments, are_plain, strict=True) if not is_plain]
@@ -136,7 +136,7 @@ class SegmentEncoder:
 
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
-    """What the space and each Latin letter of a plain word become in its pre-token; nothing if that is not so simple."""
+    """What the space and each Latin letter of a plain word become in its pre-token, if it is that simple."""
 
     def pre_tokens(text: str) -> list[str]:
         normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
