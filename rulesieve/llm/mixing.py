@@ -31,6 +31,7 @@ _TOLERANCE = 1e-6
 _MAX_STEPS = 200
 # The rounding error of n documents grows like the root of n, and so does the number of close calls that can undo it.
 _CLOSE_CALLS_PER_ROOT = 20
+_CLOSE_CALLS_PER_LANE = 200
 
 
 def plan_mix(
@@ -62,20 +63,12 @@ def plan_mix(
     shares = weights(dual.sources) if callable(weights) else [weights.get(source, 0) for source in dual.sources]
     targets = capped_targets(np.array(shares, float), max_copies * dual.sizes, total_share * dual.sizes.sum())
     tilts = dual.solve(targets)
-
-    fraction, lot = F.col("rate") % 1, ["source", "size", "draw"]
-    is_up = F.col("draw") < fraction
-    rounded = F.floor("rate") + is_up.cast("int")
-    rated = dual.rated(drawn, tilts, target=targets, margin=_CLOSE_CALLS_PER_ROOT / 2 / np.sqrt(dual.documents))
-    shortfalls = rated.groupBy("source").agg((F.first("target") - F.sum(rounded * F.col("size"))).alias("shortfall"))
-    close = rated.where((fraction > 0) & (F.abs(F.col("draw") - fraction) < F.col("margin")))
-    calls = attach(close.groupBy(*lot, is_up.alias("is_up")).count(), materialize(shortfalls), ["source"])
-    schema = "source string, size bigint, draw double, change bigint"
-    changes = materialize(calls.groupBy("source").applyInArrow(_reversed_calls, schema))
+    changes = _corrections(dual.rated(drawn, tilts, target=targets, documents=dual.documents))
     release(drawn, cells)
 
-    planned = attach(dual.rated(rows, tilts, source_size=dual.sizes, target=targets), changes, lot)
-    planned = planned.withColumn("copies", (rounded + F.zeroifnull("change")).cast("int"))
+    rated = dual.rated(rows, tilts, source_size=dual.sizes, target=targets)
+    copies = (_rounded() + F.zeroifnull("change")).cast("int")
+    planned = attach(rated, changes, ["source", "size", "draw"]).withColumn("copies", copies)
     return unwrapped(planned, "size", "source_size", "target", "rate", "copies")
 
 
@@ -154,8 +147,36 @@ class _Dual:
         return sums["taken"].to_numpy(), sums["hessian"].to_numpy()
 
 
+def _rounded() -> Column:
+    return F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
+
+
+def _corrections(rated: DataFrame) -> DataFrame:
+    """The close calls to reverse. Those of a source are dealt to lanes of bounded size, which share its shortfall.
+
+    One lane is held back, to make up what the others leave.
+    """
+    calls, fraction = _CLOSE_CALLS_PER_ROOT * F.sqrt("documents"), F.col("rate") % 1
+    lanes = F.ceil(calls / _CLOSE_CALLS_PER_LANE)
+    close = rated.where((fraction > 0) & (2 * F.abs(F.col("draw") - fraction) < calls / F.col("documents")))
+    lane, is_up = F.pmod(F.xxhash64("draw"), lanes).alias("lane"), (F.col("draw") < fraction).alias("is_up")
+    dealt = materialize(close.groupBy("source", "size", "draw", lanes.alias("lanes"), lane, is_up).count())
+
+    def reverse(some: DataFrame, owed: DataFrame, sharing: Column) -> DataFrame:
+        shortfalls = materialize(owed.groupBy("source").agg(F.sum("shortfall").alias("shortfall")))
+        shared = attach(some, shortfalls, ["source"]).withColumn("shortfall", F.col("shortfall") / sharing)
+        schema = "source string, size bigint, draw double, count bigint, change bigint"
+        return materialize(shared.groupBy("source", "lane").applyInArrow(_reversed_calls, schema))
+
+    shortfall = (F.first("target") - F.sum(_rounded() * F.col("size"))).alias("shortfall")
+    owed = materialize(rated.groupBy("source").agg(shortfall))
+    first = reverse(dealt.where("lane > 0"), owed, F.col("lanes") - 1)
+    last = reverse(dealt.where("lane = 0"), owed.union(first.selectExpr("source", "-change * count * size")), F.lit(1))
+    return first.union(last).drop("count")
+
+
 def _reversed_calls(calls: pa.Table) -> pa.Table:
-    """The close calls of one source to round the other way, with the ``change`` in their copies.
+    """The close calls of one lane to round the other way, with the ``change`` in their copies.
 
     Each step takes the one that leaves the least shortfall, until none lessens it.
     """
@@ -167,4 +188,5 @@ def _reversed_calls(calls: pa.Table) -> pa.Table:
         shortfall -= steps[best] * tokens[best]
         changes[best] += steps[best]
         steps[best] *= -1
-    return calls.select(["source", "size", "draw"]).append_column("change", pa.array(changes)).filter(changes != 0)
+    changed = calls.select(["source", "size", "draw", "count"]).append_column("change", pa.array(changes))
+    return changed.filter(changes != 0)
