@@ -17,7 +17,8 @@ from tests.llm.corpora import documents, kept_its_extras, odd_records, prose, wi
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 EDIT_LOG = "doc_id bigint, start bigint, deleted bigint, inserted string"
-FRAGMENTS = [*"ab  \n\t'.1é中😀\u00a0\u2028\u3000\u0085\u0301\x1c\x00Σ", "'s", "'ll", " the", " Éµß", ",", "<|endoftext|>"]
+FRAGMENTS = [*"ab  \n\t'.1é中😀\u00a0\u2028\u3000\u0085\u0301\x1c\x00Σ"]
+FRAGMENTS += ["'s", "'ll", " the", " Éµß", ",", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
