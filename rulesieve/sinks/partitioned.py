@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from itertools import batched
 from typing import Any, NamedTuple
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
