@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Four signals are summarised per language and source in KLL quantile sketches, which merge across tasks,
+Four signals are summarised per language and source in quantile sketches, which merge across tasks,
 across groups and across deliveries of a corpus. A document fails a rule if its signal lies beyond Tukey's
 outer fence of its own group. Unlike a fixed percentile, a fence takes nothing from a clean group.
+The same corpus gets the same verdicts in every run, however it is partitioned.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulesieve.llm import quantiles
 from rulesieve.llm.batches import dense_codes, split_words, text_spans
 from rulesieve.llm.frames import attach, unwrapped, wrapped
 from rulesieve.operators.distribution import fill_cores
@@ -26,8 +28,6 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_SKETCH_SIZE = 2_048
-
 
 class Signal(NamedTuple):
     """A ratio of two counts. Its quartiles count as at least ``min_spread`` apart, since they are often both 0."""
@@ -68,12 +68,13 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame) -> DataFrame:
-    """Per language and source, the ``documents`` that pass the base rules and one sketch of each signal.
+    """Per language and source, a sketch of each ``signal`` over the documents that pass the base rules.
 
     The result can be stored, and a union of several results is as good as the sketches of all their rows.
     """
-    sketches = (F.kll_sketch_agg_double(signal.value, _SKETCH_SIZE).alias(signal.name) for signal in SIGNALS)
-    return measured.where(~F.col("base_failed")).groupBy(*GROUP).agg(F.count("*").alias("documents"), *sketches)
+    signals = (F.struct(F.lit(signal.name).alias("signal"), signal.value.alias("value")) for signal in SIGNALS)
+    values = measured.where(~F.col("base_failed")).select(*GROUP, F.inline(F.array(*signals)))
+    return quantiles.sketch(values, [*GROUP, "signal"], F.col("value"))
 
 
 def thresholds(sketches: DataFrame, reach: float = 3.0, min_documents: int = 50) -> DataFrame:
@@ -82,24 +83,22 @@ def thresholds(sketches: DataFrame, reach: float = 3.0, min_documents: int = 50)
     A group of fewer than ``min_documents`` takes the limits of its language, and a language with as few
     takes those of the whole corpus.
     """
-
-    def merged(finer: DataFrame, *keys: str) -> DataFrame:
-        parts = (F.kll_merge_agg_double(signal.name, _SKETCH_SIZE).alias(signal.name) for signal in SIGNALS)
-        return materialize(finer.groupBy(*keys).agg(F.sum("documents").alias("documents"), *parts))
+    merged = materialize(quantiles.merge(sketches, [*GROUP, "signal"])).withColumn("corpus", F.lit("all"))
 
     def fence(signal: Signal) -> Column:
-        first, third = (F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in (0.25, 0.75))
+        first, third = (F.max(F.when(F.col("signal") == signal.name, F.col(name))) for name in ("first", "third"))
         margin = reach * F.greatest(third - first, F.lit(signal.min_spread))
         low = first - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
 
-    groups = merged(sketches.withColumn("corpus", F.lit(0)), "corpus", *GROUP)
-    languages = merged(groups, "corpus", "lang")
-    fences = F.struct(*map(fence, SIGNALS))
-    trusted = F.when(F.col("documents") >= min_documents, fences)
-    levels = groups.select("corpus", *GROUP, trusted.alias("own"))
-    levels = attach(levels, languages.select("lang", trusted.alias("of_language")), ["lang"])
-    levels = attach(levels, merged(languages, "corpus").select("corpus", fences.alias("of_corpus")), ["corpus"])
+    def fences(name: str, needed: int, *keys: str) -> DataFrame:
+        quartiles = quantiles.quantiles(merged, [*keys, "signal"], first=0.25, third=0.75)
+        trusted = F.when(F.max("count") >= needed, F.struct(*map(fence, SIGNALS)))
+        return materialize(quartiles.groupBy(*keys).agg(trusted.alias(name)))
+
+    levels = fences("own", min_documents, "corpus", *GROUP)
+    levels = attach(levels, fences("of_language", min_documents, "lang"), ["lang"])
+    levels = attach(levels, fences("of_corpus", 1, "corpus"), ["corpus"])
     return materialize(levels.select(*GROUP, F.coalesce("own", "of_language", "of_corpus").alias("limits")))
 
 

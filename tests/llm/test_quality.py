@@ -48,6 +48,13 @@ def test_sketches_of_two_deliveries_merge_into_those_of_both(spark):
     assert quality.thresholds(apart).collect() == quality.thresholds(quality.sketch(measured)).collect()
 
 
+def test_the_limits_of_a_large_group_depend_on_neither_the_run_nor_the_partitions(spark):
+    counts = (f"100 + pmod(xxhash64(id, '{name}'), 9000) AS {name}" for name in quality.COUNTS)
+    measured = spark.range(100_000).selectExpr("'aa' AS lang", "'web' AS source", "false AS base_failed", *counts)
+    first, second = (quality.thresholds(quality.sketch(measured.repartition(parts))).collect() for parts in (1, 7))
+    assert first == second != []
+
+
 def test_odd_rows_and_clashing_columns(spark, as_if_large):
     repeats = [(70, "a a a a"), (71, "a b c\n \n \na b c\r\na b c\nx"), (72, "p q"), (73, "r p q r"), (74, "r p q r")]
     frame = with_clashing_columns(documents(spark, odd_records() + repeats), "kept", "n_words", "base_failed")
