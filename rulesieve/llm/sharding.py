@@ -39,6 +39,9 @@ class _Bin(NamedTuple):
     rows: int
     divisible: bool
 
+    def exceeds(self, limits: tuple[float, float]) -> bool:
+        return self.bytes > limits[0] or self.rows > limits[1]
+
 
 @dataclass
 class _Placement:
@@ -63,16 +66,18 @@ def assign_shards(
     shard's bytes of its ideal place, or else at the nearest border between two documents.
 
     A null text has the size 1. Rows without an id are placed by their text. Repeated rows get neighbouring
-    slots of one shard. With fewer documents than shards, some shards stay empty. The result is partitioned
-    into sorted ranges of one shard each, of at most about ``range_bytes``.
+    slots of one shard, unless they are too many for one task; then they are parted like a group. With fewer
+    documents than shards, some shards stay empty. The result is partitioned into sorted ranges of one shard
+    each, of at most about ``range_bytes``.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive, and tolerance not negative")
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
     rows = wrapped(documents, key=_sort_key(group, seed), size=size)
-    sizes = materialize(rows.select("key", "size"))
-    bins, bin_of_key, limits = _histogram(sizes, shards, tolerance, range_bytes)
-    release(sizes)
+    bins, bin_of_key, limits = _histogram(rows, shards, tolerance, range_bytes)
+    if crowds := [each.low for each in bins if each.rows > 1 and each.exceeds(limits)]:
+        rows = _told_apart(rows, bin_of_key.isin(crowds))
+        bins, bin_of_key, limits = _histogram(rows, shards, tolerance, range_bytes)
 
     placements = list(_placements(bins, shards, limits))
     schema = "array<struct<low: bigint, shard: int, range_id: int, first_slot: bigint>>"
@@ -97,10 +102,18 @@ def _sort_key(group: Column | None, seed: int) -> Column:
     return F.shiftleft(together, _MEMBER_BITS) + F.shiftrightunsigned(member, 64 - _MEMBER_BITS)
 
 
+def _told_apart(rows: DataFrame, crowded: Column) -> DataFrame:
+    """Give crowded rows keys of their own. These come from their order, so they are stored to survive retries."""
+    member = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - _MEMBER_BITS)
+    parted = materialize(rows.where(crowded).withColumn("key", F.col("key").bitwiseXOR(member)))
+    return rows.where(~crowded).union(parted)
+
+
 def _histogram(
-    sizes: DataFrame, shards: int, tolerance: float, range_bytes: int
+    rows: DataFrame, shards: int, tolerance: float, range_bytes: int
 ) -> tuple[list[_Bin], Column, tuple[float, float]]:
     """The final bins in key order, the expression that gives a key's bin, and the bytes and rows of a range."""
+    sizes = materialize(rows.select("key", "size"))
     measures = [F.zeroifnull(F.sum("size")), F.count("*"), F.min("key") < F.max("key")]
     whole = _Bin(0, _KEY_BITS, *sizes.agg(*measures).first())
     ranges = min(max(math.ceil(whole.bytes / range_bytes), shuffle_tasks(sizes.sparkSession)), _MAX_RANGES)
@@ -116,6 +129,7 @@ def _histogram(
         counted = sizes.where(inside).groupBy(F.expr(_bin_start(finer_bits))).agg(*measures).collect()
         bins = sorted([*(set(bins) - coarse), *(_Bin(low, finer_bits, *counts) for low, *counts in counted)])
         bin_of_key = F.when(inside, F.expr(_bin_start(finer_bits))).otherwise(bin_of_key)
+    release(sizes)
     return bins, bin_of_key, limits
 
 
@@ -124,7 +138,7 @@ def _bin_start(bits: int) -> str:
 
 
 def _too_coarse(bins: list[_Bin], shards: int, tolerance: float, limits: tuple[float, float]) -> set[_Bin]:
-    coarse = {each for each in bins if each.bytes > limits[0] or each.rows > limits[1]}
+    coarse = {each for each in bins if each.exceeds(limits)}
     below = [0, *accumulate(each.bytes for each in bins)]
     shard_bytes = below[-1] / shards
     for splitter in range(1, shards if bins else 0):

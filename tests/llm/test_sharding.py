@@ -49,6 +49,21 @@ def test_a_third_of_the_rows_as_copies_is_cut_and_spread(spark):
     assert copies[-1] - copies[0] == 1_999
 
 
+@pytest.mark.parametrize(("doc_id", "group"), [(7, None), (None, "text")])
+def test_a_third_of_the_rows_as_repeats_of_one_is_cut_and_spread(spark, doc_id, group):
+    listed = [(number, prose(number, 30)) if number % 3 else (doc_id, prose(0, 30)) for number in range(3_000)]
+    frame = with_clashing_columns(documents(spark, listed))
+    result = sharding.assign_shards(frame, 5, group and F.col(group), range_bytes=20_000)
+    placed = result.withColumn("partition", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in placed) == Counter(listed)
+    assert kept_its_extras(placed)
+    assert max(Counter(row.partition for row in placed).values()) < 150
+    for shard in range(5):
+        own = [row for row in placed if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert sum(row.size for row in own) == pytest.approx(sum(row.size for row in placed) / 5, rel=0.003)
+
+
 def test_the_result_does_not_depend_on_how_the_input_is_partitioned(spark):
     frame = documents(spark, odd_records())
     assert rows(sharding.assign_shards(frame.coalesce(1), 4)) == rows(sharding.assign_shards(frame.repartition(7), 4))
