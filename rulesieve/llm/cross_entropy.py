@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -31,6 +33,7 @@ MODELS = ("target", "background")
 
 # Word numbers start at 1, so n-grams of different orders never have the same key.
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 1, 2, 3
+_BANDS_PER_DOUBLING = 8
 
 
 class Vocabulary(NamedTuple):
@@ -100,26 +103,27 @@ def fit_models(
     return ModelPair(vocabulary, order, losses)
 
 
-def score(documents: DataFrame, models: ModelPair, hot_share: float = 1e-6) -> DataFrame:
+def score(documents: DataFrame, models: ModelPair, hot_grams: int = 1_000_000) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, both models' losses in nats per token, and their difference ``score``.
 
     The end of a text is a token too, so a null or empty text has one. Rows that share an id, or all lack
     one, are scored together. Other columns are ignored.
 
-    Single words and the n-grams of at least ``hot_share``, at most its inverse of them per order, are
-    broadcast and summed in place. Only the others are shuffled to the table, so that join has no hot key.
+    Single words and the most frequent n-grams, at most ``hot_grams`` of them, are broadcast and summed in
+    place. All others are shuffled to the table, so that join has no hot key. The scores are the same either way.
     """
     vocabulary, order, losses = models
-    is_hot = (F.col("share") >= hot_share) | (F.col("gram") < 1 << vocabulary.bits)
+    is_hot = _most_frequent(losses, hot_grams) | (F.col("gram") < 1 << vocabulary.bits)
     hot = documents.sparkSession.sparkContext.broadcast(losses.where(is_hot).drop("share").toArrow().combine_chunks())
 
     def sum_hot_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, hot_losses = pd.Index(hot.value["gram"].to_numpy()), [hot.value[name].to_numpy() for name in MODELS]
         for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
             for back, (keys, owners) in enumerate(vocabulary.grams(rows["text"], order)):
-                found = pc.index_in(keys, hot.value["gram"])
-                cold = np.asarray(found.is_null())
-                terms = [np.full(len(keys), back == 0), *(hot.value[name].take(found).fill_null(0) for name in MODELS)]
-                sums = [np.bincount(owners, np.asarray(term), len(rows)).astype(float) for term in terms]
+                found = index.get_indexer(keys)
+                cold = found < 0
+                terms = [np.full(len(keys), back == 0), *(np.where(cold, 0, loss[found]) for loss in hot_losses)]
+                sums = [np.bincount(owners, term, len(rows)).astype(float) for term in terms]
                 rest = pa.ListArray.from_arrays(bounds_of(np.bincount(owners[cold], minlength=len(rows))), keys[cold])
                 known = pa.StructArray.from_arrays(sums, ["tokens", *MODELS])
                 yield pa.record_batch({"doc_id": rows["doc_id"], "known": known, "rest": rest})
@@ -131,13 +135,22 @@ def score(documents: DataFrame, models: ModelPair, hot_share: float = 1e-6) -> D
     rider = F.array(F.xxhash64("doc_id", "known").bitwiseOR(-(1 << 63)))
     asked = summed.select("doc_id", "known", F.explode(F.concat(rider, "rest")).alias("gram"))
     asked = asked.withColumn("known", F.when(F.col("gram") < 0, F.col("known")))
-    tokens = F.sum("known.tokens")
-    means = (((F.sum(f"known.{name}") + F.zeroifnull(F.sum(name))) / tokens).alias(f"{name}_loss") for name in MODELS)
-    answered = asked.join(losses.where(~is_hot), "gram", "left")
-    scored = answered.groupBy("doc_id").agg(tokens.cast("bigint").alias("n_tokens"), *means)
+    terms = (F.coalesce(f"known.{name}", name).alias(name) for name in MODELS)
+    answered = asked.join(losses.where(~is_hot), "gram", "left").select("doc_id", "known.tokens", *terms)
+    tokens = F.sum("tokens")
+    means = ((F.sum(name) / tokens).alias(f"{name}_loss") for name in MODELS)
+    scored = answered.dropna(subset=MODELS).groupBy("doc_id").agg(tokens.cast("bigint").alias("n_tokens"), *means)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _most_frequent(losses: DataFrame, most: int) -> Column:
+    """The condition for the most frequent n-grams, ``most`` at most, from a histogram of a few hundred bands."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("share"))
+    sizes = dict(sorted(losses.where("share > 0").groupBy(band).count().collect(), reverse=True))
+    fitting = [each for each, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= most]
+    return (band >= fitting[-1]).eqNullSafe(True) if fitting else F.lit(False)
+
+
 def _vocabulary(target: DataFrame, min_share: float) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][span] for batch in batches for span in text_spans(batch["text"])):

@@ -43,13 +43,13 @@ def plain_model(texts, known, order, discount):
 
 
 @pytest.mark.parametrize(
-    ("order", "discount", "hot_share"), [(1, 1.0, 1e-6), (2, 1.0, 2e-4), (3, 0.6, 1e-4), (3, 1.0, 1)]
+    ("order", "discount", "hot_grams"), [(1, 1.0, 1_000_000), (2, 1.0, 800), (3, 0.6, 3_000), (3, 1.0, 0)]
 )
-def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, discount, hot_share):
+def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, discount, hot_grams):
     listed = odd_records()
     frame = with_clashing_columns(documents(spark, listed), "target", "score")
     models = cross_entropy.fit_models(frame, F.col("source") == "s0", F.col("source") != "s2", order, discount)
-    scored = {row.doc_id: tuple(row[1:]) for row in cross_entropy.score(frame, models, hot_share).collect()}
+    scored = {row.doc_id: tuple(row[1:]) for row in cross_entropy.score(frame, models, hot_grams).collect()}
 
     target, background = ([text for _, text, _, source in listed if source in some] for some in (["s0"], ["s0", "s1"]))
     known = {word for word, uses in Counter(word for text in target for word in tokens_of(text)).items() if uses > 1}
