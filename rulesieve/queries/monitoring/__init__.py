@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulesieve.operators import label_reports, reconciliation, source_health
+from rulesieve.operators import consistency, label_reports, reconciliation, source_health
 from rulesieve.operators.calendars import days_between
 from rulesieve.operators.labelling import hit_rows
 from rulesieve.queries import inputs
@@ -28,6 +28,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.arrival_lags(inputs.messages(spark, data_dir))
 
 
+def redelivery_label_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which labels are lost by keeping only the first, or only the latest, delivery of each message."""
+    return consistency.redelivery_losses(inputs.messages_to_label(spark, data_dir), inputs.rules(spark, data_dir))
+
+
 def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each upstream landing against the promise that results follow within two hours."""
     return source_health.freshness(read_table(spark, data_dir, "batch_log"), inputs.messages(spark, data_dir))

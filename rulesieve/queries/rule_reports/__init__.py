@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulesieve.operators import rule_cover, rule_diagnostics, sampling, traffic, verdicts
+from rulesieve.operators import consistency, rule_cover, rule_diagnostics, sampling, traffic, verdicts
 from rulesieve.operators.rules import RuleSet
 from rulesieve.plans import trials
 from rulesieve.queries import inputs
+from rulesieve.sources.tables import read_table
 from rulesieve.storage import Workspace
 
 
@@ -89,6 +90,17 @@ def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.precision_by_rule(checked, inputs.rules(spark, data_dir))
 
 
+def corrected_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many messages deserve each label, from the rules' counts and their errors in the hand checks."""
+    messages, rules = _messages_and_rules(spark, data_dir)
+    return verdicts.corrected_counts(messages, inputs.reviews(spark, data_dir), rules)
+
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose hand checks can be trusted, by how often others gave the same labels to the same message."""
+    return verdicts.agreement_by_reviewer(read_table(spark, data_dir, "message_reviews", reviewer="string"))
+
+
 def exclusion_term_search(spark: SparkSession, data_dir: str, max_picks: int = 5) -> DataFrame:
     """Propose exclusion terms per label that remove many rejected hits and few confirmed ones."""
     return verdicts.search_exclusion_terms(inputs.judged_messages(spark, data_dir), max_picks)
@@ -99,6 +111,16 @@ def unlabelled_templates(spark: SparkSession, data_dir: str, top: int = 200) ->
     return traffic.unlabelled_templates(*_messages_and_rules(spark, data_dir), top)
 
 
+def template_label_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find message shapes that get a label only sometimes, because a rule lacks a signature or a form of number."""
+    return consistency.template_gaps(*_messages_and_rules(spark, data_dir))
+
+
+def sender_label_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which a sender nearly loses a label that it used to get, as after a change of wording."""
+    return consistency.sender_dropouts(*_messages_and_rules(spark, data_dir))
+
+
 def sender_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per sender how much of its traffic the rules label, and with what."""
     return traffic.sender_coverage(*_messages_and_rules(spark, data_dir))

@@ -81,10 +81,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder, partitioned or not."""
+def read_table(spark: SparkSession, data_dir: str, name: str, **further: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder, partitioned or not.
+
+    ``further`` gives the types of columns that the caller needs besides the declared ones.
+    """
     path = table_path(data_dir, name)
-    return conform(_read_parquet(spark, path), TABLE_COLUMNS[name], path)
+    return conform(_read_parquet(spark, path), {**TABLE_COLUMNS[name], **further}, path)
 
 
 def register_table(spark: SparkSession, data_dir: str, name: str, as_table: str) -> str:

@@ -126,7 +126,8 @@ def _member(dice):
 
 def _review(dice, number, label_lists):
     true_labels = dice.choice([*label_lists, None])
-    return {"review_id": number, "row_key": f"key{dice.randrange(500)}", "true_labels": true_labels}
+    check = {"review_id": number, "row_key": f"key{dice.randrange(500)}", "true_labels": true_labels}
+    return check | {"reviewer": ("r1", "r2", "R1", "r3", "", None)[number % 6]}
 
 
 def _log_entry(dice, number):

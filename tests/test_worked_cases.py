@@ -180,3 +180,49 @@ def test_a_draft_with_a_short_line_a_broken_pattern_and_one_that_sql_refuses(spa
     assert run(rule_files.rule_file_lint) == expect((3, "cell_count"), (4, "bad_pattern"))
     verdicts = {row[0]: row[5] for row in run(rule_files.pattern_portability_check)}
     assert verdicts == {"a{,2}": "python_only", "(": "broken"}
+
+
+def test_a_shape_of_which_a_rule_knows_only_one_signature(run):
+    texts = ["【甲】code 12", "【甲】code 12", "【甲】code ３", "【乙】code 345", "【甲】hello", "bye", None]
+    rules = numbered(rule("known", "甲"), rule("code", "code"))
+    gaps = run(rule_reports.template_label_gaps, label_rules=rules, sms_messages=list(map(message, texts)))
+    assert gaps == expect(("code #", "known", 4, 3, 0.75))
+
+
+def test_a_sender_that_rewords_a_message_drops_out_and_one_that_falls_silent_does_not(run):
+    def sent(sender, the_date, **counts):
+        return [message(text, the_date, app_name=sender) for text, count in counts.items() for _ in range(count)]
+
+    messages = sent("s", "2021-1-5", a=6, z=2) + sent("s", "2021-03-05", a=1, z=11) + sent("s", "bad", z=50)
+    messages += sent("quiet", "2021-01-05", a=30) + sent("quiet", "2021-02-05", z=4)
+    messages += sent("", "2021-01-05", a=9) + sent("", "2021-02-05", z=9)
+    dropouts = run(rule_reports.sender_label_dropouts, label_rules=CASCADE, sms_messages=messages)
+    assert dropouts == expect(("s", "x", "2021-03", 12, 1, 9.0))
+
+
+def test_labels_lost_by_keeping_the_first_or_the_latest_copy(run):
+    copies = {"cut": ("acd", "ac"), "mended": (None, "a"), "same": ("a", "a"), "once": ("acd",)}
+    messages = [message(text, file_no=f"f{at}", row_key=key) for key in copies for at, text in enumerate(copies[key])]
+    losses = run(monitoring.redelivery_label_loss, label_rules=CASCADE, sms_messages=messages * 2)
+    assert losses == expect(("x", 4, 3, 1, 0), ("c", 2, 1, 0, 1))
+
+
+def reviewed(*checks):
+    names = ("review_id", "row_key", "true_labels", "reviewer")
+    return [dict(zip(names, (number, *check), strict=False)) for number, check in enumerate(checks)]
+
+
+def test_reviewers_are_compared_by_their_latest_answers(run):
+    checks = [("k", "y", "r1"), ("k", "x,y", "r1"), ("k", None, "r1"), ("k", "y,x,", "r2"), ("k", "", "r3")]
+    checks += [("k", "x", None), ("m", "", "r1"), ("m", "", "r3"), ("n", "x", "r4")]
+    assert run(rule_reports.reviewer_agreement, message_reviews=reviewed(*checks)) == expect(
+        ("r1", 2, 3, 2, 2 / 3), ("r2", 1, 2, 1, 0.5), ("r3", 2, 3, 1, 1 / 3), ("r4", 1, 0, 0, None)
+    )
+
+
+def test_label_counts_are_corrected_by_the_errors_in_the_checked_half(run):
+    checks = reviewed(("a", "x"), ("acd", "x"), ("bn", "x"), ("cd", "x"), ("unknown", "x"))
+    counts = run(rule_reports.corrected_label_counts, label_rules=CASCADE, sms_messages=TEXTS, message_reviews=checks)
+    assert counts == expect(("x", 5, 0, 2, 9.0, math.sqrt(8 / 3)), ("c", 2, 1, 0, 0.0, math.sqrt(2)))
+    unchecked = run(rule_reports.corrected_label_counts, message_reviews=[])
+    assert unchecked == expect(("x", 5, 0, 0, None, None), ("c", 2, 0, 0, None, None))
