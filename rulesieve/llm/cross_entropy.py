@@ -33,7 +33,7 @@ MODELS = ("target", "background")
 
 # Word numbers start at 1, so n-grams of different orders never have the same key.
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 1, 2, 3
-_BANDS_PER_DOUBLING = 8
+_STEPS_PER_DOUBLING, _BANDS_PER_STEP = 8, 64
 
 
 class Vocabulary(NamedTuple):
@@ -144,8 +144,12 @@ def score(documents: DataFrame, models: ModelPair, hot_grams: int = 1_000_000) -
 
 
 def _most_frequent(losses: DataFrame, most: int) -> Column:
-    """The condition for the most frequent n-grams, ``most`` at most, from a histogram of a few hundred bands."""
-    band = F.floor(_BANDS_PER_DOUBLING * F.log2("share"))
+    """The condition for the most frequent n-grams, ``most`` at most, from a histogram of some 30,000 bands at most.
+
+    Very many n-grams tie at low counts, so each step of frequency is divided by a hash.
+    """
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2("share"))
+    band = step * _BANDS_PER_STEP + F.pmod(F.xxhash64("gram"), F.lit(_BANDS_PER_STEP))
     sizes = dict(sorted(losses.where("share > 0").groupBy(band).count().collect(), reverse=True))
     fitting = [each for each, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= most]
     return (band >= fitting[-1]).eqNullSafe(True) if fitting else F.lit(False)
