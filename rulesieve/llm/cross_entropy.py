@@ -22,11 +22,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulesieve.llm.batches import bounds_of, split_words, text_spans
-from rulesieve.operators.distribution import fill_cores, lookup_join
+from rulesieve.operators.distribution import fill_cores, lookup_join, shuffle_tasks
+from rulesieve.session import session_settings
 from rulesieve.storage import materialize, release
 
 MODELS = ("target", "background")
@@ -34,27 +35,89 @@ MODELS = ("target", "background")
 # Word numbers start at 1, so n-grams of different orders never have the same key.
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 1, 2, 3
 _STEPS_PER_DOUBLING, _BANDS_PER_STEP = 8, 64
+_BYTES_PER_HOT_WORD = 32
+_LANES_PER_TASK = 16
+# Every step of a fit is materialized, so its shuffle files are of no use once it has ended.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class Vocabulary(NamedTuple):
-    """The lower-cased words that both models know. An n-gram's key is its word numbers, ``bits`` bits each."""
+class PackedKeys(NamedTuple):
+    """N-grams as one integer: their word numbers, ``bits`` bits each."""
 
-    words: Broadcast[pa.Array]
     bits: int
+    sql_type = "bigint"
+
+    def of_grams(self, numbers: list[np.ndarray]) -> pa.Array:
+        return pa.array(reduce(lambda keys, following: keys << self.bits | following, numbers))
+
+    def of_word(self, number: Column) -> Column:
+        return number
+
+    def has_order(self, gram: Column, words: int) -> Column:
+        return gram.between(1 << self.bits * (words - 1), (1 << self.bits * words) - 1)
+
+    def context(self, gram: Column) -> Column:
+        return F.shiftright(gram, self.bits)
+
+    def suffix(self, gram: Column, words: int) -> Column:
+        return gram % (1 << self.bits * words)
+
+
+class WideKeys:
+    """N-grams too long for one integer: their word numbers, eight bytes each."""
+
+    sql_type = "binary"
+
+    def of_grams(self, numbers: list[np.ndarray]) -> pa.Array:
+        buffers = [None, pa.py_buffer(np.column_stack(numbers).astype(">i8").tobytes())]
+        return pa.Array.from_buffers(pa.binary(8 * len(numbers)), len(numbers[0]), buffers).cast(pa.binary())
+
+    def of_word(self, number: Column) -> Column:
+        return F.unhex(F.lpad(F.hex(number), 16, "0"))
+
+    def has_order(self, gram: Column, words: int) -> Column:
+        return F.length(gram) == 8 * words
+
+    def context(self, gram: Column) -> Column:
+        return F.substring(gram, 1, F.length(gram) - 8)
+
+    def suffix(self, gram: Column, words: int) -> Column:
+        return F.substring(gram, -8 * words, 8 * words)
+
+
+class Vocabulary(NamedTuple):
+    """The ``size`` lower-cased words that both models know.
 
-    def grams(self, texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the keys of all n-grams and the texts they are from. A boundary opens and ends a text."""
-        words, word_owners = split_words(pc.utf8_lower(texts))
-        numbers = pc.add(pc.index_in(words, self.words.value), _FIRST_WORD).fill_null(_UNKNOWN)
-        tokens = np.full(len(words) + 2 * len(texts), _BOUNDARY)
-        tokens[np.arange(len(words)) + 2 * word_owners + 1] = numbers.to_numpy()
-        owners = np.repeat(np.arange(len(texts)), np.bincount(word_owners, minlength=len(texts)) + 2)
-        predicted = owners[1:] == owners[:-1]
-        yield tokens[1:][predicted], owners[1:][predicted]
-        keys = tokens
-        for back in range(1, order):
-            keys, inside = keys[:-1] << self.bits | tokens[back:], owners[back:] == owners[:-back]
-            yield keys[inside], owners[back:][inside]
+    The ``frequent`` ones are numbered by their place. Any others are in ``rare``, a table of ``word`` and ``number``.
+    """
+
+    frequent: Broadcast[pa.Array]
+    rare: DataFrame | None
+    size: int
+    keys: PackedKeys | WideKeys
+
+    def with_rare_words(self, texts: DataFrame) -> DataFrame:
+        """Add the ``rare_words`` of each ``text`` with their numbers, unless all words are broadcast."""
+        if self.rare is None:
+            return texts
+        frequent = self.frequent
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
+                words, owners = split_words(pc.utf8_lower(rows["text"]))
+                missing = _places(words, frequent.value) < 0
+                asked = pa.table({"text_hash": rows["text_hash"].take(owners[missing]), "word": words.filter(missing)})
+                yield from asked.group_by(asked.column_names, use_threads=False).aggregate([]).to_batches()
+
+        # Texts whose hashes collide only get each other's entries too, which they never look up.
+        hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+        asked = hashed.select("text_hash", "text").mapInArrow(ask, "text_hash bigint, word string")
+        entries = F.collect_set(F.struct("word", "number")).alias("rare_words")
+        with session_settings(texts.sparkSession, _FREE_SHUFFLES):
+            asked = materialize(asked)
+            found = materialize(lookup_join(asked, self.rare, ["word"]).groupBy("text_hash").agg(entries))
+        release(asked)
+        return lookup_join(hashed, found, ["text_hash"], "left").drop("text_hash")
 
 
 class ModelPair(NamedTuple):
@@ -71,34 +134,25 @@ def fit_models(
     in_background: Column | bool = True,
     order: int = 2,
     discount: float = 1.0,
-    min_word_share: float = 1e-6,
+    hot_words: int = 1_000_000,
 ) -> ModelPair:
     """Count the n-grams of every whole ``text`` for the models whose condition holds; a null condition does not.
 
-    The vocabulary is the words that the target has at least twice and at least in ``min_word_share``, which
-    bounds their number; all others are one unknown word. With the default ``discount`` an n-gram seen once
-    has no weight of its own, so a document is not rewarded for what only it contains. Repeated rows count
-    each time. A model without any text is uniform.
+    The vocabulary is every word that the target has at least twice; all others are one unknown word. With the
+    default ``discount`` an n-gram seen once has no weight of its own, so a document is not rewarded for what
+    only it contains. Repeated rows count each time. A model without any text is uniform.
+
+    The most frequent words are broadcast, ``hot_words`` at most and fewer if they are long. All others are
+    joined to the texts that hold them. The scores are the same either way.
     """
     if not 0 < discount <= 1 or order < 1:
         raise ValueError("discount must lie in (0, 1], and order must be positive")
     flags = (F.lit(flag).eqNullSafe(True).alias(name) for name, flag in zip(MODELS, (in_target, in_background)))
     marked = texts.select(F.make_valid_utf8("text").alias("text"), *flags).where("target OR background")
-    vocabulary = _vocabulary(marked.where("target"), min_word_share)
-    if order * vocabulary.bits > 63:
-        raise ValueError(f"{order} words of this vocabulary do not fit one key; raise min_word_share")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
-            for keys, owners in vocabulary.grams(rows["text"], order):
-                coded = pc.dictionary_encode(keys)
-                codes, members = coded.indices.to_numpy(), (np.asarray(rows[name])[owners] for name in MODELS)
-                counts = [np.bincount(codes[member], minlength=len(coded.dictionary)) for member in members]
-                yield pa.record_batch([coded.dictionary, *counts], ["gram", *MODELS])
-
-    partial = marked.mapInArrow(count, "gram bigint, target bigint, background bigint")
-    counts = materialize(partial.groupBy("gram").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    losses = materialize(reduce(DataFrame.union, _losses(counts, vocabulary, order, discount)))
+    with session_settings(texts.sparkSession, _FREE_SHUFFLES):
+        vocabulary = _vocabulary(marked.where("target"), order, hot_words)
+        counts = materialize(_gram_counts(marked, vocabulary, order))
+        losses = materialize(reduce(DataFrame.union, _losses(counts, vocabulary, order, discount)))
     release(counts)
     return ModelPair(vocabulary, order, losses)
 
@@ -109,32 +163,36 @@ def score(documents: DataFrame, models: ModelPair, hot_grams: int = 1_000_000) -
     The end of a text is a token too, so a null or empty text has one. Rows that share an id, or all lack
     one, are scored together. Other columns are ignored.
 
-    Single words and the most frequent n-grams, at most ``hot_grams`` of them, are broadcast and summed in
+    The losses of the broadcast words and of the most frequent n-grams, ``hot_grams`` at most, are summed in
     place. All others are shuffled to the table, so that join has no hot key. The scores are the same either way.
     """
     vocabulary, order, losses = models
-    is_hot = _most_frequent(losses, hot_grams) | (F.col("gram") < 1 << vocabulary.bits)
+    frequent, keys, gram = vocabulary.frequent, vocabulary.keys, F.col("gram")
+    is_hot_word = keys.has_order(gram, 1) & (gram < keys.of_word(F.lit(_FIRST_WORD + len(frequent.value))))
+    is_hot = _most_frequent(losses, "gram", hot_grams, F.lit(1)) | is_hot_word
     hot = documents.sparkSession.sparkContext.broadcast(losses.where(is_hot).drop("share").toArrow().combine_chunks())
 
     def sum_hot_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, hot_losses = pd.Index(hot.value["gram"].to_numpy()), [hot.value[name].to_numpy() for name in MODELS]
         for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
-            for back, (keys, owners) in enumerate(vocabulary.grams(rows["text"], order)):
-                found = index.get_indexer(keys)
+            for back, (grams, owners) in enumerate(_grams(rows, frequent.value, keys, order)):
+                found = index.get_indexer(grams.to_numpy(zero_copy_only=False))
                 cold = found < 0
-                terms = [np.full(len(keys), back == 0), *(np.where(cold, 0, loss[found]) for loss in hot_losses)]
+                terms = [np.full(len(grams), back == 0), *(np.where(cold, 0, loss[found]) for loss in hot_losses)]
                 sums = [np.bincount(owners, term, len(rows)).astype(float) for term in terms]
-                rest = pa.ListArray.from_arrays(bounds_of(np.bincount(owners[cold], minlength=len(rows))), keys[cold])
+                bounds = bounds_of(np.bincount(owners[cold], minlength=len(rows)))
+                rest = pa.ListArray.from_arrays(bounds, grams.filter(cold))
                 known = pa.StructArray.from_arrays(sums, ["tokens", *MODELS])
                 yield pa.record_batch({"doc_id": rows["doc_id"], "known": known, "rest": rest})
 
     texts = fill_cores(documents.select("doc_id", F.make_valid_utf8("text").alias("text")))
     known_type = "struct<tokens: double, target: double, background: double>"
-    summed = texts.mapInArrow(sum_hot_grams, f"doc_id {texts.dtypes[0][1]}, known {known_type}, rest array<bigint>")
-    # The sums so far ride along under a negative key, which matches nothing, so texts are tokenized only once.
-    rider = F.array(F.xxhash64("doc_id", "known").bitwiseOR(-(1 << 63)))
-    asked = summed.select("doc_id", "known", F.explode(F.concat(rider, "rest")).alias("gram"))
-    asked = asked.withColumn("known", F.when(F.col("gram") < 0, F.col("known")))
+    schema = f"doc_id {texts.dtypes[0][1]}, known {known_type}, rest array<{keys.sql_type}>"
+    summed = vocabulary.with_rare_words(texts).mapInArrow(sum_hot_grams, schema)
+    # The sums so far ride along under a negative number, which matches nothing, so they need no pass of their own.
+    rider = F.array(keys.of_word(F.xxhash64("doc_id", "known").bitwiseOR(-(1 << 63))))
+    asked = summed.select("doc_id", "known", F.posexplode(F.concat(rider, "rest")).alias("place", "gram"))
+    asked = asked.select("doc_id", F.when(F.col("place") == 0, F.col("known")).alias("known"), "gram")
     terms = (F.coalesce(f"known.{name}", name).alias(name) for name in MODELS)
     answered = asked.join(losses.where(~is_hot), "gram", "left").select("doc_id", "known.tokens", *terms)
     tokens = F.sum("tokens")
@@ -143,53 +201,109 @@ def score(documents: DataFrame, models: ModelPair, hot_grams: int = 1_000_000) -
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _most_frequent(losses: DataFrame, most: int) -> Column:
-    """The condition for the most frequent n-grams, ``most`` at most, from a histogram of some 30,000 bands at most.
+def _most_frequent(table: DataFrame, key: str, most: int, weight: Column) -> Column:
+    """The condition for the rows of highest ``share`` that weigh ``most`` at most, from up to some 30,000 bands.
 
-    Very many n-grams tie at low counts, so each step of frequency is divided by a hash.
+    Very many rows tie at low counts, so each step of frequency is divided by a hash of the ``key``.
     """
     step = F.floor(_STEPS_PER_DOUBLING * F.log2("share"))
-    band = step * _BANDS_PER_STEP + F.pmod(F.xxhash64("gram"), F.lit(_BANDS_PER_STEP))
-    sizes = dict(sorted(losses.where("share > 0").groupBy(band).count().collect(), reverse=True))
+    band = step * _BANDS_PER_STEP + F.pmod(F.xxhash64(key), F.lit(_BANDS_PER_STEP))
+    sizes = dict(sorted(table.where("share > 0").groupBy(band).agg(F.sum(weight)).collect(), reverse=True))
     fitting = [each for each, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= most]
     return (band >= fitting[-1]).eqNullSafe(True) if fitting else F.lit(False)
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> Vocabulary:
+def _vocabulary(target: DataFrame, order: int, hot_words: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][span] for batch in batches for span in text_spans(batch["text"])):
             yield pa.record_batch(split_words(pc.utf8_lower(texts))[0].value_counts().flatten(), ["word", "uses"])
 
-    partial = target.select("text").mapInArrow(count, "word string, uses bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    (total,) = counts.agg(F.zeroifnull(F.sum("uses"))).first()
+    spark, partial = target.sparkSession, target.select("text").mapInArrow(count, "word string, uses bigint")
+    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses >= 2"))
+    size, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("uses"))).first()
+    shares = counts.withColumn("share", F.col("uses") / max(total, 1))
+    is_hot = _most_frequent(shares, "word", hot_words, F.ceil(F.octet_length("word") / _BYTES_PER_HOT_WORD))
     # Frequent words get the small numbers, which makes the keys compress well.
-    frequent = counts.where(F.col("uses") >= max(2, min_share * total)).toArrow()
-    words = frequent.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
+    hot = shares.where(is_hot).drop("share").toArrow()
+    frequent = hot.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
+    rare, unused = None, _FIRST_WORD + len(frequent)
+    if len(frequent) < size:
+        lanes = _LANES_PER_TASK * shuffle_tasks(spark)
+        lane = F.pmod(F.xxhash64("word"), F.lit(lanes))
+        place = F.row_number().over(Window.partitionBy(lane).orderBy("word")).cast("bigint") - 1
+        rare = materialize(shares.where(~is_hot).select("word", (unused + place * lanes + lane).alias("number")))
+        (unused,) = rare.agg(F.max("number") + 1).first()
     release(counts)
-    return Vocabulary(target.sparkSession.sparkContext.broadcast(words), (len(words) + _FIRST_WORD).bit_length())
+    keys = PackedKeys(unused.bit_length()) if order * unused.bit_length() <= 63 else WideKeys()
+    return Vocabulary(spark.sparkContext.broadcast(frequent), rare, size, keys)
+
+
+def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """A place of each word in ``known``, or -1. The hash table is built of the words, which are far fewer."""
+    coded = pc.dictionary_encode(words)
+    codes = pc.index_in(known, coded.dictionary)
+    places = np.full(len(coded.dictionary), -1)
+    places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+    return places[coded.indices.to_numpy()]
+
+
+def _grams(
+    rows: pa.RecordBatch, frequent: pa.Array, keys: PackedKeys | WideKeys, order: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For each order, the keys of all n-grams and the rows they are from. A boundary opens and ends a text."""
+    words, word_owners = split_words(pc.utf8_lower(rows["text"]))
+    places = _places(words, frequent)
+    numbers = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
+    if "rare_words" in rows.column_names:
+        rare, rare_numbers = rows["rare_words"].flatten().flatten()
+        numbers[places < 0] = np.append(rare_numbers, _UNKNOWN)[_places(words.filter(places < 0), rare)]
+    tokens = np.full(len(words) + 2 * len(rows), _BOUNDARY)
+    tokens[np.arange(len(words)) + 2 * word_owners + 1] = numbers
+    owners = np.repeat(np.arange(len(rows)), np.bincount(word_owners, minlength=len(rows)) + 2)
+    predicted = owners[1:] == owners[:-1]
+    yield keys.of_grams([tokens[1:][predicted]]), owners[1:][predicted]
+    for back in range(1, order):
+        starts = np.flatnonzero(owners[back:] == owners[:-back])
+        yield keys.of_grams([tokens[starts + step] for step in range(back + 1)]), owners[starts]
+
+
+def _gram_counts(marked: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+    frequent, keys = vocabulary.frequent, vocabulary.keys
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
+            for grams, owners in _grams(rows, frequent.value, keys, order):
+                coded = pc.dictionary_encode(grams)
+                codes, members = coded.indices.to_numpy(), (np.asarray(rows[name])[owners] for name in MODELS)
+                counts = [np.bincount(codes[member], minlength=len(coded.dictionary)) for member in members]
+                yield pa.record_batch([coded.dictionary, *counts], ["gram", *MODELS])
+
+    texts = vocabulary.with_rare_words(marked)
+    partial = texts.mapInArrow(count, f"gram {keys.sql_type}, target bigint, background bigint")
+    return partial.groupBy("gram").agg(*(F.sum(name).alias(name) for name in MODELS))
 
 
 def _losses(counts: DataFrame, vocabulary: Vocabulary, order: int, discount: float) -> Iterator[DataFrame]:
     """The additive losses of each order. ``p_`` columns are probabilities, and ``own_`` the loss without back-off."""
-    gram, bits = F.col("gram"), vocabulary.bits
+    gram, keys = F.col("gram"), vocabulary.keys
 
     def of_order(words: int) -> DataFrame:
-        return counts.where(gram.between(1 << bits * (words - 1), (1 << bits * words) - 1))
+        return counts.where(keys.has_order(gram, words))
 
     totals = of_order(1).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in MODELS)).first()
     share = ((F.col("target") + F.col("background")) / max(sum(totals), 1)).alias("share")
     smaller = min(filter(None, totals), default=1)
     discounts = {name: discount * max(totals[name] / smaller, 1.0) for name in MODELS}
-    symbols = len(vocabulary.words.value) + _FIRST_WORD - 1
-    every_word = counts.sparkSession.range(1, symbols + 1).toDF("gram")
-    level = every_word.join(of_order(1), "gram", "left").fillna(0)
+    symbols = vocabulary.size + _FIRST_WORD - 1
+    # Every word has been counted, but the unknown word and the boundary may not have been.
+    markers = counts.sparkSession.range(_UNKNOWN, _FIRST_WORD).select(keys.of_word(F.col("id")).alias("gram"))
+    level = markers.join(of_order(1), "gram", "full").fillna(0)
     level = level.withColumns({f"p_{name}": (F.col(name) + 1) / (totals[name] + symbols) for name in MODELS})
     level = level.withColumns({f"own_{name}": -F.log(f"p_{name}") for name in MODELS})
 
     for words in range(2, order + 1):
         level = materialize(level)
-        longer = of_order(words).withColumn("context", F.shiftright(gram, bits))
+        longer = of_order(words).withColumn("context", keys.context(gram))
         statistics = []
         for name in MODELS:
             spared = F.try_divide(F.sum(F.least(name, F.lit(discounts[name]))), F.sum(name))
@@ -200,7 +314,7 @@ def _losses(counts: DataFrame, vocabulary: Vocabulary, order: int, discount: flo
 
         # An n-gram that the discount wipes out in both models has a loss of exactly zero, and needs no row.
         left = {name: F.col(name) - discounts[name] for name in MODELS}
-        weighty = longer.where(F.greatest(*left.values()) > 0).withColumn("suffix", gram % (1 << bits * (words - 1)))
+        weighty = longer.where(F.greatest(*left.values()) > 0).withColumn("suffix", keys.suffix(gram, words - 1))
         shorter = level.select(gram.alias("suffix"), *(F.col(f"p_{name}").alias(f"lower_{name}") for name in MODELS))
         level = lookup_join(lookup_join(weighty, contexts, ["context"]), shorter, ["suffix"])
         derived = []

@@ -8,7 +8,7 @@ WITH texts AS (
 ),
 target_words AS (SELECT unnest(words) AS word FROM texts WHERE good),
 vocabulary AS (
-  SELECT word FROM target_words GROUP BY word HAVING count(*) >= greatest(2, 1e-6 * (SELECT count(*) FROM target_words))
+  SELECT word FROM target_words GROUP BY word HAVING count(*) >= 2
   -- A space stands for the boundary of a text, and the empty word for any unknown one.
   UNION ALL VALUES (' '), ('')
 ),

@@ -43,7 +43,8 @@ def plain_model(texts, known, order, discount):
 
 
 @pytest.mark.parametrize(
-    ("order", "discount", "hot_grams"), [(1, 1.0, 1_000_000), (2, 1.0, 800), (3, 0.6, 3_000), (3, 1.0, 0)]
+    ("order", "discount", "hot_grams"),
+    [(1, 1.0, 1_000_000), (2, 1.0, 800), (3, 0.6, 3_000), (3, 1.0, 0), (6, 0.6, 3_000)],
 )
 def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, discount, hot_grams):
     listed = odd_records()
@@ -62,6 +63,24 @@ def test_odd_rows_and_unseen_texts_agree_with_the_definition(spark, order, disco
         assert found == pytest.approx((len(near), np.mean(near), np.mean(far), np.mean(near) - np.mean(far)), abs=1e-9)
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    target = [(number, "a " * 100_000) for number in range(25)] + [(25, "twice twice once")]
+    models = cross_entropy.fit_models(documents(spark, target), F.lit(True), order=1)
+    scored = cross_entropy.score(documents(spark, enumerate(["twice", "once", "never"])), models)
+    twice, once, never = (row.target_loss for row in scored.orderBy("doc_id").collect())
+    assert once == never
+    assert once - twice == pytest.approx(math.log(3 / 2) / 2)
+
+
+@pytest.mark.parametrize("hot_words", [0, 200])
+def test_joined_words_score_like_broadcast_ones(spark, as_if_large, hot_words):
+    frame, in_target = documents(spark, odd_records()), F.col("source") == "s0"
+    whole, split = (cross_entropy.fit_models(frame, in_target, hot_words=most) for most in (1_000_000, hot_words))
+    assert len(split.vocabulary.frequent.value) <= hot_words < split.vocabulary.size == whole.vocabulary.size
+    expected, found = (cross_entropy.score(frame, models, 800).orderBy("doc_id").collect() for models in (whole, split))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row), abs=1e-9) for row in expected]
+
+
 def test_the_query_agrees_with_its_sql(spark, medium_dir):
     scored = {row.doc_id: row.asDict() for row in queries.cross_entropy_scores(spark, medium_dir).collect()}
     expected = by_sql(queries.cross_entropy_scores, medium_dir)
