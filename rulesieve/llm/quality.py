@@ -27,15 +27,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+TAIL_RANK = 0.95
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Its quartiles count as at least ``min_spread`` apart, since they are often both 0."""
+    """A ratio of two counts. Its quartiles are often both 0; ``default_spread`` then stands in for their range."""
 
     name: str
     count: str
     per: str
-    min_spread: float
+    default_spread: float
     two_sided: bool = False
 
     @property
@@ -80,21 +81,27 @@ def sketch(measured: DataFrame) -> DataFrame:
 def thresholds(sketches: DataFrame, reach: float = 3.0, min_documents: int = 50) -> DataFrame:
     """The ``limits`` of each language and source: ``reach`` interquartile ranges beyond the quartiles.
 
+    The range counts as at least the ``TAIL_RANK`` quantile of the group's non-zero values, or the signal's
+    default spread if that is less. So a group's own tail can narrow its fence, but junk in it cannot widen it.
+
     A group of fewer than ``min_documents`` takes the limits of its language, and a language with as few
     takes those of the whole corpus.
     """
     merged = materialize(quantiles.merge(sketches, [*GROUP, "signal"])).withColumn("corpus", F.lit("all"))
 
     def fence(signal: Signal) -> Column:
-        first, third = (F.max(F.when(F.col("signal") == signal.name, F.col(name))) for name in ("first", "third"))
-        margin = reach * F.greatest(third - first, F.lit(signal.min_spread))
+        is_signal = F.col("signal") == signal.name
+        first, third, tail = (F.max(F.when(is_signal, F.col(name))) for name in ("first", "third", "tail"))
+        margin = reach * F.greatest(third - first, F.least(tail, F.lit(signal.default_spread)))
         low = first - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
 
     def fences(name: str, needed: int, *keys: str) -> DataFrame:
         quartiles = quantiles.quantiles(merged, [*keys, "signal"], first=0.25, third=0.75)
+        tails = quantiles.quantiles(merged.where("bucket IS NOT NULL"), [*keys, "signal"], tail=TAIL_RANK)
+        ranks = quartiles.unionByName(tails, allowMissingColumns=True)
         trusted = F.when(F.max("count") >= needed, F.struct(*map(fence, SIGNALS)))
-        return materialize(quartiles.groupBy(*keys).agg(trusted.alias(name)))
+        return materialize(ranks.groupBy(*keys).agg(trusted.alias(name)))
 
     levels = fences("own", min_documents, "corpus", *GROUP)
     levels = attach(levels, fences("of_language", min_documents, "lang"), ["lang"])

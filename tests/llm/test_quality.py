@@ -42,6 +42,17 @@ def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
     assert rows(dropped, "doc_id", "failed_rules").keys() == {(400, "symbols"), (401, "symbols"), (402, "symbols")}
 
 
+def test_mostly_zero_signals_are_judged_by_the_tail_of_their_own_source(spark):
+    percents = {"tidy": [0] * 160 + [1, 2, 3, 4] * 10 + [35], "lyrics": [0] * 160 + [10, 20, 30, 35] * 10 + [90] * 5}
+    listed = [("aa", source, False, 100, 500, 0, 100, n, min(n, 40)) for source in percents for n in percents[source]]
+    measured = spark.createDataFrame(listed, [*quality.GROUP, "base_failed", *quality.COUNTS])
+    dropped = quality.judge(measured, quality.thresholds(quality.sketch(measured))).where("NOT kept")
+    assert rows(dropped, "source", "n_dup_lines", "failed_rules") == {
+        ("tidy", 35, "duplicate_lines,repetition"): 1,
+        ("lyrics", 90, "duplicate_lines"): 5,
+    }
+
+
 def test_sketches_of_two_deliveries_merge_into_those_of_both(spark):
     measured = quality.measure(documents(spark, [(number, prose(number)) for number in range(200)]))
     apart = quality.sketch(measured.where("doc_id < 70")).union(quality.sketch(measured.where("doc_id >= 70")))
