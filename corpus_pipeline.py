@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulesieve.llm import language, mixing, quality, queries, simhash
+from rulesieve.llm import language, mixing, packing, quality, queries, simhash
 from rulesieve.storage import materialize, release
 
 
@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and return one row per piece with its sequence and offset."""
-    return queries.packing_manifest(docs)
+    """Tokenize every row, repeats included, and return one row per piece with its token ids, sequence and offset."""
+    return packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

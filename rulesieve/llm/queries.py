@@ -40,10 +40,15 @@ def repeating_weights(sources: Sequence[mixing.Source]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """Every document's token ``ids`` in pieces that fit a training sequence, each with its ``ids_crc32``."""
+    pieces = packing.cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(checksummed_pieces(documents).drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

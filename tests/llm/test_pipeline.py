@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rulesieve.llm import packing, queries
+from rulesieve.llm.tokens import tokenizer_file
 from rulesieve.storage import materialize
 from tests.helpers import rows
 from tests.llm.corpora import SYLLABLES, documents, odd_records, prose, with_clashing_columns, words_of
@@ -42,6 +46,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), *pieces) == rows(packed, *pieces)
 
 
+def test_the_last_stage_delivers_every_token_in_its_sequence(spark):
+    texts = {number: prose(number, words) for number, words in enumerate([10, 80, 3_000])}
+    packed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), "unused"))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, packing.ID_TYPE) for row in packing.assemble(packed).collect()}
+    found = {number: [] for number in texts}
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    for number, text in texts.items():
+        assert found[number] == [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+
+
 @pytest.mark.parametrize("listed", [odd_records(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_each_filtering_stage_returns_only_rows_of_its_input(spark, stage, listed):
