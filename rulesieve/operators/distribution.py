@@ -31,6 +31,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task may be asked to hold."""
+    return _setting(spark, ROWS_PER_TASK)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     return split_count(scan) * 2 <= scan.sparkSession.sparkContext.defaultParallelism
 
@@ -140,10 +145,10 @@ def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each of these keys fills a task, so there are fewer of them than tasks. A key that the sample
     overlooks is merely joined in one task.
     """
-    rows_per_task = _setting(facts.sparkSession, ROWS_PER_TASK)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    most_rows = rows_per_task(facts.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / most_rows)
     sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    needs = sample.groupBy("key_hash").agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("ways"))
+    needs = sample.groupBy("key_hash").agg(F.ceil(F.count("*") / (fraction * most_rows)).alias("ways"))
     return materialize(needs.where(F.col("ways") > 1))
 
 

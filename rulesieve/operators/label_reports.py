@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rulesieve.functions.calendar import month_number, month_start, month_text, valid_day
 from rulesieve.functions.labels import as_comma_list, code_of, filled, is_filled, labels_of
+from rulesieve.operators.distribution import rows_per_task, shuffle_tasks
 from rulesieve.storage import materialize
 
 # 2^14 registers: summaries of at most 16 KB, with a standard error of 0.8%.
@@ -40,9 +41,12 @@ def slot_rollup(hits: DataFrame) -> DataFrame:
     """Hits and exact distinct phones per label and every subset of month, time slot and weekend flag.
 
     The eightfold expansion into subtotals happens after a phone's few cells have been brought together,
-    so it is never shuffled, as it would be by ``cube`` with a distinct count.
+    so it is never shuffled, as it would be by ``cube`` with a distinct count. Spark sizes tasks by what
+    they read, so here their number is set by what they expand to.
     """
-    axes = ["year_month", "time_slot", "date_slot"]
+    spark, axes = hits.sparkSession, ["year_month", "time_slot", "date_slot"]
+    (most_cells,) = hits.agg(F.zeroifnull(F.sum(F.array_size(labels_of("rule_hit"))))).first()
+    tasks = max(shuffle_tasks(spark), most_cells * 2 ** len(axes) // rows_per_task(spark) + 1)
     cells = (
         dated_labels(hits)
         .groupBy(
@@ -53,7 +57,7 @@ def slot_rollup(hits: DataFrame) -> DataFrame:
             "date_slot",
         )
         .agg(F.count("*").alias("hits"))
-        .repartition("label", "phone")
+        .repartition(tasks, "label", "phone")
     )
     for axis in axes:
         cells = cells.withColumn(axis, F.explode(F.array(axis, F.lit("all"))))
