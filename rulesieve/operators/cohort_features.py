@@ -29,14 +29,13 @@ def label_recency(hits: DataFrame, cohort: Cohort, windows: Sequence[int] = RECE
         .groupBy("mobile_id", "month", "day", "label")
         .agg(F.count("*").alias("hits"))
     )
-    cases = cohort.touched_months().select(*CASE, "month").distinct()
     age = F.datediff("back_date", "day")
     counts = [
         F.sum(F.when(age < days, F.col("hits")).otherwise(0)).alias(f"hits_{days}")
         for days in (*(days for days in windows if days < cohort.days), cohort.days)
     ]
     return (
-        daily.join(cases, ["mobile_id", "month"])
+        _with_cases(daily, cohort.touched_months())
         .where(age.between(0, cohort.days - 1))
         .groupBy(*CASE, "label")
         .agg(*counts, F.count("*").alias("active_days"), F.min(age).alias("days_since_last"))
@@ -98,7 +97,7 @@ def slot_vectors(hits: DataFrame, cohort: Cohort, codes: Mapping[str, str]) -> D
         .agg(F.count("*").alias("hits"))
     )
     vectors = (
-        monthly.join(cohort.look_back_months().select(*CASE, "month").distinct(), ["mobile_id", "month"])
+        _with_cases(monthly, cohort.look_back_months())
         .groupBy(*CASE, "name")
         .agg(F.sum("hits").alias("hits"))
         .groupBy(*CASE)
@@ -114,3 +113,11 @@ def slot_vectors(hits: DataFrame, cohort: Cohort, codes: Mapping[str, str]) -> D
             F.coalesce("features.hits", F.array()).alias("feature_counts"),
         )
     )
+
+
+def _with_cases(counts: DataFrame, months: DataFrame) -> DataFrame:
+    """Pair the counts of a phone's month with the cases that look back on it.
+
+    Spark takes the months to be as small as the compressed list that they expand, and would broadcast them.
+    """
+    return counts.join(months.select(*CASE, "month").distinct().hint("merge"), ["mobile_id", "month"])
