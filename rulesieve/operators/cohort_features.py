@@ -68,11 +68,13 @@ def information_value(hits: DataFrame, cohort: Cohort, outcome: str, horizon_day
     last_day = hits.select("the_date").distinct().agg(F.max(valid_day("the_date")).cast("string")).first()[0]
     is_observed = F.datediff(F.lit(last_day).cast("date"), "back_date") >= horizon_days
     observed = Cohort(materialize(cohort.members.where(is_observed).distinct()), cohort.days)
-    cases = materialize(observed.members.join(later_outcomes(hits, observed, outcome, horizon_days), CASE, "left"))
+    # Tables of cases grow with the cohorts and are far larger in memory than on disk, so they are never broadcast.
+    outcomes = later_outcomes(hits, observed, outcome, horizon_days)
+    cases = materialize(observed.members.join(outcomes.hint("merge"), CASE, "left"))
     sides = {"bad_cases": F.col("outcome").isNotNull(), "good_cases": F.col("outcome").isNull()}
 
     hit_bin = F.least(f"hits_{cohort.days}", F.lit(top_bin)).cast("int").alias("hit_bin")
-    binned = cases.join(label_recency(hits, observed, windows=()), CASE).groupBy("pt", "label", hit_bin)
+    binned = cases.hint("merge").join(label_recency(hits, observed, windows=()), CASE).groupBy("pt", "label", hit_bin)
     with_hits = materialize(binned.agg(*(F.count_if(side).alias(name) for name, side in sides.items())))
     whole = cases.groupBy("pt").agg(*(F.count_if(side).alias(f"all_{name}") for name, side in sides.items()))
     rest = ((F.first(f"all_{name}") - F.sum(name)).alias(name) for name in sides)

@@ -25,3 +25,16 @@ def test_look_back_months_are_not_broadcast(hits, cohort):
     for features in (windows, cohort_features.slot_vectors(hits, cohort, {"old": "x1"})):
         assert re.findall(r"(\w+)Join \[mobile_id#\d+, month#", plan_of(features)) == ["SortMerge"]
     assert rows(windows, "mobile_id", "label", "hits_7") == {("p", "old", 1): 1, ("q", "", 0): 1}
+
+
+def test_cases_are_not_broadcast_to_weigh_the_evidence(hits, cohort, monkeypatch):
+    plans, materialize = [], cohort_features.materialize
+
+    def recorded(step):
+        plans.append(plan_of(step))
+        return materialize(step)
+
+    monkeypatch.setattr(cohort_features, "materialize", recorded)
+    weighed = cohort_features.information_value(hits, cohort, "arrears", 60)
+    assert set(re.findall(r"(\w+)Join \[mobile_id#", "".join(plans))) == {"SortMerge"}
+    assert rows(weighed, "hit_bin", "bad_cases", "good_cases") == {(0, 0, 1): 1, (1, 1, 0): 1}
