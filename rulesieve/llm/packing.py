@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rulesieve.llm.batches import ranges, text_spans
+from rulesieve.llm.batches import SLICE_BYTES, ranges, text_spans
 from rulesieve.llm.frames import attach, unwrapped, wrapped
 from rulesieve.llm.tokens import share_tokenizer
 from rulesieve.operators.distribution import fill_cores
+from rulesieve.session import session_settings
 from rulesieve.storage import materialize
 
 ID_TYPE = np.dtype("<u4")
 
 _SEQUENCE_BITS = 32
 _LAST_RESORT = 1e15
+# An executor holds each batch on its way to Python several times over, outside its heap. This is two slices.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 15 // 8)}
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -54,11 +57,14 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 50_000) -> Dat
     Pieces are dealt evenly to tasks, so that each sees the whole mix of lengths, and placed from the
     longest down. A tie between places goes to the fullest sequence. A row whose length is null, below 1 or
     above ``capacity`` fits nowhere, and gets nulls.
+
+    Only the lengths go to the packer. The rows, however many ids they carry, are joined to their places.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("bigint")).otherwise(0)
-    rows = materialize(wrapped(pieces, length=length, serial=F.monotonically_increasing_id()))
+    with session_settings(pieces.sparkSession, _SMALL_BATCHES):
+        rows = materialize(wrapped(pieces, length=length, serial=F.monotonically_increasing_id()))
     tasks = max(math.ceil(rows.count() / pieces_per_task), 1)
-    dealt = rows.withColumn("task", F.pmod(F.xxhash64("serial"), F.lit(tasks)).cast("int"))
+    dealt = rows.drop("row").withColumn("task", F.pmod(F.xxhash64("serial"), F.lit(tasks)).cast("int"))
     dealt = attach(dealt, materialize(dealt.groupBy("task").agg(F.sum("length").alias("tokens"))), ["task"])
     ordered = dealt.repartitionById(tasks, "task").sortWithinPartitions(F.desc("length"), "serial")
 
@@ -73,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 50_000) -> Dat
             yield batch
 
     schema = ordered.schema.toNullable().add("sequence_id", LongType()).add("offset", LongType())
-    return unwrapped(ordered.mapInArrow(place, schema), "sequence_id", "offset")
+    places = ordered.mapInArrow(place, schema).select("serial", "sequence_id", "offset")
+    return unwrapped(rows.join(places.hint("merge"), "serial"), "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import batched, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -99,18 +98,21 @@ class SegmentEncoder:
         bounds = np.flatnonzero(is_bound)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
         coded = pc.dictionary_encode(pieces)
-        slots = self._slots_of(coded.dictionary.to_numpy(zero_copy_only=False))
+        slots = self._slots_of(coded.dictionary)
         return data, np.searchsorted(bounds, text_bounds), bounds, slots[coded.indices.to_numpy()]
 
-    def _slots_of(self, distinct: np.ndarray) -> np.ndarray:
-        if len(self._slots) > self._remembered:
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """A segment's slot is its place in one array of all known ones, which takes far less room than a dict."""
+        if len(self._known) > self._remembered:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        unseen = distinct[slots < 0]
-        fresh = range(len(self._slots), len(self._slots) + len(unseen))
-        slots[slots < 0] = np.arange(fresh.start, fresh.stop)
-        self._slots.update(zip(unseen, fresh, strict=True))
-        for segments in batched(unseen, _SEGMENTS_PER_CALL):
+        places = pc.index_in(self._known, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unseen = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._known) + np.arange(len(unseen))
+        self._known = pa.concat_arrays([self._known, unseen])
+        for first in range(0, len(unseen), _SEGMENTS_PER_CALL):
+            segments = unseen.slice(first, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
             for ids in self._encode([segment.decode(errors="replace") for segment in segments]):
                 self._ids.fromlist(ids)
                 self._bounds.append(len(self._ids))
@@ -131,7 +133,7 @@ class SegmentEncoder:
         return starts, bounds[slots + 1] - starts
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_binary())
         self._ids, self._bounds = array("I"), array("q", [0])
 
 
