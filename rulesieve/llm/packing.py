@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rulesieve.llm.batches import SLICE_BYTES, ranges, text_spans
+from rulesieve.llm.batches import SMALL_BATCHES, ranges, text_spans
 from rulesieve.llm.frames import attach, unwrapped, wrapped
 from rulesieve.llm.tokens import share_tokenizer
 from rulesieve.operators.distribution import fill_cores
@@ -27,8 +27,6 @@ ID_TYPE = np.dtype("<u4")
 
 _SEQUENCE_BITS = 32
 _LAST_RESORT = 1e15
-# An executor holds each batch on its way to Python several times over, outside its heap. This is two slices.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 15 // 8)}
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -61,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 50_000) -> Dat
     Only the lengths go to the packer. The rows, however many ids they carry, are joined to their places.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("bigint")).otherwise(0)
-    with session_settings(pieces.sparkSession, _SMALL_BATCHES):
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
         rows = materialize(wrapped(pieces, length=length, serial=F.monotonically_increasing_id()))
     tasks = max(math.ceil(rows.count() / pieces_per_task), 1)
     dealt = rows.drop("row").withColumn("task", F.pmod(F.xxhash64("serial"), F.lit(tasks)).cast("int"))

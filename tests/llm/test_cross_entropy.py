@@ -1,14 +1,17 @@
 """Scores against n-gram models written out in plain Python."""
 
 import math
+import sys
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rulesieve.llm import cross_entropy, queries
+from rulesieve.llm.batches import SLICE_BYTES
 from rulesieve.operators.distribution import BROADCAST_BYTES
 from rulesieve.session import session_settings
 from rulesieve.storage import exists
@@ -195,3 +198,55 @@ def test_texts_meet_their_rare_words_a_portion_at_a_time_and_only_results_stay(s
     results = {file for result in (models.vocabulary.rare, models.losses, scored) for file in result.inputFiles()}
     assert {step.file for step in steps if exists(spark, step.file)} <= results
     assert [row.n_tokens for row in scored.collect()] == [201] * 200
+
+
+def test_short_words_are_indexed_without_a_python_object_each():
+    words = pa.array([f"w{number**2}" for number in range(100_000)])
+    listed, objects = cross_entropy.WordList(words), sys.getallocatedblocks()
+    assert np.array_equal(listed.places(words), np.arange(len(words)))
+    assert sys.getallocatedblocks() - objects < len(words) / 20
+
+
+def test_words_are_told_apart_by_every_byte_and_by_their_length():
+    # Made-up words that differ in one character, a zero byte among them, at any place of any length.
+    shapes = [(before, after) for before in range(19) for after in range(19)]
+    words = sorted({"a" * before + odd + "a" * after for before, after in shapes for odd in "ab\0é語"})
+    for known in ([], words[::2], words[1::2], words):
+        listed, places = cross_entropy.WordList(pa.array(known, pa.string())), dict(zip(known, range(len(known))))
+        for asked in (pa.array(words), pa.array(words)[5:], pa.array([], pa.string())):
+            assert listed.places(asked).tolist() == [places.get(word, -1) for word in asked.to_pylist()]
+
+
+def test_words_with_the_same_code_keep_their_own_places(monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_ODD_FACTOR", np.uint64(0))
+    listed = cross_entropy.WordList(pa.array(["one", "two", "three"]))
+    assert listed.places(pa.array(["two", "six", "one", "seven", "three", "four"])).tolist() == [1, -1, 0, -1, 2, -1]
+
+
+@pytest.mark.parametrize("keys", [cross_entropy.PackedKeys(21), cross_entropy.WideKeys()], ids=["packed", "wide"])
+def test_tallies_are_exact_up_to_the_largest_key(keys):
+    random = np.random.default_rng(0)
+    grams = keys.of_grams(list(random.choice([1, 2, 300, 2**20, 2**21 - 1], (3, 400))))
+    kinds = random.integers(3, size=len(grams))
+    marks = [kinds < 2, kinds > 0]
+    distinct, counts = keys.tally(grams, marks)
+    assert distinct.to_pylist() == sorted(set(grams.to_pylist()))
+    expected = [Counter(grams.filter(mark).to_pylist()) for mark in marks]
+    assert counts.tolist() == [[uses[gram] for gram in distinct.to_pylist()] for uses in expected]
+
+
+def test_texts_reach_python_a_few_slices_at_a_time(spark, monkeypatch):
+    frame = spark.range(2_000, numPartitions=1).select(F.col("id").alias("doc_id"))
+    frame = frame.withColumn("text", F.lpad("doc_id", 10_000, "x"))
+    map_in_arrow = type(frame).mapInArrow
+
+    def checked(batch):
+        assert batch.nbytes < 3 * SLICE_BYTES
+        return batch
+
+    def map_checked(texts, step, schema):
+        return map_in_arrow(texts.coalesce(1), lambda batches: step(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", map_checked)
+    scored = cross_entropy.score(frame, cross_entropy.fit_models(frame, F.lit(True)))
+    assert [row.n_tokens for row in scored.collect()] == [2] * 2_000
